@@ -1,0 +1,63 @@
+"""Safe composition of Spark SQL expression text."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+
+def literal(text: str | None) -> str:
+    """A string literal for any text. ``${`` is escaped because Spark would expand it."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """String literals separated by commas, as ``IN (...)`` takes them."""
+    return ", ".join(map(literal, texts))
+
+
+def string_array(texts: Iterable[str]) -> str:
+    """A constant ``array<string>``, which may be empty."""
+    return f"CAST(array({literals(texts)}) AS ARRAY<STRING>)"
+
+
+def string_map(pairs: Mapping[str, str]) -> str:
+    """A constant ``map<string,string>``."""
+    return f"map({literals(text for pair in pairs.items() for text in pair)})"
+
+
+def identifier(name: str) -> str:
+    """A column name in which dots, blanks and backticks are plain characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_array(columns: Iterable[str]) -> str:
+    """The values of some string columns as an array, which may be empty."""
+    return f"CAST(array({', '.join(map(identifier, columns))}) AS ARRAY<STRING>)"
+
+
+def column_map(columns: Sequence[str]) -> str:
+    """The values of some string columns under their names."""
+    return f"map_from_arrays({string_array(columns)}, {column_array(columns)})"
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """``expression AS name`` for each entry."""
+    return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
+
+
+def named_struct(expressions: Mapping[str, str]) -> str:
+    """A struct with one field per entry."""
+    fields = ", ".join(f"{literal(name)}, {value}" for name, value in expressions.items())
+    return f"named_struct({fields})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value`` computed only once per row."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether all of ``text`` matches; unlike with ``$``, a final line break does not pass."""
+    whole = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(whole)})"
