@@ -1,6 +1 @@
-"""Row-level building blocks.
-
-Every function takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` or
-``expr``. They use built-in functions only, so no row leaves the JVM, and a whole expression
-reaches Spark in one call instead of one call per operator.
-"""
+"""Row-level building blocks: functions from columns to columns."""

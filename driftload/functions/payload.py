@@ -1,98 +1,105 @@
 """Keys and values of a payload, as the all-string entity tables see them.
 
-Every function takes a payload parsed by :func:`driftload.functions.json_text.parse_object`. A
-*key* is a lower-cased top-level name; of equal keys the last wins.
+A *key* is a lower-cased top-level name; of equal keys the last wins. A function that takes the
+payload's ``text`` parses it, and gives null unless it is exactly one JSON object.
 """
 
 from collections.abc import Collection
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from driftload.functions import json_text
-from driftload.functions.sql import let, literal, literals
+from driftload.functions.columns import let
 from driftload.names import FALSE_TEXT, NULL_TEXT, PAYLOAD_PREFIX, SYSTEM_COLUMNS, TRUE_TEXT
 
-# A string can only read "true" or "false" if the source holds one of these.
-_QUOTED_BOOLEAN_SIGNS = ('"true"', '"false"', r"\u006", r"\u007")
+_SPELLING = json_text.Spelling(NULL_TEXT, TRUE_TEXT, FALSE_TEXT)
 
 
-def member_keys(payload: str) -> str:
-    """The key of each member, in source order, repeats included."""
-    return f"transform({payload}.names, _n -> lower(_n))"
+def column_name(key: Column) -> Column:
+    """The column for a key: its own name, prefixed if a system column has that name."""
+    return F.when(key.isin(*SYSTEM_COLUMNS), F.concat(F.lit(PAYLOAD_PREFIX), key)).otherwise(key)
 
 
-def keys(payload: str) -> str:
+def keys(text: Column) -> Column:
     """The distinct keys."""
-    return f"array_distinct({member_keys(payload)})"
-
-
-def column_name(key: str) -> str:
-    """The column for a key: its own name, prefixed if a system column has that name."""
-    return f"IF({key} IN ({literals(SYSTEM_COLUMNS)}), concat('{PAYLOAD_PREFIX}', {key}), {key})"
+    return F.array_distinct(F.transform(json_text.names(text), F.lower))
 
 
-def values(payload: str, null_text: str | None = NULL_TEXT) -> str:
+def values(text: Column, null_text: str | None = NULL_TEXT) -> Column:
     """A map from key to *value text*, the form in which tables store a value.
 
     Strings are unescaped, null and booleans become None, True and False, numbers take their
     shortest form and nested values become compact JSON.
     """
-    return json_text.last_wins(member_keys(payload), _value_texts(payload, null_text))
+    return json_text.texts(text, F.lower, _SPELLING._replace(null=null_text))
+
 
+def column_values(text: Column) -> Column:
+    """A map from column name to value text."""
+    return json_text.texts(text, lambda name: column_name(F.lower(name)), _SPELLING)
 
-def value(payload: str, key: str) -> str:
-    """The value text of one key, null if the payload lacks it. Cheaper than :func:`values`."""
-    text = f"{payload}.texts[_x]"
-    rendered = f"""CASE
-        WHEN _x = size({payload}.texts) THEN NULL
-        WHEN {text} IS NULL THEN '{NULL_TEXT}'
-        WHEN left({text}, 1) NOT IN ('t', 'f', '[', '{{') THEN {text}
-        WHEN {json_text.is_string(payload, "_x")} THEN {text}
-        WHEN {text} = 'true' THEN '{TRUE_TEXT}'
-        WHEN {text} = 'false' THEN '{FALSE_TEXT}'
-        ELSE {json_text.join_surrogates(text)}
-    END"""
-    return f"transform({_places(payload, [key])}, _x -> {rendered})[0]"
 
+def tagged(text: Column, only: Collection[str] = ()) -> Column:
+    """A map from key to a value that keeps its JSON kind, for all keys or ``only`` some."""
+    return json_text.tagged(text, F.lower, only)
 
-def column_values(payload: str) -> str:
-    """A map from column name to value text."""
-    columns = f"transform({member_keys(payload)}, _k -> {column_name('_k')})"
-    return json_text.last_wins(columns, _value_texts(payload, NULL_TEXT))
-
-
-def _value_texts(payload: str, null_text: str | None) -> str:
-    constants = f"""WHEN _v IS NULL THEN {literal(null_text)}
-        WHEN _v = 'true' THEN '{TRUE_TEXT}' WHEN _v = 'false' THEN '{FALSE_TEXT}'"""
-    signs = [f"contains({payload}.source, {literal(sign)})" for sign in _QUOTED_BOOLEAN_SIGNS]
-    kinds_matter = " OR ".join([*signs, json_text.has_surrogates(payload)])
-    return f"""IF({kinds_matter},
-        zip_with({payload}.texts, {json_text.marked_texts(payload)}, (_v, _m) -> CASE
-            WHEN startswith(_m, ' ') THEN _v {constants}
-            ELSE {json_text.join_surrogates("_v")} END),
-        transform({payload}.texts, _v -> CASE {constants} ELSE _v END))"""
-
-
-def kinds(payload: str) -> str:
-    """A map from key to the JSON kind of its value, null for JSON null."""
-    member_kinds = f"transform({json_text.marked_texts(payload)}, _m -> {json_text.kind('_m')})"
-    return json_text.last_wins(member_keys(payload), member_kinds)
-
-
-def _places(payload: str, wanted: Collection[str]) -> str:
-    """The index of each wanted key's last member, or the number of members if there is none."""
-    return let(
-        "_r",
-        f"reverse({member_keys(payload)})",
-        f"transform(array({literals(wanted)}), _k -> int(size(_r) - array_position(_r, _k)))",
+
+def value_of(tagged_values: Column, key: str) -> Column:
+    """The value text of one key of :func:`tagged` values; null only if there is no such key."""
+    value_text = json_text.untag(tagged_values[key], _SPELLING)
+    return F.when(F.map_contains_key(tagged_values, key), value_text)
+
+
+def leaves(text: Column) -> Column:
+    """The ``path``, such as ``$.products[].code``, and ``depth`` of every leaf at any depth.
+
+    The payload is opened level by level within its row. No document is deeper than its number of
+    opening brackets, which bounds the loop.
+    """
+
+    def descend(walk: Column, _: Column) -> Column:
+        level = walk["level"]
+        ended = F.transform(F.filter(level, _is_leaf), lambda node: node["place"])
+        below = F.transform(F.filter(level, lambda node: ~_is_leaf(node)), _children)
+        stepped = _walk(F.flatten(below), F.concat(walk["leaves"], ended))
+        return F.when(F.size(level) == 0, walk).otherwise(stepped)
+
+    def walk_from(top: Column) -> Column:
+        brackets = F.size(F.split(text, r"\{")) + F.size(F.split(text, r"\["))
+        start = _walk(top, F.array().cast("array<struct<path:string,depth:int>>"))
+        walked = F.aggregate(F.array_repeat(F.lit(0), brackets), start, descend)
+        return F.when(top.isNotNull(), walked["leaves"])
+
+    root = F.struct(F.lit("$").alias("path"), F.lit(0).alias("depth"))
+    return let(_member_nodes(root, tagged(text)), walk_from)
+
+
+def _walk(level: Column, found: Column) -> Column:
+    return F.struct(level.alias("level"), found.alias("leaves"))
+
+
+def _is_leaf(node: Column) -> Column:
+    value = node["value"]
+    return value.isNull() | ~(value.startswith("{") | value.startswith("[")) | value.isin("{}", "[]")
+
+
+def _children(node: Column) -> Column:
+    place, value = node["place"], node["value"]
+    elements = F.transform(json_text.elements(value), lambda e: _node(place, F.lit("[]"), e))
+    return F.when(value.startswith("["), elements).otherwise(
+        _member_nodes(place, json_text.members(value, F.lower))
     )
 
 
-def strings(payload: str, wanted: Collection[str]) -> str:
-    """A map from each wanted key to its value if that is a JSON string, else to null."""
-    found = f"_x < size({payload}.texts) AND {json_text.is_string(payload, '_x')}"
-    texts = f"transform({_places(payload, wanted)}, _x -> IF({found}, {payload}.texts[_x], NULL))"
-    return f"map_from_arrays(array({literals(wanted)}), {texts})"
+def _member_nodes(parent: Column, members: Column) -> Column:
+    return F.transform(
+        F.map_entries(members),
+        lambda member: _node(parent, F.concat(F.lit("."), member["key"]), member["value"]),
+    )
 
 
-def string(payload: str, key: str) -> str:
-    """The value of one key if it is a JSON string, else null."""
-    return f"{strings(payload, [key])}[{literal(key)}]"
+def _node(parent: Column, step: Column, value: Column) -> Column:
+    path, depth = F.concat(parent["path"], step), parent["depth"] + 1
+    place = F.struct(path.alias("path"), depth.alias("depth"))
+    return F.struct(place.alias("place"), value.alias("value"))
