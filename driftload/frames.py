@@ -1,42 +1,32 @@
 """Small DataFrame helpers used throughout the library."""
 
-import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from driftload import settings
-from driftload.functions.sql import literal, named_struct
+from driftload.errors import QualityError
+from driftload.functions.columns import constant
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Below the first size a shuffle costs more than it saves; the second is a Parquet row group.
-_SPREAD_FROM_BYTES = 2 << 20
-_ROW_GROUP_BYTES = 128 << 20
+# Below the first size a shuffle costs more than it saves. Spark cuts no file finer than the second.
+_SPREAD_FROM_BYTES = 1 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
-    """``withColumns`` for SQL expression text."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def compute_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a costly column, so that it is evaluated once per row.
 
     Catalyst copies a projected expression into every filter that it pushes down. It does not copy
     the output of a generator, so the value is passed through a one-element ``explode``.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
-def project(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Select any number of columns in one step, under names that may come from the data."""
-    return rows.selectExpr(f"{named_struct(expressions)} AS projected").selectExpr("projected.*")
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -52,8 +42,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows of metadata as a DataFrame, built in the JVM without a Python worker."""
-    text, array_type = literal(json.dumps(list(records))), literal(f"array<struct<{schema}>>")
-    return spark.sql(f"SELECT inline(from_json({text}, {array_type}))")
+    rows = constant(list(records), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
+
+
+def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
+    """All of a list of tables, columns, batches or runs. An absurdly long one raises an error."""
+    limit = settings.METADATA_ROWS.of(rows.sparkSession)
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise QualityError(f"more than {limit} {what}; see {settings.METADATA_ROWS.key}")
+    return collected
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -71,11 +70,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Hand rows to all cores before parsing, if their files have too few row groups to do so."""
+    """Hand rows to all cores before parsing, if their files are too small to be split that far."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SPREAD_FROM_BYTES <= input_bytes(rows) < cores * _ROW_GROUP_BYTES // 2:
+    if _SPREAD_FROM_BYTES <= input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows.repartition(cores, *row_id)
     return rows
 

@@ -1,112 +1,128 @@
 """Reading text that was meant to be a JSON object: what went wrong, and what can be saved."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from driftload.functions import json_text
-from driftload.functions.sql import let, literal
+from driftload.functions.columns import let, replace, struct_of
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_TOKEN = literal(rf'(?s)"{_STRING_BODY}"?|[\[\]{{}},]|[^"\[\]{{}},]+')
-_ESCAPE_OR_STRAY_BACKSLASH = literal(r'(\\(?:["\\/bfnrt]|u\p{XDigit}{4}))|(\\)')
-
+_TOKEN = rf'(?s)"{_STRING_BODY}"?|[\[\]{{}},]|[^"\[\]{{}},]+'
+_ESCAPE_OR_STRAY_BACKSLASH = r'(\\(?:["\\/bfnrt]|u\p{XDigit}{4}))|(\\)'
 
-def _starts(text: str, pattern: str) -> str:
-    return f"{text} RLIKE {literal(r'(?s)^\s*' + pattern)}"
+# What differs from one occurrence of a fault to the next (objects, ids, spacing), with its mask.
+_MASKS = ((r"(?s)\{.*", "{...}"), (r"\b\w*\d[\w.:-]*", "#"), (r"\s+", " "))
 
 
-def outline(text: str) -> str:
+def outline(text: Column) -> Column:
     """``struct<length, depth, members_end, closed>`` of the container that opens ``text``.
 
     ``length`` reaches to its closing bracket if it is ``closed``, else to the end of the text.
     ``members_end`` reaches to the end of the last member that a comma follows.
     """
-    return f"""aggregate(
-        regexp_extract_all({text}, {_TOKEN}, 0),
-        named_struct('length', 0, 'depth', 0, 'members_end', 1, 'closed', false),
-        (_at, _token) -> IF(_at.closed, _at, named_struct(
-            'length', _at.length + length(_token),
-            'depth', _at.depth + int(_token IN ('{{', '[')) - int(_token IN ('}}', ']')),
-            'members_end', IF(_at.depth = 1 AND _token = ',', _at.length, _at.members_end),
-            'closed', _at.depth = 1 AND _token IN ('}}', ']'))))"""
 
+    def advance(so_far: Column, token: Column) -> Column:
+        at_top, closes = so_far["depth"] == 1, token.isin("}", "]")
+        ends_member = at_top & (token == ",")
+        advanced = struct_of(
+            length=so_far["length"] + F.length(token),
+            depth=so_far["depth"] + token.isin("{", "[").cast("int") - closes.cast("int"),
+            members_end=F.when(ends_member, so_far["length"]).otherwise(so_far["members_end"]),
+            closed=at_top & closes,
+        )
+        return F.when(so_far["closed"], so_far).otherwise(advanced)
 
-def mend_escapes(text: str) -> str:
-    """The text with every backslash that starts no JSON escape made a literal one."""
-    return f"regexp_replace({text}, {_ESCAPE_OR_STRAY_BACKSLASH}, '$1$2$2')"
-
+    start = struct_of(length=0, depth=0, members_end=1, closed=False)
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, advance)
 
-def diagnose(text: str) -> str:
-    """``struct<cause, evidence>`` for a text that is not exactly one JSON object.
 
-    The evidence is the part of the text that does not belong there, if there is such a part.
-    """
-    head, tail = f"left({text}, _outline.length)", f"substr({text}, _outline.length + 1)"
-    findings = (
-        (f"{text} IS NULL OR {_starts(text, '$')}", "missing", "''"),
-        (_starts(text, r'"\s*\{'), "double_encoded", "''"),
-        (_starts(text, r"\[\s*\{"), "wrapped_in_array", "''"),
-        (f"{json_text.parse_value(text)} IS NOT NULL", "not_object", text),
-        (f"NOT {_starts(text, r'[\[{]')}", "not_json", text),
-        (_starts(text, r'.*"entitydata"\s*:\s*"\s*\{\s*"(?![,}])'), "unescaped_payload", "''"),
-        (_starts(text, r"\{\s*'"), "single_quotes", "''"),
-        ("NOT _outline.closed", "cut_off", "''"),
-        (json_text.is_object(head), "trailing_text", tail),
-        (f"{mend_escapes(text)} != {text}", "bad_escape", "''"),
-        ("true", "bad_syntax", "''"),
-    )
-    branches = " ".join(
-        f"WHEN {test} THEN named_struct('cause', '{cause}', 'evidence', {evidence})"
-        for test, cause, evidence in findings
+def mend_escapes(text: Column) -> Column:
+    """The text with every backslash that starts no JSON escape made a literal one."""
+    return F.regexp_replace(text, _ESCAPE_OR_STRAY_BACKSLASH, "$1$2$2")
+
+
+def finding(cause: str, evidence: Column | str = "") -> Column:
+    """A ``cause`` of damage, with the text that does not belong there as ``evidence``."""
+    return struct_of(cause=cause, evidence=evidence)
+
+
+def diagnose(text: Column) -> Column:
+    """The :func:`finding` for a text that is not exactly one JSON object."""
+
+    def by_outline(shape: Column) -> Column:
+        head, tail = F.left(text, shape["length"]), F.substr(text, shape["length"] + 1)
+        return (
+            F.when(~shape["closed"], finding("cut_off"))
+            .when(json_text.is_object(head), finding("trailing_text", tail))
+            .when(mend_escapes(text) != text, finding("bad_escape"))
+            .otherwise(finding("bad_syntax"))
+        )
+
+    has_bare_payload = _starts(text, r'.*"entitydata"\s*:\s*"\s*\{\s*"(?![,}])')
+    return (
+        F.when(text.isNull() | _starts(text, "$"), finding("missing"))
+        .when(_starts(text, r'"\s*\{'), finding("double_encoded"))
+        .when(_starts(text, r"\[\s*\{"), finding("wrapped_in_array"))
+        .when(json_text.is_value(text), finding("not_object", text))
+        .when(~_starts(text, r"[\[{]"), finding("not_json", text))
+        .when(has_bare_payload, finding("unescaped_payload"))
+        .when(_starts(text, r"\{\s*'"), finding("single_quotes"))
+        .otherwise(let(outline(text), by_outline))
     )
-    return let("_outline", outline(text), f"CASE {branches} END")
 
 
-def pattern_of(text: str) -> str:
-    """The text with what differs from one occurrence to the next masked: objects, ids, numbers."""
-    masks = ((r"(?s)\{.*", "{...}"), (r"\b\w*\d[\w.:-]*", "#"), (r"\s+", " "))
-    for pattern, mask in masks:
-        text = f"regexp_replace({text}, {literal(pattern)}, {literal(mask)})"
-    return f"trim({text})"
+def pattern_of(text: Column) -> Column:
+    """The text with objects, ids and numbers masked, so that like faults look the same."""
+    for pattern, mask in _MASKS:
+        text = F.regexp_replace(text, pattern, mask)
+    return F.trim(text)
 
 
-def unquote(text: str) -> str:
+def unquote(text: Column) -> Column:
     """What a leading JSON string says, even if it is cut off; any other text as it is.
 
     A quote in front of an unescaped object starts no string: the sender forgot to escape it.
     """
-    body = f"""regexp_extract({mend_escapes(text)}, {literal(f'(?s)"({_STRING_BODY})')}, 1)"""
-    return f"""IF({_starts(text, r'"(?!\s*\{\s*")')}, {_unescape(body)}, {text})"""
-
+    body = F.regexp_extract(mend_escapes(text), f'(?s)"({_STRING_BODY})', 1)
+    return F.when(_starts(text, r'"(?!\s*\{\s*")'), _unescape(body)).otherwise(text)
 
-def _unescape(body: str) -> str:
-    return json_text.elements(f"""concat('["', {body}, '"]')""") + "[0]"
 
-
-def text_after_name(record: str, name: str) -> str:
+def text_after_name(record: Column, name: str) -> Column:
     """The rest of a broken record from where a string, array or object under ``name`` starts."""
-    pattern = literal(rf'(?s)"{name}"\s*:\s*(["\[{{].*)')
-    return f"regexp_extract({record}, {pattern}, 1)"
+    return F.regexp_extract(record, rf'(?s)"{name}"\s*:\s*(["\[{{].*)', 1)
 
 
-def string_field(record: str, name: str) -> str:
+def string_field(record: Column, name: str) -> Column:
     """The last complete string under ``name`` in a broken record, or null."""
-    pattern = literal(rf'(?s)"{name}"\s*:\s*"({_STRING_BODY})"')
-    return _unescape(f"try_element_at(regexp_extract_all({record}, {pattern}, 1), -1)")
+    bodies = F.regexp_extract_all(record, F.lit(rf'(?s)"{name}"\s*:\s*"({_STRING_BODY})"'), 1)
+    return _unescape(F.try_element_at(bodies, F.lit(-1)))
 
 
-def object_text(text: str) -> str:
+def object_text(text: Column) -> Column:
     """The text from its first opening brace on, with wrong quotes and escapes mended."""
-    start = f"regexp_extract({text}, {literal(r'(?s)\{.*')}, 0)"
-    requoted = f"""IF({_starts("_start", r"\{\s*'")}, replace(_start, "'", '"'), _start)"""
-    return let("_start", start, mend_escapes(requoted))
 
+    def requoted(start: Column) -> Column:
+        return F.when(_starts(start, r"\{\s*'"), replace(start, "'", '"')).otherwise(start)
+
+    return mend_escapes(let(F.regexp_extract(text, r"(?s)\{.*", 0), requoted))
 
-def intact_members(text: str, text_outline: str) -> str:
-    """The most members of an :func:`object_text` that parse, as a parsed object, or null.
+
+def intact_members(text: Column, text_outline: Column) -> Column:
+    """The JSON object with the most members that an :func:`object_text` yields, or null.
 
     A number at the very end is given up, since it may have lost digits.
     """
-    attempts = f"""array(
-        left({text}, {text_outline}.length),
-        IF({text} RLIKE {literal(r"[0-9]\s*$")}, NULL, concat({text}, '}}')),
-        concat(left({text}, {text_outline}.members_end), '}}'))"""
-    parsed = f"transform({attempts}, _attempt -> {json_text.parse_object('_attempt')})"
-    return f"get(array_compact({parsed}), 0)"
+    attempts = F.array(
+        F.left(text, text_outline["length"]),
+        F.when(~text.rlike(r"[0-9]\s*$"), F.concat(text, F.lit("}"))),
+        F.concat(F.left(text, text_outline["members_end"]), F.lit("}")),
+    )
+    return F.get(F.filter(attempts, json_text.is_object), 0)
+
+
+def _starts(text: Column, pattern: str) -> Column:
+    return text.rlike(r"(?s)^\s*" + pattern)
+
+
+def _unescape(body: Column) -> Column:
+    return F.get(json_text.elements(F.concat(F.lit('["'), body, F.lit('"]'))), 0)

@@ -1,136 +1,249 @@
-"""Strict, schema-free JSON reading on top of ``from_json``.
+"""Strict, schema-free JSON reading with ``from_json``, so that no row leaves the JVM.
 
 ``from_json`` alone falls short in three ways, each answered here:
 
-* It ignores whatever follows the first value. The text is therefore read as the first element of
-  an array whose second element is a hash of the text; that hash only arrives if nothing else did.
-* Read as strings, ``true`` and ``"true"`` look alike. Where it matters the text is read again with
-  a blank after every quote, which leaves the JSON valid and *marks* each string by a leading blank.
-* Spark maps refuse repeated keys, so names and values stay parallel arrays until
-  :func:`last_wins` turns them into a map.
+* It ignores whatever follows the first value, and returns what it could read of a broken one. The
+  text is therefore parsed between two *seals*, and counts only if both arrive without any error.
+* Read as strings, ``true`` and ``"true"`` look alike. Where that matters, a blank is put after
+  every quote first. The JSON stays valid, and each string is *tagged* by a leading blank.
+* The maps that it returns may repeat a key, which Spark's other map functions refuse.
+  :func:`last_wins` settles that.
 
-Arguments may be repeated in the result: pass columns or lambda variables, not costly expressions.
+A function that takes ``text`` gives null unless the text is exactly one JSON object. ``rename``
+turns each member's name into its key, and ``only`` restricts the result to some keys.
 """
 
-from driftload.functions.sql import let, literal, matches
+import secrets
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-_STRICT = "map('allowSingleQuotes', 'false', 'maxNumLen', '1000000')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from driftload.functions.columns import let, matches, replace
+
+Rename = Callable[[Column], Column]
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "maxNumLen": "1000000",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_MEMBERS = "map<string,string>"
+
+# Drawn at random so that no text can imitate it. It never shows in a result.
+_SEAL = secrets.token_hex(8)
+_SEAL_JSON = f'{{"seal":"{_SEAL}"}}'
+
+# The first two steps give every escaped quote one spelling, so that all quotes get their blank.
+_TAGGING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" '))
+
+# A string can read "true" or "false" only if the text holds its ending or an escaped letter.
+_QUOTED_BOOLEAN_SIGNS = ('rue"', 'lse"', r"\u006", r"\u007")
 
 # Everything that from_json can make of a value that is no string.
 _NON_STRING = r'(?s)[\[{"].*|true|false|-?[0-9][0-9.E-]*'
 
-# Inside nested values from_json writes characters beyond U+FFFF as two such escapes.
-_SURROGATE = literal(r"\uD")
-_COMPACT_TOKEN = literal(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+")
+# Inside nested values, from_json writes each character beyond U+FFFF as two such escapes.
+_SURROGATE = r"\uD"
+_SURROGATE_PAIR_OR_OTHER_TEXT = r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"
 
 
-def parse_object(text: str) -> str:
-    """``struct<source, names, texts>`` if ``text`` is exactly one JSON object, else null.
+class Spelling(NamedTuple):
+    """The texts that stand for JSON's three constants."""
 
-    ``names`` and ``texts`` list the members in source order, repeats included. A text is null for
-    JSON null, unescaped for a string and compact JSON for anything else.
-    """
-    parsed = f"named_struct('source', {text}, 'names', map_keys(_p[0]), 'texts', map_values(_p[0]))"
-    return _sole_object(text, "map<string,string>", parsed)
+    null: str | None = None
+    true: str = "true"
+    false: str = "false"
+
+    def of(self, value: Column, otherwise: Column) -> Column:
+        """The text for ``value`` if that is one of the constants."""
+        return (
+            F.when(value.isNull(), self.null)
+            .when(value == "true", self.true)
+            .when(value == "false", self.false)
+            .otherwise(otherwise)
+        )
+
+
+AS_IN_JSON = Spelling()
 
 
-def is_object(text: str) -> str:
-    """Whether ``text`` is exactly one JSON object; cheaper than :func:`parse_object`."""
-    return f"coalesce({_sole_object(text, 'struct<seal:string>', 'true')}, false)"
+def as_spelled(name: Column) -> Column:
+    """The renaming that changes nothing."""
+    return name
 
 
-def _sole_object(text: str, element_type: str, result: str) -> str:
-    sealed = f"""concat('[', {text}, ',{{"seal":"', xxhash64({text}), '"}}]')"""
-    whole = f"size(_p) = 2 AND _p[0] IS NOT NULL AND _p[1]['seal'] = string(xxhash64({text}))"
-    parsed = f"from_json({sealed}, 'array<{element_type}>', {_STRICT})"
-    return let("_p", parsed, f"IF({whole}, {result}, NULL)")
+def is_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any kind; never null."""
+    return _between_seals(text, "string", lambda item: item == _SEAL_JSON).isNotNull()
 
 
-def parse_value(text: str) -> str:
-    """``struct<text, is_object>`` if ``text`` is exactly one JSON value of any kind, else null."""
-    sealed = f"""concat('[', {text}, ',"', xxhash64({text}), '"]')"""
-    whole = f"size(_p) = 2 AND _p[1] = string(xxhash64({text}))"
-    opens_object = literal(r"\A\s*\{")
-    value = f"named_struct('text', _p[0], 'is_object', {text} RLIKE {opens_object})"
-    parsed = f"from_json({sealed}, 'array<string>', {_STRICT})"
-    return let("_p", parsed, f"IF({whole}, {value}, NULL)")
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object; never null. Keeps none of its members."""
+    return _between_seals(text, "struct<seal:string>", _is_seal)[1].isNotNull()
 
 
-def members(valid_object: str) -> str:
-    """The members of a text known to be a JSON object, as a map that may repeat keys."""
-    return f"from_json({valid_object}, 'map<string,string>', {_STRICT})"
+def names(text: Column) -> Column:
+    """The top-level names as spelled, in source order, repeats included."""
+    return F.map_keys(_members(text))
 
 
-def elements(valid_array: str) -> str:
-    """The element texts of a text known to be a JSON array."""
-    return f"from_json({valid_array}, 'array<string>', {_STRICT})"
+def untyped(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
+    """A map from key to value, which is null for JSON null and does not show its kind."""
+    return last_wins(_members(text), rename, only)
 
 
-def mark_strings(text: str) -> str:
-    """The same JSON document, except that every name and string starts with a blank."""
-    return f"""replace({text}, '"', '" ')"""
+def texts(
+    text: Column,
+    rename: Rename = as_spelled,
+    only: Collection[str] = (),
+    spelling: Spelling = AS_IN_JSON,
+) -> Column:
+    """A map from key to value: strings unescaped, numbers shortest, nested values compact.
 
+    Nearly every object is parsed once. Only one with a value that must be rewritten, and cannot be
+    told from a string, is parsed again with tags.
+    """
 
-def unmark(name: str) -> str:
-    """A name read from marked compact JSON, as it was before marking."""
-    return f"""replace(substr({name}, 2), '" ', '"')"""
+    def render(found: Column) -> Column:
+        in_doubt = F.array_join(F.map_values(found), "").contains(_SURROGATE)
+        if spelling != AS_IN_JSON:
+            for sign in _QUOTED_BOOLEAN_SIGNS:
+                in_doubt |= text.contains(sign)
+            found = F.transform_values(found, lambda _, value: spelling.of(value, otherwise=value))
+        with_tags = tagged(text, rename, only)
+        exact = F.transform_values(with_tags, lambda _, value: untag(value, spelling))
+        return F.when(in_doubt, exact).otherwise(found)
 
+    return let(untyped(text, rename, only), render)
 
-def marked_texts(parsed: str) -> str:
-    """The texts of a parsed object again, with a leading blank on exactly the strings."""
-    return f"map_values({members(mark_strings(f'{parsed}.source'))})"
 
+def strings(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
+    """A map from key to value if that is a JSON string, else to null."""
 
-def kind(marked: str) -> str:
-    """string, integer, decimal, boolean, array or object for a marked text; null for JSON null."""
-    return f"""CASE
-        WHEN startswith({marked}, ' ') THEN 'string'
-        WHEN startswith({marked}, '{{') THEN 'object'
-        WHEN startswith({marked}, '[') THEN 'array'
-        WHEN {marked} IN ('true', 'false') THEN 'boolean'
-        WHEN {matches(marked, "-?[0-9]+")} THEN 'integer'
-        WHEN {marked} IS NOT NULL THEN 'decimal'
-    END"""
+    def render(found: Column) -> Column:
+        in_doubt = F.exists(F.map_values(found), lambda value: matches(value, _NON_STRING))
+        exact = F.transform_values(tagged(text, rename, only), lambda _, value: string(value))
+        return F.when(in_doubt, exact).otherwise(found)
 
+    return let(untyped(text, rename, only), render)
 
-def is_string(parsed: str, index: str) -> str:
-    """Whether a member is a JSON string. Reads the source again only if its text leaves doubt."""
-    doubtful = matches(f"{parsed}.texts[{index}]", _NON_STRING)
-    return f"(NOT {doubtful} OR startswith({marked_texts(parsed)}[{index}], ' '))"
 
+def tagged(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
+    """A map from key to tagged value, which is null for JSON null.
 
-def has_surrogates(parsed: str) -> str:
-    """Whether any member may need :func:`join_surrogates`."""
-    return f"contains(concat_ws('', {parsed}.texts), {_SURROGATE})"
+    Read a tagged value with :func:`kind`, :func:`string`, :func:`untag`, :func:`to_json`,
+    :func:`elements` or :func:`members`.
+    """
+    for old, new in _TAGGING:
+        text = replace(text, old, new)
+    return last_wins(_members(text), lambda name: rename(_string_body(name)), only)
+
+
+def kind(value: Column) -> Column:
+    """string, integer, decimal, boolean, array or object for a tagged value."""
+    return (
+        F.when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(matches(value, "-?[0-9]+"), "integer")
+        .when(value.isNotNull(), "decimal")
+    )
 
 
-def join_surrogates(compact: str) -> str:
-    """Compact JSON with escaped surrogate pairs written as the characters that they stand for."""
-    character = "decode(unhex(concat(substr(_t, 3, 4), substr(_t, 9, 4))), 'UTF-16BE')"
-    return f"""array_join(transform(
-        regexp_extract_all({compact}, {_COMPACT_TOKEN}, 0),
-        _t -> IF(startswith(_t, {_SURROGATE}), {character}, _t)), '')"""
+def string(value: Column) -> Column:
+    """What a tagged value says if it is a string, else null."""
+    return F.when(value.startswith(" "), _string_body(value))
 
 
-def fields(parsed: str) -> str:
-    """A parsed object as a map from each name, as spelled, to its text."""
-    repaired = f"""zip_with({parsed}.texts, {marked_texts(parsed)},
-        (_v, _m) -> IF(startswith(_m, ' '), _v, {join_surrogates("_v")}))"""
-    return last_wins(f"{parsed}.names", f"IF({has_surrogates(parsed)}, {repaired}, {parsed}.texts)")
+def untag(value: Column, spelling: Spelling = AS_IN_JSON) -> Column:
+    """A tagged value as :func:`texts` gives it."""
+    compact = _join_surrogates(_without_inner_tags(value))
+    return spelling.of(value, otherwise=F.coalesce(string(value), compact))
 
 
-def last_wins(names: str, values: str) -> str:
-    """A map from two parallel arrays, each computed once; of equal names the last one stays."""
-    return let(
-        "_o",
-        f"named_struct('k', {names}, 'v', {values})",
-        """IF(size(array_distinct(_o.k)) = size(_o.k),
-            map_from_arrays(_o.k, _o.v),
-            map_from_entries(filter(arrays_zip(_o.k, _o.v),
-                (_e, _i) -> NOT array_contains(slice(_o.k, _i + 2, size(_o.k)), _o.k[_i]))))""",
+def to_json(value: Column) -> Column:
+    """A tagged value as JSON text of the same kind; null stays null."""
+    return F.when(value.startswith(" "), quote(_string_body(value))).otherwise(
+        _without_inner_tags(value)
     )
 
 
-def quote(text: str) -> str:
-    """``text`` as a JSON string."""
-    return f"btrim(to_json(array({text})), '[]')"
+def quote(text: Column) -> Column:
+    """Any text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def elements(array: Column) -> Column:
+    """The tagged elements of a tagged array."""
+    return F.from_json(array, "array<string>", _STRICT)
+
+
+def members(nested: Column, rename: Rename = as_spelled) -> Column:
+    """A map from key to tagged value for a tagged object."""
+    found = F.from_json(nested, _MEMBERS, _STRICT)
+    return last_wins(found, lambda name: rename(_string_body(name)))
+
+
+def has_repeats(array: Column) -> Column:
+    """Whether an array holds some element twice."""
+    return F.size(F.array_distinct(array)) != F.size(array)
+
+
+def last_wins(pairs: Column, rename: Rename, only: Collection[str] = ()) -> Column:
+    """A map with its keys renamed; of keys that are equal afterwards, the last one stays."""
+
+    def rebuild(keys: Column, values: Column) -> Column:
+        def is_last(_: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), F.get(keys, index))
+
+        latest = F.map_from_entries(F.filter(F.arrays_zip(keys, values), is_last))
+        return F.when(has_repeats(keys), latest).otherwise(F.map_from_arrays(keys, values))
+
+    def renamed(found: Column) -> Column:
+        new_keys = F.transform(F.map_keys(found), rename)
+        return let(new_keys, lambda keys: rebuild(keys, F.map_values(found)))
+
+    if only:
+        pairs = F.map_filter(pairs, lambda name, _: rename(name).isin(*only))
+    return let(pairs, renamed)
+
+
+def _members(text: Column) -> Column:
+    return _between_seals(text, _MEMBERS, _is_seal)[1]
+
+
+def _is_seal(item: Column) -> Column:
+    return item["seal"] == _SEAL
+
+
+def _between_seals(text: Column, item_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """The array of seal, value and seal if the text is one value of ``item_type``, else null."""
+
+    def if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_sealed = (F.size(items) == 3) & is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
+        return F.when(parsed["corrupt"].isNull() & is_sealed, items)
+
+    sealed = F.concat(F.lit(f'{{"items":[{_SEAL_JSON},'), text, F.lit(f",{_SEAL_JSON}]}}"))
+    return let(F.from_json(sealed, f"items array<{item_type}>, corrupt string", _STRICT), if_whole)
+
+
+def _string_body(value: Column) -> Column:
+    return F.substr(_without_inner_tags(value), F.lit(2))
+
+
+def _without_inner_tags(value: Column) -> Column:
+    return replace(value, '" ', '"')
+
+
+def _join_surrogates(compact: Column) -> Column:
+    def unescape(piece: Column) -> Column:
+        character = F.decode(F.unhex(replace(piece, r"\u", "")), "UTF-16BE")
+        return F.when(piece.startswith(_SURROGATE), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(compact, F.lit(_SURROGATE_PAIR_OR_OTHER_TEXT), 0)
+    return F.array_join(F.transform(pieces, unescape), "")

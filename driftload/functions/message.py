@@ -1,52 +1,70 @@
 """Facts about one message: its entity, content key, change time and kind of event."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from driftload.functions import json_text
-from driftload.functions.sql import let, literal, matches
+from driftload.functions.columns import let, matches
 
-# What stands between the parts of a hashed text.
+# What stands between the parts of a hashed text, and the same where a payload may follow.
 KEY_SEPARATOR = "||"
+_SEPARATOR_BEFORE_OBJECT = r"\|\|(?=[ \t\r\n]*\{)"
 
-CHANGED_AT = "coalesce(operationcreatedon, enqueued_at)"
-IS_CREATE = "(lower(eventtype) <=> 'create')"
-IS_DELETE = "(lower(eventtype) <=> 'delete')"
 
-
-def entity(name: str = "entitylogicalname") -> str:
+def entity(name: Column | str = "entitylogicalname") -> Column:
     """The lower-cased name if it is fit for a table and a path, else null."""
-    return f"IF({matches(f'lower({name})', '[a-z0-9_]+')}, lower({name}), NULL)"
+    lowered = F.lower(name)
+    return F.when(matches(lowered, "[a-z0-9_]+"), lowered)
+
+
+def changed_at() -> Column:
+    """When the change was made, or else when its message arrived."""
+    return F.coalesce("operationcreatedon", "enqueued_at")
+
+
+def is_event(kind: str) -> Column:
+    """Whether the event type is ``kind`` in any case; never null."""
+    return F.lower("eventtype").eqNullSafe(kind)
 
 
-def key_text(parts: Sequence[str] = ("entity", "entitydata")) -> str:
-    """The text that a content key hashes. Null parts are skipped with their separator."""
-    return f"concat_ws('{KEY_SEPARATOR}', {', '.join(parts)})"
+def key_text(*parts: Column | str) -> Column:
+    """The text that a key hashes. Null parts are skipped with their separator."""
+    return F.concat_ws(KEY_SEPARATOR, *parts)
 
 
-def digest(text: str) -> str:
+def digest(text: Column | str) -> Column:
     """SHA-256 in lower-case hex."""
-    return f"sha2({text}, 256)"
+    return F.sha2(text, 256)
 
 
-def content_key() -> str:
+def fingerprint(text: Column | str) -> Column:
+    """The 32 bytes that stand for a long text in a shuffle."""
+    return F.unhex(digest(text))
+
+
+def content_key() -> Column:
     """The hash of entity and payload as sent, which no other message or batch can change."""
-    return digest(key_text())
+    return digest(key_text("entity", "entitydata"))
 
 
-def hashed_payload(text: str) -> str:
+def hashed_payload(text: Column | str) -> Column:
     """The raw payload at the end of a hashed text, or null if it is not intact.
 
     Values may hold the separator too, so every place where an object could start is tried, and
     the longest ending that is one JSON object wins.
     """
-    starts = literal(r"(?<=\|\|)(?=[ \t\r\n]*\{)")
-    ending = "array_join(slice(_pieces, _from, size(_pieces)), '')"
-    intact = let("_end", ending, f"IF({json_text.is_object('_end')}, _end, NULL)")
-    longest = f"""aggregate(sequence(2, size(_pieces)), CAST(NULL AS STRING),
-        (_found, _from) -> coalesce(_found, {intact}))"""
-    return let("_pieces", f"split({text}, {starts})", f"IF(size(_pieces) > 1, {longest}, NULL)")
+
+    def longest_object(pieces: Column) -> Column:
+        def try_next(found: Column, start: Column) -> Column:
+            ending = F.array_join(F.slice(pieces, start, F.size(pieces)), KEY_SEPARATOR)
+            return F.coalesce(found, let(ending, lambda end: F.when(json_text.is_object(end), end)))
+
+        starts = F.when(F.size(pieces) > 1, F.sequence(F.lit(2), F.size(pieces)))
+        return F.aggregate(starts, F.lit(None).cast("string"), try_next)
+
+    return let(F.split(text, _SEPARATOR_BEFORE_OBJECT), longest_object)
 
 
-def version(text: str) -> str:
+def version(text: Column) -> Column:
     """A version number from 1 to 18 digits; null for any other text."""
-    return f"IF({matches(text, '[0-9]{1,18}')}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(matches(text, "[0-9]{1,18}"), text.try_cast("bigint"))

@@ -1,98 +1,127 @@
-"""Keys and values of a payload, as the all-string entity tables see them.
+"""Keys and values of the payload in ``entitydata``, as the all-string entity tables see them.
 
-Every function takes a payload parsed by :func:`driftload.functions.json_text.parse_object`. A
-*key* is a lower-cased top-level name; of equal keys the last wins.
+A *key* is a lower-cased top-level name; of equal keys the last wins. A function that reads the
+payload parses it, and gives null unless it is exactly one JSON object.
 """
 
 from collections.abc import Collection
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from driftload.functions import json_text
-from driftload.functions.sql import let, literal, literals
+from driftload.functions.columns import let, struct_of
 from driftload.names import FALSE_TEXT, NULL_TEXT, PAYLOAD_PREFIX, SYSTEM_COLUMNS, TRUE_TEXT
 
-# A string can only read "true" or "false" if the source holds one of these.
-_QUOTED_BOOLEAN_SIGNS = ('"true"', '"false"', r"\u006", r"\u007")
+_SPELLING = json_text.Spelling(NULL_TEXT, TRUE_TEXT, FALSE_TEXT)
+
+
+def _text() -> Column:
+    return F.col("entitydata")
+
 
+def is_object() -> Column:
+    """Whether the payload is exactly one JSON object; never null."""
+    return json_text.is_object(_text())
 
-def member_keys(payload: str) -> str:
+
+def member_keys() -> Column:
     """The key of each member, in source order, repeats included."""
-    return f"transform({payload}.names, _n -> lower(_n))"
+    return F.transform(json_text.names(_text()), F.lower)
 
 
-def keys(payload: str) -> str:
+def keys() -> Column:
     """The distinct keys."""
-    return f"array_distinct({member_keys(payload)})"
+    return F.array_distinct(member_keys())
 
 
-def column_name(key: str) -> str:
+def column_name(key: Column) -> Column:
     """The column for a key: its own name, prefixed if a system column has that name."""
-    return f"IF({key} IN ({literals(SYSTEM_COLUMNS)}), concat('{PAYLOAD_PREFIX}', {key}), {key})"
+    return F.when(key.isin(*SYSTEM_COLUMNS), F.concat(F.lit(PAYLOAD_PREFIX), key)).otherwise(key)
 
 
-def values(payload: str, null_text: str | None = NULL_TEXT) -> str:
+def values(only: Collection[str] = (), null_text: str | None = NULL_TEXT) -> Column:
     """A map from key to *value text*, the form in which tables store a value.
 
     Strings are unescaped, null and booleans become None, True and False, numbers take their
     shortest form and nested values become compact JSON.
     """
-    return json_text.last_wins(member_keys(payload), _value_texts(payload, null_text))
+    return json_text.texts(_text(), F.lower, only, _SPELLING._replace(null=null_text))
 
 
-def value(payload: str, key: str) -> str:
-    """The value text of one key, null if the payload lacks it. Cheaper than :func:`values`."""
-    text = f"{payload}.texts[_x]"
-    rendered = f"""CASE
-        WHEN _x = size({payload}.texts) THEN NULL
-        WHEN {text} IS NULL THEN '{NULL_TEXT}'
-        WHEN left({text}, 1) NOT IN ('t', 'f', '[', '{{') THEN {text}
-        WHEN {json_text.is_string(payload, "_x")} THEN {text}
-        WHEN {text} = 'true' THEN '{TRUE_TEXT}'
-        WHEN {text} = 'false' THEN '{FALSE_TEXT}'
-        ELSE {json_text.join_surrogates(text)}
-    END"""
-    return f"transform({_places(payload, [key])}, _x -> {rendered})[0]"
+def value(key: str) -> Column:
+    """The value text of one key; null only if there is no such key."""
+    return values([key])[key]
 
 
-def column_values(payload: str) -> str:
+def column_values() -> Column:
     """A map from column name to value text."""
-    columns = f"transform({member_keys(payload)}, _k -> {column_name('_k')})"
-    return json_text.last_wins(columns, _value_texts(payload, NULL_TEXT))
-
-
-def _value_texts(payload: str, null_text: str | None) -> str:
-    constants = f"""WHEN _v IS NULL THEN {literal(null_text)}
-        WHEN _v = 'true' THEN '{TRUE_TEXT}' WHEN _v = 'false' THEN '{FALSE_TEXT}'"""
-    signs = [f"contains({payload}.source, {literal(sign)})" for sign in _QUOTED_BOOLEAN_SIGNS]
-    kinds_matter = " OR ".join([*signs, json_text.has_surrogates(payload)])
-    return f"""IF({kinds_matter},
-        zip_with({payload}.texts, {json_text.marked_texts(payload)}, (_v, _m) -> CASE
-            WHEN startswith(_m, ' ') THEN _v {constants}
-            ELSE {json_text.join_surrogates("_v")} END),
-        transform({payload}.texts, _v -> CASE {constants} ELSE _v END))"""
-
-
-def kinds(payload: str) -> str:
-    """A map from key to the JSON kind of its value, null for JSON null."""
-    member_kinds = f"transform({json_text.marked_texts(payload)}, _m -> {json_text.kind('_m')})"
-    return json_text.last_wins(member_keys(payload), member_kinds)
-
-
-def _places(payload: str, wanted: Collection[str]) -> str:
-    """The index of each wanted key's last member, or the number of members if there is none."""
-    return let(
-        "_r",
-        f"reverse({member_keys(payload)})",
-        f"transform(array({literals(wanted)}), _k -> int(size(_r) - array_position(_r, _k)))",
+    return json_text.texts(_text(), lambda name: column_name(F.lower(name)), spelling=_SPELLING)
+
+
+def strings(only: Collection[str]) -> Column:
+    """A map from those of some keys that are present to their value, null if that is no string."""
+    return json_text.strings(_text(), F.lower, only)
+
+
+def tagged(only: Collection[str] = ()) -> Column:
+    """A map from key to a value that keeps its JSON kind."""
+    return json_text.tagged(_text(), F.lower, only)
+
+
+def nested_values(tagged_object: Column) -> Column:
+    """A map from key to value text for an object inside a :func:`tagged` value."""
+    found = json_text.members(tagged_object, F.lower)
+    return F.transform_values(found, lambda _, member: json_text.untag(member, _SPELLING))
+
+
+def leaves() -> Column:
+    """The ``path``, such as ``$.products[].code``, and ``depth`` of every leaf at any depth.
+
+    The payload is opened level by level within its row. No value is deeper than its number of
+    opening brackets, which bounds the loop.
+    """
+
+    def descend(walk: Column, _: Column) -> Column:
+        below = F.flatten(F.transform(walk["open"], _children))
+        stepped = let(below, lambda level: _sort_out(level, walk["leaves"]))
+        return F.when(F.size(walk["open"]) > 0, stepped).otherwise(walk)
+
+    def walk_from(top: Column) -> Column:
+        nested = F.array_join(top["open"]["value"], "")
+        levels = F.array_repeat(F.lit(0), F.regexp_count(nested, F.lit(r"[\[{]")))
+        return F.aggregate(levels, top, descend)["leaves"]
+
+    members = _member_nodes(struct_of(path="$", depth=0), tagged())
+    return let(let(members, lambda level: _sort_out(level, F.array())), walk_from)
+
+
+def _sort_out(level: Column, found: Column) -> Column:
+    """The nodes of a level that are still to be opened, and all leaves found so far."""
+    ended = F.filter(level, lambda node: ~_has_children(node))
+    return struct_of(open=F.filter(level, _has_children), leaves=F.concat(found, ended))
+
+
+def _has_children(node: Column) -> Column:
+    text = node["value"]
+    is_container = text.startswith("{") | text.startswith("[")
+    return text.isNotNull() & is_container & (F.octet_length(text) > 2)
+
+
+def _children(node: Column) -> Column:
+    text = node["value"]
+    elements = F.transform(json_text.elements(text), lambda item: _node(node, F.lit("[]"), item))
+    return F.when(text.startswith("["), elements).otherwise(
+        _member_nodes(node, json_text.members(text, F.lower))
     )
 
 
-def strings(payload: str, wanted: Collection[str]) -> str:
-    """A map from each wanted key to its value if that is a JSON string, else to null."""
-    found = f"_x < size({payload}.texts) AND {json_text.is_string(payload, '_x')}"
-    texts = f"transform({_places(payload, wanted)}, _x -> IF({found}, {payload}.texts[_x], NULL))"
-    return f"map_from_arrays(array({literals(wanted)}), {texts})"
+def _member_nodes(parent: Column, members: Column) -> Column:
+    return F.transform(
+        F.map_entries(members),
+        lambda member: _node(parent, F.concat(F.lit("."), member["key"]), member["value"]),
+    )
 
 
-def string(payload: str, key: str) -> str:
-    """The value of one key if it is a JSON string, else null."""
-    return f"{strings(payload, [key])}[{literal(key)}]"
+def _node(parent: Column, step: Column, text: Column) -> Column:
+    return struct_of(path=F.concat(parent["path"], step), depth=parent["depth"] + 1, value=text)

@@ -1,11 +1,13 @@
 """Cutting raw text, in which messages follow each other with or without line breaks."""
 
-from driftload.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from driftload.functions.columns import replace
 from driftload.names import RECORD_MARKER
 
 
-def pieces(text: str, marker: str = RECORD_MARKER) -> str:
+def pieces(text: Column, marker: str = RECORD_MARKER) -> Column:
     """The records of a text: cut at CR, at LF and before each marker, without blank pieces."""
-    start = literal(marker)
-    lines = rf"replace(replace({text}, '\r', '\n'), {start}, concat('\n', {start}))"
-    return rf"filter(split({lines}, '\n'), _piece -> _piece RLIKE '[^ \t]')"
+    lines = replace(replace(text, "\r", "\n"), marker, "\n" + marker)
+    return F.filter(F.split(lines, "\n"), lambda piece: piece.rlike(r"[^ \t]"))

@@ -4,42 +4,51 @@
 times that fall into a daylight-saving gap. Nothing here depends on the session.
 """
 
-from driftload.functions.sql import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from driftload.functions.columns import matches, replace
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INSTANT = _DAY + "T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z"
 
 
-def day_text(time: str) -> str:
+def epoch() -> Column:
+    """The start of 1970."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def day_text(time: Column) -> Column:
     """Like 2025-03-19."""
-    return f"string(date({time}))"
+    return time.cast("date").cast("string")
 
 
-def instant_text(time: str) -> str:
+def instant_text(time: Column) -> Column:
     """Like 2025-03-19T09:15:18Z; fractions of a second are cut off."""
-    return f"concat(replace(substring_index(string({time}), '.', 1), ' ', 'T'), 'Z')"
+    whole_seconds = F.substring_index(time.cast("string"), ".", 1)
+    return F.concat(replace(whole_seconds, " ", "T"), F.lit("Z"))
 
 
-def parse_day(text: str) -> str:
+def parse_day(text: Column) -> Column:
     """A date from a real day written like 2025-03-19, else null."""
-    return f"IF({matches(text, _DAY)}, try_cast({text} AS DATE), NULL)"
+    return F.when(matches(text, _DAY), text.try_cast("date"))
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """A time from a real instant written like 2025-03-19T09:15:18Z, else null."""
-    return f"IF({matches(text, _INSTANT)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return F.when(matches(text, _INSTANT), text.try_cast("timestamp_ntz"))
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """The UTC time that many milliseconds after the start of 1970."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {millis} * INTERVAL 1 MILLISECOND)"
+    return epoch() + millis * F.expr("INTERVAL 1 MILLISECOND")
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: Column) -> Column:
     """The time cut to the whole hour."""
-    return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, as a decimal."""
-    return f"CAST({end} - {start} AS DECIMAL(20, 6))"
+    return (end - start).cast("decimal(20,6)")

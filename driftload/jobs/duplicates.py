@@ -5,22 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload.functions import message
 from driftload.operators import dedupe
 from driftload.operators.key_filter import KeyFilter
-from driftload.operators.messages import good_messages, parsed_messages
+from driftload.operators.messages import for_parsing, only_good, routed
 from driftload.sources.scratch import new_path
 from driftload.sources.snapshot import Snapshot
 
 
 def content_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good message's stable content key, and a variant that also tells event types apart."""
-    keyed = dedupe.with_content_key(good_messages(Snapshot(spark, data_dir).feed()))
-    event_key = message.digest(message.key_text(("sha_key2", "eventtype")))
-    return keyed.selectExpr("msg_seq", "sha_key2", "sha_key", f"{event_key} AS event_key")
+    keyed = dedupe.with_content_key(only_good(routed(Snapshot(spark, data_dir).feed())))
+    event_key = message.digest(message.key_text("sha_key2", "eventtype"))
+    return keyed.select("msg_seq", "sha_key2", "sha_key", event_key.alias("event_key"))
 
 
 def content_keys_batch_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good message's older key, over all columns that its batch has for its entity."""
-    parsed = parsed_messages(Snapshot(spark, data_dir).feed())
-    keyed = dedupe.with_batch_wide_key(parsed, ["batch_id", "entity"], "msg_seq")
+    messages = for_parsing(routed(Snapshot(spark, data_dir).feed()))
+    keyed = dedupe.with_batch_wide_key(messages, ["batch_id", "entity"], "msg_seq")
     return keyed.select("msg_seq", "key_count", "sha_key2", "sha_key")
 
 
@@ -41,8 +41,8 @@ def stored_key_filter(spark: SparkSession, data_dir: str, out_dir: str | None =
     snapshot = Snapshot(spark, data_dir)
     path = out_dir or new_path(spark, "key-filter")
     key_filter = KeyFilter.build(snapshot.entity_rows(["sha_key"]), path)
-    keyed = dedupe.with_content_key(good_messages(snapshot.feed()))
-    return key_filter.screen(keyed.select("msg_seq", *dedupe.CONTENT), "msg_seq")
+    keyed = dedupe.with_content_key(only_good(routed(snapshot.feed())))
+    return key_filter.screen(keyed.select("msg_seq", "entity", "sha_key"), "msg_seq")
 
 
 def reformatted_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Loads from a landing area, each with the report that an operator would ask for afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.frames import from_records
-from driftload.functions.sql import string_array
+from driftload.functions.columns import string_array
 from driftload.operators.profiling import Cells
 from driftload.plans.ingest import ingest, work_off_backlog
 from driftload.plans.maintenance import row_counts
@@ -41,7 +42,7 @@ def load_archive(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Everything in one run, as for a new warehouse; how well each resulting column is filled."""
     ingest(landing, warehouse, max_batches=None)
     cells = Cells(warehouse, lambda s: [c for c in s.columns if c not in names.SYSTEM_COLUMNS])
-    return cells.counts(table_rows="true", filled_rows="value != ''").select(
+    return cells.counts(filled_rows=F.col("value") != "").select(
         "table_name", "column_name", "origin", "table_rows", "filled_rows"
     )
 
@@ -50,8 +51,9 @@ def reload_twice(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Two forced loads of all batches: the first fills the gaps, the second shows none is left."""
     passes = [ingest(landing, warehouse, max_batches=None, reload=True) for _ in range(2)]
     run_ids = [result.run_id for result in passes if result]
-    pass_no = f"int(array_position({string_array(run_ids)}, process__id)) AS pass_no"
-    return count_outcomes(written_rows(warehouse, run_ids).selectExpr("*", pass_no), "pass_no")
+    pass_no = F.array_position(string_array(run_ids), F.col("process__id")).cast("int")
+    written = written_rows(warehouse, run_ids).withColumn("pass_no", pass_no)
+    return count_outcomes(written, "pass_no")
 
 
 def resume_load(landing: Landing, warehouse: Warehouse, before: Tables) -> DataFrame:

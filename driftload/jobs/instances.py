@@ -1,6 +1,7 @@
 """Jobs that turn change messages into the state, history and relations of CRM instances."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload.frames import input_bytes
 from driftload.names import entity_table
@@ -76,12 +77,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's top parent and its depth below it, or that its parents run in a loop."""
     accounts = links.hierarchy(Snapshot(spark, data_dir).feed(), "account", "parentaccountid")
-    return accounts.selectExpr(
-        "node AS account_id",
-        "parent AS parent_id",
-        "root AS root_id",
-        "int(depth) AS depth",
-        "root IS NULL AS in_loop",
+    return accounts.select(
+        F.col("node").alias("account_id"),
+        F.col("parent").alias("parent_id"),
+        F.col("root").alias("root_id"),
+        F.col("depth").cast("int"),
+        F.isnull("root").alias("in_loop"),
     )
 
 

@@ -1,6 +1,7 @@
 """Jobs on the landing area and its raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload.names import LOAD_AUDIT
 from driftload.operators import batches, envelopes
@@ -31,10 +32,10 @@ def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut all raw files into records and stage them in place of whatever was staged before."""
     staging = Warehouse(spark, out_dir or new_path(spark, "staging"))
-    staging.replace(STAGED_RECORDS, split_files(Snapshot(spark, data_dir).landing_files()))
-    return staging.read(STAGED_RECORDS).selectExpr(
-        "bigint(file_id) AS file_id", "int(record_no) AS record_no", "batch_path", "record_text"
-    )
+    records = split_files(Snapshot(spark, data_dir).landing_files())
+    staging.replace(STAGED_RECORDS, records)
+    typed = (F.col(column).cast(kind) for column, kind in records.dtypes)
+    return staging.read(STAGED_RECORDS).select(*typed)
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

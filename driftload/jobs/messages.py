@@ -1,8 +1,8 @@
 """Jobs that stamp, order, route and flatten the messages of the queue feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftload.frames import spread
 from driftload.functions import message, payload, times
 from driftload.jobs.ingestion import REPEATABLE_STAMP
 from driftload.names import entity_table
@@ -33,7 +33,7 @@ def stamp_messages(
 
 
 def index_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless index over all messages in the order of their entity names, checked to be unique."""
+    """A gapless index over all messages, ordered by entity name and checked to be unique."""
     feed = Snapshot(spark, data_dir).feed().select("msg_seq", "entitylogicalname")
     indexed = materialize(routing.with_row_index(feed), "index")
     routing.require_unique(indexed, "columnindex")
@@ -84,22 +84,19 @@ def learn_entity_routing(
     Three sixteenths of the routed payloads, chosen by hash so that copies stay together, are held
     out of training and predicted as well, which shows how far the proposals can be trusted.
     """
-    role = f"""CASE
-        WHEN {message.entity()} IS NULL THEN 'unrouted'
-        WHEN {message.digest("entitydata")} < '3' THEN 'holdout'
-        ELSE 'training'
-    END AS role"""
-    parsed = messages.with_payload(spread(Snapshot(spark, data_dir).feed(), "msg_seq"))
-    examples = materialize(
-        parsed.selectExpr(
-            "msg_seq", role, f"{message.entity()} AS entity", f"{payload.keys('payload')} AS keys"
-        ),
-        "examples",
+    role = (
+        F.when(F.isnull("entity"), "unrouted")
+        .when(message.digest("entitydata") < "3", "holdout")
+        .otherwise("training")
     )
-    model_path = out_dir or new_path(spark, "entity-model")
-    EntityModel.train(examples.where("role = 'training'")).save(model_path)
+    feed = Snapshot(spark, data_dir).feed().withColumn("entity", message.entity())
+    parsed = messages.with_parsed(feed, "keys", F.sort_array(payload.keys()))
+    examples = materialize(parsed.select("msg_seq", role.alias("role"), "entity", "keys"), "keys")
+    is_training, model_path = F.col("role") == "training", out_dir or new_path(spark, "model")
+    EntityModel.train(examples.where(is_training)).save(model_path)
     return (
         EntityModel.load(spark, model_path)
-        .predict(examples.where("role != 'training'"), "msg_seq")
-        .selectExpr("msg_seq", "role", "entity AS known_entity", "predicted_entity", "confidence")
+        .predict(examples.where(~is_training), "msg_seq")
+        .withColumnRenamed("entity", "known_entity")
+        .select("msg_seq", "role", "known_entity", "predicted_entity", "confidence")
     )

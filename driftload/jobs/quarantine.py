@@ -1,6 +1,7 @@
 """Jobs that fill the quarantine tables, and jobs that work through them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.operators import batches, triage
@@ -28,7 +29,7 @@ def quarantine_bad_records(
     snapshot = Snapshot(spark, data_dir)
     intake = intake_of_records(archived_records(snapshot.landing_files()))
     split = screening.set_aside_rejects(intake, Sandbox(snapshot, out_dir), RunStamp())
-    return split.set_aside.selectExpr("position.*", "reason", "message__id", "entitystring")
+    return split.set_aside.select("position.*", "reason", "message__id", "entitystring")
 
 
 def quarantine_duplicates(
@@ -38,9 +39,9 @@ def quarantine_duplicates(
     snapshot = Snapshot(spark, data_dir)
     pending = batches.pending(snapshot.landing_batches(), snapshot.read(names.LOAD_AUDIT, ["id"]))
     files = lookup(snapshot.landing_files(), pending, ["batch_path"], "file_id", "left_semi")
-    good = intake_of_records(archived_records(files)).where("defect IS NULL")
+    good = intake_of_records(archived_records(files)).where(F.isnull("defect"))
     split = screening.set_aside_duplicates(good, Sandbox(snapshot, out_dir), RunStamp())
-    return split.set_aside.selectExpr(
+    return split.set_aside.select(
         "position.*", "reason", "message__id", "entitylogicalname", *names.KEY_COLUMNS
     )
 
@@ -56,8 +57,10 @@ def quarantine_by_rule(spark: SparkSession, data_dir: str, out_dir: str | None =
             kept, [rule], kept.columns, warehouse, HELD_MESSAGES, part
         )
     held = warehouse.read_parts([HELD_MESSAGES], parts, ["msg_seq", "reason"])
-    return kept.selectExpr("msg_seq", "'kept' AS destination", "string(NULL) AS reason").union(
-        held.selectExpr("bigint(msg_seq)", "'quarantine'", "reason")
+    return (
+        kept.select("msg_seq", F.lit("kept"), F.lit(None))
+        .union(held.select(F.col("msg_seq").cast("bigint"), F.lit("quarantine"), "reason"))
+        .toDF("msg_seq", "destination", "reason")
     )
 
 

@@ -1,10 +1,11 @@
 """Jobs that discover payload schemas, watch them drift and evolve the tables to match."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.frames import from_records, in_parallel
-from driftload.functions.sql import column_map, literal
+from driftload.functions.columns import column_map
 from driftload.operators import discovery, drift, history
 from driftload.operators.messages import routed
 from driftload.operators.profiling import Cells
@@ -66,7 +67,7 @@ def publish_schemas(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Publish the Avro schema that each entity table needs for the feed; the published files."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(snapshot, out_dir)
-    wanted = drift.collect_names(drift.message_columns(snapshot.feed()))
+    wanted = drift.collect_names(drift.sent_columns(snapshot.feed()).drop("first_seq"))
 
     def publish(table: str) -> dict:
         columns = wanted.get(names.table_entity(table), ())
@@ -86,19 +87,13 @@ def evolve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     warehouse = Sandbox(snapshot, out_dir)
     before = Cells(warehouse, lambda schema: schema.columns).columns
     ingest_feed(snapshot.feed(), warehouse, "queue feed")
-    old_columns = before.selectExpr("table_name", "column_name", "true AS existed")
+    old_columns = before.select("table_name", "column_name", F.lit(False).alias("is_new"))
     return (
         Cells(warehouse, lambda schema: schema.columns)
-        .counts(table_rows="true", empty_rows="value = ''")
+        .counts(empty_rows=F.col("value") == "")
         .join(old_columns, ["table_name", "column_name"], "left")
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "ordinal",
-            "existed IS NULL AS is_new",
-            "table_rows",
-            "empty_rows",
-        )
+        .fillna(True, "is_new")
+        .select("table_name", "column_name", "ordinal", "is_new", "table_rows", "empty_rows")
     )
 
 
@@ -109,10 +104,11 @@ def load_entity_table(
     snapshot = Snapshot(spark, data_dir)
     warehouse, table = Sandbox(snapshot, out_dir), names.entity_table(entity)
     result = ingest_feed(routed(snapshot.feed(), entity), warehouse, f"queue feed of {entity}")
-    cells = column_map(warehouse.schema(table).payload_columns)
+    columns = evolved_entity_schema(warehouse.schema(table), ()).payload_columns
     return (
-        warehouse.read(table)
-        .where(f"process__id = {literal(result.run_id)}")
-        .selectExpr("sha_key", "message__id", f"explode({cells}) AS (column_name, value_text)")
+        warehouse.read(table, ["sha_key", "message__id", "process__id", *columns])
+        .where(F.col("process__id") == result.run_id)
+        .select("sha_key", "message__id", F.explode(column_map(columns)))
+        .withColumnsRenamed({"key": "column_name", "value": "value_text"})
         .select("sha_key", "column_name", "message__id", "value_text")
     )

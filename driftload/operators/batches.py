@@ -4,37 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import message, times
-from driftload.operators.skew import SumBefore, scan_in_order
+from driftload.operators.skew import rows_before, scan_in_order
 
-_QUEUE_ORDER = ("modified_at", "batch_path")
+_QUEUE_ORDER = ["modified_at", "batch_path"]
 
 
 def list_batches(batches: DataFrame, files: DataFrame) -> DataFrame:
     """Each listed folder with its date and the number, size and newest time of its files."""
     totals = files.groupBy("batch_path").agg(
-        F.expr("count(*) AS files"),
-        F.expr("count_if(content = '') AS empty_files"),
-        F.expr("sum(octet_length(content)) AS total_bytes"),
-        F.expr("max(modified_at) AS newest_file_at"),
+        F.count("*").alias("files"),
+        F.count_if(F.col("content") == "").alias("empty_files"),
+        F.sum(F.octet_length("content")).alias("total_bytes"),
+        F.max("modified_at").alias("newest_file_at"),
     )
-    return batches.join(totals, "batch_path", "left").selectExpr(
+    described = batches.select(
         "batch_path",
-        "substring_index(batch_path, '/', -1) AS batch_name",
-        f"{times.day_text('modified_at')} AS date_",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("files", "empty_files", "total_bytes")),
-        "newest_file_at",
+        F.substring_index("batch_path", "/", -1).alias("batch_name"),
+        times.day_text(F.col("modified_at")).alias("date_"),
     )
+    return described.join(totals, "batch_path", "left").fillna(0)
+
+
+def audited_paths(audit: DataFrame) -> DataFrame:
+    """The ``batch_path`` of every batch that some run has recorded as done."""
+    return audit.select(F.col("id").alias("batch_path"))
 
 
 def pending(batches: DataFrame, audit: DataFrame) -> DataFrame:
     """The listed batches that no run has recorded as done."""
-    return batches.join(audit.selectExpr("id AS batch_path"), "batch_path", "left_anti")
+    return batches.join(audited_paths(audit), "batch_path", "left_anti")
 
 
 def oldest(batches: DataFrame, limit: int | None) -> DataFrame:
-    """The batches that one run takes, as the ``id`` and ``date_`` of their audit rows."""
+    """The batches that one run takes, each with the ``date_`` for its audit row."""
     chosen = batches if limit is None else batches.orderBy(*_QUEUE_ORDER).limit(limit)
-    return chosen.selectExpr("batch_path AS id", f"{times.day_text('modified_at')} AS date_")
+    return chosen.select("batch_path", times.day_text(F.col("modified_at")).alias("date_"))
 
 
 def plan_backlog(
@@ -44,19 +48,16 @@ def plan_backlog(
 
     A batch is ``overtaken`` if a newer one is already audited, so its rows will load out of order.
     """
-    audited = batches.join(audit.selectExpr("id AS batch_path"), "batch_path", "left_semi")
-    newest_audited = audited.selectExpr("max(modified_at)").scalar()
-    queue = scan_in_order(pending(batches, audit), [], _QUEUE_ORDER, ahead=SumBefore("1"))
-    return (
-        queue.join(files.groupBy("batch_path").count(), "batch_path", "left")
-        .withColumn("newest_audited", newest_audited)
-        .selectExpr(
-            "batch_path",
-            "int(ahead + 1) AS queue_no",
-            f"int(ahead DIV {batches_per_run} + 1) AS run_no",
-            "coalesce(modified_at < newest_audited, false) AS overtaken",
-            "coalesce(count, 0) AS files",
-        )
+    audited = batches.join(audited_paths(audit), "batch_path", "left_semi")
+    newest_audited = audited.select(F.max("modified_at")).scalar()
+    queue = scan_in_order(pending(batches, audit), [], _QUEUE_ORDER, ahead=rows_before())
+    queue_no = F.col("ahead") + 1
+    return queue.join(files.groupBy("batch_path").count(), "batch_path", "left").select(
+        "batch_path",
+        queue_no.cast("int").alias("queue_no"),
+        F.ceil(queue_no / batches_per_run).cast("int").alias("run_no"),
+        F.coalesce(F.col("modified_at") < newest_audited, F.lit(False)).alias("overtaken"),
+        F.coalesce("count", F.lit(0)).alias("files"),
     )
 
 
@@ -67,29 +68,23 @@ def overlap(intake: DataFrame) -> DataFrame:
     per distinct set and never per message.
     """
     sets = (
-        intake.where("defect IS NULL")
-        .selectExpr(f"unhex({message.content_key()}) AS content", "batch_path")
-        .groupBy("content")
-        .agg(F.expr("sort_array(collect_set(batch_path)) AS paths"))
+        intake.where(F.isnull("defect"))
+        .groupBy(F.unhex(message.content_key()))
+        .agg(F.sort_array(F.collect_set("batch_path")).alias("paths"))
         .groupBy("paths")
         .count()
-        .selectExpr("count", "paths", "posexplode(paths) AS (place, batch_a)")
+        .select("count", "paths", F.posexplode("paths").alias("place", "batch_a"))
     )
-    sizes = sets.groupBy("batch_a").agg(F.expr("sum(count) AS size_a"))
+    sizes = sets.groupBy("batch_a").agg(F.sum("count").alias("size_a"))
+    later = F.slice("paths", F.col("place") + 2, F.size("paths"))
     shared = (
-        sets.selectExpr("*", "explode(slice(paths, place + 2, size(paths))) AS batch_b")
+        sets.withColumn("batch_b", F.explode(later))
         .groupBy("batch_a", "batch_b")
-        .agg(F.expr("sum(count) AS shared"))
+        .agg(F.sum("count").alias("shared"))
     )
     return (
         shared.join(sizes, "batch_a")
         .join(sizes.toDF("batch_b", "size_b"), "batch_b")
-        .selectExpr(
-            "batch_a",
-            "batch_b",
-            "shared",
-            "size_a",
-            "size_b",
-            "shared / least(size_a, size_b) AS overlap",
-        )
+        .select("batch_a", "batch_b", "shared", "size_a", "size_b")
+        .withColumn("overlap", F.col("shared") / F.least("size_a", "size_b"))
     )

@@ -3,38 +3,41 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from driftload.frames import compute_once
 from driftload.functions import payload
-from driftload.functions.sql import aliased, identifier, literal, matches, named_struct
+from driftload.functions.columns import aliased, constant, matches
 from driftload.names import FALSE_TEXT, NULL_TEXT, TRUE_TEXT
-from driftload.operators.messages import parsed_messages
+from driftload.operators.messages import routed, with_parsed
 
-# From an expression for a value text to one for the typed value, null if the text does not fit.
-Converter = Callable[[str], str]
+# From a value text to the typed value, which is null if the text does not fit.
+Converter = Callable[[Column], Column]
 
 
-def to_amount(text: str) -> str:
+def is_real(text: Column) -> Column:
+    """Whether a value text says anything: it is neither '' nor what JSON null is stored as."""
+    return ~text.isin("", NULL_TEXT)
+
+
+def to_amount(text: Column) -> Column:
     """Up to 15 digits and any fraction, rounded to two places with halves away from zero."""
-    fits = matches(text, r"-?[0-9]{1,15}(?:\.[0-9]+)?")
-    return f"IF({fits}, try_cast({text} AS DECIMAL(18, 2)), NULL)"
+    return F.when(matches(text, r"-?[0-9]{1,15}(?:\.[0-9]+)?"), text.try_cast("decimal(18,2)"))
 
 
-def to_count(text: str) -> str:
+def to_count(text: Column) -> Column:
     """1 to 9 digits."""
-    return f"IF({matches(text, '[0-9]{1,9}')}, try_cast({text} AS INT), NULL)"
+    return F.when(matches(text, "[0-9]{1,9}"), text.try_cast("int"))
 
 
-def to_boolean(text: str) -> str:
+def to_boolean(text: Column) -> Column:
     """Exactly the value text of a JSON boolean."""
-    return f"CASE {text} WHEN '{TRUE_TEXT}' THEN true WHEN '{FALSE_TEXT}' THEN false END"
+    return F.when(text == TRUE_TEXT, True).when(text == FALSE_TEXT, False)
 
 
 def to_code(codes: Mapping[str, int]) -> Converter:
     """A converter for an option list."""
-    branches = " ".join(f"WHEN {literal(label)} THEN {code}" for label, code in codes.items())
-    return lambda text: f"CASE {text} {branches} END"
+    return lambda text: constant(dict(codes), "map<string,int>")[text]
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,10 @@ class TypedColumn:
     keys: Sequence[str]
     convert: Converter
 
+    def sent(self, texts: Column) -> Column:
+        """The text to convert from a map of value texts, or null if none was sent."""
+        return F.coalesce(*(F.when(is_real(texts[key]), texts[key]) for key in self.keys))
+
 
 def typed_view(feed: DataFrame, entity: str, columns: Sequence[TypedColumn]) -> DataFrame:
     """An entity's good messages with typed columns.
@@ -52,22 +59,10 @@ def typed_view(feed: DataFrame, entity: str, columns: Sequence[TypedColumn]) ->
     A missing key, '' and JSON null give null. So does a value that does not convert, which also
     puts its column into ``failed_columns``; no row is dropped.
     """
-    present = {
-        column.name: f"coalesce({', '.join(map(_present, column.keys))})" for column in columns
-    }
-    rows = compute_once(parsed_messages(feed, entity), "texts", payload.values("payload"))
-    rows = compute_once(rows, "sent", named_struct(present))
-    sent = {column.name: f"sent.{identifier(column.name)}" for column in columns}
+    wanted = sorted({key for column in columns for key in column.keys})
+    sent = {column.name: column.sent(F.col("texts")) for column in columns}
     typed = {column.name: column.convert(sent[column.name]) for column in columns}
-    failures = ", ".join(
-        f"IF({sent[name]} IS NOT NULL AND {identifier(name)} IS NULL, {literal(name)}, NULL)"
-        for name in sorted(typed)
+    failed = (F.when(sent[name].isNotNull() & typed[name].isNull(), name) for name in sorted(typed))
+    return with_parsed(routed(feed, entity), "texts", payload.values(wanted)).select(
+        "msg_seq", *aliased(typed), F.array_compact(F.array(*failed)).alias("failed_columns")
     )
-    return rows.selectExpr("msg_seq", "sent", *aliased(typed)).selectExpr(
-        "* EXCEPT (sent)", f"array_compact(array({failures})) AS failed_columns"
-    )
-
-
-def _present(key: str) -> str:
-    text = f"texts[{literal(key)}]"
-    return f"IF({text} IN ('', '{NULL_TEXT}'), NULL, {text})"

@@ -6,146 +6,160 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names, settings
-from driftload.frames import compute_once, is_small, with_columns
+from driftload.frames import compute_once, is_small
 from driftload.functions import message, payload
-from driftload.operators.messages import good_messages, parsed_messages
-from driftload.operators.skew import MinBefore, SumBefore, lookup, reusable, scan_in_order
+from driftload.operators.messages import only_good, routed, with_parsed
+from driftload.operators.skew import Timeline, lookup, min_before, reusable, rows_before
 
-CONTENT = ["entity", "sha_key"]
+CONTENT = ["sha_key", "entity"]
 
 
 def with_content_key(messages: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Add ``sha_key2``, the entity, raw payload and any extra columns, and its hash ``sha_key``."""
-    text = message.key_text(("entity", "entitydata", *extra_columns))
-    return with_columns(messages, sha_key2=text, sha_key=message.digest(text))
+    text = message.key_text("entity", "entitydata", *extra_columns)
+    return messages.withColumns({"sha_key2": text, "sha_key": message.digest(text)})
 
 
-def with_batch_wide_key(parsed: DataFrame, batch: Sequence[str], row_id: str) -> DataFrame:
-    """Add the older kind of key, which hashes all columns of a batch before the raw payload.
+def with_batch_wide_key(messages: DataFrame, batch: Sequence[str], row_id: str) -> DataFrame:
+    """The good messages with the older kind of key, which hashes all columns of their batch first.
 
     A key that only another message has changes it, so it misses repeats across batches once the
     schema drifts. It exists to stay compatible with tables that are keyed that way.
     """
     key_lists = (
-        parsed.selectExpr(*batch, f"explode_outer({payload.member_keys('payload')}) AS key")
+        messages.select(*batch, F.explode(payload.member_keys()).alias("key"))
         .distinct()
         .groupBy(*batch)
-        .agg(F.expr("sort_array(collect_list(key)) AS batch_keys"))
+        .agg(F.sort_array(F.collect_list("key")).alias("batch_keys"))
     )
-    valued = compute_once(parsed, "texts", payload.values("payload")).drop("payload")
-    text = message.key_text(("transform(batch_keys, _k -> coalesce(texts[_k], ''))", "entitydata"))
+    with_keys = lookup(messages, reusable(key_lists), batch, row_id)
+    batch_keys = F.coalesce("batch_keys", F.array())
+    cells = F.transform(batch_keys, lambda key: F.coalesce(F.col("texts")[key], F.lit("")))
     return (
-        lookup(valued, key_lists, batch, row_id)
-        .selectExpr(
-            "* EXCEPT (texts, batch_keys)", "size(batch_keys) AS key_count", f"{text} AS sha_key2"
-        )
-        .selectExpr("*", f"{message.digest('sha_key2')} AS sha_key")
+        compute_once(with_keys, "texts", payload.values())
+        .where(F.isnotnull("texts"))
+        .withColumn("key_count", F.size(batch_keys))
+        .withColumn("sha_key2", message.key_text(cells, "entitydata"))
+        .withColumn("sha_key", message.digest("sha_key2"))
+        .drop("texts", "batch_keys")
     )
 
 
-def narrow_stored_keys(stored: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Drop stored keys that a run cannot have, before they are shuffled.
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row_id``. It is stable only once the rows are written."""
+    return rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def narrow_stored_keys(stored: DataFrame, keyed: DataFrame, rows: int | None = None) -> DataFrame:
+    """Drop stored keys that ``keyed``, which has that many ``rows``, cannot have.
 
     A run is usually tiny next to the tables. Up to a checked number of messages, hashes of its
     keys are broadcast to the table scans; a larger run is joined to all stored keys by shuffle.
     """
-    if is_small(stored) or keyed.count() > settings.BROADCAST_KEYS.of(stored.sparkSession):
+    if is_small(stored) or not _may_broadcast(keyed, keyed.count() if rows is None else rows):
         return stored
-    hashes = F.broadcast(keyed.selectExpr("xxhash64(sha_key) AS run_hash").distinct())
-    return stored.join(hashes, F.expr("xxhash64(sha_key) = run_hash"), "left_semi")
+    hashes = F.broadcast(keyed.select(F.xxhash64("sha_key").alias("run_hash")).distinct())
+    return stored.join(hashes, F.xxhash64("sha_key") == F.col("run_hash"), "left_semi")
 
 
-def with_outcome(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each keyed intake row's ``outcome``, given the ``entity`` and ``sha_key`` stored so far.
+def with_outcome(staged: DataFrame, stored: DataFrame, rows: int) -> DataFrame:
+    """Add each intake row's ``outcome``, given the ``entity`` and ``sha_key`` stored so far.
 
-    The first copy of a content is found by a partial aggregate and joined back on its unique
-    position. Copies of one content therefore never meet in a task, however many there are.
+    ``staged`` is a written table of that many ``rows`` with a ``sha_key`` and a ``row_id``. The
+    first copy of a content is found by a partial aggregate and joined back on its row id. Copies
+    of one content therefore never meet in a task, however many there are.
     """
-    known = stored.select(*CONTENT).distinct().selectExpr("*", "true AS is_stored")
+    known = narrow_stored_keys(stored, staged, rows).groupBy(*CONTENT).count()
     first_copies = (
-        keyed.where("defect IS NULL")
+        staged.where(F.isnull("defect"))
         .groupBy(*CONTENT)
-        .agg(F.expr("min(position) AS position"))
+        .agg(F.min_by("row_id", "position").alias("row_id"))
         .join(known, CONTENT, "left")
-        .selectExpr("position", f"IF(is_stored, '{names.DUP_TABLE}', '{names.LOADED}') AS verdict")
+        .select("row_id", F.isnotnull("count").alias("is_stored"))
     )
-    return keyed.join(first_copies, "position", "left").selectExpr(
-        "* EXCEPT (verdict)", f"coalesce(defect, verdict, '{names.DUP_BATCH}') AS outcome"
+    if _may_broadcast(staged, rows):
+        first_copies = F.broadcast(first_copies)
+    outcome = (
+        F.when(F.isnotnull("defect"), F.col("defect"))
+        .when(F.isnull("is_stored"), names.DUP_BATCH)
+        .when(F.col("is_stored"), names.DUP_TABLE)
+        .otherwise(names.LOADED)
     )
+    judged = staged.join(first_copies, "row_id", "left").withColumn("outcome", outcome)
+    return judged.drop("row_id", "is_stored")
+
+
+def _may_broadcast(messages: DataFrame, rows: int) -> bool:
+    return rows <= settings.BROADCAST_KEYS.of(messages.sparkSession)
 
 
 def number_copies(feed: DataFrame) -> DataFrame:
     """Number the copies of each content within its delivery batch, and name the surviving one."""
-    contents = good_messages(feed).selectExpr(
-        "msg_seq", "batch_id", "entity", f"unhex({message.content_key()}) AS content"
-    )
-    numbered = scan_in_order(
-        contents,
-        ["batch_id", "content"],
-        ["msg_seq"],
-        earlier=SumBefore("1"),
-        first_seq=MinBefore("msg_seq"),
+    copies = Timeline(["content", "batch_id"], ["msg_seq"])
+    contents = copies.slice(routed(feed).withColumn("content", F.unhex(message.content_key())))
+    numbered = copies.scan(
+        only_good(contents), earlier=rows_before(), first_seq=min_before(F.col("msg_seq"))
     )
-    return numbered.selectExpr(
+    return numbered.select(
         "msg_seq",
         "batch_id",
         "entity",
-        "earlier + 1 AS copy_no",
-        "coalesce(first_seq, msg_seq) AS kept_seq",
+        (F.col("earlier") + 1).alias("copy_no"),
+        F.coalesce("first_seq", "msg_seq").alias("kept_seq"),
     )
 
 
 def check_against_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """For each good message: whether its entity's table has its key, and since when."""
-    keyed = reusable(with_content_key(good_messages(feed)).select("msg_seq", *CONTENT))
+    keyed = reusable(with_content_key(only_good(routed(feed))).select("msg_seq", *CONTENT))
     first_loads = (
         narrow_stored_keys(stored, keyed)
         .groupBy(*CONTENT)
-        .agg(F.expr("true AS found"), F.expr("min(load_date) AS first_load_date"))
+        .agg(F.count("*").alias("stored_rows"), F.min("load_date").alias("first_load_date"))
     )
-    return lookup(keyed, first_loads, CONTENT, "msg_seq").selectExpr(
-        "msg_seq", *CONTENT, "found IS NOT NULL AS is_stored", "first_load_date"
+    is_stored = F.isnotnull("stored_rows").alias("is_stored")
+    return lookup(keyed, first_loads, CONTENT, "msg_seq").select(
+        "msg_seq", "entity", "sha_key", is_stored, "first_load_date"
     )
 
 
 def reformatted_copies(feed: DataFrame) -> DataFrame:
     """Messages with equal keys and values that were sent in more than one spelling."""
-    canonical = f"to_json(sort_array(map_entries({payload.values('payload')})))"
+    canonical = F.to_json(F.map_from_entries(F.sort_array(F.map_entries("texts"))))
     digests = reusable(
-        parsed_messages(feed).selectExpr(
+        with_parsed(routed(feed), "texts", payload.values()).select(
             "msg_seq",
             "entity",
-            f"unhex({message.digest(canonical)}) AS meaning",
-            f"unhex({message.digest('entitydata')}) AS spelling",
+            message.fingerprint(canonical).alias("meaning"),
+            message.fingerprint("entitydata").alias("spelling"),
         )
     )
     groups = (
-        digests.groupBy("entity", "meaning")
+        digests.groupBy("meaning", "entity")
         .agg(
-            F.expr("min(msg_seq) AS first_seq"),
-            F.expr("count(*) AS group_size"),
-            F.expr("count(DISTINCT spelling) AS spellings"),
+            F.min("msg_seq").alias("first_seq"),
+            F.count("*").alias("group_size"),
+            F.count_distinct("spelling").alias("spellings"),
         )
-        .where("spellings > 1")
+        .where(F.col("spellings") > 1)
     )
-    return lookup(digests, groups, ["entity", "meaning"], "msg_seq", "inner").selectExpr(
+    return lookup(digests, groups, ["meaning", "entity"], "msg_seq", "inner").select(
         "msg_seq", "entity", "first_seq", "group_size", "spellings"
     )
 
 
 def repeated_ids(feed: DataFrame) -> DataFrame:
     """Message ids delivered more than once; ``contents`` above 1 means that an id was reused."""
-    content = f"struct(lower(entitylogicalname), unhex({message.digest('entitydata')}))"
+    content = F.struct(F.lower("entitylogicalname"), message.fingerprint("entitydata"))
     return (
-        feed.where("messageid IS NOT NULL")
-        .selectExpr("messageid", "batch_id", "msg_seq", f"{content} AS content")
+        feed.where(F.isnotnull("messageid"))
         .groupBy("messageid")
         .agg(
-            F.expr("count(*) AS deliveries"),
-            F.expr("count(DISTINCT batch_id) AS batches"),
-            F.expr("count(DISTINCT content) AS contents"),
-            F.expr("min(msg_seq) AS first_seq"),
-            F.expr("max(msg_seq) AS last_seq"),
+            F.count("*").alias("deliveries"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.count_distinct(content).alias("contents"),
+            F.min("msg_seq").alias("first_seq"),
+            F.max("msg_seq").alias("last_seq"),
         )
-        .where("deliveries > 1")
+        .where(F.col("deliveries") > 1)
     )

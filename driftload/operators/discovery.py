@@ -1,34 +1,31 @@
 """What the payloads of each entity look like: keys, key sets, nested paths and risky names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.frames import compute_once, spread
 from driftload.functions import json_text, payload
-from driftload.functions.sql import let, literal, literals, matches
+from driftload.functions.columns import let, matches, struct_of
 from driftload.names import SYSTEM_COLUMNS
-from driftload.operators.messages import parsed_messages, routed
-from driftload.operators.skew import SumBefore, scan_in_order
-
-_NODES = "ARRAY<STRUCT<path: STRING, depth: INT, text: STRING>>"
+from driftload.operators.messages import for_parsing, routed, with_parsed
+from driftload.operators.skew import reusable, rows_before, scan_in_order
 
 
 def key_presence(feed: DataFrame) -> DataFrame:
     """Per entity and key: the messages that have it, how many hold null, and their share."""
-    texts = json_text.last_wins(payload.member_keys("payload"), "payload.texts")
+    members = json_text.untyped(F.col("entitydata"), F.lower)
     # A message is counted with its first key, or a null key if it has none, so one pass suffices.
     counts = (
-        parsed_messages(feed)
-        .selectExpr("entity", f"posexplode_outer({texts}) AS (place, payload_key, text)")
+        with_parsed(routed(feed), "members", members)
+        .select("entity", F.posexplode_outer("members").alias("place", "payload_key", "value"))
         .groupBy("entity", "payload_key")
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(text IS NULL) AS null_values"),
-            F.expr("count_if(coalesce(place, 0) = 0) AS opened"),
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("value")).alias("null_values"),
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("opened"),
         )
     )
-    presence = "messages / sum(opened) OVER (PARTITION BY entity) AS presence"
-    return counts.selectExpr("* EXCEPT (opened)", presence).where("payload_key IS NOT NULL")
+    presence = F.col("messages") / F.sum("opened").over(Window.partitionBy("entity"))
+    return counts.withColumn("presence", presence).where(F.isnotnull("payload_key")).drop("opened")
 
 
 def sampled_key_counts(feed: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -36,120 +33,82 @@ def sampled_key_counts(feed: DataFrame, one_in: int = 10, seed: int = 0) -> Data
 
     Rows are drawn by a hash of ``msg_seq``, so the sample does not depend on how they are stored.
     """
-    sample = feed.where(f"pmod(xxhash64({seed}, msg_seq), {one_in}) = 0")
     return (
-        parsed_messages(sample)
-        .selectExpr("entity", f"explode({payload.keys('payload')}) AS payload_key")
+        routed(feed.where(F.xxhash64(F.lit(seed), "msg_seq") % one_in == 0))
+        .select("entity", F.explode(payload.keys()).alias("payload_key"))
         .groupBy("entity", "payload_key")
-        .agg(F.expr(f"count(*) * {one_in} AS messages_estimate"))
+        .agg((F.count("*") * one_in).alias("messages_estimate"))
     )
 
 
 def shapes(feed: DataFrame) -> DataFrame:
     """Each entity's distinct key sets, ranked from the commonest to the rarest."""
-    shape = f"array_join(sort_array({payload.keys('payload')}), ',')"
     counts = (
-        parsed_messages(feed)
-        .selectExpr("entity", f"{shape} AS shape", "msg_seq")
+        with_parsed(routed(feed), "shape", F.array_join(F.sort_array(payload.keys()), ","))
         .groupBy("entity", "shape")
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(msg_seq) AS first_seq"),
-            F.expr("max(msg_seq) AS last_seq"),
+            F.count("*").alias("messages"),
+            F.min("msg_seq").alias("first_seq"),
+            F.max("msg_seq").alias("last_seq"),
         )
+        .withColumn("rarity", -F.col("messages"))
     )
     # With sparse keys an entity has nearly as many shapes as messages.
-    ranked = scan_in_order(counts, ["entity"], ["-messages", "first_seq"], ahead=SumBefore("1"))
-    return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS shape_rank")
+    order = ["rarity", "first_seq"]
+    ranked = scan_in_order(reusable(counts), ["entity"], order, ahead=rows_before())
+    return ranked.withColumn("shape_rank", F.col("ahead") + 1).drop("rarity", "ahead")
 
 
 def leaf_paths(feed: DataFrame) -> DataFrame:
     """Per entity, every path such as ``$.products[].code`` that leads to a leaf, at any depth."""
-    candidates = spread(routed(feed), "msg_seq")
-    objects = compute_once(candidates, "value", json_text.parse_value("entitydata"))
-    # Sorted, a message's leaves with the same path are neighbours, and only the first counts it.
-    flagged = let(
-        "_leaves",
-        f"sort_array({_leaves('value.text')})",
-        """transform(_leaves, (_leaf, _i) -> struct(_leaf.path AS json_path, _leaf.depth AS depth,
-            NOT (get(_leaves, _i - 1).path <=> _leaf.path) AS is_first))""",
-    )
+
+    def tallies(leaves: Column) -> Column:
+        """A row per leaf, and a row without a depth per distinct path to count the message."""
+        paths = F.concat(leaves["path"], F.array_distinct(leaves["path"]))
+        return F.arrays_zip(paths, leaves["depth"])
+
     return (
-        objects.where("value.is_object")
-        .selectExpr("entity", f"inline({flagged})")
+        for_parsing(routed(feed))
+        .select("entity", F.inline(let(payload.leaves(), tallies)).alias("json_path", "depth"))
         .groupBy("entity", "json_path")
         .agg(
-            F.expr("min(depth) AS depth"),
-            F.expr("count(*) AS leaves"),
-            F.expr("count_if(is_first) AS messages"),
+            F.min("depth").alias("depth"),
+            F.count("depth").alias("leaves"),
+            F.count_if(F.isnull("depth")).alias("messages"),
         )
     )
 
 
-def _leaves(compact_object: str) -> str:
-    """The leaves of a JSON object, found level by level within the row.
-
-    Strings are marked once at the top, so a text that starts with a bracket is always a container.
-    No document is deeper than its number of opening brackets, which bounds the loop.
-    """
-    members = let(
-        "_members",
-        json_text.members("_node.text"),
-        json_text.last_wins(
-            f"transform(map_keys(_members), _n -> lower({json_text.unmark('_n')}))",
-            "map_values(_members)",
-        ),
-    )
-    children = f"""flatten(transform(_walk.open, _node -> IF(startswith(_node.text, '['),
-        transform({json_text.elements("_node.text")}, _c -> named_struct(
-            'path', concat(_node.path, '[]'), 'depth', _depth, 'text', _c)),
-        transform(map_entries({members}), _c -> named_struct(
-            'path', concat(_node.path, '.', _c.key), 'depth', _depth, 'text', _c.value)))))"""
-    is_open = "(left(_c.text, 1) IN ('{', '[') AND octet_length(_c.text) > 2) IS TRUE"
-    step = let(
-        "_children",
-        children,
-        f"""named_struct('open', filter(_children, _c -> {is_open}),
-            'done', concat(_walk.done, filter(_children, _c -> NOT ({is_open}))))""",
-    )
-    root = f"CAST(array(struct('$', 0, {json_text.mark_strings(compact_object)})) AS {_NODES})"
-    return f"""aggregate(
-        sequence(1, regexp_count({compact_object}, {literal(r"[\[{]")})),
-        named_struct('open', {root}, 'done', CAST(array() AS {_NODES})),
-        (_walk, _depth) -> IF(size(_walk.open) = 0, _walk, {step}),
-        _walk -> _walk.done)"""
-
-
 def key_problems(feed: DataFrame) -> DataFrame:
     """Keys that clash with a system column, are unfit as a name, vary in case or are repeated."""
-    spellings = let(
-        "_keys",
-        payload.keys("payload"),
-        """IF(size(_keys) = size(payload.names),
-            transform(payload.names, _n -> array(_n)),
-            transform(_keys, _k -> filter(payload.names, _n -> lower(_n) = _k)))""",
-    )
-    usage = (
-        parsed_messages(feed)
-        .selectExpr("entity", f"explode({spellings}) AS spellings")
-        .selectExpr(
-            "entity",
-            "array_min(spellings) AS lowest",
-            "array_max(spellings) AS highest",
-            "size(spellings) > 1 AS is_repeated",
-        )
-        .groupBy("entity", "lowest", "highest", "is_repeated")
+    key, total = F.col("payload_key"), F.sum("count")
+    is_repeated = F.size("spellings") > 1
+    varies = F.min(F.array_min("spellings")) != F.max(F.array_max("spellings"))
+    spellings = let(json_text.names(F.col("entitydata")), _grouped_by_key)
+    return (
+        for_parsing(routed(feed))
+        .select("entity", F.explode(spellings).alias("spellings"))
+        .groupBy("entity", "spellings")
         .count()
-        .groupBy("entity", F.expr("lower(lowest) AS payload_key"))
+        .withColumn("payload_key", F.lower(F.col("spellings")[0]))
+        .groupBy("entity", "payload_key")
         .agg(
-            F.expr("sum(count) AS total"),
-            F.expr("sum(IF(is_repeated, count, 0)) AS repeats"),
-            F.expr("min(lowest) != max(highest) AS varies"),
+            F.when(key.isin(*SYSTEM_COLUMNS), total).alias("system_column"),
+            F.when(~matches(key, "[a-z_][a-z0-9_]*"), total).alias("unfit_name"),
+            F.when(varies, total).alias("case_variants"),
+            F.sum(F.when(is_repeated, F.col("count"))).alias("repeated"),
         )
+        .unpivot(["entity", "payload_key"], None, "problem", "messages")
+        .where(F.isnotnull("messages"))
     )
-    problems = f"""explode(map(
-        'system_column', IF(payload_key IN ({literals(SYSTEM_COLUMNS)}), total, 0),
-        'unfit_name', IF({matches("payload_key", "[a-z_][a-z0-9_]*")}, 0, total),
-        'case_variants', IF(varies, total, 0),
-        'repeated', repeats)) AS (problem, messages)"""
-    return usage.selectExpr("entity", "payload_key", problems).where("messages > 0")
+
+
+def _grouped_by_key(names: Column) -> Column:
+    """For each key of a payload, the names that spell it."""
+
+    def group(keys: Column) -> Column:
+        alone = F.transform(names, lambda name: F.array(name))
+        together = F.transform(keys, lambda key: F.filter(names, lambda n: F.lower(n) == key))
+        return F.when(F.size(keys) == F.size(names), alone).otherwise(together)
+
+    return let(F.array_distinct(F.transform(names, F.lower)), group)

@@ -1,70 +1,82 @@
 """How payload schemas move over time and away from the tables that hold them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.errors import QualityError
-from driftload.frames import from_records, in_parallel
-from driftload.functions import payload
+from driftload.frames import collect_metadata, from_records
+from driftload.functions import json_text, payload
 from driftload.names import table_entity
-from driftload.operators.messages import parsed_messages
+from driftload.operators.messages import for_parsing, routed, with_parsed
 from driftload.sources.tables import Tables
 
-# Far more columns than any set of tables can use: senders are putting data into their keys.
-MAX_NAMES = 500_000
 
+def sent_columns(feed: DataFrame, *by: str) -> DataFrame:
+    """Each ``entity`` and ``column_name`` of the good messages, with the ``first_seq`` to have it.
 
-def message_columns(feed: DataFrame, *carried: str) -> DataFrame:
-    """A ``column_name`` per member of each good message; an empty payload gives one null."""
-    keys = f"explode_outer({payload.member_keys('payload')}) AS key"
+    An empty payload counts as having a column named null, so that its entity is not overlooked.
+    """
     return (
-        parsed_messages(feed)
-        .selectExpr("entity", *carried, keys)
-        .selectExpr("entity", *carried, f"{payload.column_name('key')} AS column_name")
+        with_parsed(routed(feed), "keys", payload.member_keys())
+        .withColumn("key", F.explode_outer("keys"))
+        .groupBy(*by, "entity", payload.column_name(F.col("key")).alias("column_name"))
+        .agg(F.min("msg_seq").alias("first_seq"))
     )
 
 
 def table_columns(tables: Tables) -> DataFrame:
     """One row per entity table: its ``entity`` and its payload columns as ``stored_columns``."""
-
-    def describe(table: str) -> dict:
-        columns = tables.schema(table).payload_columns
-        return {"entity": table_entity(table), "stored_columns": columns}
-
-    described = in_parallel(tables.spark, describe, tables.entity_tables())
+    described = (
+        {"entity": table_entity(table), "stored_columns": schema.payload_columns}
+        for table, schema in tables.entity_schemas().items()
+    )
     return from_records(tables.spark, described, "entity string, stored_columns array<string>")
 
 
-def collect_names(pairs: DataFrame, limit: int = MAX_NAMES) -> dict[str, list[str]]:
-    """The distinct names per owner in ``(owner, name)`` rows, which is all that DDL needs to know.
+def collect_names(pairs: DataFrame) -> dict[str, list[str]]:
+    """The names per owner in distinct ``(owner, name)`` rows, which is all that DDL needs to know.
 
-    A null name only makes its owner known. More than ``limit`` names raise :class:`QualityError`.
+    A null name only makes its owner known.
     """
-    distinct = pairs.distinct().take(limit + 1)
-    if len(distinct) > limit:
-        raise QualityError(f"the payloads ask for more than {limit} columns")
-    names = {owner: [] for owner, _ in distinct}
-    for owner, name in distinct:
+    names: dict[str, list[str]] = {}
+    for owner, name in collect_metadata(pairs, "columns"):
+        names.setdefault(owner, [])
         if name is not None:
             names[owner].append(name)
     return names
 
 
 def diff_against_tables(feed: DataFrame, tables: Tables) -> DataFrame:
-    """Per batch and entity: the columns that a load would add, and those the batch does not fill."""
+    """Per batch and entity: the columns that a load would add, and those it would leave empty."""
     batches = (
-        message_columns(feed, "batch_id")
-        .distinct()
+        sent_columns(feed, "batch_id")
         .groupBy("batch_id", "entity")
-        .agg(F.expr("collect_list(column_name) AS columns"))
+        .agg(F.collect_list("column_name").alias("columns"))
     )
-    stored = "coalesce(stored_columns, array())"
-    return batches.join(table_columns(tables), "entity", "left").selectExpr(
+    stored = F.coalesce("stored_columns", F.array())
+    return batches.join(table_columns(tables), "entity", "left").select(
         "batch_id",
         "entity",
-        "stored_columns IS NOT NULL AS table_exists",
-        f"sort_array(array_except(columns, {stored})) AS new_columns",
-        f"sort_array(array_except({stored}, columns)) AS missing_columns",
+        F.isnotnull("stored_columns").alias("table_exists"),
+        F.sort_array(F.array_except("columns", stored)).alias("new_columns"),
+        F.sort_array(F.array_except(stored, "columns")).alias("missing_columns"),
+    )
+
+
+def novelties(feed: DataFrame, tables: Tables) -> DataFrame:
+    """An ``alert`` per entity without a table and per column that its table lacks."""
+    sent = sent_columns(feed).join(table_columns(tables), "entity", "left")
+    is_known = F.array_contains(F.coalesce("stored_columns", F.array()), F.col("column_name"))
+    return (
+        sent.select(
+            "entity",
+            "first_seq",
+            F.when(F.isnull("stored_columns"), "").alias("new_table"),
+            F.when(~is_known, F.col("column_name")).alias("new_column"),
+        )
+        .unpivot(["entity", "first_seq"], None, "alert", "column_name")
+        .where(F.isnotnull("column_name"))
+        .groupBy("entity", "alert", "column_name")
+        .agg(F.min("first_seq").alias("example_seq"))
     )
 
 
@@ -73,28 +85,24 @@ def column_history(feed: DataFrame) -> DataFrame:
 
     The windows run over one row per column and one per batch of an entity, not over messages.
     """
+    per_column, per_batch = ("entity", "column_name"), ("entity", "batch_id")
     spans = (
-        message_columns(feed, "batch_id")
-        .distinct()
-        .selectExpr("*", "batch_id AS seen_in")
-        .groupingSets(
-            [("entity", "column_name"), ("entity", "batch_id")], "entity", "column_name", "batch_id"
-        )
-        .agg(F.expr("min(seen_in) AS first_batch"), F.expr("max(seen_in) AS last_batch"))
+        sent_columns(feed, "batch_id")
+        .withColumn("seen_in", F.col("batch_id"))
+        .groupingSets([per_column, per_batch], *per_column, "batch_id")
+        .agg(F.min("seen_in").alias("first_batch"), F.max("seen_in").alias("last_batch"))
     )
-    later_batches = """count(batch_id) OVER (
-        PARTITION BY entity ORDER BY last_batch DESC, batch_id NULLS FIRST) AS idle_batches"""
-    by_arrival = "PARTITION BY entity ORDER BY first_batch"
+    entity = Window.partitionBy("entity")
+    newest_first = entity.orderBy(F.desc("last_batch"), F.asc_nulls_first("batch_id"))
     return (
-        spans.selectExpr("*", later_batches)
-        .where("column_name IS NOT NULL")
-        .selectExpr(
-            "entity",
-            "column_name",
+        spans.withColumn("idle_batches", F.count("batch_id").over(newest_first))
+        .where(F.isnotnull("column_name"))
+        .select(
+            *per_column,
             "first_batch",
             "last_batch",
-            f"dense_rank() OVER ({by_arrival}) AS schema_version",
-            f"row_number() OVER ({by_arrival}, column_name) AS ordinal",
+            F.dense_rank().over(entity.orderBy("first_batch")).alias("schema_version"),
+            F.row_number().over(entity.orderBy("first_batch", "column_name")).alias("ordinal"),
             "idle_batches",
         )
     )
@@ -102,18 +110,17 @@ def column_history(feed: DataFrame) -> DataFrame:
 
 def type_drift(feed: DataFrame) -> DataFrame:
     """The keys that were sent with more than one JSON kind, with the span of each kind."""
-    kinds = f"explode({payload.kinds('payload')}) AS (payload_key, json_kind)"
     return (
-        parsed_messages(feed)
-        .selectExpr("entity", "msg_seq", kinds)
-        .where("json_kind IS NOT NULL")
-        .groupBy("entity", "payload_key", "json_kind")
+        for_parsing(routed(feed))
+        .select("entity", "msg_seq", F.explode(payload.tagged()).alias("payload_key", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("entity", "payload_key", json_text.kind(F.col("value")).alias("json_kind"))
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(msg_seq) AS first_seq"),
-            F.expr("max(msg_seq) AS last_seq"),
+            F.count("*").alias("messages"),
+            F.min("msg_seq").alias("first_seq"),
+            F.max("msg_seq").alias("last_seq"),
         )
-        .selectExpr("*", "count(*) OVER (PARTITION BY entity, payload_key) AS kinds")
-        .where("kinds > 1")
+        .withColumn("kinds", F.count("*").over(Window.partitionBy("entity", "payload_key")))
+        .where(F.col("kinds") > 1)
         .drop("kinds")
     )

@@ -5,7 +5,7 @@ set that training has seen gets its commonest entity. Any other is scored by nai
 single keys. Predictions are made once per distinct key set, not once per message.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.functions import message
@@ -14,10 +14,9 @@ from driftload.sources.folder import escape_glob
 
 _SMOOTHING = 0.01
 
-# Keys are lower-case, so they cannot be mistaken for these two kinds of feature.
-_ANY_PAYLOAD = "'ANY'"
-_KEY_SET = f"concat('SET ', {message.digest('to_json(sort_array(keys))')})"
-_FEATURES = f"explode(concat(array({_ANY_PAYLOAD}, key_set), keys)) AS feature"
+# Keys are lower-case, so they cannot be mistaken for these two other kinds of feature.
+_ANY_PAYLOAD = "ANY"
+_KEY_SET_PREFIX = "SET "
 
 
 class EntityModel:
@@ -28,13 +27,14 @@ class EntityModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> "EntityModel":
-        """Learn from rows with an ``entity`` and the distinct ``keys`` of their payload."""
-        key_sets = examples.groupBy("entity", F.expr("sort_array(keys) AS keys")).count()
+        """Learn from rows with an ``entity`` and the sorted, distinct ``keys`` of their payload."""
         return cls(
-            key_sets.selectExpr("*", f"{_KEY_SET} AS key_set")
-            .selectExpr(_FEATURES, "entity", "count")
+            examples.groupBy("entity", "keys")
+            .count()
+            .withColumn("key_set", _key_set())
+            .withColumn("feature", _features())
             .groupBy("feature", "entity")
-            .agg(F.expr("sum(count) AS messages"))
+            .agg(F.sum("count").alias("messages"))
         )
 
     def save(self, path: str) -> None:
@@ -49,36 +49,45 @@ class EntityModel:
 
     def predict(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``predicted_entity`` and ``confidence`` to rows with ``keys``; null if untrained."""
-        rows = rows.selectExpr("*", f"{_KEY_SET} AS key_set")
-        features = (
-            rows.selectExpr("key_set", "sort_array(keys) AS keys")
-            .distinct()
-            .selectExpr("key_set", "size(keys) AS key_count", _FEATURES)
-        )
-        is_key = f"feature NOT IN ({_ANY_PAYLOAD}, key_set)"
-        evidence = (
-            lookup(features, self.counts, ["feature"], "key_set", "inner")
-            .groupBy("key_set", "key_count", "entity")
-            .agg(
-                F.expr("sum(IF(feature = key_set, messages, 0)) AS same_set"),
-                F.expr(f"sum(IF(feature = {_ANY_PAYLOAD}, messages, 0)) AS seen"),
-                # Decimals add up the same in any order, so near ties fall the same way each time.
-                F.expr(
-                    f"""sum(CAST(IF({is_key}, log1p(messages / {_SMOOTHING}), 0)
-                        AS DECIMAL(18, 9))) AS support"""
-                ),
-            )
-        )
-        score = f"ln(seen) + support - key_count * ln(2 + seen / {_SMOOTHING})"
-        rivals = "OVER (PARTITION BY key_set)"
-        weight = f"IF(max(same_set) {rivals} > 0, same_set, exp(score - max(score) {rivals}))"
+        rows = rows.withColumn("key_set", _key_set())
+        rivals = Window.partitionBy("key_set")
+        was_seen = F.max("same_set").over(rivals) > 0
+        likelihood = F.exp(F.col("score") - F.max("score").over(rivals))
         predictions = (
-            evidence.selectExpr("*", f"{score} AS score")
-            .selectExpr("key_set", "entity", f"{weight} AS weight")
+            self._scores(rows.select("key_set", "keys").distinct())
+            .withColumn("weight", F.when(was_seen, F.col("same_set")).otherwise(likelihood))
             .groupBy("key_set")
             .agg(
-                F.expr("min(struct(-weight, entity)).entity AS predicted_entity"),
-                F.expr("round(max(weight) / sum(weight), 9) AS confidence"),
+                F.min_by("entity", F.struct(-F.col("weight"), "entity")).alias("predicted_entity"),
+                F.round(F.max("weight") / F.sum("weight"), 9).alias("confidence"),
             )
         )
         return lookup(rows, predictions, ["key_set"], row_id).drop("key_set")
+
+    def _scores(self, key_sets: DataFrame) -> DataFrame:
+        """Per key set and entity: the messages with the ``same_set``, and a log ``score``."""
+        feature, messages = F.col("feature"), F.col("messages")
+        is_set, is_any = feature == F.col("key_set"), feature == _ANY_PAYLOAD
+        seen = F.sum(F.when(is_any, messages))
+        # Decimals add up the same in any order, so near ties fall the same way each time.
+        evidence = F.log1p(messages / _SMOOTHING).cast("decimal(18,9)")
+        support = F.sum(F.when(is_set | is_any, 0).otherwise(evidence))
+        score = F.ln(seen) + support - F.col("key_count") * F.ln(2 + seen / _SMOOTHING)
+        features = key_sets.select(
+            "key_set", F.size("keys").alias("key_count"), _features().alias("feature")
+        )
+        return (
+            lookup(features, self.counts, ["feature"], "key_set", "inner")
+            .groupBy("key_set", "key_count", "entity")
+            .agg(
+                F.sum(F.when(is_set, messages).otherwise(0)).alias("same_set"), score.alias("score")
+            )
+        )
+
+
+def _key_set() -> Column:
+    return F.concat(F.lit(_KEY_SET_PREFIX), message.digest(F.to_json("keys")))
+
+
+def _features() -> Column:
+    return F.explode(F.concat(F.array(F.lit(_ANY_PAYLOAD), "key_set"), "keys"))

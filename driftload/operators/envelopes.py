@@ -7,29 +7,25 @@ further envelope fields, its ``entity``, and a ``defect`` that is null for a goo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once, spread
-from driftload.functions import json_text, message, times
-from driftload.functions.sql import aliased, let, literal, literals, named_struct, string_array
+from driftload.frames import compute_once
+from driftload.functions import json_text, message, payload, times
+from driftload.functions.columns import aliased, let, string_array, string_map, struct_of
+from driftload.operators.messages import for_parsing
 from driftload.stamp import RunStamp
 
-_FEED_ENVELOPE = (
-    "entitylogicalname",
-    "eventtype",
-    "messageid AS message__id",
-    f"{times.instant_text('operationcreatedon')} AS operationcreatedon",
-    "primaryentityid",
-    "entitydata",
-)
+_MAIN_FIELDS = ("messageid", "entitylogicalname", "eventtype", "entitydata")
+
+# A row number that older runs left in the envelopes they quarantined.
+_OLD_ROW_INDEX = "columnindex"
 
 
 def with_envelope(records: DataFrame, text: str = "record_text") -> DataFrame:
     """Add ``envelope``, a map of the record's fields, null unless it is exactly one JSON object."""
-    parsed = let("_record", json_text.parse_object(text), json_text.fields("_record"))
-    return compute_once(records, "envelope", parsed)
+    return compute_once(records, "envelope", json_text.texts(F.col(text)))
 
 
 def intake_of_records(
@@ -39,33 +35,26 @@ def intake_of_records(
 
     The message id is the first of ``id_fields`` with a value; ``ignored`` fields are not passed on.
     """
-    known = literals(sorted({*names.USUAL_FIELDS, *names.SYSTEM_COLUMNS, *ignored}))
-    extras = let(
-        "_rest",
-        f"map_filter(envelope, (_name, _) -> lower(_name) NOT IN ({known}))",
-        json_text.last_wins("transform(map_keys(_rest), _n -> lower(_n))", "map_values(_rest)"),
-    )
-    ids = ", ".join(f"envelope[{literal(field)}]" for field in id_fields)
-    fields = {name: f"envelope['{name}']" for name in (*names.ENVELOPE_COLUMNS, "entitydata")}
-    rows = with_envelope(records).selectExpr(
-        "* EXCEPT (envelope)",
-        *aliased(fields | {"message__id": f"coalesce({ids})", "extras": extras}),
-        "envelope IS NULL AS is_corrupt",
-    )
-    return _judged(rows)
+    envelope = F.col("envelope")
+    known = sorted({*names.USUAL_FIELDS, *names.SYSTEM_COLUMNS, *ignored})
+    further = F.map_filter(envelope, lambda name, _: ~F.lower(name).isin(known))
+    fields = {name: envelope[name] for name in (*names.ENVELOPE_COLUMNS, "entitydata")}
+    fields["message__id"] = F.coalesce(*(envelope[name] for name in id_fields))
+    fields["extras"] = json_text.last_wins(further, F.lower)
+    return _judged(with_envelope(records).withColumns(fields), envelope.isNull()).drop("envelope")
 
 
 def intake_of_feed(feed: DataFrame) -> DataFrame:
     """Intake rows for queue messages, in the order of ``msg_seq``."""
-    rows = spread(feed, "msg_seq").selectExpr(
-        "msg_seq AS position",
-        "string(batch_id) AS batch_path",
-        "string(NULL) AS record_text",
-        *_FEED_ENVELOPE,
-        "CAST(map() AS MAP<STRING, STRING>) AS extras",
-        "false AS is_corrupt",
+    rows = _with_envelope_columns(for_parsing(feed)).select(
+        F.col("msg_seq").alias("position"),
+        F.col("batch_id").cast("string").alias("batch_path"),
+        F.lit(None).cast("string").alias("record_text"),
+        *names.ENVELOPE_COLUMNS,
+        "entitydata",
+        string_map({}).alias("extras"),
     )
-    return _judged(rows)
+    return _judged(rows, is_corrupt=F.lit(False))
 
 
 def intake_of_quarantine(quarantined: DataFrame) -> DataFrame:
@@ -73,99 +62,108 @@ def intake_of_quarantine(quarantined: DataFrame) -> DataFrame:
 
     The quarantine table's own columns are kept beside the intake columns.
     """
-    records = quarantined.selectExpr(
-        "*",
-        "struct(load_date, monotonically_increasing_id() AS row_id) AS position",
-        f"'{names.BAD_RECORDS}' AS batch_path",
-        "entitystring AS record_text",
+    position = struct_of(load_date=F.col("load_date"), row_no=F.monotonically_increasing_id())
+    records = quarantined.withColumns(
+        {
+            "position": position,
+            "batch_path": F.lit(names.BAD_RECORDS),
+            "record_text": F.col("entitystring"),
+        }
     )
-    return intake_of_records(records, ("messageid", "message__id"), ignored=("columnindex",))
+    return intake_of_records(records, ("messageid", "message__id"), ignored=[_OLD_ROW_INDEX])
 
 
-def _judged(rows: DataFrame) -> DataFrame:
-    defect = f"""CASE
-        WHEN is_corrupt THEN '{names.ENVELOPE_BAD}'
-        WHEN entity IS NULL THEN '{names.UNROUTED}'
-        WHEN NOT {json_text.is_object("entitydata")} THEN '{names.PAYLOAD_BAD}'
-    END"""
-    with_entity = rows.selectExpr("*", f"{message.entity()} AS entity")
-    return compute_once(with_entity, "defect", defect).drop("is_corrupt")
+def _with_envelope_columns(feed: DataFrame) -> DataFrame:
+    changed = times.instant_text(F.col("operationcreatedon"))
+    return feed.withColumns({"message__id": F.col("messageid"), "operationcreatedon": changed})
 
 
-def entitystring(stamp: RunStamp) -> str:
-    """The text that quarantine keeps for an intake row: its stamped envelope, or else the record."""
-    return f"""CASE
-        WHEN defect = '{names.ENVELOPE_BAD}' THEN record_text
-        WHEN record_text IS NULL THEN {_stamped_columns(stamp)}
-        ELSE {_stamped_record(stamp)}
-    END"""
+def _judged(rows: DataFrame, is_corrupt: Column) -> DataFrame:
+    defect = (
+        F.when(is_corrupt, names.ENVELOPE_BAD)
+        .when(F.isnull("entity"), names.UNROUTED)
+        .when(~payload.is_object(), names.PAYLOAD_BAD)
+    )
+    return compute_once(rows.withColumn("entity", message.entity()), "defect", defect)
+
+
+def entitystring(stamp: RunStamp) -> Column:
+    """The text that quarantine keeps for an intake row: its stamped envelope, else the record."""
+    return (
+        F.when(F.col("defect") == names.ENVELOPE_BAD, F.col("record_text"))
+        .when(F.isnull("record_text"), _stamped_columns(stamp))
+        .otherwise(_stamped_record(stamp))
+    )
 
 
-def _stamped_columns(stamp: RunStamp) -> str:
-    fields = {name: name for name in ("entitydata", *names.ENVELOPE_COLUMNS)} | stamp.columns()
-    return f"to_json({named_struct(fields)}, map('ignoreNullFields', 'true'))"
+def _stamped_columns(stamp: RunStamp) -> Column:
+    fields = F.struct("entitydata", *names.ENVELOPE_COLUMNS, *aliased(stamp.columns()))
+    return F.to_json(fields, {"ignoreNullFields": "true"})
 
 
-def _stamped_record(stamp: RunStamp) -> str:
+def _stamped_record(stamp: RunStamp) -> Column:
     """The record's non-null fields with their JSON types, its id renamed and the stamp added."""
-    as_json = f"""zip_with(_record.texts, {json_text.marked_texts("_record")},
-        (_v, _m) -> IF(startswith(_m, ' '), {json_text.quote("_v")}, _v))"""
-    parsed = json_text.parse_object("record_text")
-    fields = let("_record", parsed, json_text.last_wins("_record.names", as_json))
-    replaced = literals(("messageid", "message__id", *names.STAMP_COLUMNS))
-    members = f"""concat_ws(',',
-        transform(filter(map_entries(_fields), _f -> _f.key NOT IN ({replaced})),
-            _f -> concat({json_text.quote("_f.key")}, ':', _f.value)),
-        concat('"message__id":', coalesce(_fields['messageid'], _fields['message__id'])),
-        substr(to_json({named_struct(stamp.columns())}), 2))"""
-    return let("_fields", fields, f"concat('{{', {members})")
+
+    def member(name: Column, tagged_value: Column) -> Column:
+        return F.concat(json_text.quote(name), F.lit(":"), json_text.to_json(tagged_value))
+
+    def render(fields: Column) -> Column:
+        replaced = ("messageid", "message__id", *names.STAMP_COLUMNS)
+        kept = F.map_filter(fields, lambda name, _: ~name.isin(*replaced))
+        members = F.concat_ws(
+            ",",
+            F.map_values(F.transform_values(kept, member)),
+            member(F.lit("message__id"), F.coalesce(fields["messageid"], fields["message__id"])),
+            F.substr(F.to_json(struct_of(**stamp.columns())), F.lit(2)),
+        )
+        return F.concat(F.lit("{"), members)
+
+    return let(json_text.tagged(F.col("record_text")), render)
 
 
 def stamp_feed(feed: DataFrame, stamp: RunStamp | None = None) -> DataFrame:
     """Every queue message with the run's stamp and the JSON text that quarantine would keep."""
     stamp = stamp or RunStamp()
-    return feed.selectExpr("msg_seq", *_FEED_ENVELOPE).selectExpr(
-        "msg_seq",
-        "message__id",
-        *aliased(stamp.columns() | {"entitystring": _stamped_columns(stamp)}),
-    )
+    stamped = stamp.columns() | {"entitystring": _stamped_columns(stamp)}
+    return _with_envelope_columns(feed).select("msg_seq", "message__id", *aliased(stamped))
 
 
 def envelope_columns(records: DataFrame) -> DataFrame:
     """The main envelope fields of each record and the names of the rest, or its corrupt text."""
-    main = ("messageid", "entitylogicalname", "eventtype", "entitydata")
-    others = f"sort_array(array_except(map_keys(envelope), {string_array(main)}))"
-    return with_envelope(records).selectExpr(
+    envelope = F.col("envelope")
+    others = F.sort_array(F.array_except(F.map_keys(envelope), string_array(_MAIN_FIELDS)))
+    return with_envelope(records).select(
         "position.*",
-        *(f"envelope['{name}'] AS {name}" for name in main),
-        f"coalesce({others}, array()) AS other_fields",
-        "IF(envelope IS NULL, record_text, NULL) AS corrupt_record",
+        *(envelope[name].alias(name) for name in _MAIN_FIELDS),
+        F.coalesce(others, F.array()).alias("other_fields"),
+        F.when(envelope.isNull(), F.col("record_text")).alias("corrupt_record"),
     )
 
 
 def infer_envelope_types(records: DataFrame) -> DataFrame:
     """Per batch and envelope field: how often it occurs, and the one type that fits its values."""
-    value_type = f"""CASE {json_text.kind("_m")}
-        WHEN 'string' THEN 'string'
-        WHEN 'integer' THEN IF(try_cast(_m AS BIGINT) IS NULL, 'double', 'bigint')
-        WHEN 'decimal' THEN 'double'
-        WHEN 'object' THEN 'struct'
-        ELSE {json_text.kind("_m")}
-    END"""
-    types = f"transform({json_text.marked_texts('_record')}, _m -> {value_type})"
-    parsed = json_text.parse_object("record_text")
-    fields = let("_record", parsed, json_text.last_wins("_record.names", types))
-    counts = (
-        records.selectExpr("batch_path", f"explode({fields}) AS (field_name, type)")
-        .groupBy("batch_path", "field_name", "type")
-        .count()
+    kind, value_type = F.col("kind"), F.col("type")
+    spark_type = (
+        F.when((kind == "integer") & F.col("value").try_cast("bigint").isNotNull(), "bigint")
+        .when(kind.isin("integer", "decimal"), "double")
+        .when(kind == "object", "struct")
+        .otherwise(kind)
+    )
+    common_type = (
+        F.when(F.count(value_type) == 1, F.max(value_type))
+        .when(F.bool_and(value_type.isin("bigint", "double")), "double")
+        .otherwise("string")
     )
-    return counts.groupBy("batch_path", "field_name").agg(
-        F.expr("sum(count) AS records"),
-        F.expr("sum(IF(type IS NULL, count, 0)) AS null_values"),
-        F.expr("""CASE
-            WHEN count(type) = 1 THEN max(type)
-            WHEN bool_and(type IN ('bigint', 'double')) THEN 'double'
-            ELSE 'string'
-        END AS inferred_type"""),
+    fields = F.explode(json_text.tagged(F.col("record_text"))).alias("field_name", "value")
+    return (
+        records.select("batch_path", fields)
+        .withColumn("kind", json_text.kind(F.col("value")))
+        .groupBy("batch_path", "field_name", spark_type.alias("type"))
+        .count()
+        .groupBy("batch_path", "field_name")
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.when(value_type.isNull(), F.col("count")).otherwise(0)).alias("null_values"),
+            common_type.alias("inferred_type"),
+        )
     )

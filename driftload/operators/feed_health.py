@@ -1,49 +1,45 @@
 """Signs of trouble in the feed that a balanced load cannot show: delays and odd volumes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.functions import json_text, message, times
+from driftload.functions import message, payload, times
 from driftload.operators.messages import INSTANCE, routed
-from driftload.operators.skew import MaxBefore, SumBefore, Total, scan_in_order
+from driftload.operators.skew import lookup, max_before, reusable, scan_in_order, sum_before
 
 _DAY = ["entity", "arrival_date"]
 
 
 def arrival_lags(feed: DataFrame) -> DataFrame:
     """Per entity and day: exact median, 95th percentile and worst lag, and overtaken messages."""
-    timed = routed(feed.where("operationcreatedon IS NOT NULL")).selectExpr(
-        *INSTANCE,
-        "msg_seq",
-        "operationcreatedon",
-        "date(enqueued_at) AS arrival_date",
-        f"bigint(floor({times.seconds_between('operationcreatedon', 'enqueued_at')} * 1000)) AS lag",
+    changed, arrived = F.col("operationcreatedon"), F.col("enqueued_at")
+    lag = F.floor(times.seconds_between(changed, arrived) * 1000).cast("bigint")
+    timed = routed(feed.where(changed.isNotNull())).withColumns(
+        {"arrival_date": arrived.cast("date"), "lag": lag}
     )
-    in_arrival_order = scan_in_order(
-        timed.where("primaryentityid IS NOT NULL").drop("lag"),
-        INSTANCE,
-        ["msg_seq"],
-        newest=MaxBefore("operationcreatedon"),
-    )
-    overtaken = in_arrival_order.groupBy(*_DAY).agg(
-        F.expr("count_if(newest > operationcreatedon) AS out_of_order")
+    named = timed.where(F.isnotnull("primaryentityid"))
+    overtaken = (
+        scan_in_order(named, INSTANCE, ["msg_seq"], newest=max_before(changed))
+        .groupBy(*_DAY)
+        .agg(F.count_if(F.col("newest") > changed).alias("out_of_order"))
     )
     return _lag_percentiles(timed).join(overtaken, _DAY, "left").fillna(0, ["out_of_order"])
 
 
 def _lag_percentiles(timed: DataFrame) -> DataFrame:
     """Exact percentiles from a running sum over the histogram, without gathering a day's lags."""
-    histogram = timed.groupBy(*_DAY, "lag").count()
-    ranked = scan_in_order(
-        histogram, _DAY, ["lag"], smaller=SumBefore("count"), total=Total("count")
-    )
-    return ranked.groupBy(*_DAY).agg(
-        F.expr("sum(count) AS messages"),
-        *(
-            F.expr(f"max(IF(smaller * 100 < total * {rank}, lag, NULL)) AS p{rank}_lag_ms")
-            for rank in (50, 95)
-        ),
-        F.expr("max(lag) AS max_lag_ms"),
+
+    def percentile(rank: int) -> Column:
+        is_within = F.col("smaller") * 100 < F.col("messages") * rank
+        return F.max(F.when(is_within, F.col("lag"))).alias(f"p{rank}_lag_ms")
+
+    histogram = reusable(timed.groupBy(*_DAY, "lag").count())
+    totals = histogram.groupBy(*_DAY).agg(F.sum("count").alias("messages"))
+    ranked = scan_in_order(histogram, _DAY, ["lag"], smaller=sum_before(F.col("count")))
+    return (
+        lookup(ranked, reusable(totals), _DAY, "lag", "inner")
+        .groupBy(*_DAY, "messages")
+        .agg(percentile(50), percentile(95), F.max("lag").alias("max_lag_ms"))
     )
 
 
@@ -53,51 +49,43 @@ def volume_alerts(feed: DataFrame, history: int = 8, factor: int = 4) -> DataFra
     A volume ``factor`` times above or below the median of ``history`` batches is a spike or a drop.
     After the first aggregate there is one row per batch and entity, whatever the feed's size.
     """
-    counts = (
-        feed.selectExpr("batch_id", f"coalesce({message.entity()}, '') AS entity")
-        .groupBy("batch_id", "entity")
-        .count()
-    )
-    batch_ids = counts.agg(F.expr("collect_set(batch_id)")).scalar()
+    counts = feed.groupBy("batch_id", _entity_or_blank()).count()
+    batch_ids = counts.agg(F.collect_set("batch_id")).scalar()
+    since_first = F.filter("batch_ids", lambda batch: batch >= F.col("first_batch"))
     expected = (
-        counts.where("entity != ''")
+        counts.where(F.col("entity") != "")
         .groupBy("entity")
-        .agg(F.expr("min(batch_id) AS first_batch"))
+        .agg(F.min("batch_id").alias("first_batch"))
         .withColumn("batch_ids", batch_ids)
-        .selectExpr("explode(filter(batch_ids, _id -> _id >= first_batch)) AS batch_id", "entity")
+        .select(F.explode(since_first).alias("batch_id"), "entity")
+    )
+    before = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(-history, -1)
+    recent, messages, baseline = F.col("recent"), F.col("messages"), F.col("baseline")
+    median = (recent[(history - 1) // 2] + recent[history // 2]) / 2
+    alert = (
+        F.when(messages > factor * baseline, "spike")
+        .when(factor * messages < baseline, "drop")
+        .otherwise("none")
     )
-    recent = f"PARTITION BY entity ORDER BY batch_id ROWS BETWEEN {history} PRECEDING AND 1 PRECEDING"
-    middle = f"(recent[{(history - 1) // 2}] + recent[{history // 2}]) / 2"
     return (
         expected.join(counts, ["batch_id", "entity"], "left")
-        .selectExpr("batch_id", "entity", "coalesce(count, 0) AS messages")
-        .selectExpr("*", f"sort_array(collect_list(messages) OVER ({recent})) AS recent")
-        .selectExpr("* EXCEPT (recent)", f"IF(size(recent) = {history}, {middle}, NULL) AS baseline")
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN messages > {factor} * baseline THEN 'spike'
-                WHEN {factor} * messages < baseline THEN 'drop'
-                ELSE 'none'
-            END AS alert""",
-        )
+        .withColumn("messages", F.coalesce("count", F.lit(0)))
+        .withColumn("recent", F.sort_array(F.collect_list(messages).over(before)))
+        .withColumn("baseline", F.when(F.size(recent) == history, median))
+        .select("batch_id", "entity", messages, baseline, alert.alias("alert"))
     )
 
 
 def hourly_health(feed: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Messages, broken payloads and late arrivals per hour of change; for a table or a stream."""
-    delay = times.seconds_between(message.CHANGED_AT, "enqueued_at")
-    return (
-        feed.selectExpr(
-            f"{times.hour_start(message.CHANGED_AT)} AS hour_start",
-            f"coalesce({message.entity()}, '') AS entity",
-            f"{json_text.is_object('entitydata')} AS is_object",
-            f"{delay} > {late_seconds} AS is_late",
-        )
-        .groupBy("hour_start", "entity")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(NOT is_object) AS bad_payloads"),
-            F.expr("count_if(is_late) AS late"),
-        )
+    delay = times.seconds_between(message.changed_at(), F.col("enqueued_at"))
+    hour_start = times.hour_start(message.changed_at()).alias("hour_start")
+    return feed.groupBy(hour_start, _entity_or_blank()).agg(
+        F.count("*").alias("messages"),
+        F.sum((~payload.is_object()).cast("bigint")).alias("bad_payloads"),
+        F.count_if(delay > late_seconds).alias("late"),
     )
+
+
+def _entity_or_blank() -> Column:
+    return F.coalesce(message.entity(), F.lit("")).alias("entity")

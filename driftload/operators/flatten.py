@@ -1,16 +1,17 @@
 """From nested payloads to flat string columns."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once, project
+from driftload.frames import compute_once
 from driftload.functions import json_text, payload
-from driftload.functions.sql import let, literal, literals, string_array
-from driftload.operators.messages import parsed_messages
+from driftload.functions.columns import let, sql_string, string_array
+from driftload.operators.messages import for_parsing, routed, with_parsed
 from driftload.sources.table_schema import TableSchema, evolved_entity_schema
 from driftload.stamp import RunStamp
 
@@ -29,22 +30,26 @@ class EntityLayout:
     ) -> "EntityLayout":
         """Place a run's names in a table, new or not. A column never changes what it holds."""
         taken = set(current.payload_columns) if current else set()
-        envelope = _sources_by_column(fields, taken, names.ENVELOPE_PREFIX)
+        envelope = _by_column(fields, taken, names.ENVELOPE_PREFIX)
         taken = {*names.SYSTEM_COLUMNS, *envelope, *(current.envelope_columns if current else ())}
-        own = _sources_by_column(keys, taken, names.PAYLOAD_PREFIX)
+        own = _by_column(keys, taken, names.PAYLOAD_PREFIX)
         return cls(evolved_entity_schema(current, own, envelope), envelope, own)
 
     def table_rows(self, loaded: DataFrame, stamp: RunStamp) -> DataFrame:
-        """Rows in the table's shape, from keyed intake rows with a map of value ``texts``."""
-        cells = {name: name for name in names.SYSTEM_COLUMNS} | stamp.columns()
+        """Rows in the table's shape, from keyed intake rows with a map of value ``texts``.
+
+        A table can have hundreds of columns, which reach Spark much faster as SQL text.
+        """
+        cells = {name: name for name in names.SYSTEM_COLUMNS}
         for column, fields in self.envelope_sources.items():
-            cells[column] = _cell("extras", fields, missing=None)
+            cells[column] = _entry_sql("extras", fields, missing=None)
         for column, keys in self.payload_sources.items():
-            cells[column] = _cell("texts", keys)
-        return project(loaded, {column: cells.get(column, "''") for column in self.schema.columns})
+            cells[column] = _entry_sql("texts", keys, missing="")
+        in_order = [cells.get(column, "''") for column in self.schema.columns]
+        return loaded.withColumns(stamp.columns()).selectExpr(in_order).toDF(*self.schema.columns)
 
 
-def _sources_by_column(sources: Iterable[str], taken: set[str], prefix: str) -> dict[str, list[str]]:
+def _by_column(sources: Iterable[str], taken: Collection[str], prefix: str) -> dict[str, list[str]]:
     by_column = defaultdict(list)
     for source in sources:
         column = source
@@ -54,30 +59,36 @@ def _sources_by_column(sources: Iterable[str], taken: set[str], prefix: str) ->
     return dict(by_column)
 
 
-def _cell(values: str, keys: Sequence[str], missing: str | None = "") -> str:
+def _entry_sql(entries: str, keys: Sequence[str], missing: str | None) -> str:
     """The entry of a map for a column. Should several keys share the column, the last wins."""
-    if len(keys) > 1:
-        found = f"map_values(map_filter({values}, (_k, _) -> _k IN ({literals(keys)})))"
-        return f"IF(size({found}) > 0, element_at({found}, -1), {literal(missing)})"
-    key = literal(keys[0])
-    return f"IF(array_contains(map_keys({values}), {key}), {values}[{key}], {literal(missing)})"
+    listed, default = ", ".join(map(sql_string, keys)), sql_string(missing)
+    if len(keys) == 1:
+        return f"IF(map_contains_key({entries}, {listed}), {entries}[{listed}], {default})"
+    found = f"map_values(map_filter({entries}, (key, _) -> key IN ({listed})))"
+    return f"element_at(array_prepend({found}, {default}), -1)"
+
+
+def _cell(key: str) -> Column:
+    return F.coalesce(F.col("texts")[key], F.lit(""))
 
 
 def named_values(feed: DataFrame) -> DataFrame:
     """One row per good message and column, with its value text."""
-    cells = f"explode({payload.column_values('payload')}) AS (column_name, value_text)"
-    rows = parsed_messages(feed).selectExpr("msg_seq", "entity", cells)
-    return rows.selectExpr("msg_seq", "column_name", "entity", "value_text")
+    cells = F.explode(payload.column_values()).alias("column_name", "value_text")
+    rows = for_parsing(routed(feed)).select("msg_seq", "entity", cells)
+    return rows.select("msg_seq", "column_name", "entity", "value_text")
 
 
 def conform(feed: DataFrame, entity: str, schema: TableSchema) -> DataFrame:
     """An entity's payloads in the columns of its table, with the keys that have no column yet."""
     prefixed = {names.PAYLOAD_PREFIX + name: name for name in names.SYSTEM_COLUMNS}
     keys = {column: prefixed.get(column, column) for column in schema.payload_columns}
-    others = f"sort_array(array_except(map_keys(texts), {string_array(keys.values())}))"
-    cells = {column: _cell("texts", [key]) for column, key in keys.items()}
-    rows = compute_once(parsed_messages(feed, entity), "texts", payload.values("payload"))
-    return project(rows, {"msg_seq": "msg_seq"} | cells | {"other_keys": others})
+    others = F.sort_array(F.array_except(F.map_keys("texts"), string_array(keys.values())))
+    return with_parsed(routed(feed, entity), "texts", payload.values()).select(
+        "msg_seq",
+        *(_cell(key).alias(column) for column, key in keys.items()),
+        others.alias("other_keys"),
+    )
 
 
 def child_rows(feed: DataFrame, entity: str, key: str, child_keys: Sequence[str]) -> DataFrame:
@@ -85,21 +96,19 @@ def child_rows(feed: DataFrame, entity: str, key: str, child_keys: Sequence[str]
 
     ``line_no`` is the place in the array, so elements that are no objects leave a gap.
     """
-    kinds = f"transform({json_text.marked_texts('payload')}, _m -> {json_text.kind('_m')})"
-    as_arrays = f"""zip_with(payload.texts, {kinds}, (_text, _kind) -> CASE _kind
-        WHEN 'array' THEN _text WHEN 'object' THEN concat('[', _text, ']') END)"""
-    array = f"{json_text.last_wins(payload.member_keys('payload'), as_arrays)}[{literal(key)}]"
-    objects = f"""zip_with(
-        {json_text.elements("_array")}, {json_text.elements(json_text.mark_strings("_array"))},
-        (_text, _m) -> IF(startswith(_m, '{{'), {json_text.parse_object("_text")}, NULL))"""
+
+    def as_array(value: Column) -> Column:
+        return F.when(value.startswith("["), json_text.elements(value)).otherwise(F.array(value))
+
+    elements = F.posexplode(let(payload.tagged([key])[key], as_array)).alias("place", "child")
     children = (
-        parsed_messages(feed, entity)
-        .where(f"array_contains({payload.member_keys('payload')}, {literal(key)})")
-        .selectExpr("*", f"posexplode({let('_array', array, objects)}) AS (place, child)")
-        .where("child IS NOT NULL")
+        for_parsing(routed(feed, entity))
+        .select("msg_seq", "primaryentityid", elements)
+        .where(F.col("child").startswith("{"))
     )
-    parent = {"msg_seq": "msg_seq", "line_no": "place + 1", "primaryentityid": "primaryentityid"}
-    return project(
-        compute_once(children, "texts", payload.values("child")),
-        parent | {name: _cell("texts", [name]) for name in child_keys},
+    return compute_once(children, "texts", payload.nested_values(F.col("child"))).select(
+        "msg_seq",
+        (F.col("place") + 1).alias("line_no"),
+        "primaryentityid",
+        *(_cell(name).alias(name) for name in child_keys),
     )

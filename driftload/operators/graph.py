@@ -6,10 +6,11 @@ without starting over.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.frames import is_small
+from driftload.functions.columns import struct_of
 from driftload.operators.skew import lookup
 from driftload.sources.scratch import Scratch, materialize
 
@@ -24,32 +25,36 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     pointer, which at least doubles its reach. A pass that brings no node to a root proves that
     only loops are left.
     """
+    rooted = F.col("rooted")
+    start = links.select(
+        "node",
+        "parent",
+        F.coalesce("parent", "node").alias("up"),
+        F.isnotnull("parent").cast("bigint").alias("depth"),
+        F.isnull("parent").alias("rooted"),
+    )
     with Scratch(links.sparkSession, "roots") as scratch:
-        state = scratch.table(
-            links.selectExpr(
-                "node",
-                "parent",
-                "coalesce(parent, node) AS up",
-                "IF(parent IS NULL, 0L, 1L) AS depth",
-                "parent IS NULL AS rooted",
-            )
-        )
-        climbing, before = state.where("NOT rooted").count(), None
+        state = scratch.table(start)
+        climbing, before = state.where(~rooted).count(), None
         while climbing and climbing != before:
             state = scratch.table(_climb(state))
-            climbing, before = state.where("NOT rooted").count(), climbing
-        resolved = state.selectExpr(
-            "node", "parent", "IF(rooted, up, NULL) AS root", "IF(rooted, depth, NULL) AS depth"
+            climbing, before = state.where(~rooted).count(), climbing
+        resolved = state.select(
+            "node",
+            "parent",
+            F.when(rooted, F.col("up")).alias("root"),
+            F.when(rooted, F.col("depth")).alias("depth"),
         )
         return materialize(resolved, "roots")
 
 
 def _climb(state: DataFrame) -> DataFrame:
-    above = state.selectExpr("node AS up", "struct(up, depth, rooted) AS above")
-    climbing = state.where("NOT rooted")
+    above = state.select("node", F.struct("up", "depth", "rooted")).toDF("up", "above")
+    depth = (F.col("depth") + F.col("above.depth")).alias("depth")
+    climbing = state.where(~F.col("rooted"))
     for _ in range(_hops(state)):
-        climbing = lookup(climbing, above, ["up"], "node").selectExpr(
-            "node", "parent", "above.up", "depth + above.depth AS depth", "above.rooted"
+        climbing = lookup(climbing, above, ["up"], "node").select(
+            "node", "parent", "above.up", depth, "above.rooted"
         )
     return state.where("rooted").unionByName(climbing).hint("rebalance")
 
@@ -74,15 +79,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges.pop()
         for earlier in reversed(merges):
             labels = _follow(earlier, labels)
-        return materialize(labels.selectExpr("node", "target AS component"), "components")
+        return materialize(labels.withColumnRenamed("target", "component"), "components")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"struct(xxhash64({seed}, {n}) AS rank, {n} AS id)" for n in ("node", "other"))
+    def ranked(end: str) -> Column:
+        return struct_of(rank=F.xxhash64(F.lit(seed), end), id=F.col(end))
+
+    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
-        .agg(F.expr(f"least(min({other}), {own}).id AS target"))
+        .agg(F.min("lower_end")["id"].alias("target"))
     )
 
 
@@ -94,19 +102,18 @@ def _merge_targets(pointers: DataFrame) -> DataFrame:
 
 
 def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
-    onward = onward.selectExpr("node AS target", "target AS beyond")
-    followed = lookup(pointers, onward, ["target"], "node")
-    return followed.selectExpr("node", "coalesce(beyond, target) AS target")
+    followed = lookup(pointers, onward.toDF("target", "beyond"), ["target"], "node")
+    return followed.select("node", F.coalesce("beyond", "target").alias("target"))
 
 
 def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
-    ends = edges.where("a != b")
-    for end, other in ("ab", "ba"):
-        groups = merged_into.selectExpr(f"node AS {end}", f"target AS group_{end}")
-        ends = lookup(ends, groups, [end], other)
+    ends = edges.where(F.col("a") != F.col("b"))
+    ends = lookup(ends, merged_into.toDF("a", "group_a"), ["a"], "b")
+    ends = lookup(ends, merged_into.toDF("b", "group_b"), ["b"], "a")
     return (
-        ends.where("NOT (group_a <=> group_b)")
-        .selectExpr("least(group_a, group_b) AS a", "greatest(group_a, group_b) AS b")
+        ends.where(~F.equal_null("group_a", "group_b"))
+        .select(F.least("group_a", "group_b"), F.greatest("group_a", "group_b"))
+        .toDF("a", "b")
         .distinct()
     )
 

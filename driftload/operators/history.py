@@ -1,25 +1,34 @@
 """The life of each CRM instance, rebuilt from its change messages.
 
-One instance can own a large share of the feed, so everything that needs order goes through
-:func:`driftload.operators.skew.scan_in_order`, and everything else is a partial aggregate.
+One instance can own a large share of the feed, so everything that needs order goes through a
+:class:`~driftload.operators.skew.Timeline`, and everything else is a partial aggregate.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import message, payload
-from driftload.functions.sql import let, literal, literals
+from driftload.functions.columns import let, struct_of
 from driftload.names import FALSE_TEXT, NULL_TEXT, TRUE_TEXT
 from driftload.operators.messages import (
     CHANGE_ORDER,
     INSTANCE,
     changes,
-    good_messages,
-    parsed_messages,
+    only_good,
+    routed,
+    with_parsed,
+    with_values,
+)
+from driftload.operators.skew import (
+    Timeline,
+    following,
+    previous,
+    reusable,
+    scan_in_order,
+    sum_before,
 )
-from driftload.operators.skew import Next, Previous, SumBefore, scan_in_order
 
 VERSION_KEY = "versionnumber"
 
@@ -27,85 +36,72 @@ VERSION_KEY = "versionnumber"
 BOOKKEEPING_KEYS = ("modifiedon", VERSION_KEY)
 _COMMON_TEXTS = ("", NULL_TEXT, TRUE_TEXT, FALSE_TEXT)
 
+_LIFE = Timeline(INSTANCE, CHANGE_ORDER)
+
 
 def validity_intervals(feed: DataFrame) -> DataFrame:
     """One row per version of an instance, with its payload and the time span in which it held.
 
     A message that only repeats the one before it starts no version; a delete ends one.
     """
-    messages = good_messages(changes(feed)).selectExpr(
-        *INSTANCE,
-        *CHANGE_ORDER,
-        "is_delete",
-        "entitydata",
-        f"struct(is_delete, unhex({message.digest('entitydata')})) AS state",
-    )
-    distinct = (
-        scan_in_order(messages, INSTANCE, CHANGE_ORDER, before=Previous("state"))
-        .where("NOT (before <=> state)")
-        .drop("before", "state")
-    )
-    linked = scan_in_order(
-        distinct,
-        INSTANCE,
-        CHANGE_ORDER,
-        versions=SumBefore("IF(is_delete, 0, 1)"),
-        after=Next("struct(changed_at, is_delete)"),
-    )
-    return linked.where("NOT is_delete").selectExpr(
+    state, is_version = F.struct("is_delete", "entitydata"), ~F.col("is_delete")
+    messages = _LIFE.scan(only_good(_LIFE.slice(changes(feed))), before=previous(state))
+    linked = _LIFE.scan(
+        messages.where(~F.col("before").eqNullSafe(state)),
+        versions=sum_before(is_version.cast("int")),
+        after=following(F.struct("changed_at", "is_delete")),
+    )
+    ended_by = (
+        F.when(F.isnull("after"), "open")
+        .when(F.col("after.is_delete"), "delete")
+        .otherwise("change")
+    )
+    return linked.where(is_version).select(
         "msg_seq",
-        *INSTANCE,
-        "versions + 1 AS version_no",
-        "changed_at AS valid_from",
-        "after.changed_at AS valid_to",
-        "IF(after IS NULL, 'open', IF(after.is_delete, 'delete', 'change')) AS ended_by",
+        "entity",
+        "primaryentityid",
+        (F.col("versions") + 1).alias("version_no"),
+        F.col("changed_at").alias("valid_from"),
+        F.col("after.changed_at").alias("valid_to"),
+        ended_by.alias("ended_by"),
         "entitydata",
     )
 
 
-def _attribute_values(feed: DataFrame) -> DataFrame:
-    cells = f"explode({payload.values('payload')}) AS (payload_key, value_text)"
-    return parsed_messages(changes(feed)).selectExpr(*INSTANCE, *CHANGE_ORDER, cells)
-
-
 def merged_attributes(feed: DataFrame) -> DataFrame:
     """The latest value of every key of every instance, ignoring all up to its last delete."""
-    order = f"struct({', '.join(CHANGE_ORDER)})"
+    place = F.struct(*CHANGE_ORDER).alias("place")
     latest = (
-        _attribute_values(feed)
+        with_values(changes(feed))
         .groupBy(*INSTANCE, "payload_key")
-        .agg(F.expr(f"max(struct({order} AS place, value_text)) AS latest"))
+        .agg(F.max(F.struct(place, "value_text")).alias("latest"))
     )
     deletes = (
-        good_messages(changes(feed).where("is_delete"))
+        only_good(changes(feed).where("is_delete"))
         .groupBy(*INSTANCE)
-        .agg(F.expr(f"max({order}) AS last_delete"))
+        .agg(F.max(place).alias("last_delete"))
     )
     return (
-        latest.join(deletes, list(INSTANCE), "left")
-        .where("last_delete IS NULL OR latest.place > last_delete")
-        .selectExpr(*INSTANCE, "payload_key", "latest.value_text", "latest.place.msg_seq")
+        latest.join(deletes, INSTANCE, "left")
+        .where(F.isnull("last_delete") | (F.col("latest.place") > F.col("last_delete")))
+        .select(
+            "entity", "primaryentityid", "payload_key", "latest.value_text", "latest.place.msg_seq"
+        )
     )
 
 
 def changed_attributes(feed: DataFrame, ignored: Sequence[str] = BOOKKEEPING_KEYS) -> DataFrame:
     """Every value that differs from the one the instance last sent under the same key."""
-    values = _attribute_values(feed)
-    if ignored:
-        values = values.where(f"payload_key NOT IN ({literals(ignored)})")
-    paired = scan_in_order(
-        values,
-        [*INSTANCE, "payload_key"],
-        CHANGE_ORDER,
-        before=Previous("struct(msg_seq, value_text)"),
-    )
-    return paired.where("before.value_text != value_text").selectExpr(
+    values = with_values(_LIFE.slice(changes(feed))).where(~F.col("payload_key").isin(*ignored))
+    paired = _LIFE.scan(values, ["payload_key"], before=previous(F.struct("msg_seq", "value_text")))
+    return paired.where(F.col("before.value_text") != F.col("value_text")).select(
         "msg_seq",
         "payload_key",
-        *INSTANCE,
-        "before.msg_seq AS previous_seq",
-        "before.value_text AS old_value",
-        "value_text AS new_value",
+        "entity",
+        "primaryentityid",
+        F.col("before.msg_seq").alias("previous_seq"),
+        F.col("before.value_text").alias("old_value"),
+        F.col("value_text").alias("new_value"),
     )
 
 
@@ -115,52 +111,64 @@ def likely_renames(feed: DataFrame) -> DataFrame:
     A value *moves* when, from one message of an instance to the next, its key vanishes and it
     turns up under a key that was not there.
     """
-    messages = parsed_messages(changes(feed)).selectExpr(
-        *INSTANCE, *CHANGE_ORDER, f"{payload.values('payload')} AS texts"
-    )
-    paired = scan_in_order(messages, INSTANCE, CHANGE_ORDER, before=Previous("texts"))
-    moves = let(
-        "_come",
-        _entries_only_in("texts", "before"),
-        f"""flatten(transform({_entries_only_in("before", "texts")}, _old -> transform(
-            filter(_come, _new -> _new.value = _old.value),
-            _new -> struct(_old.key AS source, _new.key AS target))))""",
+    messages = with_parsed(_LIFE.slice(changes(feed)), "texts", payload.values())
+    source, target, ahead = F.col("source"), F.col("target"), F.col("ahead")
+    both_ways = F.array(
+        struct_of(old_key=source, new_key=target, ahead=True),
+        struct_of(old_key=target, new_key=source, ahead=False),
     )
-    both_ways = "stack(2, source, target, true, target, source, false) AS (old_key, new_key, ahead)"
     return (
-        paired.where("before IS NOT NULL")
-        .selectExpr(*INSTANCE, f"inline({moves})")
-        .selectExpr(*INSTANCE, both_ways)
+        _LIFE.scan(messages, before=previous(F.col("texts")))
+        .where(F.map_keys("before") != F.map_keys("texts"))
+        .select(*INSTANCE, F.inline(_moves(F.col("before"), F.col("texts"))))
+        .select(*INSTANCE, F.inline(both_ways))
         .groupBy("entity", "old_key", "new_key")
         .agg(
-            F.expr("count_if(ahead) AS moves"),
-            F.expr("count_if(NOT ahead) AS back_moves"),
-            F.expr("count(DISTINCT IF(ahead, primaryentityid, NULL)) AS instances"),
+            F.count_if(ahead).alias("moves"),
+            F.count_if(~ahead).alias("back_moves"),
+            F.count_distinct(F.when(ahead, F.col("primaryentityid"))).alias("instances"),
         )
-        .where("moves > back_moves")
+        .where(F.col("moves") > F.col("back_moves"))
     )
 
 
-def _entries_only_in(texts: str, other: str) -> str:
-    telling = f"_e.value NOT IN ({literals(_COMMON_TEXTS)})"
-    return f"filter(map_entries({texts}), _e -> {telling} AND {other}[_e.key] IS NULL)"
+def _moves(before: Column, after: Column) -> Column:
+    def only_in(texts: Column, other: Column) -> Column:
+        keys = F.array_except(F.map_keys(texts), F.map_keys(other))
+        entries = F.transform(keys, lambda key: struct_of(key=key, text=texts[key]))
+        return F.filter(entries, lambda entry: ~entry["text"].isin(*_COMMON_TEXTS))
+
+    def moves_of(old: Column, arrived: Column) -> Column:
+        same_text = F.filter(arrived, lambda new: new["text"] == old["text"])
+        return F.transform(same_text, lambda new: struct_of(source=old["key"], target=new["key"]))
+
+    def all_moves(arrived: Column) -> Column:
+        per_key = F.transform(only_in(before, after), lambda old: moves_of(old, arrived))
+        return F.when(F.size(arrived) > 0, F.flatten(per_key))
+
+    return let(only_in(after, before), all_moves)
 
 
 def missing_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The ranges of version numbers that neither the feed nor the stored rows have."""
-    sent = parsed_messages(changes(feed)).selectExpr(
-        *INSTANCE, f"explode(array({payload.value('payload', VERSION_KEY)})) AS {VERSION_KEY}"
-    )
-    versions = (
-        sent.unionByName(stored.select(*INSTANCE, VERSION_KEY))
-        .selectExpr(*INSTANCE, f"{message.version(VERSION_KEY)} AS version")
-        .where("primaryentityid IS NOT NULL AND version IS NOT NULL")
+    sent = with_parsed(changes(feed), VERSION_KEY, payload.value(VERSION_KEY))
+    versions = reusable(
+        sent.select(*INSTANCE, VERSION_KEY)
+        .union(stored.select(*INSTANCE, VERSION_KEY))
+        .select(*INSTANCE, message.version(F.col(VERSION_KEY)).alias("version"))
+        .dropna()
         .distinct()
     )
+    version, before = F.col("version"), F.col("before")
     return (
-        scan_in_order(versions, INSTANCE, ["version"], before=Previous("version"))
-        .where("version - before > 1")
-        .selectExpr(*INSTANCE, "before + 1 AS missing_from", "version - 1 AS missing_to")
+        scan_in_order(versions, INSTANCE, ["version"], before=previous(version))
+        .where(version - before > 1)
+        .select(
+            "entity",
+            "primaryentityid",
+            (before + 1).alias("missing_from"),
+            (version - 1).alias("missing_to"),
+        )
     )
 
 
@@ -171,23 +179,21 @@ def join_as_of(feed: DataFrame, entity: str, link: str, target: str, attribute:
     into one timeline per target, so the work is linear however often a target changes. Returns
     ``msg_seq``, ``target_id``, ``target_seq`` and ``value_text``.
     """
-    states = parsed_messages(changes(feed), target).selectExpr(
-        "primaryentityid AS target_id",
+    states = with_parsed(changes(feed, target), "value_text", payload.value(attribute)).select(
+        F.col("primaryentityid").alias("target_id"),
         *CHANGE_ORDER,
-        "false AS asks",
-        f"explode(array({payload.value('payload', attribute)})) AS value_text",
+        F.struct(F.col("msg_seq").alias("target_seq"), "value_text").alias("state"),
     )
-    questions = parsed_messages(feed, entity).selectExpr(
-        f"explode(array({payload.string('payload', link)})) AS target_id",
-        f"{message.CHANGED_AT} AS changed_at",
-        "msg_seq",
-        "true AS asks",
-        "string(NULL) AS value_text",
+    questions = (
+        with_parsed(routed(feed, entity), "target_id", payload.strings([link])[link])
+        .where(F.col("target_id") != "")
+        .select("target_id", message.changed_at().alias("changed_at"), "msg_seq")
     )
+    merged = states.unionByName(questions, allowMissingColumns=True)
     answered = scan_in_order(
-        states.where("value_text IS NOT NULL").unionByName(questions.where("target_id != ''")),
+        reusable(merged).withColumn("asks", F.isnull("state")),
         ["target_id"],
         ["changed_at", "asks", "msg_seq"],
-        state=Previous("IF(asks, NULL, struct(msg_seq AS target_seq, value_text))"),
+        in_force=previous(F.col("state")),
     )
-    return answered.where("asks").selectExpr("msg_seq", "target_id", "state.*")
+    return answered.where("asks").select("msg_seq", "target_id", "in_force.*")

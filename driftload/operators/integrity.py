@@ -1,118 +1,123 @@
 """Checks of what earlier runs stored: against its own hashes, the audit and the raw files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once, in_parallel, spread, union_all
-from driftload.functions import json_text, message, payload
-from driftload.functions.sql import column_array, let, literal, string_array
+from driftload.frames import compute_once, from_records, spread, union_all
+from driftload.functions import message, payload
+from driftload.functions.columns import column_array, string_array, struct_of
+from driftload.operators.batches import audited_paths
 from driftload.operators.dedupe import CONTENT, narrow_stored_keys, with_content_key
 from driftload.operators.envelopes import intake_of_quarantine, intake_of_records
-from driftload.operators.skew import lookup
+from driftload.operators.skew import lookup, reusable
 from driftload.sources.landing import archived_records
 from driftload.sources.tables import Tables
 
-
-def with_hashed_payload(rows: DataFrame) -> DataFrame:
-    """Add ``_payload`` to stored rows: the raw payload in ``sha_key2``, null if not intact."""
-    return compute_once(spread(rows), "_payload", message.hashed_payload("sha_key2"))
+_DAMAGE_SCHEMA = (
+    "table_name string, sha_key string, problem string, column_name string, stored_rows bigint"
+)
 
 
 def damaged_rows(tables: Tables) -> DataFrame:
     """Stored rows with a wrong hash, without an intact payload, or with a value that differs."""
-
-    def comparable(table: str) -> DataFrame:
-        columns = tables.schema(table).payload_columns
-        return tables.read(table).selectExpr(
-            f"{literal(table)} AS table_name",
+    comparable = [
+        tables.read(table).select(
+            F.lit(table).alias("table_name"),
             *names.KEY_COLUMNS,
-            f"{string_array(columns)} AS columns",
-            f"{column_array(columns)} AS cells",
+            string_array(schema.payload_columns).alias("columns"),
+            column_array(schema.payload_columns).alias("cells"),
         )
-
-    rows = union_all(in_parallel(tables.spark, comparable, tables.entity_tables()))
-    expected = let("_parsed", json_text.parse_object("_payload"), payload.column_values("_parsed"))
-    checked = compute_once(with_hashed_payload(rows), "expected", expected)
-    wrong_hash = f"sha_key != {message.digest('sha_key2')}"
-    problems = f"""array_compact(concat(
-        array(IF({wrong_hash}, {_problem("hash")}, NULL)),
-        IF(expected IS NULL,
-            array({_problem("no_payload")}),
-            zip_with(columns, cells, (_name, _cell) -> IF(
-                _cell <=> coalesce(expected[_name], ''), NULL, {_problem("value", "_name")})))))"""
+        for table, schema in tables.entity_schemas().items()
+    ]
+    if not comparable:
+        return from_records(tables.spark, [], _DAMAGE_SCHEMA)
+    rows = spread(union_all(comparable))
+    rows = compute_once(rows, "entitydata", message.hashed_payload("sha_key2"))
     return (
-        checked.selectExpr("table_name", "sha_key", f"inline({problems})")
+        compute_once(rows, "sent", payload.column_values())
+        .select("table_name", "sha_key", F.inline(_problems()))
         .groupBy("table_name", "sha_key", "problem", "column_name")
-        .agg(F.expr("count(*) AS stored_rows"))
+        .agg(F.count("*").alias("stored_rows"))
     )
 
 
-def _problem(kind: str, column: str = "''") -> str:
-    return f"named_struct('problem', '{kind}', 'column_name', {column})"
+def _problems() -> Column:
+    def problem(kind: str, column: Column | str = "") -> Column:
+        return struct_of(problem=kind, column_name=column)
 
+    def wrong_value(column: Column, cell: Column) -> Column:
+        expected = F.coalesce(F.col("sent")[column], F.lit(""))
+        return F.when(~cell.eqNullSafe(expected), problem("value", column))
 
-def past_runs(tables: Tables) -> DataFrame:
-    """Every run that left a row anywhere, with what it wrote and whether it reached the audit."""
+    of_hash = F.array(F.when(F.col("sha_key") != message.digest("sha_key2"), problem("hash")))
+    of_payload = F.when(F.isnull("sent"), F.array(problem("no_payload"))).otherwise(
+        F.zip_with("columns", "cells", wrong_value)
+    )
+    return F.array_compact(F.concat(of_hash, of_payload))
 
-    def per_stamp(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.groupBy(*names.STAMP_COLUMNS).agg(
-            F.expr(f"'{kind}' AS kind"), F.expr("count(*) AS rows")
-        )
 
+def past_runs(tables: Tables) -> DataFrame:
+    """Every run that left a row anywhere, with what it wrote and whether it reached the audit."""
     audited = (
         tables.read(names.LOAD_AUDIT, names.AUDIT_COLUMNS)
         .groupBy("process__id", "id")
-        .agg(F.expr("min(load_date) AS load_date"))
+        .agg(F.min("load_date").alias("load_date"))
     )
-    parts = {
+    kinds = {
         "batches": audited,
         "loaded": tables.entity_rows(names.STAMP_COLUMNS),
         "bad": tables.read(names.BAD_RECORDS, names.STAMP_COLUMNS),
         "duplicates": tables.read(names.DUPLICATE_RECORDS, names.STAMP_COLUMNS),
     }
+    counts = union_all(
+        rows.groupBy(*names.STAMP_COLUMNS).count().withColumn("kind", F.lit(kind))
+        for kind, rows in kinds.items()
+    )
+    totals = (
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
+        for kind in kinds
+    )
+    rejected = F.col("bad") + F.col("duplicates")
     return (
-        union_all(per_stamp(rows, kind) for kind, rows in parts.items())
-        .groupBy("process__id")
-        .agg(
-            F.expr("min(load_date) AS load_date"),
-            *(F.expr(f"sum(IF(kind = '{kind}', rows, 0)) AS {kind}") for kind in parts),
-        )
-        .selectExpr(
+        counts.groupBy("process__id")
+        .agg(F.min("load_date").alias("load_date"), *totals)
+        .select(
             *names.STAMP_COLUMNS,
             "batches",
-            "batches > 0 AS audited",
+            (F.col("batches") > 0).alias("audited"),
             "loaded",
             "bad",
             "duplicates",
-            "try_divide(bad + duplicates, loaded + bad + duplicates) AS reject_share",
+            F.try_divide(rejected, F.col("loaded") + rejected).alias("reject_share"),
         )
     )
 
 
 def trace_duplicates(tables: Tables) -> DataFrame:
     """Per quarantined content: its copies, and the earliest stored row that they repeat, if any."""
-    copies = tables.read(names.DUPLICATE_RECORDS, names.DUPLICATE_COLUMNS).selectExpr(
-        "lower(entitylogicalname) AS entity", "sha_key", "process__id", "message__id"
+    copies = tables.read(names.DUPLICATE_RECORDS, names.DUPLICATE_COLUMNS).withColumn(
+        "entity", F.lower("entitylogicalname")
     )
     stored = tables.entity_rows(["sha_key", "message__id", *names.STAMP_COLUMNS])
-    earliest = "min(struct(load_date, process__id, message__id IS NULL, message__id)) AS original"
-    originals = narrow_stored_keys(stored, copies).groupBy(*CONTENT).agg(F.expr(earliest))
-    per_id = copies.groupBy(*CONTENT, F.expr("message__id AS original_message")).count()
+    age = F.struct("load_date", "process__id", F.isnull("message__id"), "message__id")
+    originals = narrow_stored_keys(stored, copies).groupBy(*CONTENT).agg(F.min(age).alias("first"))
+    per_id = copies.groupBy(*CONTENT, F.col("message__id").alias("original_message")).count()
     return (
         copies.groupBy(*CONTENT)
-        .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT process__id) AS runs"))
+        .agg(F.count("*").alias("copies"), F.count_distinct("process__id").alias("runs"))
         .join(originals, CONTENT, "left")
-        .selectExpr("*", "original.message__id AS original_message")
+        .withColumn("original_message", F.col("first.message__id"))
         .join(per_id, [*CONTENT, "original_message"], "left")
-        .selectExpr(
-            *CONTENT,
+        .select(
+            "entity",
+            "sha_key",
             "copies",
             "runs",
-            "original IS NOT NULL AS has_original",
-            "original.process__id AS original_run",
+            F.isnotnull("first").alias("has_original"),
+            F.col("first.process__id").alias("original_run"),
             "original_message",
-            "coalesce(count, 0) AS same_id_copies",
+            F.coalesce("count", F.lit(0)).alias("same_id_copies"),
         )
     )
 
@@ -122,25 +127,26 @@ def unstored_records(files: DataFrame, tables: Tables) -> DataFrame:
 
     ``in_bad_records`` says that replaying the quarantine table would bring the record back.
     """
-    audited = tables.read(names.LOAD_AUDIT, ["id"]).toDF("batch_path")
+    audited = audited_paths(tables.read(names.LOAD_AUDIT, ["id"]))
     done = lookup(files, audited, ["batch_path"], "file_id", "left_semi")
     records = _good_contents(intake_of_records(archived_records(done)))
+    records = reusable(records.select("position", "batch_path", *CONTENT))
     quarantined = tables.read(names.BAD_RECORDS, names.BAD_RECORD_COLUMNS)
     rejected = _good_contents(intake_of_quarantine(quarantined))
     whereabouts = (
-        tables.entity_rows(["sha_key"])
-        .selectExpr(*CONTENT, "true AS is_stored")
-        .union(rejected.selectExpr(*CONTENT, "false"))
+        narrow_stored_keys(tables.entity_rows(["sha_key"]), records)
+        .select(*CONTENT, F.lit(True).alias("is_stored"))
+        .union(rejected.select(*CONTENT, F.lit(False)))
         .groupBy(*CONTENT)
-        .agg(F.expr("bool_or(is_stored) AS is_stored"))
+        .agg(F.bool_or("is_stored").alias("is_stored"))
     )
-    located = records.selectExpr("position.*", "batch_path", *CONTENT)
+    in_bad_records = F.isnotnull("is_stored").alias("in_bad_records")
     return (
-        lookup(located, whereabouts, CONTENT, "file_id, record_no")
-        .where("is_stored IS NOT TRUE")
-        .selectExpr(*located.columns, "is_stored IS FALSE AS in_bad_records")
+        lookup(records, whereabouts, CONTENT, "position")
+        .where(~F.col("is_stored").eqNullSafe(True))
+        .select("position.*", "batch_path", "entity", "sha_key", in_bad_records)
     )
 
 
 def _good_contents(intake: DataFrame) -> DataFrame:
-    return with_content_key(intake.where("defect IS NULL"))
+    return with_content_key(intake.where(F.isnull("defect")))

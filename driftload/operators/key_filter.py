@@ -7,11 +7,13 @@ about three bytes per row and lets through about one unknown key in a hundred. B
 
 import json
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.sql import literal
+from driftload.frames import collect_metadata
+from driftload.functions.columns import constant
 from driftload.operators.skew import lookup
 from driftload.sources.folder import Folder, escape_glob
 
@@ -20,13 +22,7 @@ _BITS_PER_KEY = 5
 _MIN_WORDS = 1024
 _SIZES_FILE = "sizes.json"
 _WORDS_TABLE = "words"
-_WORD = ["entity", "word_no"]
-
-# Six bits of a second hash at a time pick one of the 64 bits.
-_KEY_BITS = " | ".join(
-    f"shiftleft(1L, int(shiftright(xxhash64(1, sha_key), {6 * place}) & 63))"
-    for place in range(_BITS_PER_KEY)
-)
+_WORD = ["word_no", "entity"]
 
 
 class KeyFilter:
@@ -42,13 +38,9 @@ class KeyFilter:
         key_filter = cls(stored.sparkSession, path)
         sizes = {
             entity: max(_MIN_WORDS, math.ceil(rows / _KEYS_PER_WORD))
-            for entity, rows in stored.groupBy("entity").count().collect()
+            for entity, rows in collect_metadata(stored.groupBy("entity").count(), "tables")
         }
-        words = (
-            stored.selectExpr("entity", f"{_word_no(sizes)} AS word_no", f"{_KEY_BITS} AS bits")
-            .groupBy(*_WORD)
-            .agg(F.expr("bit_or(bits) AS bits"))
-        )
+        words = _placed(stored, sizes).groupBy(*_WORD).agg(F.bit_or("key_bits").alias("bits"))
         words.write.parquet(key_filter.folder.path(_WORDS_TABLE), partitionBy="entity")
         key_filter.folder.write_text(_SIZES_FILE, json.dumps(sizes))
         return key_filter
@@ -59,13 +51,25 @@ class KeyFilter:
         words = self.spark.read.schema("word_no bigint, bits bigint, entity string").parquet(
             escape_glob(self.folder.path(_WORDS_TABLE))
         )
-        probes = keyed.selectExpr("*", f"{_word_no(sizes)} AS word_no", f"{_KEY_BITS} AS wanted")
-        return lookup(probes, words, _WORD, row_id).selectExpr(
-            *keyed.columns, "(bits & wanted) <=> wanted AS maybe_stored"
+        all_set = F.col("bits").bitwiseAND(F.col("key_bits")).eqNullSafe(F.col("key_bits"))
+        return lookup(_placed(keyed, sizes), words, _WORD, row_id).select(
+            *keyed.columns, all_set.alias("maybe_stored")
         )
 
 
-def _word_no(sizes: dict[str, int]) -> str:
-    """A key's word. Keys of entities without a filter are scattered too, and find no word."""
-    words = f"from_json({literal(json.dumps(sizes))}, 'map<string,bigint>')[entity]"
-    return f"coalesce(pmod(xxhash64(sha_key), {words}), xxhash64(sha_key))"
+def _placed(keyed: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Add each key's ``word_no`` and its ``key_bits`` in that word.
+
+    Keys of entities without a filter are scattered too, and find no word.
+    """
+    word_hash, bit_hash = F.xxhash64("sha_key"), F.xxhash64(F.lit(1), "sha_key")
+    words = constant(sizes, "map<string,bigint>")[F.col("entity")]
+    # Six bits of the hash at a time pick one of the 64 bits.
+    shifts = (F.shiftright(bit_hash, 6 * place).bitwiseAND(63) for place in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), s.cast("int")) for s in shifts)
+    return keyed.withColumns(
+        {
+            "word_no": F.coalesce(F.pmod(word_hash, words), word_hash),
+            "key_bits": reduce(lambda word, bit: word.bitwiseOR(bit), bits),
+        }
+    )

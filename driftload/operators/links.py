@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import payload
-from driftload.functions.sql import literal, string_map
-from driftload.names import NULL_TEXT
+from driftload.functions.columns import string_map
+from driftload.operators.conversion import is_real
 from driftload.operators.graph import connected_components, resolve_roots
-from driftload.operators.messages import INSTANCE, changes, good_messages, parsed_messages
-from driftload.operators.skew import lookup
+from driftload.operators.messages import CHANGE_ORDER, INSTANCE, changes, routed, with_parsed
+from driftload.operators.skew import lookup, reusable
 from driftload.sources.scratch import Scratch
 
 
@@ -19,18 +19,20 @@ def dangling_links(feed: DataFrame, stored: DataFrame, targets: Mapping[str, str
 
     ``targets`` gives, for each key that holds an id, the entity to which that id belongs.
     """
-    links = f"explode({payload.strings('payload', targets)}) AS (payload_key, missing_id)"
+    parsed = with_parsed(routed(feed), "links", payload.strings(targets))
+    messages = reusable(parsed.select(*INSTANCE, "msg_seq", "links"))
     pointed_at = (
-        parsed_messages(feed)
-        .selectExpr("entity", "msg_seq", links)
-        .where("missing_id != ''")
+        messages.select("entity", "msg_seq", F.explode("links").alias("payload_key", "missing_id"))
+        .where(F.col("missing_id") != "")
         .groupBy("entity", "payload_key", "missing_id")
-        .agg(F.expr("count(*) AS messages"), F.expr("min(msg_seq) AS first_seq"))
+        .agg(F.count("*").alias("messages"), F.min("msg_seq").alias("first_seq"))
+    )
+    known = messages.select(*INSTANCE).union(stored.select(*INSTANCE)).distinct()
+    return (
+        pointed_at.withColumn("target", string_map(targets)[F.col("payload_key")])
+        .join(known.toDF("missing_id", "target"), ["missing_id", "target"], "left_anti")
+        .select(*pointed_at.columns)
     )
-    delivered = good_messages(feed, *sorted(set(targets.values()))).select(*INSTANCE)
-    known = delivered.unionByName(stored.select(*INSTANCE)).distinct().toDF("target", "known_id")
-    is_known = f"target = {string_map(targets)}[payload_key] AND known_id = missing_id"
-    return pointed_at.join(known, F.expr(is_known), "left_anti")
 
 
 def hierarchy(feed: DataFrame, entity: str, parent_key: str) -> DataFrame:
@@ -38,38 +40,32 @@ def hierarchy(feed: DataFrame, entity: str, parent_key: str) -> DataFrame:
 
     The parent is what the last message having ``parent_key`` says, if that is a known instance.
     """
-    has_key = f"array_contains({payload.member_keys('payload')}, {literal(parent_key)})"
-    claim = f"struct(changed_at, msg_seq, {payload.string('payload', parent_key)} AS parent)"
+    place_if_sent = F.when(F.map_contains_key("links", parent_key), F.struct(*CHANGE_ORDER))
     latest = (
-        parsed_messages(changes(feed), entity)
-        .selectExpr("primaryentityid AS node", f"IF({has_key}, {claim}, NULL) AS claim")
-        .groupBy("node")
-        .agg(F.expr("max(claim).parent AS claimed"))
+        with_parsed(changes(feed, entity), "links", payload.strings([parent_key]))
+        .groupBy(F.col("primaryentityid").alias("node"))
+        .agg(F.max_by(F.col("links")[parent_key], place_if_sent).alias("claimed"))
     )
     with Scratch(feed.sparkSession, "parents") as scratch:
         claims = scratch.table(latest)
-        known = claims.selectExpr("node AS claimed", "node AS parent")
+        known = claims.select("node", "node").toDF("claimed", "parent")
         return resolve_roots(lookup(claims, known, ["claimed"], "node"))
 
 
 def merge_groups(feed: DataFrame, stored: DataFrame, entity: str, link_key: str) -> DataFrame:
     """Each id as ``node``, with the smallest id and the size of all that was ever linked to it."""
-    sent = parsed_messages(feed, entity).selectExpr(
-        "primaryentityid", f"explode(array({payload.value('payload', link_key)})) AS link"
-    )
+    sent = with_parsed(changes(feed, entity), "texts", payload.values([link_key]))
+    own, link = F.col("primaryentityid"), F.col("link")
     # An id without a link is linked to itself, which makes it a group of one.
     edges = (
-        sent.union(stored.select("primaryentityid", link_key))
-        .where("primaryentityid IS NOT NULL")
-        .selectExpr(
-            "primaryentityid AS a",
-            f"IF(link NOT IN ('', '{NULL_TEXT}'), link, primaryentityid) AS b",
-        )
+        sent.select(own, F.col("texts")[link_key].alias("link"))
+        .union(stored.where(own.isNotNull()).select(own, link_key))
+        .select(own.alias("a"), F.when(is_real(link), link).otherwise(own).alias("b"))
         .distinct()
     )
     with Scratch(feed.sparkSession, "links") as scratch:
         members = connected_components(scratch.table(edges))
     groups = members.groupBy("component").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return lookup(members, groups, ["component"], "node").drop("component")

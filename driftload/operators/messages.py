@@ -1,71 +1,73 @@
 """Views of the queue feed that the other operators start from.
 
-A message is *good* if it has an entity and its ``entitydata`` is exactly one JSON object.
+A message is *routed* if it has an entity, and *good* if its payload is also one JSON object.
 """
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from driftload.frames import compute_once, spread
-from driftload.functions import json_text, message
-from driftload.functions.sql import literals, matches
+from driftload.functions import json_text, message, payload
+from driftload.functions.columns import matches
 
-# An instance is one thing in the CRM; its messages are told apart by change order.
-INSTANCE = ("entity", "primaryentityid")
-CHANGE_ORDER = ("changed_at", "msg_seq")
+# An instance is one thing in the CRM. Its id comes first because sorting is fastest that way.
+INSTANCE = ["primaryentityid", "entity"]
+CHANGE_ORDER = ["changed_at", "msg_seq"]
 
 
 def routed(feed: DataFrame, *entities: str) -> DataFrame:
     """The messages of the named entities, or of any entity, with ``entity`` added."""
-    wanted = f"entity IN ({literals(entities)})" if entities else "entity IS NOT NULL"
-    return feed.selectExpr("*", f"{message.entity()} AS entity").where(wanted)
+    wanted = F.col("entity").isin(*entities) if entities else F.isnotnull("entity")
+    return feed.withColumn("entity", message.entity()).where(wanted)
 
 
-def good_messages(feed: DataFrame, *entities: str) -> DataFrame:
-    """The good messages, for work that does not look inside the payload."""
-    candidates = spread(routed(feed, *entities), "msg_seq")
-    judged = compute_once(candidates, "is_good", json_text.is_object("entitydata"))
-    return judged.where("is_good").drop("is_good")
+def changes(feed: DataFrame, *entities: str) -> DataFrame:
+    """The routed messages that name an instance, with ``changed_at`` and ``is_delete``."""
+    return routed(feed.where(F.isnotnull("primaryentityid")), *entities).withColumns(
+        {"changed_at": message.changed_at(), "is_delete": message.is_event("delete")}
+    )
 
 
-def parsed_messages(feed: DataFrame, *entities: str) -> DataFrame:
-    """The good messages with ``payload``, as :mod:`driftload.functions.payload` takes it."""
-    return with_payload(spread(routed(feed, *entities), "msg_seq"))
+def for_parsing(messages: DataFrame) -> DataFrame:
+    """The same messages, on enough tasks to keep all cores busy."""
+    return spread(messages, "msg_seq")
 
 
-def with_payload(rows: DataFrame) -> DataFrame:
-    """The rows whose ``entitydata`` is one JSON object, with that object as ``payload``."""
-    parsed = compute_once(rows, "payload", json_text.parse_object("entitydata"))
-    return parsed.where("payload IS NOT NULL")
+def with_parsed(messages: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add something read from the payload, and keep the messages for which it is not null."""
+    return compute_once(for_parsing(messages), name, parsed).where(F.isnotnull(name))
 
 
-def changes(feed: DataFrame) -> DataFrame:
-    """The messages that name an instance, with ``changed_at`` and ``is_delete``."""
-    return feed.where("primaryentityid IS NOT NULL").selectExpr(
-        "*", f"{message.CHANGED_AT} AS changed_at", f"{message.IS_DELETE} AS is_delete"
-    )
+def only_good(messages: DataFrame) -> DataFrame:
+    """The routed messages that are good, for work that does not look inside the payload."""
+    judged = compute_once(for_parsing(messages), "is_good", payload.is_object())
+    return judged.where("is_good").drop("is_good")
+
+
+def with_values(messages: DataFrame) -> DataFrame:
+    """One row per good message and ``payload_key``, with its ``value_text``."""
+    values = F.explode(payload.values()).alias("payload_key", "value_text")
+    return for_parsing(messages).select("*", values)
 
 
 def in_arrival_order(feed: DataFrame, increments: int) -> list[DataFrame]:
     """The whole feed as consecutive ranges of delivery batches, for catching up step by step."""
-    first, last = feed.selectExpr("min(batch_id)", "max(batch_id)").first()
+    first, last = feed.select(F.min("batch_id"), F.max("batch_id")).first()
     if first is None:
         return [feed]
     starts = [first + (last + 1 - first) * step // increments for step in range(increments + 1)]
-    return [feed.where(f"batch_id >= {low} AND batch_id < {high}") for low, high in pairwise(starts)]
+    return [feed.where(F.col("batch_id").between(low, high - 1)) for low, high in pairwise(starts)]
 
 
 def payload_verdicts(feed: DataFrame) -> DataFrame:
     """Each message's ``verdict``: object, not_object, malformed, or missing if it is blank."""
-    parsed = compute_once(spread(feed, "msg_seq"), "value", json_text.parse_value("entitydata"))
-    blank = matches("entitydata", r"[ \t\r\n]*")
-    return parsed.selectExpr(
-        "msg_seq",
-        f"""CASE
-            WHEN value.is_object THEN 'object'
-            WHEN value IS NOT NULL THEN 'not_object'
-            WHEN entitydata IS NULL OR {blank} THEN 'missing'
-            ELSE 'malformed'
-        END AS verdict""",
+    text = F.col("entitydata")
+    verdict = (
+        F.when(payload.is_object(), "object")
+        .when(text.isNull() | matches(text, r"[ \t\r\n]*"), "missing")
+        .when(json_text.is_value(text), "not_object")
+        .otherwise("malformed")
     )
+    return for_parsing(feed).select("msg_seq", verdict.alias("verdict"))

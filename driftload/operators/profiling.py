@@ -5,127 +5,121 @@ Tables are turned into one row per cell, so a plan has the same size for 10 colu
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.frames import from_records, in_parallel, union_all
+from driftload.frames import from_records, union_all
 from driftload.functions import times
-from driftload.functions.sql import column_array, literal, matches
-from driftload.names import NULL_TEXT, SYSTEM_COLUMNS
-from driftload.operators.conversion import to_boolean
+from driftload.functions.columns import column_array, matches, struct_of
+from driftload.names import NULL_TEXT
+from driftload.operators.conversion import is_real, to_boolean
 from driftload.sources.table_schema import TableSchema
 from driftload.sources.tables import Tables
 
-_PLACE = ["table_name", "place"]
-_IS_REAL = f"value NOT IN ('', '{NULL_TEXT}')"
+_COLUMNS_SCHEMA = "column_no int, table_name string, column_name string, ordinal int, origin string"
+_CELLS_SCHEMA = "column_no int, load_date string, value string"
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 
 # What a value must look like to fit a type, from the most specific type to the least.
 _FITS = {
-    "boolean": f"{to_boolean('value')} IS NOT NULL",
-    "bigint": matches("value", _INTEGER),
-    "decimal": matches("value", _INTEGER + r"(?:\.[0-9]+)?"),
-    "date": f"{times.parse_day('value')} IS NOT NULL",
-    "timestamp": f"{times.parse_instant('value')} IS NOT NULL",
+    "boolean": lambda text: to_boolean(text).isNotNull(),
+    "bigint": lambda text: matches(text, _INTEGER),
+    "decimal": lambda text: matches(text, _INTEGER + r"(?:\.[0-9]+)?"),
+    "date": lambda text: times.parse_day(text).isNotNull(),
+    "timestamp": lambda text: times.parse_instant(text).isNotNull(),
 }
 
 
 class Cells:
-    """Chosen columns of all entity tables, as they are at this moment."""
+    """Chosen columns of all entity tables, as they are at this moment.
+
+    ``columns`` describes each under a ``column_no``; ``rows`` has that number and a ``value``.
+    """
 
     def __init__(
         self,
         tables: Tables,
         choose: Callable[[TableSchema], Sequence[str]] = lambda schema: schema.payload_columns,
     ):
-        spark, listed = tables.spark, tables.entity_tables()
-        schemas = dict(zip(listed, in_parallel(spark, tables.schema, listed)))
-        self.columns = from_records(
-            spark,
-            (
-                _describe(table, schema, place, column)
-                for table, schema in schemas.items()
-                for place, column in enumerate(choose(schema))
-            ),
-            "table_name string, place int, column_name string, ordinal int, origin string",
-        )
-        parts = in_parallel(spark, lambda t: _unpivot(tables, t, choose(schemas[t])), listed)
-        shape = "table_name string, load_date string, place int, value string"
-        self.rows = union_all(parts) if parts else from_records(spark, [], shape)
-
-    def counts(self, **conditions: str) -> DataFrame:
-        """Every column, even of an empty table, with its cells that meet each condition."""
-        counted = self.rows.groupBy(*_PLACE).agg(
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
+        described, parts = [], []
+        for table, schema in tables.entity_schemas().items():
+            parts.append(_unpivot(tables.read(table), choose(schema), first_no=len(described)))
+            described += [
+                {
+                    "column_no": number,
+                    "table_name": table,
+                    "column_name": column,
+                    "ordinal": schema.columns.index(column) + 1,
+                    "origin": schema.origin(column),
+                }
+                for number, column in enumerate(choose(schema), start=len(described))
+            ]
+        self.columns = from_records(tables.spark, described, _COLUMNS_SCHEMA)
+        self.rows = union_all(parts or [from_records(tables.spark, [], _CELLS_SCHEMA)])
+
+    def counts(self, **conditions: Column) -> DataFrame:
+        """Every column with its ``table_rows``, and the number of cells meeting each condition."""
+        counted = self.rows.groupBy("column_no").agg(
+            F.count("*").alias("table_rows"),
+            *(F.count_if(test).alias(name) for name, test in conditions.items()),
         )
-        return self.per_column(counted, conditions)
+        return self.per_column(counted, ["table_rows", *conditions])
 
     def per_column(self, measures: DataFrame, zero_if_empty: Iterable[str]) -> DataFrame:
-        """Every column with its row of ``measures``."""
-        return self.columns.join(measures, _PLACE, "left").fillna(0, list(zero_if_empty))
-
-
-def _describe(table: str, schema: TableSchema, place: int, column: str) -> dict:
-    origin = "envelope" if column in schema.envelope_columns else "payload"
-    return {
-        "table_name": table,
-        "place": place,
-        "column_name": column,
-        "ordinal": schema.columns.index(column) + 1,
-        "origin": "system" if column in SYSTEM_COLUMNS else origin,
-    }
+        """Every column, even of an empty table, with its row of ``measures``."""
+        return self.columns.join(measures, "column_no", "left").fillna(0, list(zero_if_empty))
 
 
-def _unpivot(tables: Tables, table: str, columns: Sequence[str]) -> DataFrame:
-    cells = column_array(columns)
-    return tables.read(table).selectExpr(
-        f"{literal(table)} AS table_name", "load_date", f"posexplode({cells}) AS (place, value)"
-    )
+def _unpivot(table: DataFrame, columns: Sequence[str], first_no: int) -> DataFrame:
+    cells = table.select("load_date", F.posexplode(column_array(columns)).alias("place", "value"))
+    return cells.select((F.col("place") + first_no).alias("column_no"), "load_date", "value")
 
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Per payload column: its null, empty, 'None' and real cells, and what the real ones hold."""
-    cells = Cells(tables)
+    cells, value = Cells(tables), F.col("value")
     tests = {
-        "table_rows": "true",
-        "null_rows": "value IS NULL",
-        "empty_rows": "value = ''",
-        "none_rows": f"value = '{NULL_TEXT}'",
-        "real_rows": _IS_REAL,
+        "table_rows": F.lit(True),
+        "null_rows": value.isNull(),
+        "empty_rows": value == "",
+        "none_rows": value == NULL_TEXT,
+        "real_rows": is_real(value),
     }
     # Grouping by load first keeps the pass over all cells a hash aggregate of numbers.
-    per_load = cells.rows.groupBy(*_PLACE, "load_date").agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()),
-        F.expr(f"max(IF({_IS_REAL}, length(value), NULL)) AS max_length"),
+    per_load = cells.rows.groupBy("column_no", "load_date").agg(
+        *(F.count_if(test).alias(name) for name, test in tests.items()),
+        F.max(F.when(is_real(value), F.length(value))).alias("max_length"),
     )
-    totals = per_load.groupBy(*_PLACE).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in tests),
-        F.expr("max(max_length) AS max_length"),
-        F.expr("max(IF(real_rows > 0, load_date, NULL)) AS last_load_date"),
+    totals = per_load.groupBy("column_no").agg(
+        *(F.sum(name).alias(name) for name in tests),
+        F.max("max_length").alias("max_length"),
+        F.max(F.when(F.col("real_rows") > 0, F.col("load_date"))).alias("last_load_date"),
     )
     distinct = (
-        cells.rows.where(_IS_REAL)
-        .groupBy(*_PLACE)
-        .agg(F.expr("count(DISTINCT value) AS distinct_values"))
+        cells.rows.where(is_real(value))
+        .groupBy("column_no")
+        .agg(F.count_distinct(value).alias("distinct_values"))
     )
     counts = [*tests, "distinct_values"]
-    return cells.per_column(totals.join(distinct, _PLACE, "left"), counts).selectExpr(
+    return cells.per_column(totals.join(distinct, "column_no", "left"), counts).select(
         "table_name", "column_name", *counts, "max_length", "last_load_date"
     )
 
 
 def propose_types(tables: Tables, percent: int = 95) -> DataFrame:
     """Per payload column, the first type that ``percent`` of its real values fit, else string."""
-    fitting = {f"fit_{name}": f"{_IS_REAL} AND {test}" for name, test in _FITS.items()}
-    proposals = " ".join(
-        f"""WHEN real_values > 0 AND fit_{name} * 100 >= real_values * {percent}
-            THEN struct('{name}' AS proposed_type, real_values - fit_{name} AS misfits)"""
-        for name in _FITS
-    )
-    fallback = "struct('string' AS proposed_type, 0L AS misfits)"
+    value, real = F.col("value"), F.col("real_values")
+
+    def if_fitting(name: str) -> Column:
+        fitting = F.col(f"fit_{name}")
+        proposal = struct_of(proposed_type=name, misfits=real - fitting)
+        return F.when((real > 0) & (fitting * 100 >= real * percent), proposal)
+
+    proposal = F.coalesce(*map(if_fitting, _FITS), struct_of(proposed_type="string", misfits=0))
+    fits = {f"fit_{name}": test(value) for name, test in _FITS.items()}
     return (
         Cells(tables)
-        .counts(real_values=_IS_REAL, **fitting)
-        .selectExpr("*", f"CASE {proposals} ELSE {fallback} END AS proposal")
-        .selectExpr("table_name", "column_name", "real_values", "proposal.*")
+        .counts(real_values=is_real(value), **fits)
+        .withColumn("proposal", proposal)
+        .select("table_name", "column_name", "real_values", "proposal.*")
     )

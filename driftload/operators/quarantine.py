@@ -1,13 +1,14 @@
 """Setting rows aside with a reason, so that none is lost and none stops a load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.functions.sql import aliased, identifier, literal, string_map
+from driftload.functions.columns import quoted, string_map
 from driftload.stamp import RunStamp
 
 # The quarantine table for each outcome, and the columns of each table.
@@ -23,8 +24,6 @@ COLUMNS_OF_TABLE = {
     names.DUPLICATE_RECORDS: names.DUPLICATE_COLUMNS,
 }
 
-REASON = f"{string_map(names.REASONS)}[outcome]"
-
 
 class Split(NamedTuple):
     """Every input row is on exactly one of the two sides."""
@@ -35,26 +34,26 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class Rule:
-    """Takes the rows whose ``column`` meets ``condition``, which is never null."""
+    """Takes the rows for whose ``column`` the ``condition`` is true, and gives them a reason."""
 
     column: str
-    condition: str
+    condition: Callable[[Column], Column]
     reason: str
 
     @classmethod
     def is_null(cls, column: str, reason: str) -> "Rule":
         """Take rows without a value; '' is a value."""
-        return cls(column, "IS NULL", reason)
+        return cls(column, F.isnull, reason)
 
     @classmethod
     def is_not_null(cls, column: str, reason: str) -> "Rule":
         """Take rows with any value."""
-        return cls(column, "IS NOT NULL", reason)
+        return cls(column, F.isnotnull, reason)
 
     @classmethod
-    def equals(cls, column: str, value: str, reason: str) -> "Rule":
+    def equals(cls, column: str, value: object, reason: str) -> "Rule":
         """Take rows with exactly this value; rows with null are kept."""
-        return cls(column, f"<=> {literal(value)}", reason)
+        return cls(column, lambda found: found == value, reason)
 
 
 def split_by_rules(rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> Split:
@@ -63,20 +62,25 @@ def split_by_rules(rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str
     A rule on a column that the rows lack takes nothing. Kept rows are unchanged.
     """
     present = {column.lower() for column in rows.columns}
-    reasons = [
-        f"IF({identifier(rule.column)} {rule.condition}, {literal(rule.reason)}, NULL)"
+    reasons = (
+        F.when(rule.condition(F.col(quoted(rule.column))), rule.reason)
         for rule in rules
         if rule.column.lower() in present
-    ]
-    reason = f"coalesce({', '.join([*reasons, literal(None)])})"
-    taken = rows.where(f"{reason} IS NOT NULL")
+    )
+    first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
+    taken = rows.where(first_reason.isNotNull())
     return Split(
-        kept=rows.where(f"{reason} IS NULL"),
-        set_aside=taken.selectExpr(*map(identifier, columns), f"{reason} AS reason"),
+        kept=rows.where(first_reason.isNull()),
+        set_aside=taken.select(*map(quoted, columns), first_reason.alias("reason")),
     )
 
 
+def reason() -> Column:
+    """The text that a quarantine table holds for a row's ``outcome``."""
+    return string_map(names.REASONS)[F.col("outcome")]
+
+
 def table_rows(rows: DataFrame, table: str, stamp: RunStamp) -> DataFrame:
     """Intake rows with an ``outcome`` and ``entitystring``, in the shape of a quarantine table."""
-    cells = stamp.columns() | {"reason": REASON}
-    return rows.selectExpr(*aliased({c: cells.get(c, c) for c in COLUMNS_OF_TABLE[table]}))
+    stamped = rows.withColumns(stamp.columns() | {"reason": reason()})
+    return stamped.select(*COLUMNS_OF_TABLE[table])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.errors import QualityError
 from driftload.functions import message
-from driftload.operators.skew import SumBefore, scan_in_order
+from driftload.operators.skew import rows_before, scan_in_order
 from driftload.sources.scratch import write_table
 
 # No entity can have this name, since entity names hold no hyphen.
@@ -14,13 +14,13 @@ UNROUTED_FOLDER = "no-entity"
 
 def with_row_index(feed: DataFrame) -> DataFrame:
     """Add ``columnindex``, 1 to n by entity name as spelled and then by arrival, on all cores."""
-    counted = scan_in_order(feed, [], ["entitylogicalname", "msg_seq"], earlier=SumBefore("1"))
-    return counted.selectExpr("* EXCEPT (earlier)", "earlier + 1 AS columnindex")
+    counted = scan_in_order(feed, [], ["entitylogicalname", "msg_seq"], columnindex=rows_before())
+    return counted.withColumn("columnindex", F.col("columnindex") + 1)
 
 
 def require_unique(rows: DataFrame, column: str) -> None:
     """Raise :class:`QualityError` if a value occurs twice."""
-    repeated = rows.groupBy(column).count().where("count > 1").first()
+    repeated = rows.groupBy(column).count().where(F.col("count") > 1).first()
     if repeated is not None:
         raise QualityError(f"{column} {repeated[column]!r} occurs {repeated['count']} times")
 
@@ -30,15 +30,15 @@ def fan_out(feed: DataFrame, path: str) -> DataFrame:
 
     Rebalancing splits a dominant entity over many tasks and gathers a rare one into one file.
     """
-    destination = f"coalesce({message.entity()}, '{UNROUTED_FOLDER}') AS entity"
-    return write_table(feed.selectExpr("*", destination).hint("rebalance", "entity"), path, "entity")
+    addressed = feed.withColumn("entity", F.coalesce(message.entity(), F.lit(UNROUTED_FOLDER)))
+    return write_table(addressed.hint("rebalance", "entity"), path, "entity")
 
 
 def destination_totals(fanned_out: DataFrame) -> DataFrame:
     """What each destination received; unrouted messages show as entity ''."""
-    shown = F.expr(f"IF(entity = '{UNROUTED_FOLDER}', '', entity) AS entity")
-    return fanned_out.groupBy(shown).agg(
-        F.expr("count(*) AS messages"),
-        F.expr("count(DISTINCT entitylogicalname) AS spellings"),
-        F.expr("sum(coalesce(octet_length(entitydata), 0)) AS payload_bytes"),
+    totals = fanned_out.groupBy("entity").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("entitylogicalname").alias("spellings"),
+        F.coalesce(F.sum(F.octet_length("entitydata")), F.lit(0)).alias("payload_bytes"),
     )
+    return totals.replace(UNROUTED_FOLDER, "", "entity")

@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions import payload
-from driftload.operators.messages import parsed_messages, routed
+from driftload.operators.messages import routed, with_values
 
 _KEY = ["entity", "payload_key"]
 
 # 2^12 registers: about 4 KB per sketch and a standard error of 1.6 percent.
 _HLL_LOG_REGISTERS = 12
 
-# Counts are off by at most 3.5 / 1,024 of a key's messages.
+# With this many tracked values, counts are off by at most 3.5 / 1,024 of a key's messages.
 _TRACKED_VALUES = 750
+_SHARE_ERROR = 0.005
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-
-
-def _values(feed: DataFrame) -> DataFrame:
-    cells = f"explode({payload.values('payload')}) AS (payload_key, value_text)"
-    return parsed_messages(feed).selectExpr("batch_id", "entity", cells)
+_PERCENTILES = (50, 90, 99)
 
 
 def cardinality_summaries(feed: DataFrame) -> DataFrame:
     """A message count and a HyperLogLog sketch of the values per batch, entity and key."""
     # Values are hashed first because the sketch would skip empty strings.
-    sketch = f"hll_sketch_agg(xxhash64(value_text), {_HLL_LOG_REGISTERS}) AS sketch"
-    return _values(feed).groupBy("batch_id", *_KEY).agg(F.expr("count(*) AS messages"), F.expr(sketch))
+    sketch = F.hll_sketch_agg(F.xxhash64("value_text"), _HLL_LOG_REGISTERS)
+    return (
+        with_values(routed(feed))
+        .groupBy("batch_id", *_KEY)
+        .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
+    )
 
 
 def estimate_cardinalities(summaries: DataFrame) -> DataFrame:
     """The number of distinct values per entity and key, over whichever summaries are given."""
     return summaries.groupBy(*_KEY).agg(
-        F.expr("sum(messages) AS messages"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_estimate"),
+        F.sum("messages").alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
@@ -43,30 +43,31 @@ def frequent_values(feed: DataFrame, share: float = 0.05) -> DataFrame:
 
     None that does is missed; one that falls short by under one percentage point may be included.
     """
-    threshold = share - 0.005
-    if threshold < 0.005:
+    threshold = share - _SHARE_ERROR
+    if threshold < _SHARE_ERROR:
         raise ValueError("shares below one percent are within the error of the sketch")
-    top = f"approx_top_k(value_text, {int(1 / threshold) + 3}, {_TRACKED_VALUES}) AS top"
+    at_most = F.lit(int(1 / threshold) + 3)
+    top = F.call_function("approx_top_k", F.col("value_text"), at_most, F.lit(_TRACKED_VALUES))
     return (
-        _values(feed)
+        with_values(routed(feed))
         .groupBy(*_KEY)
-        .agg(F.expr("count(*) AS key_messages"), F.expr(top))
-        .selectExpr(*_KEY, "key_messages", "inline(top) AS (value_text, count_estimate)")
-        .where(f"count_estimate >= {threshold} * key_messages")
+        .agg(F.count("*").alias("key_messages"), top.alias("top"))
+        .select("*", F.inline("top").alias("value_text", "count_estimate"))
+        .where(F.col("count_estimate") >= threshold * F.col("key_messages"))
         .select(*_KEY, "value_text", "key_messages", "count_estimate")
     )
 
 
 def size_quantiles(feed: DataFrame) -> DataFrame:
     """Per entity, the approximate median, 90th and 99th percentile of the payload size in bytes."""
-    quantiles = f"percentile_approx(bytes, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    size = F.octet_length("entitydata").cast("bigint")
+    quantiles = F.percentile_approx(size, [rank / 100 for rank in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
-        routed(feed.where("entitydata IS NOT NULL"))
-        .selectExpr("entity", "bigint(octet_length(entitydata)) AS bytes")
+        routed(feed.where(F.isnotnull("entitydata")))
         .groupBy("entity")
         .agg(
-            F.expr("count(*) AS messages"),
-            *(F.expr(f"{quantiles}[{i}] AS p{rank}_bytes") for i, rank in enumerate((50, 90, 99))),
-            F.expr("max(bytes) AS max_bytes"),
+            F.count("*").alias("messages"),
+            *(quantiles[place].alias(f"p{rank}_bytes") for place, rank in enumerate(_PERCENTILES)),
+            F.max(size).alias("max_bytes"),
         )
     )

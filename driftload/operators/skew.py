@@ -1,26 +1,26 @@
 """Joins and windows that keep their pace when one key holds a third of all rows.
 
-Both start from a sample of at most ``16 * spark.sql.shuffle.partitions`` rows, which is all that
-is ever broadcast. A key that the sample hits n times is cut into n + 1 parts, so the parts have
-about the same size however the rows are distributed, and almost all keys stay whole. The sample
-is drawn by hash: it is the same on every task attempt, and it never affects a result.
+Both start from a sample of at most ``16 * spark.sql.shuffle.partitions`` rows, which bounds what
+they broadcast. A key that the sample hits n times is cut into n + 1 parts, so the parts have about
+the same size however the rows are distributed, and almost all keys stay whole. The sample is drawn
+by hash: it is the same on every task attempt, and it never affects a result.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftload import settings
-from driftload.frames import compute_once, is_small, with_columns
-from driftload.functions.sql import identifier, named_struct
+from driftload.frames import compute_once, is_small
 from driftload.sources.scratch import materialize
 
+# The column that :meth:`Timeline.slice` adds, and its value for a key that is not cut.
+SLICE = "_slice"
+_WHOLE = -1
+
 _SAMPLED_ROWS_PER_PARTITION = 16
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -33,186 +33,186 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, salting the hot keys of ``rows``.
 
-    ``row_id`` is an expression that tells the rows of one key apart. ``how`` is a left or inner
-    kind of join. A table whose input files are small is broadcast instead, which needs no salt.
+    The column ``row_id`` tells the rows of one key apart. ``how`` is a left or inner kind of join.
+    A table whose input files are small is broadcast instead, which needs no salt.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if is_small(rows):
         return rows.join(table, list(keys), how)
-    rows, table = _with_key_hash(rows, keys), _with_key_hash(table, keys)
-    hits = F.broadcast(_sample(rows, row_id).groupBy("_key").agg(F.expr("count(*) AS _hits")))
-    salted = rows.join(hits, "_key", "left").selectExpr(
-        "* EXCEPT (_key, _hits)", f"pmod(xxhash64({row_id}), coalesce(_hits, 0) + 1) AS _salt"
-    )
-    repeated = table.join(hits, "_key", "left").selectExpr(
-        "* EXCEPT (_key, _hits)", "explode(sequence(0L, coalesce(_hits, 0))) AS _salt"
-    )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    hits = F.broadcast(_sample(rows, keys, [row_id]).groupBy("_key").agg(F.count("*").alias("_n")))
+    last_salt = F.coalesce("_n", F.lit(0))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_hits = side.join(hits, _hash(keys) == F.col("_key"), "left")
+        return with_hits.withColumn("_salt", salt).drop("_key", "_n")
 
-@dataclass(frozen=True)
-class Scan(ABC):
-    """A window function of ``value`` that can be computed one slice of a key at a time."""
+    scattered = salted(rows, F.pmod(F.xxhash64(row_id), last_salt + 1))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
-    value: str
 
-    @abstractmethod
-    def over(self, value: str, window: str) -> str:
-        """What the other rows of the window give to the current one."""
+@dataclass(frozen=True)
+class Scan:
+    """A window function of ``value`` that can be computed one slice of a key at a time.
 
-    @abstractmethod
-    def summary(self) -> str:
-        """The aggregate that stands for a whole slice, whose rows are ordered by ``_place``."""
+    ``over`` applies it to a column in an ordered window. ``summary`` aggregates a column, given
+    each row's place in the order, to the one value that has the effect of the whole slice.
+    """
 
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        """The result from what the row's own slice and the other slices give."""
-        return f"coalesce({own_slice}, {other_slices})"
+    value: Column
+    over: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    looks_ahead: bool = False
 
 
-class Previous(Scan):
+def previous(value: Column) -> Scan:
     """The last non-null value before the row."""
+    return Scan(
+        value,
+        lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
+        lambda name, place: F.max_by(name, F.when(F.isnotnull(name), place)),
+    )
 
-    def over(self, value: str, window: str) -> str:
-        return f"last({value}, true) OVER ({window} {_EARLIER})"
-
-    def summary(self) -> str:
-        return f"max_by({self.value}, IF({self.value} IS NULL, NULL, _place))"
-
-
-class Next(Scan):
-    """The value of the next row. It must not be null, so wrap nullable columns in a struct."""
-
-    def over(self, value: str, window: str) -> str:
-        return f"lead({value}) OVER ({window})"
-
-    def summary(self) -> str:
-        return f"min_by({self.value}, _place)"
-
-
-class SumBefore(Scan):
-    """The sum over all earlier rows, 0 for the first; ``SumBefore("1")`` counts them."""
-
-    def over(self, value: str, window: str) -> str:
-        return f"coalesce(sum({value}) OVER ({window} {_EARLIER}), 0)"
-
-    def summary(self) -> str:
-        return f"sum({self.value})"
-
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        return f"{own_slice} + coalesce({other_slices}, 0)"
 
+def following(value: Column) -> Scan:
+    """The value of the next row."""
+    return Scan(value, lambda name, window: F.lead(name).over(window), F.min_by, looks_ahead=True)
 
-class Total(Scan):
-    """The sum over all rows of the key."""
 
-    def over(self, value: str, window: str) -> str:
-        return f"sum({value}) OVER ({window} {_ALL})"
+def sum_before(value: Column) -> Scan:
+    """The sum over all earlier rows, which is 0 for the first."""
+    return Scan(
+        value,
+        lambda name, window: F.coalesce(F.sum(name).over(_earlier(window)), F.lit(0)),
+        lambda name, _: F.sum(name),
+    )
 
-    def summary(self) -> str:
-        return f"sum({self.value})"
 
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        return f"coalesce({other_slices}, {own_slice})"
+def rows_before() -> Scan:
+    """The number of earlier rows."""
+    return sum_before(F.lit(1))
 
 
-class MaxBefore(Scan):
+def max_before(value: Column) -> Scan:
     """The greatest value of all earlier rows."""
+    return _extreme_before(F.max, value)
 
-    def over(self, value: str, window: str) -> str:
-        return f"max({value}) OVER ({window} {_EARLIER})"
 
-    def summary(self) -> str:
-        return f"max({self.value})"
-
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        return f"greatest({own_slice}, {other_slices})"
-
-
-class MinBefore(Scan):
+def min_before(value: Column) -> Scan:
     """The least value of all earlier rows."""
+    return _extreme_before(F.min, value)
 
-    def over(self, value: str, window: str) -> str:
-        return f"min({value}) OVER ({window} {_EARLIER})"
 
-    def summary(self) -> str:
-        return f"min({self.value})"
+@dataclass(frozen=True)
+class Timeline:
+    """``PARTITION BY keys ORDER BY order``, without ever giving a whole hot key to one task.
 
-    def combine(self, own_slice: str, other_slices: str) -> str:
-        return f"least({own_slice}, {other_slices})"
+    The ascending ``order`` columns tell the rows of a key apart. Without keys, all rows form one.
+    :meth:`slice` needs only these columns, so it can come before costly steps such as parsing; the
+    second pass that :meth:`scan` makes then covers nothing but the keys that were cut.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add :data:`SLICE`: how many sampled rows of its key precede the row."""
+        if self.keys and is_small(rows):
+            return rows.withColumn(SLICE, F.lit(_WHOLE))
+        place = F.struct(*self.order)
+        fences = (
+            _sample(rows, self.keys, [*self.keys, *self.order], self.order)
+            .groupBy("_key")
+            .agg(F.sort_array(F.collect_list(place)).alias("_fences"))
+        )
+        sliced = rows.withColumn("_key", _hash(self.keys)).join(F.broadcast(fences), "_key", "left")
+        sliced = sliced.withColumn(SLICE, F.when(F.isnull("_fences"), _WHOLE).otherwise(0))
+        # A binary search, unrolled so that it stays in generated code and never copies the fences.
+        passed = F.col(SLICE)
+        for bit in reversed(range(_sample_size(rows).bit_length())):
+            step = 1 << bit
+            is_beyond = F.get("_fences", passed + (step - 1)) < place
+            sliced = sliced.withColumn(SLICE, F.when(is_beyond, passed + step).otherwise(passed))
+        return compute_once(sliced.drop("_key", "_fences"), SLICE, passed)
+
+    def scan(self, sliced: DataFrame, by: Sequence[str] = (), **scans: Scan) -> DataFrame:
+        """Add one column per scan to sliced rows. Columns in ``by`` divide the keys further.
+
+        Each slice has a window of its own. It learns about the rest of its key from a stand-in row
+        before its first row, and another after its last, which are dropped again afterwards.
+        """
+        keys = [*self.keys, *by]
+        rows = sliced.withColumns({name: scan.value for name, scan in scans.items()})
+        if self.keys and is_small(sliced):
+            return _over(rows, keys, self.order, scans)
+        padded = rows.withColumn("_side", F.lit(0))
+        padded = padded.unionByName(self._stand_ins(rows, keys, scans), allowMissingColumns=True)
+        scanned = _over(padded, [*keys, SLICE], ["_side", *self.order], scans)
+        return scanned.where(F.col("_side") == 0).drop("_side")
+
+    def _stand_ins(self, rows: DataFrame, keys: list[str], scans: Mapping[str, Scan]) -> DataFrame:
+        place = F.struct(*self.order)
+        summaries = (
+            rows.where(F.col(SLICE) != _WHOLE)
+            .groupBy(SLICE, *keys)
+            .agg(*(scan.summary(name, place).alias(name) for name, scan in scans.items()))
+        )
+        sides = {name: 1 if scan.looks_ahead else -1 for name, scan in scans.items()}
+        return (
+            _over(summaries, keys, [SLICE], scans)
+            .withColumn("_side", F.explode(F.lit(sorted(set(sides.values())))))
+            .withColumns({n: F.when(F.col("_side") == side, F.col(n)) for n, side in sides.items()})
+        )
 
 
 def scan_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add one column per scan, as if over ``PARTITION BY keys ORDER BY order``.
+    """Both steps of a :class:`Timeline` at once. Costly rows should be made :func:`reusable`."""
+    timeline = Timeline(keys, order)
+    return timeline.scan(timeline.slice(rows), **scans).drop(SLICE)
 
-    ``order`` holds ascending expressions that tell all rows of a key apart. The sampled rows cut
-    their keys into consecutive slices. Each slice has a window of its own and learns the rest from
-    one summary row per other slice, so no task holds a whole hot key. Without keys, all rows form
-    one such key.
-    """
-    ordering = f"ORDER BY {', '.join(order)}"
-    if keys and is_small(rows):
-        window = f"PARTITION BY {', '.join(keys)} {ordering}"
-        return with_columns(rows, **{name: s.over(s.value, window) for name, s in scans.items()})
-
-    sliced = _with_slices(reusable(rows), keys, order)
-    within = f"PARTITION BY _group, _slice {ordering}"
-    own = with_columns(sliced, **{name: s.over(s.value, within) for name, s in scans.items()})
-    summaries = (
-        sliced.where("_slice >= 0")
-        .groupBy("_group", "_slice")
-        .agg(*(F.expr(f"{s.summary()} AS {name}") for name, s in scans.items()))
-    )
-    across = "PARTITION BY _group ORDER BY _slice"
-    others = summaries.selectExpr(
-        "_group", "_slice", *(f"{s.over(name, across)} AS _{name}" for name, s in scans.items())
-    )
-    return own.join(others, ["_group", "_slice"], "left").selectExpr(
-        *map(identifier, rows.columns),
-        *(f"{s.combine(name, f'_{name}')} AS {name}" for name, s in scans.items()),
+
+def _over(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    # Spark sorts by eight bytes of the first column before it compares rows, so a hash leads.
+    window = Window.partitionBy("_hash", *keys).orderBy(*order)
+    return (
+        rows.withColumn("_hash", _hash(keys))
+        .withColumns({name: scan.over(name, window) for name, scan in scans.items()})
+        .drop("_hash")
     )
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: how many sampled rows of the key precede the row, -1 if it has none."""
-    placed = with_columns(
-        _with_key_hash(rows, keys), _group=_as_struct(keys or ["0"]), _place=_as_struct(order)
-    )
-    fences = (
-        _sample(placed, "_key, _place", "_place")
-        .groupBy("_key")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _fences"))
-    )
-    sliced = placed.join(F.broadcast(fences), "_key", "left").selectExpr(
-        "*", "IF(_fences IS NULL, -1, 0) AS _passed"
-    )
-    # A binary search, unrolled so that it stays in generated code and never copies the fences.
-    for bit in reversed(range(_sample_size(rows).bit_length())):
-        step = 1 << bit
-        is_beyond = f"get(_fences, _passed + {step - 1}) < _place"
-        sliced = with_columns(sliced, _passed=f"_passed + IF({is_beyond}, {step}, 0)")
-    return compute_once(sliced.drop("_key", "_fences"), "_slice", "_passed")
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _as_struct(expressions: Sequence[str]) -> str:
-    return named_struct({f"f{place}": text for place, text in enumerate(expressions)})
+def _extreme_before(extreme: Callable[[str], Column], value: Column) -> Scan:
+    return Scan(
+        value,
+        lambda name, window: extreme(name).over(_earlier(window)),
+        lambda name, _: extreme(name),
+    )
 
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({', '.join(keys) or '0'}) AS _key")
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *columns)
 
 
 def _sample_size(rows: DataFrame) -> int:
     return _SAMPLED_ROWS_PER_PARTITION * settings.SHUFFLE_PARTITIONS.of(rows.sparkSession)
 
 
-def _sample(rows: DataFrame, row_id: str, *carried: str) -> DataFrame:
+def _sample(
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     stride = settings.SAMPLE_STRIDE.of(rows.sparkSession)
     return (
-        rows.selectExpr(f"xxhash64({row_id}) AS _draw", "_key", *carried)
-        .where(f"pmod(_draw, {stride}) = 0")
+        rows.select(_hash(row_id).alias("_draw"), _hash(keys).alias("_key"), *carried)
+        .where(F.col("_draw") % stride == 0)
         .orderBy("_draw", "_key", *carried)
         .limit(_sample_size(rows))
     )

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from driftload import names
 from driftload.frames import compute_once
 from driftload.functions import damage, message, payload
-from driftload.functions.sql import aliased, let, named_struct
+from driftload.functions.columns import aliased, let, string_map
 from driftload.operators.entity_model import EntityModel
 from driftload.operators.envelopes import intake_of_quarantine
-from driftload.operators.messages import with_payload
 from driftload.sources.scratch import materialize
 
-_CORRUPT = f"defect = '{names.ENVELOPE_BAD}'"
+# The part of a message to which each defect points.
+_LEVELS = {names.ENVELOPE_BAD: "envelope", names.UNROUTED: "entity", names.PAYLOAD_BAD: "payload"}
 
 
 def group_by_cause(bad_records: DataFrame) -> DataFrame:
@@ -21,31 +21,30 @@ def group_by_cause(bad_records: DataFrame) -> DataFrame:
     Every text is judged afresh, whatever reason it was stored with. Those that turn out sound have
     the cause 'sound' and can be replayed as they are.
     """
-    rows = compute_once(
-        intake_of_quarantine(bad_records), "broken", f"IF({_CORRUPT}, record_text, entitydata)"
+    defect, name = F.col("defect"), F.col("entitylogicalname")
+    broken = F.when(defect == names.ENVELOPE_BAD, F.col("record_text")).otherwise(
+        F.col("entitydata")
     )
-    finding = f"""CASE
-        WHEN defect IS NULL THEN struct('sound' AS cause, '' AS evidence)
-        WHEN defect != '{names.UNROUTED}' THEN {damage.diagnose("broken")}
-        WHEN entitylogicalname != '' THEN struct('unfit_name' AS cause, entitylogicalname AS evidence)
-        ELSE struct('missing' AS cause, '' AS evidence)
-    END"""
-    level = f"""CASE defect
-        WHEN '{names.ENVELOPE_BAD}' THEN 'envelope'
-        WHEN '{names.UNROUTED}' THEN 'entity'
-        WHEN '{names.PAYLOAD_BAD}' THEN 'payload'
-        ELSE 'none'
-    END AS level"""
+    finding = (
+        F.when(defect.isNull(), damage.finding("sound"))
+        .when(defect != names.UNROUTED, let(broken, damage.diagnose))
+        .when(name != "", damage.finding("unfit_name", name))
+        .otherwise(damage.finding("missing"))
+    )
+    shortest = F.min(F.struct(F.length("entitystring"), "entitystring"))["entitystring"]
     return (
-        compute_once(rows, "finding", finding)
-        .selectExpr("*", level, "finding.cause", f"{damage.pattern_of('finding.evidence')} AS pattern")
-        .groupBy("level", "cause", "pattern")
+        compute_once(intake_of_quarantine(bad_records), "finding", finding)
+        .groupBy(
+            F.coalesce(string_map(_LEVELS)[defect], F.lit("none")).alias("level"),
+            F.col("finding.cause").alias("cause"),
+            damage.pattern_of(F.col("finding.evidence")).alias("pattern"),
+        )
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count(DISTINCT process__id) AS runs"),
-            F.expr("min(load_date) AS first_rejected"),
-            F.expr("max(load_date) AS last_rejected"),
-            F.expr("min(struct(length(entitystring), entitystring)).entitystring AS example"),
+            F.count("*").alias("records"),
+            F.count_distinct("process__id").alias("runs"),
+            F.min("load_date").alias("first_rejected"),
+            F.max("load_date").alias("last_rejected"),
+            shortest.alias("example"),
         )
     )
 
@@ -59,58 +58,61 @@ def salvage(bad_records: DataFrame, min_confidence: float = 0.9) -> DataFrame:
     accepts, or null if entity or payload could not be recovered.
     """
     texts = bad_records.groupBy("entitystring").agg(
-        F.expr("count(*) AS copies"), F.expr("min(load_date) AS load_date")
-    )
-    intake = intake_of_quarantine(texts)
-    recovered = materialize(_recover(intake.where("defect IS NOT NULL")), "salvage")
-    sound = with_payload(intake.where("defect IS NULL"))
-    examples = sound.selectExpr("entity", f"{payload.keys('payload')} AS keys").unionByName(
-        recovered.where("entity IS NOT NULL AND size(keys) > 0").select("entity", "keys")
+        F.count("*").alias("copies"), F.min("load_date").alias("load_date")
     )
-    inferred = f"IF(size(keys) > 0 AND confidence >= {min_confidence}, predicted_entity, NULL)"
-    envelope = {name: name for name in names.USUAL_FIELDS} | {"entitylogicalname": "best_entity"}
+    intake, is_sound = intake_of_quarantine(texts), F.isnull("defect")
+    keys, has_keys = F.coalesce(F.sort_array(payload.keys()), F.array()), F.size("keys") > 0
+    recovered = materialize(_recover(intake.where(~is_sound)).withColumn("keys", keys), "salvage")
+    named = recovered.where(F.isnotnull("entity") & has_keys).select("entity", "keys")
+    model = EntityModel.train(named.union(intake.where(is_sound).select("entity", keys)))
+
+    inferred = F.when(has_keys & (F.col("confidence") >= min_confidence), F.col("predicted_entity"))
+    entity = F.col("entitylogicalname")
+    repaired = F.to_json(F.struct(*names.USUAL_FIELDS))
     return (
-        EntityModel.train(examples)
-        .predict(recovered, "entitystring")
-        .selectExpr("*", f"coalesce(entity, {inferred}) AS best_entity")
-        .selectExpr(
+        model.predict(recovered, "entitystring")
+        .withColumn("entitylogicalname", F.coalesce("entity", inferred))
+        .select(
             "entitystring",
             "copies",
-            "load_date AS first_rejected",
-            "best_entity AS entity",
-            "entity IS NULL AND best_entity IS NOT NULL AS entity_inferred",
-            "messageid AS message__id",
-            "size(keys) AS fields_recovered",
+            F.col("load_date").alias("first_rejected"),
+            entity.alias("entity"),
+            (F.isnull("entity") & entity.isNotNull()).alias("entity_inferred"),
+            F.col("messageid").alias("message__id"),
+            F.size("keys").alias("fields_recovered"),
             "payload_complete",
-            "entitydata AS payload",
-            f"""IF(best_entity IS NOT NULL AND size(keys) > 0,
-                to_json({named_struct(envelope)}), NULL) AS repaired_record""",
+            F.col("entitydata").alias("payload"),
+            F.when(entity.isNotNull() & has_keys, repaired).alias("repaired_record"),
         )
     )
 
 
 def _recover(broken: DataFrame) -> DataFrame:
-    sent = damage.unquote(damage.text_after_name("record_text", "entitydata"))
+    record, is_corrupt = F.col("record_text"), F.col("defect") == names.ENVELOPE_BAD
+    in_record = let(damage.text_after_name(record, "entitydata"), damage.unquote)
+    sent = F.when(is_corrupt, in_record).otherwise(F.col("entitydata"))
     # Unquoting once more reaches a payload that was encoded twice.
-    text = let(
-        "_sent", f"IF({_CORRUPT}, {sent}, entitydata)", damage.object_text(damage.unquote("_sent"))
-    )
-    rows = compute_once(broken, "text", text)
-    rows = compute_once(rows, "outline", damage.outline("text"))
-    rows = compute_once(rows, "saved", damage.intact_members("text", "outline"))
+    rows = compute_once(broken, "text", damage.object_text(let(sent, damage.unquote)))
+    rows = compute_once(rows, "outline", damage.outline(F.col("text")))
+    rows = compute_once(rows, "saved", damage.intact_members(F.col("text"), F.col("outline")))
+
+    whole_payload = F.left("text", F.col("outline.length"))
     # An unescaped payload is taken out first, so that its keys cannot pass for envelope fields.
-    around = "replace(record_text, coalesce(left(text, outline.length), ''), '')"
-    parsed = {name: name for name in names.USUAL_FIELDS[1:]} | {"messageid": "message__id"}
+    around = F.replace(record, F.coalesce(whole_payload, F.lit("")))
     fields = {
-        name: f"IF({_CORRUPT}, {damage.string_field(around, name)}, {column})"
-        for name, column in parsed.items()
+        name: F.when(is_corrupt, damage.string_field(around, name)).otherwise(F.col(name))
+        for name in names.USUAL_FIELDS
+        if name != "entitydata"
     }
-    return rows.selectExpr(
-        "entitystring",
-        "copies",
-        "load_date",
-        *aliased(fields),
-        "saved.source AS entitydata",
-        f"coalesce({payload.keys('saved')}, array()) AS keys",
-        "coalesce(saved.source = left(text, outline.length), false) AS payload_complete",
-    ).selectExpr("*", f"{message.entity()} AS entity")
+    return (
+        rows.withColumnRenamed("message__id", "messageid")
+        .select(
+            "entitystring",
+            "copies",
+            "load_date",
+            *aliased(fields),
+            F.col("saved").alias("entitydata"),
+            F.coalesce(F.col("saved") == whole_payload, F.lit(False)).alias("payload_complete"),
+        )
+        .withColumn("entity", message.entity())
+    )

@@ -8,70 +8,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once, in_parallel, union_all
+from driftload.frames import union_all
 from driftload.functions import message, payload
-from driftload.functions.sql import column_map, literal
+from driftload.functions.columns import column_map
+from driftload.operators.dedupe import with_content_key
 from driftload.operators.history import VERSION_KEY
-from driftload.operators.messages import INSTANCE, parsed_messages
+from driftload.operators.messages import INSTANCE, routed, with_parsed
 from driftload.sources.keyed_table import KeyedTable
 from driftload.sources.tables import Tables
 
-# The highest version wins; ties go to stored rows, then to deletes, then to the smallest key.
-_RANK = "struct(-version, NOT is_stored, NOT is_deleted, sha_key)"
-
 
 class CurrentState:
-    """One row per instance: ``version``, ``sha_key``, ``is_deleted`` and a map of ``attributes``."""
+    """One row per instance: ``version``, ``sha_key``, ``is_deleted`` and its ``attributes``."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
         self.table = KeyedTable(spark, path, INSTANCE, _winners, buckets)
 
     def start_from(self, tables: Tables) -> None:
         """Merge in the rows of all entity tables."""
-
-        def candidates(table: str) -> DataFrame:
-            return tables.read(table).selectExpr(
-                f"{literal(names.table_entity(table))} AS entity",
+        parts = [
+            tables.read(table).select(
+                F.lit(names.table_entity(table)).alias("entity"),
                 "primaryentityid",
                 "eventtype",
                 "sha_key",
-                f"{column_map(tables.schema(table).payload_columns)} AS attributes",
+                column_map(schema.payload_columns).alias("attributes"),
             )
-
-        parts = in_parallel(tables.spark, candidates, tables.entity_tables())
+            for table, schema in tables.entity_schemas().items()
+        ]
         if parts:
-            self.table.merge(_versioned(union_all(parts), is_stored=True))
+            self.table.merge(_candidates(union_all(parts), is_stored=True))
 
     def merge_feed(self, feed: DataFrame) -> None:
         """Merge in the good messages of an increment."""
-        values = payload.column_values("payload")
-        messages = compute_once(parsed_messages(feed), "attributes", values)
-        keyed = messages.selectExpr("*", f"{message.content_key()} AS sha_key")
-        self.table.merge(_versioned(keyed, is_stored=False))
+        messages = with_parsed(routed(feed), "attributes", payload.column_values())
+        self.table.merge(_candidates(with_content_key(messages), is_stored=False))
 
     def read(self) -> DataFrame:
         """The table, with a ``merge_action`` that says what the feed did to the stored state."""
-        action = "IF(is_stored, 'kept', IF(was_stored, 'updated', 'inserted')) AS merge_action"
-        return self.table.read().selectExpr("* EXCEPT (is_stored, was_stored)", action)
+        action = (
+            F.when(F.col("is_stored"), "kept")
+            .when(F.col("was_stored"), "updated")
+            .otherwise("inserted")
+        )
+        return self.table.read().withColumn("merge_action", action).drop("is_stored", "was_stored")
 
 
-def _versioned(rows: DataFrame, is_stored: bool) -> DataFrame:
-    version = message.version(f"attributes['{VERSION_KEY}']")
-    return rows.selectExpr(
+def _candidates(rows: DataFrame, is_stored: bool) -> DataFrame:
+    return rows.select(
         *INSTANCE,
-        f"{version} AS version",
+        message.version(F.col("attributes")[VERSION_KEY]).alias("version"),
         "sha_key",
-        f"{message.IS_DELETE} AS is_deleted",
+        message.is_event("delete").alias("is_deleted"),
         "attributes",
-        f"{is_stored} AS is_stored",
-        f"{is_stored} AS was_stored",
-    ).where("primaryentityid IS NOT NULL AND version IS NOT NULL")
+        F.lit(is_stored).alias("is_stored"),
+        F.lit(is_stored).alias("was_stored"),
+    ).dropna(subset=["primaryentityid", "version"])
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    winner = f"min_by(struct(version, sha_key, is_deleted, attributes, is_stored), {_RANK})"
+    """The highest version wins; ties go to stored rows, then deletes, then the smallest key."""
+    rank = F.struct(-F.col("version"), ~F.col("is_stored"), ~F.col("is_deleted"), "sha_key")
+    row = F.struct("version", "sha_key", "is_deleted", "attributes", "is_stored")
     return (
         candidates.groupBy(*INSTANCE)
-        .agg(F.expr(f"{winner} AS winner"), F.expr("bool_or(was_stored) AS was_stored"))
-        .selectExpr(*INSTANCE, "winner.*", "was_stored")
+        .agg(F.min_by(row, rank).alias("winner"), F.bool_or("was_stored").alias("was_stored"))
+        .select("entity", "primaryentityid", "winner.*", "was_stored")
     )

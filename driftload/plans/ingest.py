@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from driftload import names
+from driftload.frames import collect_metadata
 from driftload.operators import batches
 from driftload.operators.envelopes import intake_of_feed, intake_of_records
 from driftload.plans.journal import Journal
@@ -38,7 +39,7 @@ def ingest(
         waiting = landing.batches()
         if not reload:
             waiting = batches.pending(waiting, warehouse.read(names.LOAD_AUDIT, ["id"]))
-        chosen = dict(batches.oldest(waiting, max_batches).collect())
+        chosen = dict(collect_metadata(batches.oldest(waiting, max_batches), "batches"))
         if not chosen:
             return None
         run = journal.begin(_LANDING, chosen, stamp)

@@ -4,6 +4,7 @@ import json
 from dataclasses import asdict, dataclass
 
 from driftload.errors import LoadError, UnfinishedRunError
+from driftload.frames import from_records
 from driftload.names import LOAD_AUDIT
 from driftload.sources.warehouse import Warehouse
 from driftload.stamp import RunStamp
@@ -53,6 +54,13 @@ class Journal:
         self._warehouse.folder.write_text(_FILE, json.dumps(asdict(run)))
         return run
 
+    def commit(self, run: Run) -> None:
+        """Record a run's batches as done. This is the last write of a run that balances."""
+        batches = ({"id": path, "date_": date} for path, date in run.batches.items())
+        rows = from_records(self._warehouse.spark, batches, "id string, date_ string")
+        self._warehouse.append(LOAD_AUDIT, rows.withColumns(run.stamp.columns()), run.stamp.run_id)
+        self.close()
+
     def close(self) -> None:
         """Note that no run is under way."""
         self._warehouse.folder.write_text(_FILE, "null")

@@ -1,24 +1,24 @@
 """One run: judge messages, write each to its table, reconcile, and only then audit.
 
-The input is read and parsed once. Messages are staged twice on shared storage, first with their
-keys and then sorted into one folder per destination, so each table's write reads only its own rows
-however many entities there are. Only counts and column names are collected.
+The input is read once. Messages are staged twice on shared storage, first with their keys and then
+sorted into one folder per destination, so each table's write reads only its own rows however many
+entities there are. Only counts and column names are collected.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import from_records, in_parallel
-from driftload.functions import json_text, message, payload
-from driftload.functions.sql import aliased, let, string_map
+from driftload.frames import collect_metadata, in_parallel
+from driftload.functions import message, payload
+from driftload.functions.columns import aliased, string_map
 from driftload.operators import dedupe, drift, quarantine
 from driftload.operators.envelopes import entitystring
 from driftload.operators.flatten import EntityLayout
-from driftload.operators.messages import with_payload
 from driftload.plans.journal import Journal, Run
 from driftload.plans.reconcile import reconcile
 from driftload.sources.scratch import Scratch
@@ -74,86 +74,62 @@ def complete_run(
     run's own rows when it looks for duplicates, and skips the tables that are done.
     """
     with Scratch(warehouse.spark, "load") as scratch:
-        keyed = _stage_with_keys(intake, options, scratch)
-        read = dict(keyed.groupBy("entity").count().collect())
-        judged = dedupe.with_outcome(keyed, stored_keys(warehouse, keyed, read, run.stamp))
+        keyed = scratch.table(dedupe.with_row_id(_with_keys(intake, options, scratch)))
+        read = dict(collect_metadata(keyed.groupBy("entity").count(), "entities"))
+        stored = _keys_of_other_runs(warehouse, filter(None, read), run.stamp)
+        judged = dedupe.with_outcome(keyed, stored, rows=sum(read.values()))
         staged = scratch.table(_by_destination(judged, run.stamp, options), "destination")
-        records = _write_tables(warehouse, staged, run.stamp)
+        _write_tables(warehouse, staged, run.stamp)
+        tally = collect_metadata(staged.groupBy("batch_path", "outcome").count(), "batches")
     reconcile(warehouse, run.stamp, read)
-    _audit(warehouse, run)
-    Journal(warehouse).close()
-    return RunResult(run, records)
+    Journal(warehouse).commit(run)
+    return RunResult(run, Counter({(batch, outcome): rows for batch, outcome, rows in tally}))
 
 
-def stored_keys(
-    warehouse: Warehouse, keyed: DataFrame, entities: Iterable[str | None], stamp: RunStamp
-) -> DataFrame:
-    """The keys that other runs stored for these entities, as far as they may concern this run."""
-    stored = warehouse.entity_rows(["sha_key", "process__id"], filter(None, entities))
-    earlier = stored.where(f"NOT process__id <=> {stamp.columns()['process__id']}")
-    return dedupe.narrow_stored_keys(earlier, keyed)
+def _with_keys(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> DataFrame:
+    if not options.batch_wide_keys:
+        # The hashed text repeats the payload, so it is put together again when it is needed.
+        return dedupe.with_content_key(intake, options.key_columns).drop("sha_key2")
+    staged, is_good = scratch.table(intake), F.isnull("defect")
+    keyed = dedupe.with_batch_wide_key(staged.where(is_good), ["entity"], "position")
+    return keyed.drop("key_count").unionByName(staged.where(~is_good), allowMissingColumns=True)
 
 
-def _stage_with_keys(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> DataFrame:
-    if not options.batch_wide_keys:
-        # The hashed text repeats the payload, so it is put together again after the shuffles.
-        return scratch.table(dedupe.with_content_key(intake, options.key_columns).drop("sha_key2"))
-    staged = scratch.table(intake)
-    good = with_payload(staged.where("defect IS NULL"))
-    keyed = dedupe.with_batch_wide_key(good, ["entity"], "position").drop("key_count")
-    rejects = staged.where("defect IS NOT NULL")
-    return scratch.table(keyed.unionByName(rejects, allowMissingColumns=True))
+def _keys_of_other_runs(warehouse: Warehouse, entities: Iterable[str], own: RunStamp) -> DataFrame:
+    stored = warehouse.entity_rows(["sha_key", "process__id"], entities)
+    return stored.where(~F.col("process__id").eqNullSafe(own.run_id))
 
 
 def _by_destination(judged: DataFrame, stamp: RunStamp, options: LoadOptions) -> DataFrame:
     """Each message with its table, and with either its value texts or its quarantine text."""
-    destination = f"""coalesce({string_map(quarantine.TABLE_OF_OUTCOME)}[outcome],
-        concat('{names.ENTITY_TABLE_PREFIX}', entity)) AS destination"""
-    is_loaded = f"outcome = '{names.LOADED}'"
-    parsed = json_text.parse_object("entitydata")
-    texts = let("_payload", parsed, payload.values("_payload", options.null_text))
-    key_text = message.key_text(("entity", "entitydata", *options.key_columns))
+    is_loaded = F.col("outcome") == names.LOADED
+    key_text = message.key_text("entity", "entitydata", *options.key_columns)
     computed = {
-        "sha_key2": "sha_key2" if options.batch_wide_keys else key_text,
-        "texts": f"IF({is_loaded}, {texts}, map())",
-        "entitystring": f"IF({is_loaded}, NULL, {entitystring(stamp)})",
+        "destination": F.coalesce(
+            string_map(quarantine.TABLE_OF_OUTCOME)[F.col("outcome")],
+            F.concat(F.lit(names.ENTITY_TABLE_PREFIX), "entity"),
+        ),
+        "sha_key2": F.col("sha_key2") if options.batch_wide_keys else key_text,
+        "texts": F.when(is_loaded, payload.values(null_text=options.null_text)),
+        "entitystring": F.when(~is_loaded, entitystring(stamp)),
     }
-    kept = ("destination", "batch_path", "outcome", *names.ENVELOPE_COLUMNS, "extras", "sha_key")
-    return (
-        judged.selectExpr("*", destination)
-        .hint("rebalance", "destination")
-        .selectExpr(*kept, *aliased(computed))
-    )
-
-
-def _write_tables(
-    warehouse: Warehouse, staged: DataFrame, stamp: RunStamp
-) -> Counter[tuple[str, str]]:
-    """Append each destination's rows to its table; returns the records per batch and outcome."""
-    keys = staged.selectExpr("destination", "explode_outer(map_keys(texts))")
-    fields = staged.selectExpr(f"'{_ENVELOPE}'", "explode(map_keys(extras))")
-    run_names = drift.collect_names(keys.union(fields))
-    further_fields = run_names.pop(_ENVELOPE, ())
+    kept = ("batch_path", "outcome", *names.ENVELOPE_COLUMNS, "extras", "sha_key")
+    return judged.select(*kept, *aliased(computed)).hint("rebalance", "destination")
+
+
+def _write_tables(warehouse: Warehouse, staged: DataFrame, stamp: RunStamp) -> None:
+    """Append each destination's rows to its table, starting with the widest."""
+    keys = staged.select("destination", F.explode_outer(F.map_keys("texts")))
+    fields = staged.select(F.lit(_ENVELOPE), F.explode(F.map_keys("extras")))
+    keys_of = drift.collect_names(keys.union(fields).distinct())
+    further_fields = keys_of.pop(_ENVELOPE, ())
 
     def write(table: str) -> None:
-        rows = staged.where(f"destination = '{table}'")
+        rows = staged.where(F.col("destination") == table)
         if table in quarantine.COLUMNS_OF_TABLE:
             warehouse.append(table, quarantine.table_rows(rows, table, stamp), stamp.run_id)
         else:
-            layout = EntityLayout.plan(warehouse.schema(table), further_fields, run_names[table])
+            layout = EntityLayout.plan(warehouse.schema(table), further_fields, keys_of[table])
             warehouse.append(table, layout.table_rows(rows, stamp), stamp.run_id, layout.schema)
 
-    in_parallel(warehouse.spark, write, _widest_first(run_names))
-    tally = staged.groupBy("batch_path", "outcome").count().collect()
-    return Counter({(batch, outcome): records for batch, outcome, records in tally})
-
-
-def _widest_first(run_names: Mapping[str, list[str]]) -> list[str]:
-    return sorted(run_names, key=lambda table: -len(run_names[table]))
-
-
-def _audit(warehouse: Warehouse, run: Run) -> None:
-    batches = ({"id": path, "date_": date} for path, date in run.batches.items())
-    rows = from_records(warehouse.spark, batches, "id string, date_ string")
-    stamped = rows.selectExpr("*", *aliased(run.stamp.columns()))
-    warehouse.append(names.LOAD_AUDIT, stamped, run.stamp.run_id)
+    in_parallel(warehouse.spark, write, sorted(keys_of, key=lambda table: -len(keys_of[table])))

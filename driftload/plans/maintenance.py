@@ -4,18 +4,18 @@ A DataFrame read before a table is replaced goes on reading the old version, whi
 reports compare before and after.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import from_records, in_parallel, project, union_all
+from driftload.errors import LoadError
+from driftload.frames import collect_metadata, compute_once, from_records, in_parallel, union_all
 from driftload.functions import message
-from driftload.functions.sql import identifier, literal, literals
+from driftload.functions.columns import quoted
 from driftload.operators.dedupe import CONTENT, narrow_stored_keys, with_content_key
 from driftload.operators.envelopes import intake_of_quarantine
-from driftload.operators.integrity import with_hashed_payload
 from driftload.operators.profiling import Cells
 from driftload.plans.ingest import ingest_named
 from driftload.plans.journal import Journal
@@ -29,13 +29,11 @@ def compact(warehouse: Warehouse) -> DataFrame:
 
     def compact_table(table: str) -> DataFrame:
         before = warehouse.read(table)
-        earliest = F.expr("min_by(struct(*), struct(load_date, process__id)) AS kept")
-        warehouse.replace(table, before.groupBy("sha_key").agg(earliest).selectExpr("kept.*"))
-        return (
-            warehouse.read(table, ["sha_key", *names.STAMP_COLUMNS])
-            .join(before.groupBy("sha_key").count(), "sha_key")
-            .selectExpr("sha_key", "load_date", "process__id", "count - 1 AS rows_dropped")
-        )
+        earliest = F.min_by(F.struct("*"), F.struct("load_date", "process__id")).alias("kept")
+        warehouse.replace(table, before.groupBy("sha_key").agg(earliest).select("kept.*"))
+        dropped = before.groupBy("sha_key").agg((F.count("*") - 1).alias("rows_dropped"))
+        after = warehouse.read(table, ["sha_key", "load_date", "process__id"])
+        return after.join(dropped, "sha_key")
 
     return _for_each_entity_table(warehouse, compact_table)
 
@@ -48,26 +46,29 @@ def rekey(warehouse: Warehouse) -> DataFrame:
     """
 
     def rekey_table(table: str) -> DataFrame:
-        rows = with_hashed_payload(warehouse.read(table).selectExpr("struct(*) AS row", "sha_key2"))
-        text = message.key_text((literal(names.table_entity(table)), "_payload"))
-        cells = {column: f"row.{identifier(column)}" for column in warehouse.schema(table).columns}
-        cells["sha_key2"] = f"IF(_payload IS NULL, sha_key2, {text})"
-        cells["sha_key"] = f"IF(_payload IS NULL, row.sha_key, {message.digest(text)})"
-        warehouse.replace(table, project(rows, cells))
-        return rows.selectExpr(
-            "row.sha_key AS old_key", f"IF(_payload IS NULL, '', {message.digest(text)}) AS new_key"
+        prefix = F.lit(names.table_entity(table) + message.KEY_SEPARATOR)
+        text = F.concat(prefix, message.hashed_payload("row.sha_key2"))
+        # Inside a struct, no payload column can clash with the one that is added.
+        rows = compute_once(warehouse.read(table).select(F.struct("*").alias("row")), "text", text)
+        new_key = message.digest("text")
+        rekeyed = (
+            F.col("row")
+            .withField("sha_key", F.coalesce(new_key, "row.sha_key"))
+            .withField("sha_key2", F.coalesce("text", "row.sha_key2"))
         )
+        warehouse.replace(table, rows.select(rekeyed.alias("row")).select("row.*"))
+        return rows.select("row.sha_key", F.coalesce(new_key, F.lit(""))).toDF("old_key", "new_key")
 
     # Rows without a payload are kept apart by their old keys, so they form no large group.
-    same_content = "PARTITION BY table_name, new_key, IF(new_key = '', old_key, '')"
+    is_lost = F.col("new_key") == ""
+    same_content = Window.partitionBy("new_key", "table_name", F.when(is_lost, F.col("old_key")))
+    with_key = F.when(is_lost, 0).otherwise(F.sum("stored_rows").over(same_content))
     return (
         _for_each_entity_table(warehouse, rekey_table)
         .groupBy("table_name", "old_key", "new_key")
-        .agg(F.expr("count(*) AS stored_rows"))
-        .selectExpr(
-            "*", f"IF(new_key = '', 0, sum(stored_rows) OVER ({same_content})) AS rows_with_key"
-        )
-        .where("old_key != new_key")
+        .agg(F.count("*").alias("stored_rows"))
+        .withColumn("rows_with_key", with_key)
+        .where(F.col("old_key") != F.col("new_key"))
     )
 
 
@@ -76,15 +77,13 @@ def clear_null_texts(warehouse: Warehouse) -> DataFrame:
     Journal(warehouse).require_idle()
 
     def clear_table(table: str) -> None:
-        schema = warehouse.schema(table)
-        cells = {column: identifier(column) for column in schema.columns}
-        for column in schema.payload_columns:
-            cells[column] = f"IF({cells[column]} = '{names.NULL_TEXT}', '', {cells[column]})"
-        warehouse.replace(table, project(warehouse.read(table), cells))
+        columns = [quoted(column) for column in warehouse.schema(table).payload_columns]
+        warehouse.replace(table, warehouse.read(table).replace(names.NULL_TEXT, "", columns))
 
-    before = Cells(warehouse).counts(replaced=f"value = '{names.NULL_TEXT}'")
+    value = F.col("value")
+    before = Cells(warehouse).counts(replaced=value == names.NULL_TEXT)
     in_parallel(warehouse.spark, clear_table, warehouse.entity_tables())
-    after = Cells(warehouse).counts(empty_after="value = ''", null_after="value IS NULL")
+    after = Cells(warehouse).counts(empty_after=value == "", null_after=value.isNull())
     return before.join(after, ["table_name", "column_name"]).select(
         "table_name", "column_name", "replaced", "empty_after", "null_after"
     )
@@ -98,14 +97,15 @@ def roll_back_unaudited(warehouse: Warehouse) -> DataFrame:
     quarantines = {names.BAD_RECORDS, names.DUPLICATE_RECORDS}.intersection(warehouse.names())
     tables = [*warehouse.entity_tables(), *sorted(quarantines)]
     audited = warehouse.read(names.LOAD_AUDIT, ["process__id"])
-    per_run = _stamps(warehouse, tables).groupBy("table_name", "process__id").count()
+    per_run = _stamps(warehouse, tables).groupBy("process__id", "table_name").count()
     removed = {table: {} for table in tables}
-    for row in per_run.join(audited, "process__id", "left_anti").collect():
-        removed[row["table_name"]][row["process__id"]] = row["count"]
+    unaudited = per_run.join(audited, "process__id", "left_anti")
+    for run_id, table, rows in collect_metadata(unaudited, "unaudited runs"):
+        removed[table][run_id] = rows
 
     def roll_back(table: str) -> None:
-        kept = f"process__id NOT IN ({literals(removed[table])})"
-        warehouse.replace(table, warehouse.read(table).where(kept))
+        is_kept = ~F.col("process__id").isin(*removed[table])
+        warehouse.replace(table, warehouse.read(table).where(is_kept))
 
     before = row_counts(warehouse, tables, "rows_before")
     in_parallel(warehouse.spark, roll_back, [table for table in tables if removed[table]])
@@ -130,38 +130,35 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     """
     quarantined = warehouse.read(names.BAD_RECORDS, names.BAD_RECORD_COLUMNS)
     intake = materialize(intake_of_quarantine(quarantined), "replay")
-    sound = intake.where("defect IS NULL")
+    sound, unsound = intake.where(F.isnull("defect")), intake.where(F.isnotnull("defect"))
     result = ingest_named(sound, warehouse, f"replay of {names.BAD_RECORDS}")
-    unsound = intake.where("defect IS NOT NULL").select(*names.BAD_RECORD_COLUMNS)
-    warehouse.replace(names.BAD_RECORDS, unsound)
+    warehouse.replace(names.BAD_RECORDS, unsound.select(*names.BAD_RECORD_COLUMNS))
 
     keyed = with_content_key(sound)
-    is_new = f"bool_and(process__id = {literal(result.run_id)})"
+    is_new = F.bool_and(F.col("process__id") == result.run_id)
     stored = (
         narrow_stored_keys(warehouse.entity_rows(["sha_key", "process__id"]), keyed)
         .groupBy(*CONTENT)
         .agg(
-            F.expr(f"IF({is_new}, '{names.LOADED}', '{names.DUP_TABLE}') AS outcome"),
-            F.expr("count(*) AS rows_in_table"),
+            F.when(is_new, names.LOADED).otherwise(names.DUP_TABLE).alias("outcome"),
+            F.count("*").alias("rows_in_table"),
         )
     )
     return (
         keyed.groupBy(*CONTENT)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(load_date) AS first_rejected"))
-        .join(stored, ["sha_key", "entity"], "left")
+        .agg(F.count("*").alias("copies"), F.min("load_date").alias("first_rejected"))
+        .join(stored, CONTENT, "left")
     )
 
 
-def row_counts(source: Tables, tables: list[str], name: str) -> DataFrame:
+def row_counts(source: Tables, tables: Sequence[str], name: str) -> DataFrame:
     """``table_name`` and, under ``name``, the number of rows that each table has now."""
     listed = from_records(source.spark, ({"table_name": t} for t in tables), "table_name string")
-    counts = _stamps(source, tables).groupBy("table_name").count()
-    return listed.join(counts, "table_name", "left").selectExpr(
-        "table_name", f"coalesce(count, 0) AS {name}"
-    )
+    counts = _stamps(source, tables).groupBy("table_name").agg(F.count("*").alias(name))
+    return listed.join(counts, "table_name", "left").fillna(0)
 
 
-def _stamps(source: Tables, tables: list[str]) -> DataFrame:
+def _stamps(source: Tables, tables: Sequence[str]) -> DataFrame:
     return source.stacked({table: table for table in tables}, "table_name", ["process__id"])
 
 
@@ -169,8 +166,8 @@ def _for_each_entity_table(warehouse: Warehouse, repair: Callable[[str], DataFra
     Journal(warehouse).require_idle()
     tables = warehouse.entity_tables()
     if not tables:
-        raise LookupError(f"{warehouse.folder.root} has no entity tables")
+        raise LoadError(f"{warehouse.folder.root} has no entity tables")
     return union_all(
-        report.selectExpr(f"{literal(table)} AS table_name", "*")
+        report.select(F.lit(table).alias("table_name"), "*")
         for table, report in zip(tables, in_parallel(warehouse.spark, repair, tables))
     )

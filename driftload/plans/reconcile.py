@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.errors import ReconciliationError
-from driftload.frames import from_records
-from driftload.functions import message
-from driftload.functions.sql import aliased, literal, string_map
-from driftload.operators.envelopes import with_envelope
+from driftload.frames import collect_metadata, from_records
+from driftload.functions import json_text, message
+from driftload.functions.columns import string_map
 from driftload.sources.warehouse import Warehouse
 from driftload.stamp import RunStamp
 
@@ -35,18 +34,18 @@ def reconcile(warehouse: Warehouse, stamp: RunStamp, read: Mapping[str | None, i
         expected[names.entity_table(entity) if entity else names.BAD_RECORDS] += messages
     written = (
         warehouse.read_parts(expected, [stamp.run_id], ["process__id"])
-        .where(f"process__id = {literal(stamp.run_id)}")
+        .where(F.col("process__id") == stamp.run_id)
         .groupBy("table_name")
         .count()
     )
-    found = Counter(dict(written.collect()))
+    found = Counter(dict(collect_metadata(written, "tables")))
     balanced = expected.total() == found.total()
     lines = (
         dict(zip(_REPORT_TYPES, (table, count, found[table], count - found[table], balanced)))
         for table, count in sorted(expected.items())
     )
     schema = ", ".join(f"{column} {kind}" for column, kind in _REPORT_TYPES.items())
-    report = from_records(warehouse.spark, lines, schema).selectExpr("*", *aliased(stamp.columns()))
+    report = from_records(warehouse.spark, lines, schema).withColumns(stamp.columns())
     part = stamp.run_id if balanced else f"{stamp.run_id}-unbalanced"
     warehouse.append(names.LOAD_REPORT, report, part)
     if not balanced:
@@ -60,8 +59,8 @@ def stored_report(warehouse: Warehouse, run_id: str) -> DataFrame:
     """A run's report, as stored."""
     return (
         warehouse.read(names.LOAD_REPORT, [*_REPORT_TYPES, "process__id"])
-        .where(f"process__id = {literal(run_id)}")
-        .selectExpr(*(f"{kind}({column}) AS {column}" for column, kind in _REPORT_TYPES.items()))
+        .where(F.col("process__id") == run_id)
+        .select(*(F.col(column).cast(kind) for column, kind in _REPORT_TYPES.items()))
     )
 
 
@@ -70,25 +69,25 @@ def written_rows(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
 
     Only those runs' files are read. The entity is '' for messages that have none.
     """
-    outcome = f"{string_map({reason: name for name, reason in names.REASONS.items()})}[reason]"
+    outcome = string_map({text: name for name, text in names.REASONS.items()})[F.col("reason")]
+    is_duplicate = F.col("table_name") == names.DUPLICATE_RECORDS
     routed = warehouse.read_parts(
         [*warehouse.entity_tables(), names.DUPLICATE_RECORDS],
         run_ids,
         ["process__id", "entitylogicalname", "reason"],
-    ).selectExpr(
+    ).select(
         "process__id",
-        "lower(entitylogicalname) AS entity",
-        f"IF(table_name = '{names.DUPLICATE_RECORDS}', {outcome}, '{names.LOADED}') AS outcome",
+        F.lower("entitylogicalname").alias("entity"),
+        F.when(is_duplicate, outcome).otherwise(names.LOADED).alias("outcome"),
     )
     rejects = warehouse.read_parts([names.BAD_RECORDS], run_ids, names.BAD_RECORD_COLUMNS)
-    entity = message.entity("envelope['entitylogicalname']")
-    return routed.union(
-        with_envelope(rejects, "entitystring").selectExpr(
-            "process__id", f"coalesce({entity}, '') AS entity", f"{outcome} AS outcome"
-        )
+    named = rejects.withColumn(
+        "entitylogicalname", json_text.untyped(F.col("entitystring"))["entitylogicalname"]
     )
+    entity = F.coalesce(message.entity(), F.lit(""))
+    return routed.union(named.select("process__id", entity, outcome))
 
 
 def count_outcomes(written: DataFrame, *by: str) -> DataFrame:
     """The number of ``records`` per entity and outcome of :func:`written_rows`."""
-    return written.groupBy(*by, "entity", "outcome").agg(F.expr("count(*) AS records"))
+    return written.groupBy(*by, "entity", "outcome").agg(F.count("*").alias("records"))

@@ -3,39 +3,48 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.operators import dedupe, quarantine
 from driftload.operators.envelopes import entitystring
 from driftload.operators.quarantine import Rule, Split
 from driftload.sources.scratch import materialize
+from driftload.sources.tables import Tables
 from driftload.sources.warehouse import Warehouse
 from driftload.stamp import RunStamp
 
 
+def judge(keyed: DataFrame, tables: Tables) -> DataFrame:
+    """Keyed intake rows with the ``outcome`` that a run would give them. No table is changed."""
+    staged = materialize(dedupe.with_row_id(keyed), "screened")
+    return dedupe.with_outcome(staged, tables.entity_rows(["sha_key"]), staged.count())
+
+
 def set_aside_rejects(intake: DataFrame, warehouse: Warehouse, stamp: RunStamp) -> Split:
     """Append the intake rows that are no good messages to the bad-record table."""
-    judged = materialize(intake, "screened").selectExpr("*", "defect AS outcome")
-    return _set_aside(judged, "defect IS NOT NULL", warehouse, names.BAD_RECORDS, stamp)
+    rejects = intake.where(F.isnotnull("defect")).withColumn("outcome", F.col("defect"))
+    return Split(
+        kept=intake.where(F.isnull("defect")),
+        set_aside=_set_aside(rejects, warehouse, names.BAD_RECORDS, stamp),
+    )
 
 
 def set_aside_duplicates(good: DataFrame, warehouse: Warehouse, stamp: RunStamp) -> Split:
     """Append later copies, and first copies of stored contents, to the duplicate table."""
-    keyed = materialize(dedupe.with_content_key(good), "screened")
-    stored = dedupe.narrow_stored_keys(warehouse.entity_rows(["sha_key"]), keyed)
-    is_duplicate = f"outcome IN ('{names.DUP_BATCH}', '{names.DUP_TABLE}')"
-    judged = dedupe.with_outcome(keyed, stored)
-    return _set_aside(judged, is_duplicate, warehouse, names.DUPLICATE_RECORDS, stamp)
-
-
-def _set_aside(
-    judged: DataFrame, is_taken: str, warehouse: Warehouse, table: str, stamp: RunStamp
-) -> Split:
-    taken = judged.where(is_taken).selectExpr(
-        "*", f"{quarantine.REASON} AS reason", f"{entitystring(stamp)} AS entitystring"
+    judged = judge(dedupe.with_content_key(good), warehouse)
+    is_new = F.col("outcome") == names.LOADED
+    return Split(
+        kept=judged.where(is_new).drop("outcome"),
+        set_aside=_set_aside(judged.where(~is_new), warehouse, names.DUPLICATE_RECORDS, stamp),
     )
+
+
+def _set_aside(judged: DataFrame, warehouse: Warehouse, table: str, stamp: RunStamp) -> DataFrame:
+    texts = {"reason": quarantine.reason(), "entitystring": entitystring(stamp)}
+    taken = materialize(judged.withColumns(texts), "set-aside")
     warehouse.append(table, quarantine.table_rows(taken, table, stamp), stamp.run_id)
-    return Split(kept=judged.where(f"NOT ({is_taken})").drop("outcome"), set_aside=taken)
+    return taken
 
 
 def set_aside_by_rules(

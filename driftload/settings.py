@@ -1,4 +1,4 @@
-"""Size bounds that choose between plans. None of them changes a result.
+"""Size bounds that choose between plans or guard memory. None of them changes a result.
 
 Each is an ordinary Spark setting, so ``--conf spark.driftload.smallInputBytes=0`` or
 ``spark.conf.set`` overrides it.
@@ -27,11 +27,14 @@ SMALL_INPUT_BYTES = Setting("spark.driftload.smallInputBytes", 8 << 20)
 # One row in this many is sampled to find hot keys.
 SAMPLE_STRIDE = Setting("spark.driftload.sampleStride", 2_000)
 
-# A run of at most this many messages broadcasts 8-byte hashes of its keys to the table scans.
-BROADCAST_KEYS = Setting("spark.driftload.broadcastKeys", 4_000_000)
+# Up to this many counted messages, a number per message is broadcast instead of shuffling rows.
+BROADCAST_KEYS = Setting("spark.driftload.broadcastKeys", 2_000_000)
+
+# A job stops if it would have to list more tables, columns, batches or runs than this.
+METADATA_ROWS = Setting("spark.driftload.metadataRows", 500_000)
 
 # Spark jobs that one step submits at a time, such as the writes to different tables.
-PARALLEL_JOBS = Setting("spark.driftload.parallelJobs", 8)
+PARALLEL_JOBS = Setting("spark.driftload.parallelJobs", 12)
 
 # Spark's own setting, from which the number of slices for hot keys is derived.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

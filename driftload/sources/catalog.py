@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from driftload.functions.sql import identifier, literal
+from driftload.functions.columns import quoted, sql_string
 from driftload.sources.table_schema import TableSchema
 
 
@@ -10,22 +10,22 @@ def register_table(
     spark: SparkSession, database: str, table: str, schema: TableSchema, location: str
 ) -> None:
     """Create or widen ``database.table`` and point it at ``location``. Safe to repeat."""
-    name = f"{identifier(database)}.{identifier(table)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    name = f"{quoted(database)}.{quoted(table)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({_definitions(schema.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {literal(location)}"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {sql_string(location)}"
         )
         return
     known = set(spark.table(name).columns)
     added = tuple(column for column in schema.columns if column not in known)
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_definitions(added)})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
     spark.catalog.refreshTable(name)
 
 
 def _definitions(columns: tuple[str, ...]) -> str:
     # Names come from payloads, so they travel as string literals rather than as SQL text.
-    return ", ".join(f"IDENTIFIER({literal(identifier(c))}) STRING DEFAULT ''" for c in columns)
+    return ", ".join(f"IDENTIFIER({sql_string(quoted(c))}) STRING DEFAULT ''" for c in columns)

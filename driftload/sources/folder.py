@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What a URI has in front of its path.
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally, whatever characters it holds."""
@@ -22,7 +25,7 @@ class Folder:
         root = self._path_class(str(path))
         file_system = root.getFileSystem(self._conf)
         self.root = file_system.makeQualified(root).toString().rstrip("/")
-        self.plain_root = re.sub(r"^[^/]*(//[^/]*)?", "", self.root)
+        self.plain_root = re.sub(SCHEME_AND_HOST, "", self.root)
         # The raw local file system leaves no checksum file beside a published one.
         is_local = self.root.startswith("file:")
         self._file_system = file_system.getRawFileSystem() if is_local else file_system

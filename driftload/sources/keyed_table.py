@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftload.sources.folder import Folder, escape_glob
@@ -50,15 +51,17 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Insert or update the keys that ``changes`` has."""
         state = self._state()
-        bucket = f"pmod(xxhash64({', '.join(self.keys)}), {state['buckets']}) AS bucket"
-        merged = changes.unionByName(self._affected(state, changes.selectExpr(bucket), changes))
-        merged = self.reduce(merged)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"]))
+        affected = self._affected(state, changes.select(bucket))
+        stored = self._read(state, affected) if affected else changes.limit(0)
+        merged = self.reduce(changes.unionByName(stored))
         version = state["version"] + 1
         draft = self.folder.draft(f"v{version}")
-        bucketed = merged.selectExpr("*", bucket).hint("rebalance", "bucket")
+        bucketed = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
         bucketed.write.parquet(self.folder.path(draft), partitionBy="bucket")
         current = state["current"] | dict.fromkeys(self.folder.names(draft), version)
-        state = state | {"version": version, "current": current, "schema": merged.schema.jsonValue()}
+        schema = merged.schema.jsonValue()
+        state = state | {"version": version, "current": current, "schema": schema}
         self.folder.write_text(f"{draft}/{_STATE_FILE}", json.dumps(state))
         self.folder.publish(draft, f"v{version}")
 
@@ -72,14 +75,13 @@ class KeyedTable:
             if version != f"v{current[bucket]}"
         ]
 
-    def _affected(self, state: dict, buckets: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored rows of the buckets into which changes fall."""
+    @staticmethod
+    def _affected(state: dict, buckets: DataFrame) -> set[str]:
+        """The stored bucket folders into which changes fall."""
         names = set(state["current"])
-        if not names:
-            return changes.limit(0)
-        if state["buckets"] > 1:
+        if len(names) > 1:
             names &= {f"bucket={number}" for (number,) in buckets.distinct().collect()}
-        return self._read(state, names)
+        return names
 
     def _read(self, state: dict, buckets: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"])

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 
 from driftload.frames import from_records, spread
 from driftload.functions import records, times
-from driftload.functions.sql import literals
+from driftload.functions.columns import replace, struct_of
 from driftload.names import RECORD_MARKER
-from driftload.sources.folder import Folder, escape_glob
-
-# A file's path without scheme and host. Spark reports a URI, where a plus sign stands for itself.
-_FILE_PATH = (
-    "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-)
+from driftload.sources.folder import SCHEME_AND_HOST, Folder, escape_glob
 
 # By default a stream skips files that are a week older than its newest, as moved-in files can be.
 ANY_AGE = "36500d"
@@ -36,16 +31,16 @@ class Landing(Protocol):
 
 def split_files(files: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
     """One row per record of archived files, numbered from 1 within each file."""
-    pieces = f"posexplode({records.pieces('content', marker)}) AS (place, record_text)"
-    return files.selectExpr("file_id", "batch_path", pieces).selectExpr(
-        "file_id", "place + 1 AS record_no", "batch_path", "record_text"
+    pieces = F.posexplode(records.pieces(F.col("content"), marker)).alias("place", "record_text")
+    return files.select("file_id", "batch_path", pieces).select(
+        "file_id", (F.col("place") + 1).alias("record_no"), "batch_path", "record_text"
     )
 
 
 def archived_records(files: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
-    """The records of archived files, ready to be parsed; a long file is shared among tasks."""
-    return spread(split_files(files, marker), "file_id", "record_no").selectExpr(
-        "struct(file_id, record_no) AS position", "batch_path", "record_text"
+    """The records of archived files, ready to be parsed."""
+    return spread(split_files(files, marker), "file_id", "record_no").select(
+        F.struct("file_id", "record_no").alias("position"), "batch_path", "record_text"
     )
 
 
@@ -55,12 +50,12 @@ def line_records(lines: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
     A task reads a block of a file from start to end, so a running id orders the lines of a block
     the same way on every attempt, and no shuffle is needed to number them.
     """
-    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS line_id")
-    pieces = f"posexplode({records.pieces('line', marker)}) AS (place, record_text)"
-    return numbered.selectExpr("*", pieces).selectExpr(
-        "struct(file_name, file_path, file_block_start, line_id, place) AS position",
-        "batch_path",
-        "record_text",
+    pieces = F.posexplode(records.pieces(F.col("line"), marker)).alias("place", "record_text")
+    position = F.struct("block", "line_id", "place").alias("position")
+    return (
+        lines.withColumn("line_id", F.monotonically_increasing_id())
+        .select("*", pieces)
+        .select(position, "batch_path", "record_text")
     )
 
 
@@ -68,7 +63,7 @@ class FolderLanding:
     """A folder with one subfolder of text files per batch. Long files are read in parallel.
 
     A batch goes by its folder's path without scheme and host, so the audit survives a change of
-    the file system's address.
+    the file system's address. A file's name is its path below that folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, marker: str = RECORD_MARKER):
@@ -83,8 +78,8 @@ class FolderLanding:
             {"batch_path": f"{self.folder.plain_root}/{name}", "millis": millis}
             for name, millis in self.folder.subfolder_times().items()
         ]
-        return from_records(self.spark, listing, "batch_path string, millis bigint").selectExpr(
-            "batch_path", f"{times.from_epoch_millis('millis')} AS modified_at"
+        return from_records(self.spark, listing, "batch_path string, millis bigint").select(
+            "batch_path", times.from_epoch_millis(F.col("millis")).alias("modified_at")
         )
 
     def records(self, batch_paths: Sequence[str]) -> DataFrame:
@@ -100,13 +95,17 @@ class FolderLanding:
         return self._located(reader.text(escape_glob(self.folder.root)))
 
     def _located(self, text: DataFrame) -> DataFrame:
-        depth = self.folder.plain_root.count("/") + 2
-        return text.selectExpr(
-            "value AS line",
-            f"substring_index({_FILE_PATH}, '/', {depth}) AS batch_path",
-            f"{_FILE_PATH} AS file_path",
-            "_metadata.file_name",
-            "_metadata.file_block_start",
+        # Spark reports a URI, in which a plus sign stands for itself.
+        encoded = F.regexp_replace("_metadata.file_path", SCHEME_AND_HOST, "")
+        path = F.url_decode(replace(encoded, "+", "%2B"))
+        batch_path = F.substring_index("path", "/", self.folder.plain_root.count("/") + 2)
+        block = struct_of(
+            file_name=F.substr("path", F.length(batch_path) + 2),
+            batch_path=batch_path,
+            start=F.col("file_block_start"),
+        )
+        return text.select("value", path.alias("path"), "_metadata.file_block_start").select(
+            F.col("value").alias("line"), batch_path.alias("batch_path"), block.alias("block")
         )
 
 
@@ -128,5 +127,5 @@ class ArchiveLanding:
         return self._batches
 
     def records(self, batch_paths: Sequence[str]) -> DataFrame:
-        chosen = self._files.where(f"batch_path IN ({literals(batch_paths)})")
+        chosen = self._files.where(F.col("batch_path").isin(*batch_paths))
         return archived_records(chosen, self.marker)

@@ -38,11 +38,16 @@ class TableSchema:
         """Whether every earlier column is still in its place."""
         return self.columns[: len(earlier.columns)] == earlier.columns
 
+    def origin(self, column: str) -> str:
+        """Where a column's values come from: system, envelope or payload."""
+        if column in SYSTEM_COLUMNS:
+            return "system"
+        return "envelope" if column in self.envelope_columns else "payload"
+
     @property
     def payload_columns(self) -> list[str]:
         """The columns that hold payload values."""
-        reserved = self.envelope_columns.union(SYSTEM_COLUMNS)
-        return [column for column in self.columns if column not in reserved]
+        return [column for column in self.columns if self.origin(column) == "payload"]
 
     @property
     def late_columns(self) -> tuple[str, ...]:

@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from driftload.frames import from_records, in_parallel, union_all
-from driftload.functions.sql import identifier, literal
+from driftload.functions.columns import quoted
 from driftload.names import entity_table, table_entity
 from driftload.sources.folder import escape_glob
 from driftload.sources.table_schema import TableSchema
@@ -21,7 +22,7 @@ def read_strings(
 ) -> DataFrame:
     """String columns from all Parquet files under ``paths``; ``late`` ones default to ''."""
     if not paths:
-        return from_records(spark, [], ", ".join(f"{identifier(c)} string" for c in columns))
+        return from_records(spark, [], ", ".join(f"{quoted(c)} string" for c in columns))
     schema = StructType(
         [
             StructField(column, StringType(), True, _EMPTY_BY_DEFAULT if column in late else None)
@@ -62,6 +63,11 @@ class Tables(ABC):
         """The tables that hold loaded messages."""
         return [table for table in self.names() if table_entity(table)]
 
+    def entity_schemas(self) -> dict[str, TableSchema]:
+        """Each entity table with its schema."""
+        tables = self.entity_tables()
+        return dict(zip(tables, in_parallel(self.spark, self.schema, tables)))
+
     def entity_rows(
         self, columns: Sequence[str], entities: Iterable[str] | None = None
     ) -> DataFrame:
@@ -77,6 +83,6 @@ class Tables(ABC):
             return read_strings(self.spark, [], [name, *columns])
 
         def labelled(table: str) -> DataFrame:
-            return self.read(table, columns).selectExpr(f"{literal(labels[table])} AS {name}", "*")
+            return self.read(table, columns).select(F.lit(labels[table]).alias(name), "*")
 
         return union_all(in_parallel(self.spark, labelled, labels))

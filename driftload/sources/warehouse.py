@@ -12,9 +12,10 @@ half-written part in sight. The highest ``v<n>`` is current; nothing is ever del
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftload.frames import in_parallel, project
-from driftload.functions.sql import identifier
+from driftload.frames import in_parallel
+from driftload.functions.columns import quoted
 from driftload.sources.catalog import register_table
 from driftload.sources.folder import Folder
 from driftload.sources.scratch import new_path
@@ -112,8 +113,8 @@ class Warehouse(Tables):
         paths = [self.folder.path(part) for part in candidates if self.folder.exists(part)]
         if not paths:
             return read_strings(self.spark, [], ["table_name", *columns])
-        table_name = "element_at(split(_metadata.file_path, '/'), -4) AS table_name"
-        return read_strings(self.spark, paths, columns).selectExpr(table_name, "*")
+        table_name = F.element_at(F.split("_metadata.file_path", "/"), -4).alias("table_name")
+        return read_strings(self.spark, paths, columns).select(table_name, "*")
 
     def superseded(self) -> list[str]:
         """Folders of replaced table versions, which may be archived once no reader needs them."""
@@ -172,6 +173,5 @@ def _conformed(rows: DataFrame, schema: TableSchema) -> DataFrame:
     unknown = types.keys() - set(schema.columns)
     if unknown:
         raise ValueError(f"the table has no column for {sorted(unknown)}")
-    return project(
-        rows, {c: f"string({identifier(c)})" if c in types else "''" for c in schema.columns}
-    )
+    cells = (F.col(quoted(c)).cast("string") if c in types else F.lit("") for c in schema.columns)
+    return rows.select(*cells).toDF(*schema.columns)

@@ -5,7 +5,8 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from driftload.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def _now() -> str:
@@ -23,6 +24,6 @@ class RunStamp:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.run_id):
             raise ValueError(f"run id {self.run_id!r} may hold only letters, digits, '-' and '_'")
 
-    def columns(self) -> dict[str, str]:
-        """The stamp columns with their values as SQL literals."""
-        return {"process__id": literal(self.run_id), "load_date": literal(self.started)}
+    def columns(self) -> dict[str, Column]:
+        """The stamp as constant columns."""
+        return {"process__id": F.lit(self.run_id), "load_date": F.lit(self.started)}

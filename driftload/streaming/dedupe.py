@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import message
 from driftload.operators.dedupe import CONTENT, narrow_stored_keys
-from driftload.operators.messages import good_messages
-from driftload.operators.skew import reusable
+from driftload.operators.messages import only_good, routed
 from driftload.sources.snapshot import FEED_SCHEMA
 from driftload.sources.tables import Tables
 from driftload.streaming.feed_job import FeedJob
@@ -27,16 +26,15 @@ class NewContents(FeedJob):
         self.passed = IncrementTable(self.spark, f"{path}/passed", schema)
 
     def apply(self, rows: DataFrame, increment: str) -> None:
-        first_copies = reusable(
-            good_messages(rows)
-            .selectExpr("*", f"{message.content_key()} AS sha_key")
-            .groupBy("sha_key")
-            .agg(F.expr("min_by(struct(*), msg_seq) AS first"))
-            .selectExpr("first.*")
+        keyed = routed(rows).withColumn("sha_key", message.content_key())
+        first_copies = (
+            only_good(keyed)
+            .groupBy(*CONTENT)
+            .agg(F.min_by(F.struct(*rows.columns), "msg_seq").alias("first"))
         )
-        seen = self.stored.entity_rows(["sha_key"]).union(self.passed.read().select(*CONTENT))
-        unseen = first_copies.join(narrow_stored_keys(seen, first_copies), CONTENT, "left_anti")
-        self.passed.append(unseen, increment)
+        seen = self.stored.entity_rows(["sha_key"]).unionByName(self.passed.read().select(*CONTENT))
+        unseen = first_copies.join(narrow_stored_keys(seen, keyed).distinct(), CONTENT, "left_anti")
+        self.passed.append(unseen.select("first.*", "entity", "sha_key"), increment)
 
     def read(self) -> DataFrame:
         return self.passed.read()

@@ -1,15 +1,16 @@
 """Matching newly created instances with those created for them soon after."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftload.functions import message, payload, times
-from driftload.functions.sql import literal
-from driftload.operators.messages import parsed_messages
+from driftload.operators.messages import routed, with_parsed
 from driftload.operators.skew import lookup
 from driftload.streaming.feed_job import FeedJob
 from driftload.streaming.increments import IncrementTable
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_CREATES_SCHEMA = "increment string, is_first boolean, seq bigint, id string, time decimal(20,6)"
+_MATCHES_SCHEMA = "first_seq bigint, second_seq bigint, id string, wait_seconds bigint"
 
 
 class FollowUps(FeedJob):
@@ -25,61 +26,56 @@ class FollowUps(FeedJob):
     ):
         super().__init__(spark, path)
         self.first, self.second, self.link, self.max_seconds = first, second, link, max_seconds
-        self.creates = IncrementTable(
-            spark,
-            f"{path}/creates",
-            "increment string, is_first boolean, seq bigint, id string, time decimal(20,6)",
-        )
-        self.matches = IncrementTable(
-            spark,
-            f"{path}/matches",
-            "first_seq bigint, second_seq bigint, id string, wait_seconds bigint",
-        )
+        self.creates = IncrementTable(spark, f"{path}/creates", _CREATES_SCHEMA)
+        self.matches = IncrementTable(spark, f"{path}/matches", _MATCHES_SCHEMA)
 
     def apply(self, rows: DataFrame, increment: str) -> None:
         self.creates.append(self._route(rows, increment), increment)
         new = self.creates.read(increment)
-        earliest, latest = new.selectExpr("min(time)", "max(time)").first()
+        earliest, latest = new.select(F.min("time"), F.max("time")).first()
         if earliest is None:
             return
-        near = self.creates.read().where(
-            f"time BETWEEN {earliest - self.max_seconds} AND {latest + self.max_seconds}"
-        )
-        older = near.where(f"increment != {literal(increment)}")
+        in_reach = F.col("time").between(earliest - self.max_seconds, latest + self.max_seconds)
+        near = self.creates.read().where(in_reach)
+        older = near.where(F.col("increment") != increment)
         self.matches.append(self._pairs(new, near).union(self._pairs(older, new)), increment)
 
     def read(self) -> DataFrame:
-        """Every matching pair so far, and a row with nulls for each first that is still unmatched."""
+        """Every matching pair so far, and a row with nulls for each first without a match."""
         matches = self.matches.read()
-        firsts = self.creates.read().where("is_first").selectExpr("seq AS first_seq", "id")
+        firsts = self.creates.read().where("is_first").select(F.col("seq").alias("first_seq"), "id")
         unmatched = firsts.join(matches.select("first_seq").distinct(), "first_seq", "left_anti")
         return matches.unionByName(unmatched, allowMissingColumns=True)
 
     def _route(self, rows: DataFrame, increment: str) -> DataFrame:
-        is_first = f"entity = {literal(self.first)}"
-        linked = f"IF({is_first}, primaryentityid, {payload.string('payload', self.link)})"
+        is_first = F.col("entity") == self.first
+        shared_id = F.when(is_first, F.col("primaryentityid")).otherwise(F.col("links")[self.link])
+        creates = routed(rows.where(message.is_event("create")), self.first, self.second)
         return (
-            parsed_messages(rows.where(message.IS_CREATE), self.first, self.second)
-            .selectExpr(
-                f"{literal(increment)} AS increment",
-                f"{is_first} AS is_first",
-                "msg_seq AS seq",
-                f"explode(array({linked})) AS id",
-                f"{times.seconds_between(_EPOCH, message.CHANGED_AT)} AS time",
+            with_parsed(creates, "links", payload.strings([self.link]))
+            .select(
+                F.lit(increment).alias("increment"),
+                is_first.alias("is_first"),
+                F.col("msg_seq").alias("seq"),
+                shared_id.alias("id"),
+                times.seconds_between(times.epoch(), message.changed_at()).alias("time"),
             )
-            .where("id IS NOT NULL")
+            .where(F.isnotnull("id"))
         )
 
     def _pairs(self, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
-        slot = f"bigint(floor(time / {self.max_seconds}))"
-        firsts = firsts.where("is_first").selectExpr(
-            "id", f"explode(array({slot}, {slot} + 1)) AS slot", "seq AS first_seq", "time AS since"
+        slot = F.floor(F.col("time") / self.max_seconds).cast("bigint")
+        firsts = (
+            firsts.where("is_first")
+            .select("id", F.explode(F.array(slot, slot + 1)), "seq", "time")
+            .toDF("id", "slot", "first_seq", "since")
         )
-        seconds = seconds.where("NOT is_first").selectExpr(
-            "id", f"{slot} AS slot", "seq AS second_seq", "time"
+        seconds = seconds.where(~F.col("is_first")).select(
+            "id", slot.alias("slot"), F.col("seq").alias("second_seq"), "time"
         )
+        wait = F.col("time") - F.col("since")
         return (
             lookup(firsts, seconds, ["id", "slot"], "first_seq", "inner")
-            .where(f"time - since BETWEEN 0 AND {self.max_seconds}")
-            .selectExpr("first_seq", "second_seq", "id", "bigint(time - since) AS wait_seconds")
+            .where(wait.between(0, self.max_seconds))
+            .select("first_seq", "second_seq", "id", wait.cast("bigint").alias("wait_seconds"))
         )

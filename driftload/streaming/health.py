@@ -36,4 +36,4 @@ class HourlyHealth(FeedJob):
 def _newest_counts(counts: DataFrame) -> DataFrame:
     """Running counts only grow, so the greatest is the newest."""
     measures = (column for column in counts.columns if column not in _HOUR)
-    return counts.groupBy(*_HOUR).agg(*(F.expr(f"max({name}) AS {name}") for name in measures))
+    return counts.groupBy(*_HOUR).agg(*(F.max(name).alias(name) for name in measures))

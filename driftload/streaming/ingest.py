@@ -3,9 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftload import names
+from driftload.frames import collect_metadata
+from driftload.operators.batches import audited_paths
 from driftload.operators.envelopes import intake_of_records
 from driftload.operators.skew import lookup
 from driftload.plans.ingest import ingest_named
@@ -45,7 +48,7 @@ class StreamingLoad:
         resumed = Journal(self.warehouse).unfinished(name)
         if not resumed and self.warehouse.has_part(names.LOAD_AUDIT, stamp.run_id):
             return
-        audited = self.warehouse.read(names.LOAD_AUDIT, ["id"]).toDF("batch_path")
+        audited = audited_paths(self.warehouse.read(names.LOAD_AUDIT, ["id"]))
         # Records get their positions first, while the lines are still in file order.
         records = line_records(lines, self.landing.marker)
         fresh = lookup(records, audited, ["batch_path"], "position", "left_anti")
@@ -58,10 +61,8 @@ class StreamingLoad:
         Whether a copy came in the same increment or a later one is chance, so both are 'duplicate'.
         """
         audit = self.warehouse.read(names.LOAD_AUDIT, names.AUDIT_COLUMNS)
-        increments = audit.where(f"startswith(id, '{_AUDIT_PREFIX}')").select("process__id")
-        is_duplicate = f"outcome IN ('{names.DUP_BATCH}', '{names.DUP_TABLE}')"
-        return count_outcomes(
-            written_rows(self.warehouse, [run_id for (run_id,) in increments.collect()]).selectExpr(
-                "entity", f"IF({is_duplicate}, 'duplicate', outcome) AS outcome"
-            )
-        )
+        runs = audit.where(F.col("id").startswith(_AUDIT_PREFIX)).select("process__id")
+        run_ids = [run_id for (run_id,) in collect_metadata(runs, "increments")]
+        written = written_rows(self.warehouse, run_ids)
+        duplicates = [names.DUP_BATCH, names.DUP_TABLE]
+        return count_outcomes(written.replace(duplicates, "duplicate", "outcome"))

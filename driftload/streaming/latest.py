@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.operators.messages import CHANGE_ORDER, INSTANCE, changes, good_messages
+from driftload.operators.messages import CHANGE_ORDER, INSTANCE, changes, only_good
 from driftload.sources.keyed_table import KeyedTable
 from driftload.streaming.feed_job import FeedJob
 
@@ -20,16 +20,14 @@ class LatestMessages(FeedJob):
         self.table = KeyedTable(spark, f"{path}/instances", INSTANCE, _latest, buckets)
 
     def apply(self, rows: DataFrame, increment: str) -> None:
-        entitydata = "IF(is_delete, NULL, entitydata) AS entitydata"
-        self.table.merge(
-            good_messages(changes(rows)).selectExpr(*INSTANCE, *CHANGE_ORDER, entitydata)
-        )
+        entitydata = F.when(~F.col("is_delete"), F.col("entitydata")).alias("entitydata")
+        self.table.merge(only_good(changes(rows)).select(*INSTANCE, *CHANGE_ORDER, entitydata))
 
     def read(self) -> DataFrame:
-        live = self.table.read().where("entitydata IS NOT NULL")
-        return live.select(*INSTANCE, "msg_seq", "changed_at", "entitydata")
+        live = self.table.read().where(F.isnotnull("entitydata"))
+        return live.select("entity", "primaryentityid", "msg_seq", "changed_at", "entitydata")
 
 
 def _latest(messages: DataFrame) -> DataFrame:
-    last = F.expr(f"max(struct({', '.join(CHANGE_ORDER)}, entitydata)) AS last")
-    return messages.groupBy(*INSTANCE).agg(last).selectExpr(*INSTANCE, "last.*")
+    last = F.max(F.struct(*CHANGE_ORDER, "entitydata")).alias("last")
+    return messages.groupBy(*INSTANCE).agg(last).select(*INSTANCE, "last.*")

@@ -1,9 +1,8 @@
 """Alerts for entities and columns that the warehouse does not know yet."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from driftload.operators.drift import message_columns, table_columns
+from driftload.operators.drift import novelties
 from driftload.sources.tables import Tables
 from driftload.streaming.feed_job import FeedJob
 from driftload.streaming.increments import IncrementTable
@@ -12,7 +11,7 @@ _ALERT = ["entity", "alert", "column_name"]
 
 
 class SchemaAlerts(FeedJob):
-    """Raises 'new_table' and 'new_column' alerts, each once, in the increment that first shows it."""
+    """Raises each 'new_table' and 'new_column' alert once, in the first increment to show it."""
 
     def __init__(self, stored: Tables, path: str):
         super().__init__(stored.spark, path)
@@ -21,20 +20,8 @@ class SchemaAlerts(FeedJob):
         self.alerts = IncrementTable(self.spark, f"{path}/alerts", schema)
 
     def apply(self, rows: DataFrame, increment: str) -> None:
-        is_new = "NOT array_contains(coalesce(stored_columns, array()), seen)"
-        candidates = f"""stack(2, 'new_table', '', stored_columns IS NULL,
-            'new_column', seen, {is_new}) AS (alert, column_name, applies)"""
-        novelties = (
-            message_columns(rows, "msg_seq")
-            .groupBy("entity", F.expr("column_name AS seen"))
-            .agg(F.expr("min(msg_seq) AS msg_seq"))
-            .join(table_columns(self.stored), "entity", "left")
-            .selectExpr("entity", "msg_seq", candidates)
-            .where("applies")
-            .groupBy(*_ALERT)
-            .agg(F.expr("min(msg_seq) AS example_seq"))
-        )
-        self.alerts.append(novelties.join(self.alerts.read(), _ALERT, "left_anti"), increment)
+        unraised = novelties(rows, self.stored).join(self.alerts.read(), _ALERT, "left_anti")
+        self.alerts.append(unraised, increment)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
