@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -86,3 +86,8 @@ def in_parallel(
     with ThreadPoolExecutor(settings.PARALLEL_JOBS.of(spark)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, which are run :func:`in_parallel`."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -2,10 +2,32 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache, wraps
+from typing import ParamSpec
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Arguments = ParamSpec("Arguments")
+
+
+def built_once(build: Callable[Arguments, Column]) -> Callable[Arguments, Column]:
+    """Reuse the expression that a function returns for the same hashable arguments.
+
+    Putting a large expression together takes thousands of calls into the JVM.
+    """
+
+    @lru_cache
+    def in_context(_: SparkContext, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reused(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Column:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reused
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often ``body`` uses it.
@@ -26,6 +48,14 @@ def replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def sort_hash(keys: Sequence[str]) -> Column:
+    """A column to put in front of group or window keys whose values begin alike.
+
+    Spark sorts by eight bytes of the first key, and only on a tie compares whole rows.
+    """
+    return F.xxhash64(F.lit(0), *keys)
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name."""
     return [column.alias(name) for name, column in columns.items()]
@@ -64,11 +94,3 @@ def column_map(columns: Sequence[str]) -> Column:
 def quoted(name: str) -> str:
     """A column name in which dots, blanks and backticks are plain characters."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def sql_string(text: str | None) -> str:
-    """A SQL literal for any text. ``${`` is escaped because Spark would expand it."""
-    if text is None:
-        return "CAST(NULL AS STRING)"
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
-    return f"'{escaped}'"

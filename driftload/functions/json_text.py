@@ -13,6 +13,7 @@ A function that takes ``text`` gives null unless the text is exactly one JSON ob
 turns each member's name into its key, and ``only`` restricts the result to some keys.
 """
 
+import re
 import secrets
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -36,11 +37,13 @@ _MEMBERS = "map<string,string>"
 _SEAL = secrets.token_hex(8)
 _SEAL_JSON = f'{{"seal":"{_SEAL}"}}'
 
-# The first two steps give every escaped quote one spelling, so that all quotes get their blank.
-_TAGGING = ((r"\\", r"\u005c"), (r"\u0022", r"\""), ('"', '" '))
+# The long escapes for a quote and for a backslash.
+_LONG_QUOTE = r"\u0022"
+_LONG_BACKSLASH = r"\u005c"
 
-# A string can read "true" or "false" only if the text holds its ending or an escaped letter.
-_QUOTED_BOOLEAN_SIGNS = ('rue"', 'lse"', r"\u006", r"\u007")
+# A string can read "true" or "false" only if the text matches one of these. Searching for each
+# pattern on its own is several times faster than ``contains`` or one pattern with alternatives.
+_QUOTED_BOOLEAN_SIGNS = ('"true"', '"false"', r"\\u00[67]")
 
 # Everything that from_json can make of a value that is no string.
 _NON_STRING = r'(?s)[\[{"].*|true|false|-?[0-9][0-9.E-]*'
@@ -108,10 +111,10 @@ def texts(
     """
 
     def render(found: Column) -> Column:
-        in_doubt = F.array_join(F.map_values(found), "").contains(_SURROGATE)
+        in_doubt = F.exists(F.map_values(found), lambda v: is_container(v) & v.contains(_SURROGATE))
         if spelling != AS_IN_JSON:
             for sign in _QUOTED_BOOLEAN_SIGNS:
-                in_doubt |= text.contains(sign)
+                in_doubt |= text.rlike(sign)
             found = F.transform_values(found, lambda _, value: spelling.of(value, otherwise=value))
         with_tags = tagged(text, rename, only)
         exact = F.transform_values(with_tags, lambda _, value: untag(value, spelling))
@@ -137,9 +140,16 @@ def tagged(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()
     Read a tagged value with :func:`kind`, :func:`string`, :func:`untag`, :func:`to_json`,
     :func:`elements` or :func:`members`.
     """
-    for old, new in _TAGGING:
-        text = replace(text, old, new)
-    return last_wins(_members(text), lambda name: rename(_string_body(name)), only)
+    # Escaped quotes need their blank too, so all are first given the short spelling.
+    respelled = replace(replace(text, r"\\", _LONG_BACKSLASH), _LONG_QUOTE, r"\"")
+    text = F.when(text.rlike(re.escape(_LONG_QUOTE)), respelled).otherwise(text)
+    found = _members(replace(text, '"', '" '))
+    return last_wins(found, lambda name: rename(_string_body(name)), only)
+
+
+def is_container(value: Column) -> Column:
+    """Whether a tagged value is an array or an object."""
+    return value.startswith("{") | value.startswith("[")
 
 
 def kind(value: Column) -> Column:

@@ -4,16 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftload.functions import json_text
-from driftload.functions.columns import let, matches
+from driftload.functions.columns import built_once, let, matches
 
 # What stands between the parts of a hashed text, and the same where a payload may follow.
 KEY_SEPARATOR = "||"
 _SEPARATOR_BEFORE_OBJECT = r"\|\|(?=[ \t\r\n]*\{)"
 
 
-def entity(name: Column | str = "entitylogicalname") -> Column:
+@built_once
+def entity() -> Column:
     """The lower-cased name if it is fit for a table and a path, else null."""
-    lowered = F.lower(name)
+    lowered = F.lower("entitylogicalname")
     return F.when(matches(lowered, "[a-z0-9_]+"), lowered)
 
 
@@ -47,7 +48,8 @@ def content_key() -> Column:
     return digest(key_text("entity", "entitydata"))
 
 
-def hashed_payload(text: Column | str) -> Column:
+@built_once
+def hashed_payload(column: str) -> Column:
     """The raw payload at the end of a hashed text, or null if it is not intact.
 
     Values may hold the separator too, so every place where an object could start is tried, and
@@ -62,7 +64,7 @@ def hashed_payload(text: Column | str) -> Column:
         starts = F.when(F.size(pieces) > 1, F.sequence(F.lit(2), F.size(pieces)))
         return F.aggregate(starts, F.lit(None).cast("string"), try_next)
 
-    return let(F.split(text, _SEPARATOR_BEFORE_OBJECT), longest_object)
+    return let(F.split(column, _SEPARATOR_BEFORE_OBJECT), longest_object)
 
 
 def version(text: Column) -> Column:

@@ -1,16 +1,15 @@
 """Keys and values of the payload in ``entitydata``, as the all-string entity tables see them.
 
 A *key* is a lower-cased top-level name; of equal keys the last wins. A function that reads the
-payload parses it, and gives null unless it is exactly one JSON object.
+payload parses it, and gives null unless it is exactly one JSON object. Naming ``only`` some keys
+spares the work on the others.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftload.functions import json_text
-from driftload.functions.columns import let, struct_of
+from driftload.functions.columns import built_once, let, struct_of
 from driftload.names import FALSE_TEXT, NULL_TEXT, PAYLOAD_PREFIX, SYSTEM_COLUMNS, TRUE_TEXT
 
 _SPELLING = json_text.Spelling(NULL_TEXT, TRUE_TEXT, FALSE_TEXT)
@@ -20,11 +19,13 @@ def _text() -> Column:
     return F.col("entitydata")
 
 
+@built_once
 def is_object() -> Column:
     """Whether the payload is exactly one JSON object; never null."""
     return json_text.is_object(_text())
 
 
+@built_once
 def member_keys() -> Column:
     """The key of each member, in source order, repeats included."""
     return F.transform(json_text.names(_text()), F.lower)
@@ -40,7 +41,8 @@ def column_name(key: Column) -> Column:
     return F.when(key.isin(*SYSTEM_COLUMNS), F.concat(F.lit(PAYLOAD_PREFIX), key)).otherwise(key)
 
 
-def values(only: Collection[str] = (), null_text: str | None = NULL_TEXT) -> Column:
+@built_once
+def values(*only: str, null_text: str | None = NULL_TEXT) -> Column:
     """A map from key to *value text*, the form in which tables store a value.
 
     Strings are unescaped, null and booleans become None, True and False, numbers take their
@@ -51,30 +53,35 @@ def values(only: Collection[str] = (), null_text: str | None = NULL_TEXT) -> Col
 
 def value(key: str) -> Column:
     """The value text of one key; null only if there is no such key."""
-    return values([key])[key]
+    return values(key)[key]
 
 
+@built_once
 def column_values() -> Column:
     """A map from column name to value text."""
     return json_text.texts(_text(), lambda name: column_name(F.lower(name)), spelling=_SPELLING)
 
 
-def strings(only: Collection[str]) -> Column:
+@built_once
+def strings(*only: str) -> Column:
     """A map from those of some keys that are present to their value, null if that is no string."""
     return json_text.strings(_text(), F.lower, only)
 
 
-def tagged(only: Collection[str] = ()) -> Column:
+@built_once
+def tagged(*only: str) -> Column:
     """A map from key to a value that keeps its JSON kind."""
     return json_text.tagged(_text(), F.lower, only)
 
 
-def nested_values(tagged_object: Column) -> Column:
-    """A map from key to value text for an object inside a :func:`tagged` value."""
-    found = json_text.members(tagged_object, F.lower)
+@built_once
+def nested_values(column: str) -> Column:
+    """A map from key to value text for a column of objects from inside :func:`tagged` values."""
+    found = json_text.members(F.col(column), F.lower)
     return F.transform_values(found, lambda _, member: json_text.untag(member, _SPELLING))
 
 
+@built_once
 def leaves() -> Column:
     """The ``path``, such as ``$.products[].code``, and ``depth`` of every leaf at any depth.
 
@@ -104,8 +111,7 @@ def _sort_out(level: Column, found: Column) -> Column:
 
 def _has_children(node: Column) -> Column:
     text = node["value"]
-    is_container = text.startswith("{") | text.startswith("[")
-    return text.isNotNull() & is_container & (F.octet_length(text) > 2)
+    return text.isNotNull() & json_text.is_container(text) & (F.octet_length(text) > 2)
 
 
 def _children(node: Column) -> Column:

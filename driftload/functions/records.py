@@ -1,13 +1,15 @@
 """Cutting raw text, in which messages follow each other with or without line breaks."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import replace
 from driftload.names import RECORD_MARKER
 
 
 def pieces(text: Column, marker: str = RECORD_MARKER) -> Column:
     """The records of a text: cut at CR, at LF and before each marker, without blank pieces."""
-    lines = replace(replace(text, "\r", "\n"), marker, "\n" + marker)
-    return F.filter(F.split(lines, "\n"), lambda piece: piece.rlike(r"[^ \t]"))
+    marked = F.regexp_replace(text, re.escape(marker), "\n$0")
+    lines = F.flatten(F.transform(F.split(marked, "\r"), lambda part: F.split(part, "\n")))
+    return F.filter(lines, lambda piece: piece.rlike(r"[^ \t]"))

@@ -5,3 +5,28 @@ A job takes ``(spark, data_dir)`` and returns its result as a DataFrame. ``data_
 :class:`~driftload.sources.warehouse.Sandbox` or a new folder under ``spark.checkpoint.dir``, unless
 it is given an ``out_dir``.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package by name."""
+    modules = (import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def equivalent_sql(job: str) -> str | None:
+    """DuckDB SQL with the same result as a job, for those that plain SQL can state exactly."""
+    statement = resources.files(__name__) / "sql" / f"{job}.sql"
+    return statement.read_text() if statement.is_file() else None

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from driftload import names
 from driftload.frames import from_records
 from driftload.functions.columns import string_array
+from driftload.operators.dedupe import with_content_key
+from driftload.operators.envelopes import intake_of_feed
 from driftload.operators.profiling import Cells
 from driftload.plans.ingest import ingest, work_off_backlog
 from driftload.plans.maintenance import row_counts
 from driftload.plans.reconcile import count_outcomes, reconcile, stored_report, written_rows
+from driftload.plans.screening import judge
 from driftload.sources.landing import Landing
 from driftload.sources.snapshot import Snapshot
 from driftload.sources.tables import Tables
@@ -65,6 +68,14 @@ def resume_load(landing: Landing, warehouse: Warehouse, before: Tables) -> DataF
     return row_counts(before, tables, "rows_before").join(after, "table_name")
 
 
+def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load of the whole feed would do with each message, without changing any table."""
+    snapshot = Snapshot(spark, data_dir)
+    keyed = with_content_key(intake_of_feed(snapshot.feed()))
+    judged = judge(keyed.select("position", "entity", "defect", "sha_key"), snapshot)
+    return judged.select(F.col("position").alias("msg_seq"), "entity", "outcome")
+
+
 def load_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all pending batches; the stored report of messages read against rows found."""
     snapshot = Snapshot(spark, data_dir)

@@ -60,6 +60,11 @@ def version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missing_versions(snapshot.feed(), stored)
 
 
+def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions sent with different payloads, where a merge has to break a tie between them."""
+    return history.clashing_versions(Snapshot(spark, data_dir).feed())
+
+
 def workorder_account_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work order change with the name that its account had at that moment."""
     feed = Snapshot(spark, data_dir).feed()

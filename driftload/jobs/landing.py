@@ -48,6 +48,11 @@ def envelope_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.infer_envelope_types(_records(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that the sender delivered again unchanged, each with the first file like it."""
+    return batches.repeated_files(Snapshot(spark, data_dir).landing_files())
+
+
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batches repeat each other's messages, as after a re-export by the sender."""
     return batches.overlap(envelopes.intake_of_records(_records(spark, data_dir)))

@@ -8,6 +8,16 @@ from driftload.sources.snapshot import Snapshot
 from driftload.sources.warehouse import Sandbox
 
 
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables exist, how wide and large they are, and when they were last loaded."""
+    return integrity.inventory(Snapshot(spark, data_dir))
+
+
+def column_first_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run that first filled each payload column, before which '' means "not sent yet"."""
+    return profiling.first_fillings(Snapshot(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payload columns are sparse, constant or no longer filled."""
     return profiling.profile_columns(Snapshot(spark, data_dir))
@@ -33,6 +43,11 @@ def duplicate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.trace_duplicates(Snapshot(spark, data_dir))
 
 
+def masked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, such as deletes, that were dropped as duplicates of another kind of event."""
+    return integrity.masked_events(Snapshot(spark, data_dir))
+
+
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound messages of batches recorded as done that never reached their table."""
     snapshot = Snapshot(spark, data_dir)

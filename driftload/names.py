@@ -40,6 +40,7 @@ BAD_RECORDS = "bad_records"
 DUPLICATE_RECORDS = "duplicate_records"
 LOAD_AUDIT = "load_audit"
 LOAD_REPORT = "load_report"
+BOOKKEEPING_TABLES = (BAD_RECORDS, DUPLICATE_RECORDS, LOAD_AUDIT, LOAD_REPORT)
 BAD_RECORD_COLUMNS = ("entitystring", "process__id", "load_date", "reason")
 DUPLICATE_COLUMNS = BAD_RECORD_COLUMNS + ("message__id", "entitylogicalname") + KEY_COLUMNS
 AUDIT_COLUMNS = ("id", "date_", "process__id", "load_date")

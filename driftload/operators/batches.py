@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import message, times
-from driftload.operators.skew import rows_before, scan_in_order
+from driftload.operators.skew import lookup, reusable, rows_before, scan_in_order
 
 _QUEUE_ORDER = ["modified_at", "batch_path"]
 
@@ -61,6 +61,28 @@ def plan_backlog(
     )
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """Every file that is not empty and has exactly the content of an earlier one."""
+    hashed = reusable(
+        files.where(F.col("content") != "").select(
+            "file_id",
+            "batch_path",
+            F.octet_length("content").cast("bigint").alias("bytes"),
+            message.fingerprint("content").alias("content"),
+        )
+    )
+    originals = hashed.groupBy("content").agg(
+        F.min("file_id").alias("first_file_id"),
+        F.min_by("batch_path", "file_id").alias("first_batch_path"),
+        F.count("*").alias("copies"),
+    )
+    return (
+        lookup(hashed, originals.where(F.col("copies") > 1), ["content"], "file_id", "inner")
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .drop("content", "copies")
+    )
+
+
 def overlap(intake: DataFrame) -> DataFrame:
     """For every two batches with content in common: how much, and its share of the smaller one.
 

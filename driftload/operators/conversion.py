@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftload.frames import compute_once
 from driftload.functions import payload
 from driftload.functions.columns import aliased, constant, matches
 from driftload.names import FALSE_TEXT, NULL_TEXT, TRUE_TEXT
@@ -60,9 +61,13 @@ def typed_view(feed: DataFrame, entity: str, columns: Sequence[TypedColumn]) ->
     puts its column into ``failed_columns``; no row is dropped.
     """
     wanted = sorted({key for column in columns for key in column.keys})
-    sent = {column.name: column.sent(F.col("texts")) for column in columns}
+    rows = with_parsed(routed(feed, entity), "texts", payload.values(*wanted))
+    rows = compute_once(rows, "sent", F.array(*(column.sent(F.col("texts")) for column in columns)))
+    sent = {column.name: F.get("sent", place) for place, column in enumerate(columns)}
     typed = {column.name: column.convert(sent[column.name]) for column in columns}
-    failed = (F.when(sent[name].isNotNull() & typed[name].isNull(), name) for name in sorted(typed))
-    return with_parsed(routed(feed, entity), "texts", payload.values(wanted)).select(
-        "msg_seq", *aliased(typed), F.array_compact(F.array(*failed)).alias("failed_columns")
+    failed = (F.when(sent[name].isNotNull() & F.isnull(name), name) for name in sorted(typed))
+    return (
+        rows.select("msg_seq", "sent", *aliased(typed))
+        .withColumn("failed_columns", F.array_compact(F.array(*failed)))
+        .drop("sent")
     )

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once
+from driftload.frames import compute_once, spread
 from driftload.functions import json_text, message, payload, times
-from driftload.functions.columns import aliased, let, string_array, string_map, struct_of
+from driftload.functions.columns import built_once, let, string_array, string_map
 from driftload.operators.messages import for_parsing
 from driftload.stamp import RunStamp
 
@@ -23,9 +23,21 @@ _MAIN_FIELDS = ("messageid", "entitylogicalname", "eventtype", "entitydata")
 _OLD_ROW_INDEX = "columnindex"
 
 
-def with_envelope(records: DataFrame, text: str = "record_text") -> DataFrame:
+def with_envelope(records: DataFrame) -> DataFrame:
     """Add ``envelope``, a map of the record's fields, null unless it is exactly one JSON object."""
-    return compute_once(records, "envelope", json_text.texts(F.col(text)))
+    return compute_once(records, "envelope", _fields_of_record())
+
+
+@built_once
+def _fields_of_record() -> Column:
+    return json_text.texts(F.col("record_text"))
+
+
+@built_once
+def _further_fields(*ignored: str) -> Column:
+    known = sorted({*names.USUAL_FIELDS, *names.SYSTEM_COLUMNS, *ignored})
+    further = F.map_filter("envelope", lambda name, _: ~F.lower(name).isin(known))
+    return json_text.last_wins(further, F.lower)
 
 
 def intake_of_records(
@@ -36,11 +48,9 @@ def intake_of_records(
     The message id is the first of ``id_fields`` with a value; ``ignored`` fields are not passed on.
     """
     envelope = F.col("envelope")
-    known = sorted({*names.USUAL_FIELDS, *names.SYSTEM_COLUMNS, *ignored})
-    further = F.map_filter(envelope, lambda name, _: ~F.lower(name).isin(known))
     fields = {name: envelope[name] for name in (*names.ENVELOPE_COLUMNS, "entitydata")}
     fields["message__id"] = F.coalesce(*(envelope[name] for name in id_fields))
-    fields["extras"] = json_text.last_wins(further, F.lower)
+    fields["extras"] = _further_fields(*ignored)
     return _judged(with_envelope(records).withColumns(fields), envelope.isNull()).drop("envelope")
 
 
@@ -62,8 +72,9 @@ def intake_of_quarantine(quarantined: DataFrame) -> DataFrame:
 
     The quarantine table's own columns are kept beside the intake columns.
     """
-    position = struct_of(load_date=F.col("load_date"), row_no=F.monotonically_increasing_id())
-    records = quarantined.withColumns(
+    # The running id only tells identical texts apart, so the order is the same on every attempt.
+    position = F.struct("load_date", F.xxhash64("entitystring"), F.monotonically_increasing_id())
+    records = spread(quarantined).withColumns(
         {
             "position": position,
             "batch_path": F.lit(names.BAD_RECORDS),
@@ -87,21 +98,22 @@ def _judged(rows: DataFrame, is_corrupt: Column) -> DataFrame:
     return compute_once(rows.withColumn("entity", message.entity()), "defect", defect)
 
 
-def entitystring(stamp: RunStamp) -> Column:
-    """The text that quarantine keeps for an intake row: its stamped envelope, else the record."""
+@built_once
+def entitystring() -> Column:
+    """The text that quarantine keeps for a stamped intake row: its envelope, or else the record."""
     return (
         F.when(F.col("defect") == names.ENVELOPE_BAD, F.col("record_text"))
-        .when(F.isnull("record_text"), _stamped_columns(stamp))
-        .otherwise(_stamped_record(stamp))
+        .when(F.isnull("record_text"), _stamped_columns())
+        .otherwise(_stamped_record())
     )
 
 
-def _stamped_columns(stamp: RunStamp) -> Column:
-    fields = F.struct("entitydata", *names.ENVELOPE_COLUMNS, *aliased(stamp.columns()))
+def _stamped_columns() -> Column:
+    fields = F.struct("entitydata", *names.ENVELOPE_COLUMNS, *names.STAMP_COLUMNS)
     return F.to_json(fields, {"ignoreNullFields": "true"})
 
 
-def _stamped_record(stamp: RunStamp) -> Column:
+def _stamped_record() -> Column:
     """The record's non-null fields with their JSON types, its id renamed and the stamp added."""
 
     def member(name: Column, tagged_value: Column) -> Column:
@@ -114,7 +126,7 @@ def _stamped_record(stamp: RunStamp) -> Column:
             ",",
             F.map_values(F.transform_values(kept, member)),
             member(F.lit("message__id"), F.coalesce(fields["messageid"], fields["message__id"])),
-            F.substr(F.to_json(struct_of(**stamp.columns())), F.lit(2)),
+            F.substr(F.to_json(F.struct(*names.STAMP_COLUMNS)), F.lit(2)),
         )
         return F.concat(F.lit("{"), members)
 
@@ -123,9 +135,9 @@ def _stamped_record(stamp: RunStamp) -> Column:
 
 def stamp_feed(feed: DataFrame, stamp: RunStamp | None = None) -> DataFrame:
     """Every queue message with the run's stamp and the JSON text that quarantine would keep."""
-    stamp = stamp or RunStamp()
-    stamped = stamp.columns() | {"entitystring": _stamped_columns(stamp)}
-    return _with_envelope_columns(feed).select("msg_seq", "message__id", *aliased(stamped))
+    stamped = _with_envelope_columns(feed).withColumns((stamp or RunStamp()).columns())
+    text = _stamped_columns().alias("entitystring")
+    return stamped.select("msg_seq", "message__id", *names.STAMP_COLUMNS, text)
 
 
 def envelope_columns(records: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from driftload.functions import message, payload, times
 from driftload.operators.messages import INSTANCE, routed
-from driftload.operators.skew import lookup, max_before, reusable, scan_in_order, sum_before
+from driftload.operators.skew import (
+    lookup,
+    max_before,
+    reusable,
+    rows_before,
+    scan_in_order,
+    sum_before,
+)
 
 _DAY = ["entity", "arrival_date"]
 
@@ -49,16 +56,7 @@ def volume_alerts(feed: DataFrame, history: int = 8, factor: int = 4) -> DataFra
     A volume ``factor`` times above or below the median of ``history`` batches is a spike or a drop.
     After the first aggregate there is one row per batch and entity, whatever the feed's size.
     """
-    counts = feed.groupBy("batch_id", _entity_or_blank()).count()
-    batch_ids = counts.agg(F.collect_set("batch_id")).scalar()
-    since_first = F.filter("batch_ids", lambda batch: batch >= F.col("first_batch"))
-    expected = (
-        counts.where(F.col("entity") != "")
-        .groupBy("entity")
-        .agg(F.min("batch_id").alias("first_batch"))
-        .withColumn("batch_ids", batch_ids)
-        .select(F.explode(since_first).alias("batch_id"), "entity")
-    )
+    counts = reusable(feed.groupBy("batch_id", _entity_or_blank()).count())
     before = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(-history, -1)
     recent, messages, baseline = F.col("recent"), F.col("messages"), F.col("baseline")
     median = (recent[(history - 1) // 2] + recent[history // 2]) / 2
@@ -68,7 +66,8 @@ def volume_alerts(feed: DataFrame, history: int = 8, factor: int = 4) -> DataFra
         .otherwise("none")
     )
     return (
-        expected.join(counts, ["batch_id", "entity"], "left")
+        _batches_since_first(counts)
+        .join(counts, ["batch_id", "entity"], "left")
         .withColumn("messages", F.coalesce("count", F.lit(0)))
         .withColumn("recent", F.sort_array(F.collect_list(messages).over(before)))
         .withColumn("baseline", F.when(F.size(recent) == history, median))
@@ -76,6 +75,20 @@ def volume_alerts(feed: DataFrame, history: int = 8, factor: int = 4) -> DataFra
     )
 
 
+def _batches_since_first(counts: DataFrame) -> DataFrame:
+    """Each entity with its first batch and all later ones, found by counting back from the last."""
+    batches = counts.select("batch_id", F.bitwise_not("batch_id").alias("reversed")).distinct()
+    numbered = scan_in_order(batches, [], ["reversed"], later=rows_before()).drop("reversed")
+    return (
+        counts.where(F.col("entity") != "")
+        .groupBy("entity")
+        .agg(F.min("batch_id").alias("batch_id"))
+        .join(numbered, "batch_id")
+        .select("entity", F.explode(F.sequence(F.lit(0), "later")).alias("later"))
+        .join(numbered, "later")
+    )
+
+
 def hourly_health(feed: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Messages, broken payloads and late arrivals per hour of change; for a table or a stream."""
     delay = times.seconds_between(message.changed_at(), F.col("enqueued_at"))

@@ -1,7 +1,6 @@
 """From nested payloads to flat string columns."""
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from driftload import names
 from driftload.frames import compute_once
 from driftload.functions import json_text, payload
-from driftload.functions.columns import let, sql_string, string_array
+from driftload.functions.columns import built_once, let, string_array, string_map
 from driftload.operators.messages import for_parsing, routed, with_parsed
 from driftload.sources.table_schema import TableSchema, evolved_entity_schema
 from driftload.stamp import RunStamp
@@ -18,11 +17,11 @@ from driftload.stamp import RunStamp
 
 @dataclass(frozen=True)
 class EntityLayout:
-    """Which envelope fields and payload keys of a run feed which columns of one entity table."""
+    """One entity table's schema, and the column for each envelope field and key of a run."""
 
     schema: TableSchema
-    envelope_sources: dict[str, list[str]]
-    payload_sources: dict[str, list[str]]
+    column_of_field: dict[str, str]
+    column_of_key: dict[str, str]
 
     @classmethod
     def plan(
@@ -30,46 +29,76 @@ class EntityLayout:
     ) -> "EntityLayout":
         """Place a run's names in a table, new or not. A column never changes what it holds."""
         taken = set(current.payload_columns) if current else set()
-        envelope = _by_column(fields, taken, names.ENVELOPE_PREFIX)
-        taken = {*names.SYSTEM_COLUMNS, *envelope, *(current.envelope_columns if current else ())}
-        own = _by_column(keys, taken, names.PAYLOAD_PREFIX)
-        return cls(evolved_entity_schema(current, own, envelope), envelope, own)
+        envelope = {field: _free_name(field, taken, names.ENVELOPE_PREFIX) for field in fields}
+        taken = {*names.SYSTEM_COLUMNS, *envelope.values()}
+        taken.update(current.envelope_columns if current else ())
+        own = {key: _free_name(key, taken, names.PAYLOAD_PREFIX) for key in keys}
+        return cls(evolved_entity_schema(current, own.values(), envelope.values()), envelope, own)
 
     def table_rows(self, loaded: DataFrame, stamp: RunStamp) -> DataFrame:
-        """Rows in the table's shape, from keyed intake rows with a map of value ``texts``.
+        """Rows in the table's shape, from keyed intake rows with a map of value ``texts``."""
+        sent = set(self.column_of_field.values())
+        of_envelope = [column for column in self.schema.columns if column in sent]
+        others = [c for c in self.schema.columns if c not in sent and c not in names.SYSTEM_COLUMNS]
+        constants = stamp.columns() | {
+            "field_columns": string_array(of_envelope),
+            "moved_fields": _moved(self.column_of_field),
+            "key_columns": string_array(others),
+            "moved_keys": _moved(self.column_of_key),
+        }
+        rows = compute_once(loaded.withColumns(constants), "cells", _all_cells())
+        place = {c: i for i, c in enumerate((*names.SYSTEM_COLUMNS, *of_envelope, *others))}
+        # A table can have hundreds of columns, which reach Spark much faster as text.
+        in_order = [f"get(cells, {place[column]})" for column in self.schema.columns]
+        return rows.selectExpr(in_order).toDF(*self.schema.columns)
+
+
+def _free_name(name: str, taken: Collection[str], prefix: str) -> str:
+    while name in taken:
+        name = prefix + name
+    return name
+
+
+def _moved(column_of: Mapping[str, str]) -> Column:
+    return string_map({name: column for name, column in column_of.items() if name != column})
+
+
+@built_once
+def _all_cells() -> Column:
+    """System, envelope and payload cells. Should several keys share a column, the last one wins."""
+
+    def by_column(entries: str, moved: str) -> Column:
+        renamed = json_text.last_wins(F.col(entries), lambda k: F.coalesce(F.col(moved)[k], k))
+        return F.when(F.size(moved) > 0, renamed).otherwise(F.col(entries))
+
+    return F.concat(
+        F.array(*names.SYSTEM_COLUMNS),
+        _cells(by_column("extras", "moved_fields"), F.col("field_columns"), missing=None),
+        _cells(by_column("texts", "moved_keys"), F.col("key_columns")),
+    )
+
 
-        A table can have hundreds of columns, which reach Spark much faster as SQL text.
-        """
-        cells = {name: name for name in names.SYSTEM_COLUMNS}
-        for column, fields in self.envelope_sources.items():
-            cells[column] = _entry_sql("extras", fields, missing=None)
-        for column, keys in self.payload_sources.items():
-            cells[column] = _entry_sql("texts", keys, missing="")
-        in_order = [cells.get(column, "''") for column in self.schema.columns]
-        return loaded.withColumns(stamp.columns()).selectExpr(in_order).toDF(*self.schema.columns)
+def _cells(entries: Column, keys: Column, missing: str | None = "") -> Column:
+    """A map's values for an array of keys.
+
+    One lookup expression per column would make the generated code too long for the JVM to compile.
+    """
 
+    def pick(found: Column, padded: Column) -> Column:
+        def value_of(key: Column) -> Column:
+            return F.get(padded, F.array_position(F.map_keys(found), key).cast("int"))
 
-def _by_column(sources: Iterable[str], taken: Collection[str], prefix: str) -> dict[str, list[str]]:
-    by_column = defaultdict(list)
-    for source in sources:
-        column = source
-        while column in taken:
-            column = prefix + column
-        by_column[column].append(source)
-    return dict(by_column)
+        return F.transform(keys, value_of)
 
+    def with_default(found: Column) -> Column:
+        padded = F.array_prepend(F.map_values(found), F.lit(missing).cast("string"))
+        return let(padded, lambda values: pick(found, values))
 
-def _entry_sql(entries: str, keys: Sequence[str], missing: str | None) -> str:
-    """The entry of a map for a column. Should several keys share the column, the last wins."""
-    listed, default = ", ".join(map(sql_string, keys)), sql_string(missing)
-    if len(keys) == 1:
-        return f"IF(map_contains_key({entries}, {listed}), {entries}[{listed}], {default})"
-    found = f"map_values(map_filter({entries}, (key, _) -> key IN ({listed})))"
-    return f"element_at(array_prepend({found}, {default}), -1)"
+    return let(entries, with_default)
 
 
-def _cell(key: str) -> Column:
-    return F.coalesce(F.col("texts")[key], F.lit(""))
+def _as_columns(cells: str, columns: Iterable[str]) -> list[Column]:
+    return [F.get(cells, place).alias(column) for place, column in enumerate(columns)]
 
 
 def named_values(feed: DataFrame) -> DataFrame:
@@ -82,12 +111,11 @@ def named_values(feed: DataFrame) -> DataFrame:
 def conform(feed: DataFrame, entity: str, schema: TableSchema) -> DataFrame:
     """An entity's payloads in the columns of its table, with the keys that have no column yet."""
     prefixed = {names.PAYLOAD_PREFIX + name: name for name in names.SYSTEM_COLUMNS}
-    keys = {column: prefixed.get(column, column) for column in schema.payload_columns}
-    others = F.sort_array(F.array_except(F.map_keys("texts"), string_array(keys.values())))
-    return with_parsed(routed(feed, entity), "texts", payload.values()).select(
-        "msg_seq",
-        *(_cell(key).alias(column) for column, key in keys.items()),
-        others.alias("other_keys"),
+    keys = string_array(prefixed.get(column, column) for column in schema.payload_columns)
+    others = F.sort_array(F.array_except(F.map_keys("texts"), keys))
+    rows = with_parsed(routed(feed, entity), "texts", payload.values())
+    return compute_once(rows, "cells", _cells(F.col("texts"), keys)).select(
+        "msg_seq", *_as_columns("cells", schema.payload_columns), others.alias("other_keys")
     )
 
 
@@ -100,15 +128,14 @@ def child_rows(feed: DataFrame, entity: str, key: str, child_keys: Sequence[str]
     def as_array(value: Column) -> Column:
         return F.when(value.startswith("["), json_text.elements(value)).otherwise(F.array(value))
 
-    elements = F.posexplode(let(payload.tagged([key])[key], as_array)).alias("place", "child")
+    elements = F.posexplode(let(payload.tagged(key)[key], as_array)).alias("place", "child")
     children = (
         for_parsing(routed(feed, entity))
         .select("msg_seq", "primaryentityid", elements)
         .where(F.col("child").startswith("{"))
     )
-    return compute_once(children, "texts", payload.nested_values(F.col("child"))).select(
-        "msg_seq",
-        (F.col("place") + 1).alias("line_no"),
-        "primaryentityid",
-        *(_cell(name).alias(name) for name in child_keys),
+    cells = _cells(payload.nested_values("child"), string_array(child_keys))
+    line_no = (F.col("place") + 1).alias("line_no")
+    return compute_once(children, "cells", cells).select(
+        "msg_seq", line_no, "primaryentityid", *_as_columns("cells", child_keys)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions import message, payload
-from driftload.functions.columns import let, struct_of
+from driftload.functions.columns import built_once, let, struct_of
 from driftload.names import FALSE_TEXT, NULL_TEXT, TRUE_TEXT
 from driftload.operators.messages import (
     CHANGE_ORDER,
@@ -120,7 +120,7 @@ def likely_renames(feed: DataFrame) -> DataFrame:
     return (
         _LIFE.scan(messages, before=previous(F.col("texts")))
         .where(F.map_keys("before") != F.map_keys("texts"))
-        .select(*INSTANCE, F.inline(_moves(F.col("before"), F.col("texts"))))
+        .select(*INSTANCE, F.inline(_moves()))
         .select(*INSTANCE, F.inline(both_ways))
         .groupBy("entity", "old_key", "new_key")
         .agg(
@@ -132,7 +132,11 @@ def likely_renames(feed: DataFrame) -> DataFrame:
     )
 
 
-def _moves(before: Column, after: Column) -> Column:
+@built_once
+def _moves() -> Column:
+    """The ``source`` and ``target`` key of each move from the values ``before`` to ``texts``."""
+    before, after = F.col("before"), F.col("texts")
+
     def only_in(texts: Column, other: Column) -> Column:
         keys = F.array_except(F.map_keys(texts), F.map_keys(other))
         entries = F.transform(keys, lambda key: struct_of(key=key, text=texts[key]))
@@ -172,6 +176,20 @@ def missing_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def clashing_versions(feed: DataFrame) -> DataFrame:
+    """Version numbers that an instance sent with more than one payload text."""
+    sent = with_parsed(changes(feed), "version", let(payload.value(VERSION_KEY), message.version))
+    return (
+        sent.groupBy("entity", "primaryentityid", "version")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_distinct(message.fingerprint("entitydata")).alias("payloads"),
+            F.min("msg_seq").alias("first_seq"),
+        )
+        .where(F.col("payloads") > 1)
+    )
+
+
 def join_as_of(feed: DataFrame, entity: str, link: str, target: str, attribute: str) -> DataFrame:
     """For each ``entity`` message, an ``attribute`` of the ``target`` that its ``link`` names.
 
@@ -185,7 +203,7 @@ def join_as_of(feed: DataFrame, entity: str, link: str, target: str, attribute:
         F.struct(F.col("msg_seq").alias("target_seq"), "value_text").alias("state"),
     )
     questions = (
-        with_parsed(routed(feed, entity), "target_id", payload.strings([link])[link])
+        with_parsed(routed(feed, entity), "target_id", payload.strings(link)[link])
         .where(F.col("target_id") != "")
         .select("target_id", message.changed_at().alias("changed_at"), "msg_seq")
     )

@@ -1,11 +1,11 @@
 """Checks of what earlier runs stored: against its own hashes, the audit and the raw files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import compute_once, from_records, spread, union_all
-from driftload.functions import message, payload
+from driftload.frames import compute_once, from_records, in_parallel, spread, union_all
+from driftload.functions import json_text, message, payload
 from driftload.functions.columns import column_array, string_array, struct_of
 from driftload.operators.batches import audited_paths
 from driftload.operators.dedupe import CONTENT, narrow_stored_keys, with_content_key
@@ -57,6 +57,29 @@ def _problems() -> Column:
     return F.array_compact(F.concat(of_hash, of_payload))
 
 
+def inventory(tables: Tables) -> DataFrame:
+    """Every table of a warehouse with its width, its size and the runs that wrote to it."""
+    listed = tables.warehouse_tables()
+    widths = (
+        {"table_name": table, "column_count": len(schema.columns)}
+        for table, schema in zip(listed, in_parallel(tables.spark, tables.schema, listed))
+    )
+    contents = (
+        tables.stacked({table: table for table in listed}, "table_name", names.STAMP_COLUMNS)
+        .groupBy("table_name", *names.STAMP_COLUMNS)
+        .count()
+        .groupBy("table_name")
+        .agg(
+            F.sum("count").alias("table_rows"),
+            F.count_distinct("process__id").alias("runs"),
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+        )
+    )
+    described = from_records(tables.spark, widths, "table_name string, column_count int")
+    return described.join(contents, "table_name", "left").fillna(0)
+
+
 def past_runs(tables: Tables) -> DataFrame:
     """Every run that left a row anywhere, with what it wrote and whether it reached the audit."""
     audited = (
@@ -122,6 +145,30 @@ def trace_duplicates(tables: Tables) -> DataFrame:
     )
 
 
+def masked_events(tables: Tables) -> DataFrame:
+    """Quarantined duplicates of a stored content, under an event type that no stored row has.
+
+    The content key ignores the event type, so a delete that repeats the last update's payload is
+    set aside as a duplicate and its instance looks alive.
+    """
+    event = F.lower(json_text.untyped(F.col("entitystring"))["eventtype"])
+    copies = tables.read(names.DUPLICATE_RECORDS, names.DUPLICATE_COLUMNS)
+    set_aside = compute_once(copies, "eventtype", event).select(
+        "sha_key", F.lower("entitylogicalname").alias("entity"), "eventtype", F.lit(1).alias("copy")
+    )
+    stored = narrow_stored_keys(tables.entity_rows(["sha_key", "eventtype"]), copies)
+    per_event = (
+        set_aside.union(stored.select(*CONTENT, F.lower("eventtype"), F.lit(0)))
+        .groupBy(*CONTENT, "eventtype")
+        .agg(F.sum("copy").alias("copies"), F.bool_or(F.col("copy") == 0).alias("is_stored"))
+    )
+    return (
+        per_event.withColumn("has_original", F.max("is_stored").over(Window.partitionBy(*CONTENT)))
+        .where(F.col("has_original") & ~F.col("is_stored") & F.isnotnull("eventtype"))
+        .select("entity", "sha_key", "eventtype", "copies")
+    )
+
+
 def unstored_records(files: DataFrame, tables: Tables) -> DataFrame:
     """Good records of audited batches that their entity's table lacks.
 

@@ -19,7 +19,7 @@ def dangling_links(feed: DataFrame, stored: DataFrame, targets: Mapping[str, str
 
     ``targets`` gives, for each key that holds an id, the entity to which that id belongs.
     """
-    parsed = with_parsed(routed(feed), "links", payload.strings(targets))
+    parsed = with_parsed(routed(feed), "links", payload.strings(*targets))
     messages = reusable(parsed.select(*INSTANCE, "msg_seq", "links"))
     pointed_at = (
         messages.select("entity", "msg_seq", F.explode("links").alias("payload_key", "missing_id"))
@@ -42,7 +42,7 @@ def hierarchy(feed: DataFrame, entity: str, parent_key: str) -> DataFrame:
     """
     place_if_sent = F.when(F.map_contains_key("links", parent_key), F.struct(*CHANGE_ORDER))
     latest = (
-        with_parsed(changes(feed, entity), "links", payload.strings([parent_key]))
+        with_parsed(changes(feed, entity), "links", payload.strings(parent_key))
         .groupBy(F.col("primaryentityid").alias("node"))
         .agg(F.max_by(F.col("links")[parent_key], place_if_sent).alias("claimed"))
     )
@@ -54,7 +54,7 @@ def hierarchy(feed: DataFrame, entity: str, parent_key: str) -> DataFrame:
 
 def merge_groups(feed: DataFrame, stored: DataFrame, entity: str, link_key: str) -> DataFrame:
     """Each id as ``node``, with the smallest id and the size of all that was ever linked to it."""
-    sent = with_parsed(changes(feed, entity), "texts", payload.values([link_key]))
+    sent = with_parsed(changes(feed, entity), "texts", payload.values(link_key))
     own, link = F.col("primaryentityid"), F.col("link")
     # An id without a link is linked to itself, which makes it a group of one.
     edges = (

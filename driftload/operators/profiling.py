@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from driftload.frames import from_records, union_all
 from driftload.functions import times
 from driftload.functions.columns import column_array, matches, struct_of
-from driftload.names import NULL_TEXT
+from driftload.names import NULL_TEXT, STAMP_COLUMNS
 from driftload.operators.conversion import is_real, to_boolean
 from driftload.sources.table_schema import TableSchema
 from driftload.sources.tables import Tables
 
 _COLUMNS_SCHEMA = "column_no int, table_name string, column_name string, ordinal int, origin string"
-_CELLS_SCHEMA = "column_no int, load_date string, value string"
+_CELLS_SCHEMA = "column_no int, process__id string, load_date string, value string"
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 
 # What a value must look like to fit a type, from the most specific type to the least.
@@ -33,7 +33,7 @@ _FITS = {
 class Cells:
     """Chosen columns of all entity tables, as they are at this moment.
 
-    ``columns`` describes each under a ``column_no``; ``rows`` has that number and a ``value``.
+    ``columns`` describes each under a ``column_no``; ``rows`` adds each stamp and ``value``.
     """
 
     def __init__(
@@ -71,8 +71,9 @@ class Cells:
 
 
 def _unpivot(table: DataFrame, columns: Sequence[str], first_no: int) -> DataFrame:
-    cells = table.select("load_date", F.posexplode(column_array(columns)).alias("place", "value"))
-    return cells.select((F.col("place") + first_no).alias("column_no"), "load_date", "value")
+    cells = F.posexplode(column_array(columns)).alias("place", "value")
+    column_no = (F.col("place") + first_no).alias("column_no")
+    return table.select(*STAMP_COLUMNS, cells).select(column_no, *STAMP_COLUMNS, "value")
 
 
 def profile_columns(tables: Tables) -> DataFrame:
@@ -123,3 +124,21 @@ def propose_types(tables: Tables, percent: int = 95) -> DataFrame:
         .withColumn("proposal", proposal)
         .select("table_name", "column_name", "real_values", "proposal.*")
     )
+
+
+def first_fillings(tables: Tables) -> DataFrame:
+    """Per payload column: the first run that stored a value for it, and how many runs did."""
+    cells = Cells(tables)
+    first = F.min(F.struct("load_date", "process__id"))
+    runs = (
+        cells.rows.where(F.col("value") != "")
+        .select("column_no", *STAMP_COLUMNS)
+        .distinct()
+        .groupBy("column_no")
+        .agg(
+            first["process__id"].alias("first_run"),
+            first["load_date"].alias("first_load_date"),
+            F.count_distinct("process__id").alias("runs"),
+        )
+    )
+    return cells.per_column(runs, ["runs"]).drop("column_no", "origin")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.functions.columns import sort_hash
 from driftload.operators.messages import routed, with_values
 
 _KEY = ["entity", "payload_key"]
@@ -25,8 +26,9 @@ def cardinality_summaries(feed: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("value_text"), _HLL_LOG_REGISTERS)
     return (
         with_values(routed(feed))
-        .groupBy("batch_id", *_KEY)
+        .groupBy(sort_hash(["batch_id", *_KEY]), "batch_id", *_KEY)
         .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
+        .select("batch_id", *_KEY, "messages", "sketch")
     )
 
 
@@ -50,7 +52,7 @@ def frequent_values(feed: DataFrame, share: float = 0.05) -> DataFrame:
     top = F.call_function("approx_top_k", F.col("value_text"), at_most, F.lit(_TRACKED_VALUES))
     return (
         with_values(routed(feed))
-        .groupBy(*_KEY)
+        .groupBy(sort_hash(_KEY), *_KEY)
         .agg(F.count("*").alias("key_messages"), top.alias("top"))
         .select("*", F.inline("top").alias("value_text", "count_estimate"))
         .where(F.col("count_estimate") >= threshold * F.col("key_messages"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from driftload import settings
 from driftload.frames import compute_once, is_small
+from driftload.functions.columns import sort_hash
 from driftload.sources.scratch import materialize
 
 # The column that :meth:`Timeline.slice` adds, and its value for a key that is not cut.
@@ -120,21 +121,15 @@ class Timeline:
         """Add :data:`SLICE`: how many sampled rows of its key precede the row."""
         if self.keys and is_small(rows):
             return rows.withColumn(SLICE, F.lit(_WHOLE))
-        place = F.struct(*self.order)
-        fences = (
-            _sample(rows, self.keys, [*self.keys, *self.order], self.order)
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list(place)).alias("_fences"))
-        )
-        sliced = rows.withColumn("_key", _hash(self.keys)).join(F.broadcast(fences), "_key", "left")
-        sliced = sliced.withColumn(SLICE, F.when(F.isnull("_fences"), _WHOLE).otherwise(0))
+        place, passed = F.struct(*self.order), F.col(SLICE)
+        start = F.when(F.size("_fences") > 0, 0).otherwise(_WHOLE)
+        sliced = self._with_fences(rows).withColumn(SLICE, start)
         # A binary search, unrolled so that it stays in generated code and never copies the fences.
-        passed = F.col(SLICE)
         for bit in reversed(range(_sample_size(rows).bit_length())):
             step = 1 << bit
             is_beyond = F.get("_fences", passed + (step - 1)) < place
             sliced = sliced.withColumn(SLICE, F.when(is_beyond, passed + step).otherwise(passed))
-        return compute_once(sliced.drop("_key", "_fences"), SLICE, passed)
+        return compute_once(sliced.drop("_fences"), SLICE, passed)
 
     def scan(self, sliced: DataFrame, by: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per scan to sliced rows. Columns in ``by`` divide the keys further.
@@ -151,6 +146,15 @@ class Timeline:
         scanned = _over(padded, [*keys, SLICE], ["_side", *self.order], scans)
         return scanned.where(F.col("_side") == 0).drop("_side")
 
+    def _with_fences(self, rows: DataFrame) -> DataFrame:
+        """Add the sorted places of the sampled rows of each row's key."""
+        sample = _sample(rows, self.keys, [*self.keys, *self.order], self.order)
+        fences = F.sort_array(F.collect_list(F.struct(*self.order))).alias("_fences")
+        if not self.keys:
+            return rows.withColumn("_fences", sample.agg(fences).scalar())
+        per_key = F.broadcast(sample.groupBy("_key").agg(fences))
+        return rows.join(per_key, _hash(self.keys) == F.col("_key"), "left").drop("_key")
+
     def _stand_ins(self, rows: DataFrame, keys: list[str], scans: Mapping[str, Scan]) -> DataFrame:
         place = F.struct(*self.order)
         summaries = (
@@ -177,10 +181,9 @@ def scan_in_order(
 def _over(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    # Spark sorts by eight bytes of the first column before it compares rows, so a hash leads.
     window = Window.partitionBy("_hash", *keys).orderBy(*order)
     return (
-        rows.withColumn("_hash", _hash(keys))
+        rows.withColumn("_hash", sort_hash(keys))
         .withColumns({name: scan.over(name, window) for name, scan in scans.items()})
         .drop("_hash")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import collect_metadata, in_parallel
+from driftload.frames import collect_metadata, in_parallel, together
 from driftload.functions import message, payload
 from driftload.functions.columns import aliased, string_map
 from driftload.operators import dedupe, drift, quarantine
@@ -79,11 +79,14 @@ def complete_run(
         stored = _keys_of_other_runs(warehouse, filter(None, read), run.stamp)
         judged = dedupe.with_outcome(keyed, stored, rows=sum(read.values()))
         staged = scratch.table(_by_destination(judged, run.stamp, options), "destination")
-        _write_tables(warehouse, staged, run.stamp)
-        tally = collect_metadata(staged.groupBy("batch_path", "outcome").count(), "batches")
+        records, _ = together(
+            warehouse.spark,
+            lambda: _tally(staged),
+            lambda: _write_tables(warehouse, staged, run.stamp),
+        )
     reconcile(warehouse, run.stamp, read)
     Journal(warehouse).commit(run)
-    return RunResult(run, Counter({(batch, outcome): rows for batch, outcome, rows in tally}))
+    return RunResult(run, records)
 
 
 def _with_keys(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> DataFrame:
@@ -111,10 +114,16 @@ def _by_destination(judged: DataFrame, stamp: RunStamp, options: LoadOptions) ->
         ),
         "sha_key2": F.col("sha_key2") if options.batch_wide_keys else key_text,
         "texts": F.when(is_loaded, payload.values(null_text=options.null_text)),
-        "entitystring": F.when(~is_loaded, entitystring(stamp)),
+        "entitystring": F.when(~is_loaded, entitystring()),
     }
     kept = ("batch_path", "outcome", *names.ENVELOPE_COLUMNS, "extras", "sha_key")
-    return judged.select(*kept, *aliased(computed)).hint("rebalance", "destination")
+    stamped = judged.withColumns(stamp.columns())
+    return stamped.select(*kept, *aliased(computed)).hint("rebalance", "destination")
+
+
+def _tally(staged: DataFrame) -> Counter[tuple[str, str]]:
+    counts = collect_metadata(staged.groupBy("batch_path", "outcome").count(), "batches")
+    return Counter({(batch, outcome): records for batch, outcome, records in counts})
 
 
 def _write_tables(warehouse: Warehouse, staged: DataFrame, stamp: RunStamp) -> None:

@@ -41,8 +41,8 @@ def set_aside_duplicates(good: DataFrame, warehouse: Warehouse, stamp: RunStamp)
 
 
 def _set_aside(judged: DataFrame, warehouse: Warehouse, table: str, stamp: RunStamp) -> DataFrame:
-    texts = {"reason": quarantine.reason(), "entitystring": entitystring(stamp)}
-    taken = materialize(judged.withColumns(texts), "set-aside")
+    texts = {"reason": quarantine.reason(), "entitystring": entitystring()}
+    taken = materialize(judged.withColumns(stamp.columns()).withColumns(texts), "set-aside")
     warehouse.append(table, quarantine.table_rows(taken, table, stamp), stamp.run_id)
     return taken
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from driftload.functions.columns import quoted, sql_string
+from driftload.functions.columns import quoted
 from driftload.sources.table_schema import TableSchema
 
 
@@ -15,17 +15,23 @@ def register_table(
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({_definitions(schema.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {sql_string(location)}"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
         )
         return
     known = set(spark.table(name).columns)
     added = tuple(column for column in schema.columns if column not in known)
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_definitions(added)})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(name)
 
 
 def _definitions(columns: tuple[str, ...]) -> str:
     # Names come from payloads, so they travel as string literals rather than as SQL text.
-    return ", ".join(f"IDENTIFIER({sql_string(quoted(c))}) STRING DEFAULT ''" for c in columns)
+    return ", ".join(f"IDENTIFIER({_literal(quoted(c))}) STRING DEFAULT ''" for c in columns)
+
+
+def _literal(text: str) -> str:
+    """A SQL literal for any text. ``${`` is escaped because Spark would expand it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"

@@ -57,7 +57,9 @@ class KeyedTable:
         merged = self.reduce(changes.unionByName(stored))
         version = state["version"] + 1
         draft = self.folder.draft(f"v{version}")
-        bucketed = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        bucketed = merged.withColumn("bucket", bucket)
+        if state["buckets"] > 1:
+            bucketed = bucketed.hint("rebalance", "bucket")
         bucketed.write.parquet(self.folder.path(draft), partitionBy="bucket")
         current = state["current"] | dict.fromkeys(self.folder.names(draft), version)
         schema = merged.schema.jsonValue()

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.sources.folder import Folder, escape_glob
 
+# Small row groups let the next step cut even a modest table into a task per core.
+_WRITE_OPTIONS = {"parquet.block.size": 8 << 20}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,8 +31,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return _write_and_read(rows.sparkSession, rows, path, partition_by)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -45,13 +48,18 @@ class Scratch(Folder):
 
     def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like :func:`materialize`, for rows that are not needed after the block."""
-        path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         # Not through the rows' own session: that of a stream has adaptive execution turned off.
-        return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
+        return _write_and_read(self._spark, rows, self.path(uuid.uuid4().hex), partition_by)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
         self._file_system.delete(self._hadoop_path(""), True)
+
+
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str]
+) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from driftload.frames import from_records, in_parallel, union_all
 from driftload.functions.columns import quoted
-from driftload.names import entity_table, table_entity
+from driftload.names import BOOKKEEPING_TABLES, entity_table, table_entity
 from driftload.sources.folder import escape_glob
 from driftload.sources.table_schema import TableSchema
 
@@ -63,6 +63,10 @@ class Tables(ABC):
         """The tables that hold loaded messages."""
         return [table for table in self.names() if table_entity(table)]
 
+    def warehouse_tables(self) -> list[str]:
+        """The entity tables, followed by the other tables that loads write."""
+        return [*self.entity_tables(), *(t for t in self.names() if t in BOOKKEEPING_TABLES)]
+
     def entity_schemas(self) -> dict[str, TableSchema]:
         """Each entity table with its schema."""
         tables = self.entity_tables()

@@ -52,7 +52,7 @@ class FollowUps(FeedJob):
         shared_id = F.when(is_first, F.col("primaryentityid")).otherwise(F.col("links")[self.link])
         creates = routed(rows.where(message.is_event("create")), self.first, self.second)
         return (
-            with_parsed(creates, "links", payload.strings([self.link]))
+            with_parsed(creates, "links", payload.strings(self.link))
             .select(
                 F.lit(increment).alias("increment"),
                 is_first.alias("is_first"),

@@ -3,3 +3,11 @@
 They share no code with the library. Each takes a :class:`tests.bruteforce.data.Data` and returns
 the job's rows as tuples, in the job's column order.
 """
+
+from tests.bruteforce import feed, instances, loads, stored
+
+
+def version_of(job: str):
+    """The plain-Python version of a job, or None if its result is not fixed."""
+    versions = (getattr(module, job, None) for module in (feed, instances, loads, stored))
+    return next(filter(None, versions), None)

@@ -168,10 +168,11 @@ class Data:
     def stored(self, entity):
         return self.rows(f"stored_{entity}") if entity in self.entities else []
 
+    def names(self, table):
+        return pq.read_schema(self.folder / f"{table}.parquet").names
+
     def columns(self, entity):
-        if entity not in self.entities:
-            return []
-        return pq.read_schema(self.folder / f"stored_{entity}.parquet").names
+        return self.names(f"stored_{entity}") if entity in self.entities else []
 
     def payload_columns(self, entity):
         return [column for column in self.columns(entity) if column not in SYSTEM]

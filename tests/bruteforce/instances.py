@@ -234,3 +234,12 @@ def stream_workorder_bookings(data):
         ]
         for seq, wait in matches or [(None, None)]:
             yield m.msg_seq, seq, m.primaryentityid, wait
+
+
+def version_conflicts(data):
+    for instance, messages in data.instances.items():
+        texts = ((m.texts.get("versionnumber", ""), m) for m in messages)
+        sent = [(int(text), m) for text, m in texts if re.fullmatch("[0-9]{1,18}", text)]
+        for version, found in grouped(sent, lambda pair: pair[0]).items():
+            if (payloads := len({m.entitydata for _, m in found})) > 1:
+                yield *instance, version, len(found), payloads, min(m.msg_seq for _, m in found)

@@ -4,7 +4,15 @@ import json
 from collections import Counter
 from itertools import combinations
 
-from tests.bruteforce.data import LEADING, SYSTEM, field_text, grouped, lowered, record
+from tests.bruteforce.data import (
+    LEADING,
+    SYSTEM,
+    field_text,
+    grouped,
+    lowered,
+    parse_object,
+    record,
+)
 
 RUN_ID, STARTED = "00000000-0000-1000-8000-000000000001", "2025-05-01 06:00:00"
 REJECTS = {
@@ -220,3 +228,32 @@ def replay_bad_records(data):
         stored = len(data.by_key.get((entity, key), ()))
         first = min(copy.load_date for copy in copies)
         yield key, entity, len(copies), first, "dup_table" if stored else "loaded", stored or 1
+
+
+def classify_messages(data):
+    return [(m.msg_seq, m.entity, outcome) for m, outcome in run(data.feed, set(data.by_key))]
+
+
+def resent_files(data):
+    files = sorted(data.rows("landing_files"), key=lambda file: file["file_id"])
+    for content, (first, *again) in grouped(files, lambda file: file["content"]).items():
+        for file in again if content else ():
+            size = len(content.encode())
+            yield file["file_id"], file["batch_path"], size, first["file_id"], first["batch_path"]
+
+
+def quarantine_bad_records(data):
+    """With each stamped envelope as :func:`unstamped` gives it."""
+    for r in (r for r in data.records if r.defect):
+        fields = {name: value for name, value in r.envelope.items() if value is not None}
+        renamed = {"message__id" if name == "messageid" else name: v for name, v in fields.items()}
+        text = r.text if r.corrupt else unstamped(json.dumps(renamed))
+        yield r.file_id, r.record_no, REJECTS[r.defect], r.messageid, text
+
+
+def unstamped(text):
+    """An envelope in one spelling, without the stamp that differs from run to run."""
+    fields = parse_object(text)
+    if fields is None:
+        return text
+    return json.dumps(fields | {"process__id": "", "load_date": ""}, sort_keys=True)

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from tests.bruteforce.data import column_texts, grouped, parse_object, sha
+from tests.bruteforce.data import column_texts, grouped, parse_object, record, sha
 from tests.bruteforce.feed import instant
 
 INTEGER = "-?(0|[1-9][0-9]{0,17})"
@@ -122,3 +122,31 @@ def duplicate_lineage(data):
         same = sum(message is not None and row["message__id"] == message for row in copies)
         runs = len({row["process__id"] for row in copies})
         yield *key, len(copies), runs, bool(original), run, message, same
+
+
+def table_inventory(data):
+    others = ("bad_records", "duplicate_records", "load_audit")
+    for table in (*(f"stored_{entity}" for entity in data.entities), *others):
+        rows = data.rows(table)
+        dates = sorted(row["load_date"] for row in rows) or [None]
+        runs = {row["process__id"] for row in rows}
+        yield table, len(data.names(table)), len(rows), len(runs), dates[0], dates[-1]
+
+
+def column_first_runs(data):
+    for table, column, rows in columns(data):
+        stamps = {(row["load_date"], row["process__id"]) for row in rows if row[column]}
+        date, run = min(stamps, default=(None, None))
+        runs = len({run for _, run in stamps})
+        yield table, column, data.names(table).index(column) + 1, run, date, runs
+
+
+def masked_events(data):
+    masked = Counter()
+    for row in data.rows("duplicate_records"):
+        content = row["entitylogicalname"].lower(), row["sha_key"]
+        stored = {r["eventtype"] and r["eventtype"].lower() for r in data.by_key.get(content, ())}
+        event = record(row["entitystring"]).eventtype
+        if stored and event is not None and event.lower() not in stored:
+            masked[(*content, event.lower())] += 1
+    return [(*event, copies) for event, copies in masked.items()]

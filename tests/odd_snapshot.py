@@ -142,6 +142,13 @@ def build(folder: Path, seed: int = 7) -> Path:
     return folder
 
 
+def emptied(snapshot: Path, folder: Path) -> Path:
+    """Write the tables of a snapshot into ``folder`` without any of their rows."""
+    for table in snapshot.glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return folder
+
+
 class _Maker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)

@@ -1,5 +1,7 @@
-"""What the test modules share: a session, and comparing results without regard to order."""
+"""What the test modules share: sessions, raw input, and comparing rows in any order."""
 
+import json
+import os
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -8,6 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload import settings
+from driftload.sources.warehouse import Warehouse
+
+# Tiny jobs never run long enough to repay the optimising compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def start_session(folder: Path) -> SparkSession:
@@ -19,7 +25,7 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -36,6 +42,7 @@ def treating_all_as_large(spark: SparkSession) -> SparkSession:
     large = spark.newSession()
     large.conf.set(settings.SMALL_INPUT_BYTES.key, "-1")
     large.conf.set(settings.SAMPLE_STRIDE.key, "3")
+    large.conf.set(settings.BROADCAST_KEYS.key, "100")
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return large
 
@@ -46,6 +53,35 @@ def run_together(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
         return {name: pool.submit(task) for name, task in tasks.items()}
 
 
+def envelope(entity: str | None, payload: dict | str | None, **fields) -> str:
+    """A raw record as a sender writes it. A dict becomes the payload's JSON text."""
+    entitydata = json.dumps(payload) if isinstance(payload, dict) else payload
+    return json.dumps({"entitydata": entitydata, "entitylogicalname": entity} | fields)
+
+
+def land(root: Path, batch: str, *files: str) -> None:
+    """Add a batch folder with one text file per argument, newer than all batches so far."""
+    folder = root / batch
+    folder.mkdir(parents=True)
+    for number, content in enumerate(files):
+        (folder / f"file-{number:03}.json").write_bytes(content.encode())
+    modified = 1_743_500_000 + 60 * len(list(root.iterdir()))
+    os.utime(folder, (modified, modified))
+
+
+class FaultyWarehouse(Warehouse):
+    """Fails to write one table, or writes it without its rows."""
+
+    def __init__(self, sound: Warehouse, table: str, silently: bool = False):
+        super().__init__(sound.spark, sound.folder.root)
+        self.table, self.silently = table, silently
+
+    def append(self, table, rows, part, schema=None):
+        if table == self.table and not self.silently:
+            raise OSError("disk full")
+        super().append(table, rows.limit(0) if table == self.table else rows, part, schema)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     """Both hold the same rows equally often, in any order."""
     found = Counter(map(_frozen, actual.collect() if isinstance(actual, DataFrame) else actual))
