@@ -15,9 +15,9 @@ from driftload.functions.columns import constant
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Below the first size a shuffle costs more than it saves. Spark cuts no file finer than the second.
+# Below the first size a shuffle costs more than it saves. The second is a usual Parquet row group.
 _SPREAD_FROM_BYTES = 1 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -69,14 +69,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Hand rows to all cores before parsing, if their files are too small to be split that far."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SPREAD_FROM_BYTES <= input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(cores, *row_id)
-    return rows
+def spread(scanned: DataFrame, *row_id: str) -> DataFrame:
+    """Hand rows to all cores before parsing, if their files have too few row groups to do so.
+
+    Large input is never shuffled for this. For a middling size, a job that reads no column finds
+    out how many tasks get any rows.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if not _SPREAD_FROM_BYTES <= input_bytes(scanned) < cores * _ROW_GROUP_BYTES:
+        return scanned
+    if is_small(scanned) or scanned.select(F.spark_partition_id()).distinct().count() <= cores / 2:
+        return scanned.repartition(cores, *row_id)
+    return scanned
 
 
 def in_parallel(

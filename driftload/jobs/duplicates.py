@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload.functions import message
 from driftload.operators import dedupe
 from driftload.operators.key_filter import KeyFilter
-from driftload.operators.messages import for_parsing, only_good, routed
+from driftload.operators.messages import only_good, routed
 from driftload.sources.scratch import new_path
 from driftload.sources.snapshot import Snapshot
 
@@ -19,7 +19,7 @@ def content_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_keys_batch_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good message's older key, over all columns that its batch has for its entity."""
-    messages = for_parsing(routed(Snapshot(spark, data_dir).feed()))
+    messages = routed(Snapshot(spark, data_dir).feed())
     keyed = dedupe.with_batch_wide_key(messages, ["batch_id", "entity"], "msg_seq")
     return keyed.select("msg_seq", "key_count", "sha_key2", "sha_key")
 
@@ -45,6 +45,13 @@ def stored_key_filter(spark: SparkSession, data_dir: str, out_dir: str | None =
     return key_filter.screen(keyed.select("msg_seq", "entity", "sha_key"), "msg_seq")
 
 
+def masked_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, such as deletes, that a load would drop as duplicates of another kind of event."""
+    snapshot = Snapshot(spark, data_dir)
+    stored = snapshot.entity_rows(["sha_key", "eventtype"])
+    return dedupe.events_lost_as_copies(snapshot.feed(), stored)
+
+
 def reformatted_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats that the content key misses because spacing, key order, case or escapes differ."""
     return dedupe.reformatted_copies(Snapshot(spark, data_dir).feed())
@@ -52,4 +59,4 @@ def reformatted_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids that occur more than once, as redeliveries or reused for other content."""
-    return dedupe.repeated_ids(Snapshot(spark, data_dir).feed())
+    return dedupe.repeated_ids(Snapshot(spark, data_dir).feed(for_parsing=False))

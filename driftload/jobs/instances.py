@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.frames import input_bytes
 from driftload.names import entity_table
 from driftload.operators import history, links
 from driftload.operators.messages import in_arrival_order
 from driftload.plans.current_state import CurrentState
-from driftload.sources.keyed_table import buckets_for
 from driftload.sources.scratch import new_path, write_table
 from driftload.sources.snapshot import Snapshot
 
@@ -28,11 +26,9 @@ def upsert_current_state(
 ) -> DataFrame:
     """Start a current-state table from the warehouse and catch up with the feed; that table."""
     snapshot = Snapshot(spark, data_dir)
-    feed = snapshot.feed()
-    buckets = buckets_for(input_bytes(feed) + input_bytes(snapshot.entity_rows(["sha_key"])))
-    state = CurrentState(spark, out_dir or new_path(spark, "current-state"), buckets)
+    state = CurrentState(spark, out_dir or new_path(spark, "current-state"))
     state.start_from(snapshot)
-    for increment in in_arrival_order(feed, increments):
+    for increment in in_arrival_order(snapshot.feed(), increments):
         state.merge_feed(increment)
     return state.read().drop("attributes")
 

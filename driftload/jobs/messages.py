@@ -29,12 +29,12 @@ def stamp_messages(
     spark: SparkSession, data_dir: str, stamp: RunStamp | None = REPEATABLE_STAMP
 ) -> DataFrame:
     """Every message as stamped JSON text. ``stamp=None`` draws a new id and start time."""
-    return envelopes.stamp_feed(Snapshot(spark, data_dir).feed(), stamp)
+    return envelopes.stamp_feed(Snapshot(spark, data_dir).feed(for_parsing=False), stamp)
 
 
 def index_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless index over all messages, ordered by entity name and checked to be unique."""
-    feed = Snapshot(spark, data_dir).feed().select("msg_seq", "entitylogicalname")
+    feed = Snapshot(spark, data_dir).feed(for_parsing=False).select("msg_seq", "entitylogicalname")
     indexed = materialize(routing.with_row_index(feed), "index")
     routing.require_unique(indexed, "columnindex")
     return indexed
@@ -42,7 +42,7 @@ def index_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_entity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each entity's messages to a folder of its own; what each folder received."""
-    feed = Snapshot(spark, data_dir).feed()
+    feed = Snapshot(spark, data_dir).feed(for_parsing=False)
     return routing.destination_totals(routing.fan_out(feed, out_dir or new_path(spark, "routed")))
 
 

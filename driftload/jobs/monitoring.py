@@ -9,12 +9,12 @@ from driftload.sources.snapshot import Snapshot
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst delay per entity and day, and the messages that came out of order."""
-    return feed_health.arrival_lags(Snapshot(spark, data_dir).feed())
+    return feed_health.arrival_lags(Snapshot(spark, data_dir).feed(for_parsing=False))
 
 
 def batch_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches in which an entity's volume jumps or collapses, as in a bulk import or an outage."""
-    return feed_health.volume_alerts(Snapshot(spark, data_dir).feed())
+    return feed_health.volume_alerts(Snapshot(spark, data_dir).feed(for_parsing=False))
 
 
 def approx_key_cardinality(
@@ -28,7 +28,7 @@ def approx_key_cardinality(
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload size quantiles per entity, for sizing loads and spotting oversized messages."""
-    return sketches.size_quantiles(Snapshot(spark, data_dir).feed())
+    return sketches.size_quantiles(Snapshot(spark, data_dir).feed(for_parsing=False))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

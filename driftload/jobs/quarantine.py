@@ -50,7 +50,7 @@ def quarantine_by_rule(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Pass the feed through :data:`FEED_RULES`, one after another; where each message ended up."""
     snapshot = Snapshot(spark, data_dir)
     warehouse, run_id = Sandbox(snapshot, out_dir), RunStamp().run_id
-    kept = snapshot.feed()
+    kept = snapshot.feed(for_parsing=False)
     parts = [f"{run_id}-rule-{number}" for number in range(len(FEED_RULES))]
     for rule, part in zip(FEED_RULES, parts):
         kept = screening.set_aside_by_rules(

@@ -23,7 +23,7 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick preview of the keys and their frequencies, from a tenth of the messages."""
-    return discovery.sampled_key_counts(Snapshot(spark, data_dir).feed())
+    return discovery.sampled_key_counts(Snapshot(spark, data_dir).feed(for_parsing=False))
 
 
 def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,6 @@ def duplicate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.trace_duplicates(Snapshot(spark, data_dir))
 
 
-def masked_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, such as deletes, that were dropped as duplicates of another kind of event."""
-    return integrity.masked_events(Snapshot(spark, data_dir))
-
-
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound messages of batches recorded as done that never reached their table."""
     snapshot = Snapshot(spark, data_dir)

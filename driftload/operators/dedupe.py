@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload import names, settings
@@ -123,6 +123,33 @@ def check_against_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def events_lost_as_copies(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per content, the event types that were sent but that no row would have after a load.
+
+    The content key ignores the event type, so a delete that repeats the last update's payload is
+    set aside as a duplicate, and its instance looks alive.
+    """
+    event = F.lower("eventtype").alias("eventtype")
+    sent = reusable(with_content_key(only_good(routed(feed))).select(*CONTENT, event, "msg_seq"))
+    known = narrow_stored_keys(stored, sent).select(*CONTENT, event)
+    per_event = (
+        sent.unionByName(known, allowMissingColumns=True)
+        .groupBy(*CONTENT, "eventtype")
+        .agg(
+            F.count("msg_seq").alias("messages"),
+            F.min("msg_seq").alias("first_seq"),
+            F.bool_or(F.isnull("msg_seq")).alias("is_stored"),
+        )
+    )
+    content = Window.partitionBy(*CONTENT)
+    comes_later = F.col("first_seq") > F.min("first_seq").over(content)
+    return (
+        per_event.withColumn("is_copy", F.max("is_stored").over(content) | comes_later)
+        .where(F.col("is_copy") & ~F.col("is_stored") & F.isnotnull("eventtype"))
+        .select("entity", "sha_key", "eventtype", "messages", "first_seq")
+    )
+
+
 def reformatted_copies(feed: DataFrame) -> DataFrame:
     """Messages with equal keys and values that were sent in more than one spelling."""
     canonical = F.to_json(F.map_from_entries(F.sort_array(F.map_entries("texts"))))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.functions import json_text, payload
-from driftload.functions.columns import let, matches, struct_of
+from driftload.functions.columns import let, matches
 from driftload.names import SYSTEM_COLUMNS
-from driftload.operators.messages import for_parsing, routed, with_parsed
+from driftload.operators.messages import routed, with_parsed
 from driftload.operators.skew import reusable, rows_before, scan_in_order
 
 
@@ -68,7 +68,7 @@ def leaf_paths(feed: DataFrame) -> DataFrame:
         return F.arrays_zip(paths, leaves["depth"])
 
     return (
-        for_parsing(routed(feed))
+        routed(feed)
         .select("entity", F.inline(let(payload.leaves(), tallies)).alias("json_path", "depth"))
         .groupBy("entity", "json_path")
         .agg(
@@ -86,7 +86,7 @@ def key_problems(feed: DataFrame) -> DataFrame:
     varies = F.min(F.array_min("spellings")) != F.max(F.array_max("spellings"))
     spellings = let(json_text.names(F.col("entitydata")), _grouped_by_key)
     return (
-        for_parsing(routed(feed))
+        routed(feed)
         .select("entity", F.explode(spellings).alias("spellings"))
         .groupBy("entity", "spellings")
         .count()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftload.frames import collect_metadata, from_records
 from driftload.functions import json_text, payload
 from driftload.names import table_entity
-from driftload.operators.messages import for_parsing, routed, with_parsed
+from driftload.operators.messages import routed, with_parsed
 from driftload.sources.tables import Tables
 
 
@@ -111,7 +111,7 @@ def column_history(feed: DataFrame) -> DataFrame:
 def type_drift(feed: DataFrame) -> DataFrame:
     """The keys that were sent with more than one JSON kind, with the span of each kind."""
     return (
-        for_parsing(routed(feed))
+        routed(feed)
         .select("entity", "msg_seq", F.explode(payload.tagged()).alias("payload_key", "value"))
         .where(F.isnotnull("value"))
         .groupBy("entity", "payload_key", json_text.kind(F.col("value")).alias("json_kind"))

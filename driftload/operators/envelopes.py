@@ -14,7 +14,6 @@ from driftload import names
 from driftload.frames import compute_once, spread
 from driftload.functions import json_text, message, payload, times
 from driftload.functions.columns import built_once, let, string_array, string_map
-from driftload.operators.messages import for_parsing
 from driftload.stamp import RunStamp
 
 _MAIN_FIELDS = ("messageid", "entitylogicalname", "eventtype", "entitydata")
@@ -56,7 +55,7 @@ def intake_of_records(
 
 def intake_of_feed(feed: DataFrame) -> DataFrame:
     """Intake rows for queue messages, in the order of ``msg_seq``."""
-    rows = _with_envelope_columns(for_parsing(feed)).select(
+    rows = _with_envelope_columns(feed).select(
         F.col("msg_seq").alias("position"),
         F.col("batch_id").cast("string").alias("batch_path"),
         F.lit(None).cast("string").alias("record_text"),

@@ -13,6 +13,7 @@ from driftload.operators.skew import (
     scan_in_order,
     sum_before,
 )
+from driftload.sources.scratch import materialize
 
 _DAY = ["entity", "arrival_date"]
 
@@ -56,7 +57,7 @@ def volume_alerts(feed: DataFrame, history: int = 8, factor: int = 4) -> DataFra
     A volume ``factor`` times above or below the median of ``history`` batches is a spike or a drop.
     After the first aggregate there is one row per batch and entity, whatever the feed's size.
     """
-    counts = reusable(feed.groupBy("batch_id", _entity_or_blank()).count())
+    counts = materialize(feed.groupBy("batch_id", _entity_or_blank()).count(), "volumes")
     before = Window.partitionBy("entity").orderBy("batch_id").rowsBetween(-history, -1)
     recent, messages, baseline = F.col("recent"), F.col("messages"), F.col("baseline")
     median = (recent[(history - 1) // 2] + recent[history // 2]) / 2

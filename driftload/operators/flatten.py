@@ -10,7 +10,7 @@ from driftload import names
 from driftload.frames import compute_once
 from driftload.functions import json_text, payload
 from driftload.functions.columns import built_once, let, string_array, string_map
-from driftload.operators.messages import for_parsing, routed, with_parsed
+from driftload.operators.messages import routed, with_parsed
 from driftload.sources.table_schema import TableSchema, evolved_entity_schema
 from driftload.stamp import RunStamp
 
@@ -104,7 +104,7 @@ def _as_columns(cells: str, columns: Iterable[str]) -> list[Column]:
 def named_values(feed: DataFrame) -> DataFrame:
     """One row per good message and column, with its value text."""
     cells = F.explode(payload.column_values()).alias("column_name", "value_text")
-    rows = for_parsing(routed(feed)).select("msg_seq", "entity", cells)
+    rows = routed(feed).select("msg_seq", "entity", cells)
     return rows.select("msg_seq", "column_name", "entity", "value_text")
 
 
@@ -130,7 +130,7 @@ def child_rows(feed: DataFrame, entity: str, key: str, child_keys: Sequence[str]
 
     elements = F.posexplode(let(payload.tagged(key)[key], as_array)).alias("place", "child")
     children = (
-        for_parsing(routed(feed, entity))
+        routed(feed, entity)
         .select("msg_seq", "primaryentityid", elements)
         .where(F.col("child").startswith("{"))
     )

@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for seed in count():
             merged_into = _merge_targets(scratch.table(_lowest_neighbours(edges, seed)))
             merges.append(merged_into)
-            edges = scratch.table(_contract(edges, merged_into))
+            edges = scratch.table(_edges_between_groups(edges, merged_into))
             if edges.isEmpty():
                 break
         # From the smallest graph back to the largest, so that each pass is joined only once.
@@ -106,7 +106,7 @@ def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("beyond", "target").alias("target"))
 
 
-def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+def _edges_between_groups(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     ends = edges.where(F.col("a") != F.col("b"))
     ends = lookup(ends, merged_into.toDF("a", "group_a"), ["a"], "b")
     ends = lookup(ends, merged_into.toDF("b", "group_b"), ["b"], "a")

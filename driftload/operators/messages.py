@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.frames import compute_once, spread
+from driftload.frames import compute_once
 from driftload.functions import json_text, message, payload
 from driftload.functions.columns import matches
 
@@ -30,26 +30,21 @@ def changes(feed: DataFrame, *entities: str) -> DataFrame:
     )
 
 
-def for_parsing(messages: DataFrame) -> DataFrame:
-    """The same messages, on enough tasks to keep all cores busy."""
-    return spread(messages, "msg_seq")
-
-
 def with_parsed(messages: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add something read from the payload, and keep the messages for which it is not null."""
-    return compute_once(for_parsing(messages), name, parsed).where(F.isnotnull(name))
+    return compute_once(messages, name, parsed).where(F.isnotnull(name))
 
 
 def only_good(messages: DataFrame) -> DataFrame:
     """The routed messages that are good, for work that does not look inside the payload."""
-    judged = compute_once(for_parsing(messages), "is_good", payload.is_object())
+    judged = compute_once(messages, "is_good", payload.is_object())
     return judged.where("is_good").drop("is_good")
 
 
 def with_values(messages: DataFrame) -> DataFrame:
     """One row per good message and ``payload_key``, with its ``value_text``."""
     values = F.explode(payload.values()).alias("payload_key", "value_text")
-    return for_parsing(messages).select("*", values)
+    return messages.select("*", values)
 
 
 def in_arrival_order(feed: DataFrame, increments: int) -> list[DataFrame]:
@@ -70,4 +65,4 @@ def payload_verdicts(feed: DataFrame) -> DataFrame:
         .when(json_text.is_value(text), "not_object")
         .otherwise("malformed")
     )
-    return for_parsing(feed).select("msg_seq", verdict.alias("verdict"))
+    return feed.select("msg_seq", verdict.alias("verdict"))

@@ -149,11 +149,12 @@ class Timeline:
     def _with_fences(self, rows: DataFrame) -> DataFrame:
         """Add the sorted places of the sampled rows of each row's key."""
         sample = _sample(rows, self.keys, [*self.keys, *self.order], self.order)
-        fences = F.sort_array(F.collect_list(F.struct(*self.order))).alias("_fences")
+        places = F.sort_array(F.collect_list(F.struct(*self.order)))
+        fences = sample.groupBy("_key").agg(places.alias("_fences"))
         if not self.keys:
-            return rows.withColumn("_fences", sample.agg(fences).scalar())
-        per_key = F.broadcast(sample.groupBy("_key").agg(fences))
-        return rows.join(per_key, _hash(self.keys) == F.col("_key"), "left").drop("_key")
+            return rows.withColumn("_fences", fences.drop("_key").scalar())
+        same_key = _hash(self.keys) == F.col("_key")
+        return rows.join(F.broadcast(fences), same_key, "left").drop("_key")
 
     def _stand_ins(self, rows: DataFrame, keys: list[str], scans: Mapping[str, Scan]) -> DataFrame:
         place = F.struct(*self.order)

@@ -21,8 +21,8 @@ from driftload.sources.tables import Tables
 class CurrentState:
     """One row per instance: ``version``, ``sha_key``, ``is_deleted`` and its ``attributes``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
-        self.table = KeyedTable(spark, path, INSTANCE, _winners, buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, _winners)
 
     def start_from(self, tables: Tables) -> None:
         """Merge in the rows of all entity tables."""

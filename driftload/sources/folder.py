@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,7 +65,7 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Write a small file so that readers see the old content or the new, never a part."""
-        draft, target = self._hadoop_path(self.draft(relative)), self._hadoop_path(relative)
+        draft, target = self._hadoop_path(_draft_name(relative)), self._hadoop_path(relative)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -72,18 +74,20 @@ class Folder:
         if not self._file_system.rename(draft, target):
             self._rename_over(draft, target)
 
-    def draft(self, relative: str) -> str:
-        """An unused hidden name beside ``relative``, to be written and then published."""
-        parent, separator, _ = relative.rpartition("/")
-        return f"{parent}{separator}_draft-{uuid.uuid4().hex}"
+    @contextmanager
+    def drafting(self, relative: str) -> Iterator[str]:
+        """A hidden path to write to, which is renamed to ``relative`` if the block succeeds."""
+        draft = _draft_name(relative)
+        yield self.path(draft)
+        self.rename(draft, relative)
 
-    def publish(self, draft: str, relative: str) -> None:
-        """Give a finished draft its name, which must be free."""
-        target = self._hadoop_path(relative)
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._hadoop_path(new)
         if self._file_system.exists(target):
-            raise FileExistsError(self.path(relative))
-        if not self._file_system.rename(self._hadoop_path(draft), target):
-            raise OSError(f"could not rename {self.path(draft)} to {self.path(relative)}")
+            raise FileExistsError(self.path(new))
+        if not self._file_system.rename(self._hadoop_path(old), target):
+            raise OSError(f"could not rename {self.path(old)} to {self.path(new)}")
 
     def _hadoop_path(self, relative: str):
         return self._path_class(self.path(relative))
@@ -102,3 +106,8 @@ class Folder:
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context.getFileContext(target.toUri(), self._conf).rename(source, target, options)
+
+
+def _draft_name(relative: str) -> str:
+    parent, separator, _ = relative.rpartition("/")
+    return f"{parent}{separator}_draft-{uuid.uuid4().hex}"

@@ -1,100 +1,79 @@
 """A Parquet table with one row per key, into which changes are merged."""
 
 import json
-import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftload.frames import input_bytes, is_small
 from driftload.sources.folder import Folder, escape_glob
 
-_BUCKET_BYTES = 1 << 30
-_STATE_FILE = "_state.json"
+_BASE = "base"
+_SCHEMA_FILE = "_schema.json"
 
-
-def buckets_for(expected_bytes: int) -> int:
-    """A number of buckets that suits a table of about that size."""
-    return max(1, math.ceil(expected_bytes / _BUCKET_BYTES))
+# Changes wait beside the table until they are this many, or this share of its size.
+_MAX_WAITING = 50
+_MAX_WAITING_SHARE = 0.2
 
 
 class KeyedTable:
-    """Rows hashed by ``keys`` into bucket folders; a merge rewrites only the buckets it touches.
+    """The newest folder ``v<n>`` holds the table's ``base`` and the changes that wait beside it.
 
-    ``reduce`` turns any rows into one per key and must give the same when it sees a row twice, so
-    a merge can be repeated safely. Each merge writes a new ``v<n>`` folder, which readers see only
-    once it is complete. ``buckets`` counts only when the table is created.
+    Rewriting a large table for every small increment would cost far more than the increment. Small
+    changes are therefore stored as they come, applied on reading, and folded into a new base once
+    they add up. ``reduce`` turns any rows into one per key and must give the same when it sees a
+    row twice, so a merge can be repeated safely.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
-        buckets: int = 1,
-    ):
+    def __init__(self, spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.keys = keys
         self.reduce = reduce
-        self._initial = {"version": 0, "buckets": buckets, "current": {}, "schema": None}
 
     def read(self) -> DataFrame:
         """The table as the last merge left it."""
-        state = self._state()
-        if state["schema"] is None:
+        versions = self._versions()
+        if not versions:
             raise LookupError(f"nothing has been merged into {self.folder.root} yet")
-        return self._read(state, state["current"])
+        rows = self._rows(versions[-1])
+        return rows if self.folder.names(versions[-1]) == [_BASE] else self.reduce(rows)
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert or update the keys that ``changes`` has."""
-        state = self._state()
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["buckets"]))
-        affected = self._affected(state, changes.select(bucket))
-        stored = self._read(state, affected) if affected else changes.limit(0)
-        merged = self.reduce(changes.unionByName(stored))
-        version = state["version"] + 1
-        draft = self.folder.draft(f"v{version}")
-        bucketed = merged.withColumn("bucket", bucket)
-        if state["buckets"] > 1:
-            bucketed = bucketed.hint("rebalance", "bucket")
-        bucketed.write.parquet(self.folder.path(draft), partitionBy="bucket")
-        current = state["current"] | dict.fromkeys(self.folder.names(draft), version)
-        schema = merged.schema.jsonValue()
-        state = state | {"version": version, "current": current, "schema": schema}
-        self.folder.write_text(f"{draft}/{_STATE_FILE}", json.dumps(state))
-        self.folder.publish(draft, f"v{version}")
+        """Insert or update the keys that ``changes`` has. Readers see all of it or nothing."""
+        versions = self._versions()
+        if not versions:
+            self.folder.write_text(_SCHEMA_FILE, self.reduce(changes).schema.json())
+            self._write(changes, "v0", _BASE)
+        elif self._can_wait(changes, versions[-1]):
+            self._write(changes, f"{versions[-1]}/changes-{len(self.folder.names(versions[-1]))}")
+        else:
+            merged = self._rows(versions[-1]).unionByName(changes)
+            self._write(merged, f"v{_number(versions[-1]) + 1}", _BASE)
 
     def superseded(self) -> list[str]:
-        """Bucket folders that later merges have replaced, which may be archived."""
-        current = self._state()["current"]
-        return [
-            self.folder.path(f"{version}/{bucket}")
-            for version in self.folder.names()
-            for bucket in self.folder.names(version)
-            if version != f"v{current[bucket]}"
-        ]
-
-    @staticmethod
-    def _affected(state: dict, buckets: DataFrame) -> set[str]:
-        """The stored bucket folders into which changes fall."""
-        names = set(state["current"])
-        if len(names) > 1:
-            names &= {f"bucket={number}" for (number,) in buckets.distinct().collect()}
-        return names
-
-    def _read(self, state: dict, buckets: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        if not buckets:
-            return self.spark.createDataFrame([], schema)
-        paths = (self.folder.path(f"v{state['current'][name]}/{name}") for name in buckets)
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True)
-
-    def _state(self) -> dict:
-        versions = [int(name.removeprefix("v")) for name in self.folder.names()]
-        if not versions:
-            return self._initial
-        return json.loads(self.folder.read_text(f"v{max(versions)}/{_STATE_FILE}"))
+        """Folders that later merges have replaced, which may be archived."""
+        return [self.folder.path(version) for version in self._versions()[:-1]]
+
+    def _can_wait(self, changes: DataFrame, version: str) -> bool:
+        stored = self._rows(version)
+        if is_small(stored) or len(self.folder.names(version)) > _MAX_WAITING:
+            return False
+        base_bytes = input_bytes(self._rows(f"{version}/{_BASE}"))
+        return input_bytes(stored) + input_bytes(changes) <= base_bytes * (1 + _MAX_WAITING_SHARE)
+
+    def _write(self, rows: DataFrame, target: str, subfolder: str = "") -> None:
+        with self.folder.drafting(target) as draft:
+            self.reduce(rows).write.parquet(f"{draft}/{subfolder}")
+
+    def _rows(self, relative: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
+        path = escape_glob(self.folder.path(relative))
+        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+    def _versions(self) -> list[str]:
+        return sorted(self.folder.names(), key=_number)
+
+
+def _number(version: str) -> int:
+    return int(version.removeprefix("v"))

@@ -39,7 +39,7 @@ def split_files(files: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
 
 def archived_records(files: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
     """The records of archived files, ready to be parsed."""
-    return spread(split_files(files, marker), "file_id", "record_no").select(
+    return split_files(spread(files, "file_id"), marker).select(
         F.struct("file_id", "record_no").alias("position"), "batch_path", "record_text"
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftload.frames import spread
 from driftload.sources.folder import Folder, escape_glob
 from driftload.sources.landing import ArchiveLanding
 from driftload.sources.table_schema import TableSchema
@@ -40,9 +41,10 @@ class Snapshot(Tables):
         name = table + _SUFFIX
         return [self._folder.path(name)] if self._folder.exists(name) else []
 
-    def feed(self) -> DataFrame:
-        """The queue feed, whose envelopes are columns already."""
-        return self._typed("crm_messages", FEED_SCHEMA)
+    def feed(self, for_parsing: bool = True) -> DataFrame:
+        """The queue feed, whose envelopes are columns already; on all cores if ``for_parsing``."""
+        messages = self._typed("crm_messages", FEED_SCHEMA)
+        return spread(messages, "msg_seq") if for_parsing else messages
 
     def landing_batches(self) -> DataFrame:
         """The listing of the landing area, one row per batch folder."""

@@ -75,9 +75,8 @@ class Warehouse(Tables):
         self.publish(table, schema)
         target = f"{self._current(table)}/{part}"
         if not self.folder.exists(target):
-            draft = self.folder.draft(target)
-            _conformed(rows, schema).write.parquet(self.folder.path(draft))
-            self.folder.publish(draft, target)
+            with self.folder.drafting(target) as draft:
+                _conformed(rows, schema).write.parquet(draft)
         self._register(table, schema)
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -86,10 +85,8 @@ class Warehouse(Tables):
         Readers switch over only when the new version is complete, and the old one stays in place.
         """
         schema = self.schema(table) or TableSchema(tuple(rows.columns))
-        target = f"{table}/v{self._version(table) + 1}"
-        draft = self.folder.draft(target)
-        _conformed(rows, schema).write.parquet(self.folder.path(f"{draft}/{_REWRITTEN_PART}"))
-        self.folder.publish(draft, target)
+        with self.folder.drafting(f"{table}/v{self._version(table) + 1}") as draft:
+            _conformed(rows, schema).write.parquet(f"{draft}/{_REWRITTEN_PART}")
         self.publish(table, schema)
         self._register(table, schema)
 

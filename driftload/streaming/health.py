@@ -21,7 +21,7 @@ class HourlyHealth(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.counts = KeyedTable(spark, f"{path}/counts", _HOUR, _newest_counts)
+        self.counts = KeyedTable(spark, f"{path}/counts", _newest_counts)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return hourly_health(feed)

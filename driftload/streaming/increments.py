@@ -59,9 +59,8 @@ class IncrementTable:
     def append(self, rows: DataFrame, increment: str) -> None:
         """Add an increment's rows, unless an earlier attempt did."""
         if not self.folder.exists(increment):
-            draft = self.folder.draft(increment)
-            rows.write.parquet(self.folder.path(draft))
-            self.folder.publish(draft, increment)
+            with self.folder.drafting(increment) as draft:
+                rows.write.parquet(draft)
 
     def read(self, increment: str = "") -> DataFrame:
         """All rows so far, or those of one increment."""

@@ -15,9 +15,9 @@ class LatestMessages(FeedJob):
     not see. It keeps a late, older message from reviving the instance.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/instances", INSTANCE, _latest, buckets)
+        self.table = KeyedTable(spark, f"{path}/instances", _latest)
 
     def apply(self, rows: DataFrame, increment: str) -> None:
         entitydata = F.when(~F.col("is_delete"), F.col("entitydata")).alias("entitydata")

@@ -189,7 +189,8 @@ class Data:
 
     @cached_property
     def feed(self):
-        return sorted((Message(**row) for row in self.rows("crm_messages")), key=lambda m: m.msg_seq)
+        messages = (Message(**row) for row in self.rows("crm_messages"))
+        return sorted(messages, key=lambda m: m.msg_seq)
 
     @cached_property
     def good(self):
@@ -199,7 +200,8 @@ class Data:
     def instances(self):
         """The good messages of each ``(entity, id)``, in change order."""
         named = (message for message in self.good if message.primaryentityid is not None)
-        return grouped(sorted(named, key=lambda m: m.order), lambda m: (m.entity, m.primaryentityid))
+        in_order = sorted(named, key=lambda m: m.order)
+        return grouped(in_order, lambda m: (m.entity, m.primaryentityid))
 
     @cached_property
     def records(self):

@@ -176,6 +176,18 @@ def dedupe_against_tables(data):
         yield m.msg_seq, m.entity, m.key, bool(dates), min(dates, default=None)
 
 
+def masked_events(data):
+    def lower(event):
+        return event and event.lower()
+
+    for content, copies in grouped(data.good, lambda m: (m.entity, m.key)).items():
+        stored = {lower(row["eventtype"]) for row in data.by_key.get(content, ())}
+        kept = stored or {lower(copies[0].eventtype)}
+        for event, found in grouped(copies, lambda m: lower(m.eventtype)).items():
+            if event is not None and event not in kept:
+                yield *content, event, len(found), found[0].msg_seq
+
+
 def reformatted_duplicates(data):
     for alike in grouped(data.good, lambda m: (m.entity, frozenset(m.texts.items()))).values():
         if (spellings := len({m.entitydata for m in alike})) > 1:

@@ -22,8 +22,8 @@ TARGETS = {
 def candidates(data):
     """``(version, is_stored, is_delete, sha_key)`` of every versioned row, per instance."""
     rows = [
-        (entity, row["primaryentityid"], row["versionnumber"], True, row["eventtype"], row["sha_key"])
-        for entity, row in data.all_stored
+        (entity, r["primaryentityid"], r["versionnumber"], True, r["eventtype"], r["sha_key"])
+        for entity, r in data.all_stored
     ] + [
         (m.entity, m.primaryentityid, m.texts.get("versionnumber"), False, m.eventtype, m.key)
         for m in data.good
@@ -77,7 +77,8 @@ def attribute_changes(data):
         last = {}
         for m in messages:
             for key, text in m.texts.items():
-                if key in last and last[key][1] != text and key not in ("versionnumber", "modifiedon"):
+                is_tracked = key not in ("versionnumber", "modifiedon")
+                if is_tracked and key in last and last[key][1] != text:
                     yield m.msg_seq, key, *instance, *last[key], text
                 last[key] = m.msg_seq, text
 
@@ -104,7 +105,8 @@ def workorder_account_as_of(data):
     for m in data.good:
         if m.entity == "workorder" and (account := m.string("serviceaccount")):
             states = reversed(data.instances.get(("account", account), []))
-            match = next((s for s in states if s.changed_at <= m.changed_at and "name" in s.texts), None)
+            earlier = (s for s in states if s.changed_at <= m.changed_at and "name" in s.texts)
+            match = next(earlier, None)
             yield m.msg_seq, account, match and match.msg_seq, match and match.texts["name"]
 
 
@@ -153,7 +155,8 @@ def components(edges):
 
 def merged_contact_groups(data):
     links = [(row["primaryentityid"], row["masterid"]) for row in data.stored("contact")]
-    links += [(m.primaryentityid, m.texts.get("masterid")) for m in data.good if m.entity == "contact"]
+    contacts = (m for m in data.good if m.entity == "contact")
+    links += [(m.primaryentityid, m.texts.get("masterid")) for m in contacts]
     edges = ((a, a if b in (None, "", "None") else b) for a, b in links if a is not None)
     return [(node, min(group), len(group)) for node, group in components(edges).items()]
 

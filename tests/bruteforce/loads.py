@@ -87,7 +87,8 @@ def ingest_restart(data):
     added = destinations(run(data.records_of(data.pending[:3]), set(data.by_key)))
     added["load_audit"] = len(data.pending[:3])
     given = [f"stored_{entity}" for entity in data.entities]
-    before = {t: len(data.rows(t)) for t in (*given, "bad_records", "duplicate_records", "load_audit")}
+    given += ["bad_records", "duplicate_records", "load_audit"]
+    before = {table: len(data.rows(table)) for table in given}
     return [(t, before.get(t, 0), before.get(t, 0) + added[t]) for t in {*before, *added}]
 
 
@@ -199,7 +200,8 @@ def envelope_schema(data):
         values = [value for *_, value in found if value is not None]
         types = set(map(type_of, values))
         mixed = "double" if types == {"bigint", "double"} else "string"
-        yield *group, len(found), len(found) - len(values), types.pop() if len(types) == 1 else mixed
+        inferred = types.pop() if len(types) == 1 else mixed
+        yield *group, len(found), len(found) - len(values), inferred
 
 
 def batch_overlap(data):
@@ -212,15 +214,17 @@ def batch_overlap(data):
 
 
 def sound_rejects(data):
-    rejects = (record(r["entitystring"], load_date=r["load_date"]) for r in data.rows("bad_records"))
+    rows = data.rows("bad_records")
+    rejects = (record(row["entitystring"], load_date=row["load_date"]) for row in rows)
     return grouped((r for r in rejects if not r.defect), lambda r: (r.entity, r.key))
 
 
 def audit_completeness(data):
     rejected = set(sound_rejects(data))
     for r in data.records:
-        if r.batch_path in data.audited and not r.defect and (r.entity, r.key) not in data.by_key:
-            yield r.file_id, r.record_no, r.batch_path, r.entity, r.key, (r.entity, r.key) in rejected
+        content = r.entity, r.key
+        if r.batch_path in data.audited and not r.defect and content not in data.by_key:
+            yield r.file_id, r.record_no, r.batch_path, *content, content in rejected
 
 
 def replay_bad_records(data):

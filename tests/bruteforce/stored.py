@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from tests.bruteforce.data import column_texts, grouped, parse_object, record, sha
+from tests.bruteforce.data import column_texts, grouped, parse_object, sha
 from tests.bruteforce.feed import instant
 
 INTEGER = "-?(0|[1-9][0-9]{0,17})"
@@ -59,7 +59,7 @@ def hashed_payload(text):
 
 def rekey_stored_tables(data):
     for entity in data.entities:
-        payloads = [(row["sha_key"], hashed_payload(row["sha_key2"])) for row in data.stored(entity)]
+        payloads = [(r["sha_key"], hashed_payload(r["sha_key2"])) for r in data.stored(entity)]
         keys = [(old, sha(f"{entity}||{payload}") if payload else "") for old, payload in payloads]
         with_key = Counter(new for _, new in keys if new)
         for (old, new), rows in Counter(keys).items():
@@ -139,14 +139,3 @@ def column_first_runs(data):
         date, run = min(stamps, default=(None, None))
         runs = len({run for _, run in stamps})
         yield table, column, data.names(table).index(column) + 1, run, date, runs
-
-
-def masked_events(data):
-    masked = Counter()
-    for row in data.rows("duplicate_records"):
-        content = row["entitylogicalname"].lower(), row["sha_key"]
-        stored = {r["eventtype"] and r["eventtype"].lower() for r in data.by_key.get(content, ())}
-        event = record(row["entitystring"]).eventtype
-        if stored and event is not None and event.lower() not in stored:
-            masked[(*content, event.lower())] += 1
-    return [(*event, copies) for event, copies in masked.items()]

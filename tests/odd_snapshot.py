@@ -90,6 +90,8 @@ LINKS = {
     "reportedbycontact": "contact",
     "workorder": "workorder",
 }
+EVENT_TYPES = ["Create", "create", "Update"] * 3 + ["Delete", "DELETE", "", None]
+SEPARATORS = ["", " ", "\n", "\r\n", "\r"]
 UNFIT_NAMES = [None, "", "work order", "../account", "account\n", "übersicht"]
 FURTHER_FIELDS = {
     "depth": [1, "2", None],
@@ -135,7 +137,8 @@ def build(folder: Path, seed: int = 7) -> Path:
     maker = _Maker(seed)
     feed = [maker.message(number) for number in range(700)]
     landed = [maker.message(number) for number in range(160)] + feed[:20]
-    tables = {"crm_messages": feed} | maker.landing(landed) | maker.warehouse(feed[::5] + landed[::4])
+    tables = {"crm_messages": feed} | maker.landing(landed)
+    tables |= maker.warehouse(feed[::5] + landed[::4])
     for name, rows in tables.items():
         maker.random.shuffle(rows)
         write_table(folder / f"{name}.parquet", rows)
@@ -171,7 +174,8 @@ class _Maker:
             elif key not in LINKS and self.chance(0.7):
                 members[key] = self.pick(VALUES[key])
         members["phone" if self.chance(1 - number / 700) else "new_phone"] = f'"+00 {instance}"'
-        members["versionnumber"] = self.pick([str(number // 20)] * 8 + ['"007"', "-1", "1.0", "null"])
+        versions = [str(number // 20)] * 8 + ['"007"', "-1", "1.0", "null"]
+        members["versionnumber"] = self.pick(versions)
         spelled = (f'"{self.pick([k] * 9 + [k.title()])}":{v}' for k, v in members.items())
         return "{" + self.pick([",", ", "]).join(spelled) + "}"
 
@@ -196,7 +200,7 @@ class _Maker:
             "enqueued_at": arrived,
             "messageid": self.pick([f"m{number}"] * 9 + [None, "", f"m{number - 1}", "m1"]),
             "entitylogicalname": self.pick(UNFIT_NAMES) if self.chance(0.06) else name,
-            "eventtype": self.pick(["Create", "create", "Update"] * 3 + ["Delete", "DELETE", "", None]),
+            "eventtype": self.pick(EVENT_TYPES),
             "primaryentityid": self.pick([instance] * 20 + [None, "", "12"]),
             "operationcreatedon": None if self.chance(0.05) else changed,
             "entitydata": data,
@@ -225,7 +229,7 @@ class _Maker:
         days = [0, 1, 2, 2, 3, 4, 5]
         records = [self.record(message) for message in messages]
         files = [
-            (self.pick([*paths[:5], "/in/unlisted"]), self.pick(["", " ", "\n", "\r\n", "\r"]).join(part))
+            (self.pick([*paths[:5], "/in/unlisted"]), self.pick(SEPARATORS).join(part))
             for part in (records[start : start + 6] for start in range(0, len(records), 6))
         ]
         files += [("/in/blank", ""), ("/in/blank", " \t\r\n\n"), ("bare", files[0][1])]
@@ -235,8 +239,8 @@ class _Maker:
                 for path, day in zip(paths, days)
             ],
             "landing_files": [
-                {"file_id": 7 * n - 20, "batch_path": path, "modified_at": START, "content": content}
-                for n, (path, content) in enumerate(files)
+                {"file_id": 7 * n - 20, "batch_path": path, "modified_at": START, "content": text}
+                for n, (path, text) in enumerate(files)
             ],
             "load_audit": [
                 {"id": path, "date_": "2025-03-01", "process__id": run, "load_date": started}

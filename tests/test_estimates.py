@@ -121,8 +121,8 @@ def test_entity_model_does_as_well_as_looking_up_the_key_set(data, rows_of):
 
     by_role = grouped((m for m in data.feed if m.is_object), role)
     rows = {row.msg_seq: row for row in rows_of(messages.learn_entity_routing)}
-    asked = by_role["unrouted"] + by_role["holdout"]
-    assert_same_rows([r[:3] for r in rows.values()], [(m.msg_seq, role(m), m.entity) for m in asked])
+    asked = [(m.msg_seq, role(m), m.entity) for m in by_role["unrouted"] + by_role["holdout"]]
+    assert_same_rows([row[:3] for row in rows.values()], asked)
     assert all(0 <= row.confidence <= 1 for row in rows.values())
 
     seen = grouped(by_role["training"], lambda m: frozenset(m.values))

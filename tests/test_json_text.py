@@ -15,8 +15,9 @@ from tests.bruteforce.stored import hashed_payload
 from tests.odd_snapshot import BAD_PAYLOADS, ODD_PAYLOADS
 
 # Made-up texts that try to close the wrapper in which a payload is parsed.
-BREAKOUTS = ['{}]}', '{}],"items":[{}', '1],"items":[{},{}', '{}],"corrupt":null,"x":[{}', "{},"]
-PIECES = ["a", "B", " ", '"', '" ', "\\", "\n", "true", "false", "é", "🔧", "{", "]", "||", "1", "uD"]
+BREAKOUTS = ["{}]}", '{}],"items":[{}', '1],"items":[{},{}', '{}],"corrupt":null,"x":[{}', "{},"]
+PIECES = ["a", "B", " ", '"', '" ', "\\", "\n", "true", "false"]
+PIECES += ["é", "🔧", "{", "]", "||", "1", "uD"]
 
 
 def random_value(rng, depth):
@@ -103,7 +104,7 @@ def test_the_payload_at_the_end_of_a_hashed_text(spark, sound):
 
 def test_records_are_cut_at_line_breaks_and_before_markers(spark):
     rng = random.Random(4)
-    parts = ['{"entitydata":', '{\\"entitydata\\":', "\r", "\n", " ", "\t", "\x85", "\x0b", "x", "$0"]
+    parts = ['{"entitydata":', '{\\"entitydata\\":', *"\r\n \t\x85\x0bx", "$0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(500)]
     for row in evaluate(spark, texts, pieces=records.pieces(F.col("entitydata"))):
         assert row.pieces == plain.split(row.entitydata)

@@ -112,7 +112,8 @@ def test_tables_grow_without_rewriting_old_files(spark, landing, landing_dir, tm
         assert_same_rows(cells, [("Ada", "1", *[""] * 8), ("Bo", "", *added.values())])
     published = list((tmp_path / "warehouse/schema/stored_account").iterdir())
     assert [file.name for file in published] == ["stored_account.avsc"]
-    assert [field["name"] for field in json.loads(published[0].read_text())["fields"]] == table.columns
+    fields = json.loads(published[0].read_text())["fields"]
+    assert [field["name"] for field in fields] == table.columns
 
 
 @pytest.mark.parametrize("table", ["stored_contact", names.LOAD_AUDIT])

@@ -78,7 +78,7 @@ def test_replay_leaves_only_unsound_rows_and_loads_nothing_twice(sandbox, data):
 
 
 def test_current_state_ignores_the_order_and_repetition_of_merges(spark, odd_dir, data, tmp_path):
-    snapshot, state = Snapshot(spark, str(odd_dir)), CurrentState(spark, str(tmp_path), buckets=3)
+    snapshot, state = Snapshot(spark, str(odd_dir)), CurrentState(spark, str(tmp_path))
     early, late = in_arrival_order(snapshot.feed(), 2)
     state.merge_feed(late)
     state.start_from(snapshot)

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from driftload.jobs import all_jobs
 from driftload.operators import dedupe
+from driftload.operators.skew import SLICE
 
 # Jobs that are one lazy plan, and how often that may scan payloads when keys are hot.
 PAYLOAD_SCANS = {
@@ -36,7 +38,11 @@ def plan_of(capsys):
 @pytest.mark.parametrize("job", PAYLOAD_SCANS)
 def test_work_stays_in_the_jvm_and_on_many_tasks(large, odd_dir, plan_of, job):
     plan = plan_of(all_jobs()[job](large, str(odd_dir)))
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
+    # Numbering all rows takes a running sum over the slices. Nothing else may go to one task.
+    for step, next_step in pairwise(plan.split("\n\n")):
+        if "SinglePartition" in next_step:
+            assert re.search(rf"Keys \[1\]: \[{SLICE}#", step)
     assert len(re.findall("ReadSchema: .*entitydata", plan)) == PAYLOAD_SCANS[job]
 
 

@@ -25,7 +25,7 @@ JOBS = {
     "dedupe": NewContents,
     "alerts": SchemaAlerts,
     "health": lambda stored, path: HourlyHealth(stored.spark, path),
-    "latest": lambda stored, path: LatestMessages(stored.spark, path, buckets=3),
+    "latest": lambda stored, path: LatestMessages(stored.spark, path),
     "bookings": lambda stored, path: FollowUps(
         stored.spark, path, "workorder", "booking", "workorder", 24 * 3600
     ),

@@ -53,14 +53,21 @@ def test_a_sandbox_never_changes_its_base(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [("old",)])
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+def test_small_merges_leave_a_large_table_in_place_until_changes_add_up(large, tmp_path):
     def highest(rows):
         return rows.groupBy("id").agg(F.max("version").alias("version"))
 
-    table = KeyedTable(spark, str(tmp_path), ["id"], highest, buckets=4)
-    table.merge(spark.range(40).withColumn("version", F.lit(1)))
-    table.merge(spark.sql("VALUES (7L, 2), (7L, 0) AS changes(id, version)"))
-    assert_same_rows(table.read(), [(n, 2 if n == 7 else 1) for n in range(40)])
+    def merge(ids, version):
+        table.merge(large.range(ids).withColumn("version", F.lit(version)))
+
+    table = KeyedTable(large, str(tmp_path), highest)
+    merge(1000, version=1)
+    merge(2, version=3)
+    merge(5, version=0)
+    assert_same_rows(table.read(), [(n, 3 if n < 2 else 1) for n in range(1000)])
+    assert table.superseded() == []
+    merge(1001, version=2)
+    assert_same_rows(table.read(), [(n, 3 if n < 2 else 2) for n in range(1001)])
     assert len(table.superseded()) == 1
 
 
@@ -93,6 +100,6 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert shared_folder(on_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(on_cluster({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(on_cluster({}))
