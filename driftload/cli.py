@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(_session(), args)
-    except (LoadError, StreamingQueryException) as error:
+    except (LoadError, FileNotFoundError, StreamingQueryException) as error:
         print(f"driftload: {error}", file=sys.stderr)
         return 1
     return 0

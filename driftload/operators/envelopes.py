@@ -146,7 +146,7 @@ def envelope_columns(records: DataFrame) -> DataFrame:
     return with_envelope(records).select(
         "position.*",
         *(envelope[name].alias(name) for name in _MAIN_FIELDS),
-        F.coalesce(others, F.array()).alias("other_fields"),
+        others.alias("other_fields"),
         F.when(envelope.isNull(), F.col("record_text")).alias("corrupt_record"),
     )
 

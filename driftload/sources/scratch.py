@@ -2,14 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.sources.folder import Folder, escape_glob
 
 # Small row groups let the next step cut even a modest table into a task per core.
-_WRITE_OPTIONS = {"parquet.block.size": 8 << 20}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +30,15 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows as a new Parquet table and read them back."""
-    return _write_and_read(rows.sparkSession, rows, path, partition_by)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return _read_back(rows.sparkSession, rows, path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a table that outlives any executor."""
-    return write_table(rows, new_path(rows.sparkSession, purpose))
+    path = new_path(rows.sparkSession, purpose)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return _read_back(rows.sparkSession, rows, path)
 
 
 class Scratch(Folder):
@@ -48,8 +50,11 @@ class Scratch(Folder):
 
     def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like :func:`materialize`, for rows that are not needed after the block."""
+        path = self.path(uuid.uuid4().hex)
+        writer = rows.write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(path, partitionBy=list(partition_by) or None)
         # Not through the rows' own session: that of a stream has adaptive execution turned off.
-        return _write_and_read(self._spark, rows, self.path(uuid.uuid4().hex), partition_by)
+        return _read_back(self._spark, rows, path)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -58,8 +63,5 @@ class Scratch(Folder):
         self._file_system.delete(self._hadoop_path(""), True)
 
 
-def _write_and_read(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str]
-) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
+def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

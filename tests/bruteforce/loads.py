@@ -184,7 +184,7 @@ def split_records(data):
 def parse_envelopes(data):
     for r in data.records:
         fields = [getattr(r, name) for name in MAIN_FIELDS]
-        others = sorted(set(r.envelope) - set(MAIN_FIELDS))
+        others = None if r.corrupt else sorted(set(r.envelope) - set(MAIN_FIELDS))
         yield r.file_id, r.record_no, *fields, others, r.text if r.corrupt else None
 
 

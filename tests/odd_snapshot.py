@@ -233,6 +233,7 @@ class _Maker:
             for part in (records[start : start + 6] for start in range(0, len(records), 6))
         ]
         files += [("/in/blank", ""), ("/in/blank", " \t\r\n\n"), ("bare", files[0][1])]
+        files += [("/in/z", "\N{ZERO WIDTH NO-BREAK SPACE}" + records[0])]
         return {
             "landing_batches": [
                 {"batch_path": path, "modified_at": START + timedelta(days=day)}
