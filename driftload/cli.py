@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload import names
 from driftload.errors import LoadError
 from driftload.jobs import all_jobs
-from driftload.plans import maintenance
+from driftload.plans import maintenance, migration
 from driftload.plans.ingest import BATCHES_PER_RUN, ingest, work_off_backlog
 from driftload.plans.load import LoadOptions
 from driftload.plans.reconcile import stored_report
@@ -77,9 +77,14 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    snapshot = Snapshot(spark, args.data_dir)
-    tables = snapshot.warehouse_tables()
-    _warehouse(spark, args).copy_from(snapshot, tables)
+    if args.data_dir:
+        snapshot = Snapshot(spark, args.data_dir)
+        tables = {table: snapshot.read(table) for table in snapshot.warehouse_tables()}
+    else:
+        tables = migration.catalog_tables(spark, args.from_database)
+    if args.audit_table:
+        tables[names.LOAD_AUDIT] = spark.table(args.audit_table)
+    migration.move_in(tables, _warehouse(spark, args), dict(args.rename))
     print(f"Imported {', '.join(tables) or 'nothing'}")
 
 
@@ -125,16 +130,20 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("repair", choices=_REPAIRS)
     _add_warehouse_arguments(repair)
 
-    move_in = commands.add_parser("import", help="start a warehouse from exported tables")
+    move_in = commands.add_parser("import", help="start a warehouse from existing tables")
     move_in.set_defaults(command=_import)
     _add_warehouse_arguments(move_in)
+    source = move_in.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder of <table>.parquet files")
+    source.add_argument("--from-database", help="catalog database with a table per entity")
+    move_in.add_argument("--audit-table", help="catalog table that lists the finished batches")
+    move_in.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
 
     job = commands.add_parser("job", help="run a ready-made job on exported tables")
     job.set_defaults(command=_job)
     job.add_argument("job", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
+    job.add_argument("--data-dir", required=True, help="folder of <table>.parquet files")
 
-    for reader in (move_in, job):
-        reader.add_argument("--data-dir", required=True, help="folder of <table>.parquet files")
     for reporter in (repair, job):
         reporter.add_argument("--output", help="new folder for the result, instead of showing it")
     return parser

@@ -80,4 +80,4 @@ def evolved_entity_schema(
     """The schema that an entity table needs for these columns, whether or not it exists yet."""
     if current is None:
         return TableSchema.for_entity(payload, envelope)
-    return current.widened(payload, envelope)
+    return current.widened([*SYSTEM_COLUMNS, *payload], envelope)

@@ -14,7 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.frames import in_parallel
 from driftload.functions.columns import quoted
 from driftload.sources.catalog import register_table
 from driftload.sources.folder import Folder
@@ -90,14 +89,6 @@ class Warehouse(Tables):
         self.publish(table, schema)
         self._register(table, schema)
 
-    def copy_from(self, source: Tables, tables: Iterable[str]) -> None:
-        """Take over tables from elsewhere, as when moving in from an export."""
-
-        def copy(table: str) -> None:
-            self.append(table, source.read(table), "imported", source.schema(table))
-
-        in_parallel(self.spark, copy, tables)
-
     def has_part(self, table: str, part: str) -> bool:
         """Whether that part was appended, be it before or after the last rewrite."""
         return any(self.folder.exists(f"{table}/{v}/{part}") for v in self.folder.names(table))

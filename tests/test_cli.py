@@ -4,7 +4,8 @@ import pytest
 
 from driftload.cli import main
 from driftload.plans.journal import Journal
-from tests.support import envelope, land
+from tests.bruteforce.data import sha
+from tests.support import assert_same_rows, envelope, land
 
 
 @pytest.fixture
@@ -42,6 +43,28 @@ def test_imported_tables_can_be_repaired(spark, odd_dir, warehouse, tmp_path):
     assert spark.read.parquet(report).count() == warehouse.entity_rows(["sha_key"]).count()
 
 
+def test_loads_carry_on_from_imported_catalog_tables(spark, paths, landing_dir, warehouse, capsys):
+    text = 'account||{"name": "Ada"}'
+    stamp = "'old-run' AS Process__id, '2025-01-01 00:00:00' AS loaded_on"
+    spark.sql("CREATE DATABASE older")
+    for table, columns in {
+        "account": f"{stamp}, 'Ada' AS name, '{sha(text)}' AS sha_key, '{text}' AS sha_key2",
+        "done": f"'{landing_dir / 'first'}' AS id, '2025-01-01' AS date_, {stamp}",
+    }.items():
+        spark.sql(f"CREATE TABLE older.{table} USING orc AS SELECT {columns}")
+
+    move_in = ["import", "--from-database", "older", "--audit-table", "older.done", *paths[2:]]
+    assert main(move_in) == 1
+    assert "no column load_date" in capsys.readouterr().err and warehouse.names() == []
+    assert main([*move_in, "--rename", "loaded_on", "load_date"]) == 0
+
+    sent = (envelope("account", {"name": name}, messageid="new") for name in ("Ada", "Bo"))
+    land(landing_dir, "second", *sent)
+    assert main(["load", *paths]) == 0
+    accounts = warehouse.read("stored_account").select("name", "message__id")
+    assert_same_rows(accounts, [("Ada", ""), ("Bo", "new")])
+
+
 @pytest.mark.usefixtures("spark")
 def test_any_job_runs_by_name(odd_dir, capsys):
     assert main(["job", "batch_listing", "--data-dir", str(odd_dir)]) == 0
