@@ -15,6 +15,9 @@ from driftload.functions.columns import constant
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The size that Spark reports for a source which it cannot measure.
+UNKNOWN_BYTES = 2**63 - 1
+
 # Below the first size a shuffle costs more than it saves. The second is a usual Parquet row group.
 _SPREAD_FROM_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -58,7 +61,7 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the files behind a DataFrame, known without running a job.
 
-    A source of unknown size counts as huge, so whoever checks a bound errs on the safe side.
+    A source of unknown size counts as :data:`UNKNOWN_BYTES`, so it fails every check of a bound.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))

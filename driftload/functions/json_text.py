@@ -16,6 +16,8 @@ turns each member's name into its key, and ``only`` restricts the result to some
 import re
 import secrets
 from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -110,11 +112,16 @@ def texts(
     told from a string, is parsed again with tags.
     """
 
+    def is_doubtful(value: Column) -> Column:
+        has_surrogates = is_container(value) & value.contains(_SURROGATE)
+        if spelling == AS_IN_JSON:
+            return has_surrogates
+        may_be_quoted = reduce(or_, map(text.rlike, _QUOTED_BOOLEAN_SIGNS))
+        return F.when(value.isin("true", "false"), may_be_quoted).otherwise(has_surrogates)
+
     def render(found: Column) -> Column:
-        in_doubt = F.exists(F.map_values(found), lambda v: is_container(v) & v.contains(_SURROGATE))
+        in_doubt = F.exists(F.map_values(found), is_doubtful)
         if spelling != AS_IN_JSON:
-            for sign in _QUOTED_BOOLEAN_SIGNS:
-                in_doubt |= text.rlike(sign)
             found = F.transform_values(found, lambda _, value: spelling.of(value, otherwise=value))
         with_tags = tagged(text, rename, only)
         exact = F.transform_values(with_tags, lambda _, value: untag(value, spelling))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftload import settings
-from driftload.frames import compute_once, is_small
+from driftload.frames import UNKNOWN_BYTES, compute_once, input_bytes, is_small
 from driftload.functions.columns import sort_hash
 from driftload.sources.scratch import materialize
 
@@ -23,6 +23,9 @@ _WHOLE = -1
 
 _SAMPLED_ROWS_PER_PARTITION = 16
 
+# Rows of up to this size in their files fill the sample. Wider ones give coarser slices.
+_WIDE_ROW_BYTES = 1024
+
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several branches will read: written once, unless recomputing them is cheaper."""
@@ -179,6 +182,17 @@ def scan_in_order(
     return timeline.scan(timeline.slice(rows), **scans).drop(SLICE)
 
 
+def sample_stride(rows: DataFrame) -> int:
+    """One row in this many competes for a place in the sample.
+
+    The competitors meet in one task, so the stride grows with the input and their number does not.
+    """
+    least, size = settings.SAMPLE_STRIDE.of(rows.sparkSession), input_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        return least
+    return max(least, size // (_WIDE_ROW_BYTES * _sample_size(rows)))
+
+
 def _over(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
@@ -213,10 +227,9 @@ def _sample_size(rows: DataFrame) -> int:
 def _sample(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
-    stride = settings.SAMPLE_STRIDE.of(rows.sparkSession)
     return (
         rows.select(_hash(row_id).alias("_draw"), _hash(keys).alias("_key"), *carried)
-        .where(F.col("_draw") % stride == 0)
+        .where(F.col("_draw") % sample_stride(rows) == 0)
         .orderBy("_draw", "_key", *carried)
         .limit(_sample_size(rows))
     )

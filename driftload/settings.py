@@ -24,7 +24,7 @@ class Setting:
 # Input files up to this size cannot hold a group too large for a task, so hot keys stay whole.
 SMALL_INPUT_BYTES = Setting("spark.driftload.smallInputBytes", 8 << 20)
 
-# One row in this many is sampled to find hot keys.
+# At most one row in this many is sampled to find hot keys.
 SAMPLE_STRIDE = Setting("spark.driftload.sampleStride", 2_000)
 
 # Up to this many counted messages, a number per message is broadcast instead of shuffling rows.

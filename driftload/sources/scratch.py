@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftload.sources.folder import Folder, escape_glob
 
-# Small row groups let the next step cut even a modest table into a task per core.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
+# Small row groups let the next step cut even a modest table into a task per core. Small
+# dictionaries give up early on payloads and hashes, which saves a third of the time to write.
+_INTERMEDIATE = {"parquet.block.size": 8 << 20, "parquet.dictionary.page.size": 32 << 10}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +38,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a table that outlives any executor."""
     path = new_path(rows.sparkSession, purpose)
-    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    rows.write.options(**_INTERMEDIATE).parquet(path)
     return _read_back(rows.sparkSession, rows, path)
 
 
@@ -51,7 +52,7 @@ class Scratch(Folder):
     def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like :func:`materialize`, for rows that are not needed after the block."""
         path = self.path(uuid.uuid4().hex)
-        writer = rows.write.options(**_SMALL_ROW_GROUPS)
+        writer = rows.write.options(**_INTERMEDIATE)
         writer.parquet(path, partitionBy=list(partition_by) or None)
         # Not through the rows' own session: that of a stream has adaptive execution turned off.
         return _read_back(self._spark, rows, path)

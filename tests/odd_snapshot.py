@@ -54,6 +54,10 @@ ODD_PAYLOADS = [
     '{"note":"a||{}","more":"x||{\\"k\\":1}","tool":["\\ud83d\\udd27","\\\\uD83D\\\\uDD27"]}',
     '{"text":"line\\nbreak \\"q\\" \\u2028 \\u001f é 🔧","depth":7,"seal":[1]}',
     '{"deep":' + '{"d":[' * 30 + "1" + "]}" * 30 + "}",
+    '{"":1," ":2,"*":3,"_metadata":4,"cells":5,"value":6,"row":7,"entity":8,"table_name":9}',
+    '{"ſ":1,"s":2,"ΟΔΟΣ":3,"οδοσ":4,"İ":5,"ı":6,"i":7,"a\\nb":8}',
+    '{"corrupt":"x","items":[1],"q\\u0022 x":"\\u0022 ","b\\\\":"\\\\u0022","payload_depth":-0}',
+    '{"versionnumber":"999999999999999999","masterid":true,"serviceaccount":"[a0","name":{}}',
     '{"name":"a","id":1}',
     '{"ID": 1, "name": "\\u0061"}',
 ]

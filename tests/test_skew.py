@@ -59,6 +59,12 @@ def test_no_slice_holds_much_of_a_hot_key(large):
     assert largest < ROWS / 16
 
 
+def test_the_rows_that_compete_for_the_sample_do_not_grow_with_the_input(spark):
+    competing = [rows / skew.sample_stride(spark.range(rows)) for rows in (10**9, 10**13)]
+    assert max(competing) < 20_000
+    assert skew.sample_stride(spark.createDataFrame([(1,)], "n int")) == 2_000
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(large, how):
     rows = skewed(large)
