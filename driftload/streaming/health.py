@@ -15,6 +15,7 @@ class HourlyHealth(FeedJob):
 
     Spark's state store holds the running counts, one small row per hour and entity, and hands on
     those that an increment changed. There is no watermark: a message always counts in its hour.
+    Spark keeps a store per shuffle partition, so start the job in a session that has few.
     """
 
     output_mode = "update"
