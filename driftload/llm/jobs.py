@@ -10,12 +10,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm import bpe, quality
+from driftload.llm import bpe, quality, warc
 from driftload.llm.corpus import read_table
 from driftload.llm.line_dedup import remove_repeated_runs
 from driftload.llm.mixing import Mixer, Mixture
 from driftload.llm.simhash import near_duplicate_groups
 from driftload.operators.skew import rows_before, scan_in_order
+from driftload.sources.scratch import new_path
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive every page, each payload once, and report per page what is read back from the files."""
+    files = warc.write_warc(read_table(spark, data_dir, "pages"), out_dir or new_path(spark, "warc"))
+    records = warc.resolve_revisits(warc.read_warc(files, contents=False).records)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
