@@ -101,7 +101,7 @@ def learn_decision_list(
     while left.positive.sum() >= min_support and failures < _FAILED_SPLITS:
         held_out = _every_third_per_class(left.positive, random)
         pruning = left.where(held_out)
-        rule = _prune(_grow(left.where(~held_out)), pruning)
+        rule = _prune(_grow(left.where(~held_out)), pruning, min_precision)
         if (
             rule
             and _is_reliable(rule, pruning, min_precision, 1)
@@ -148,12 +148,12 @@ def _most_informative(examples: _Examples) -> Condition | None:
     return best
 
 
-def _prune(conditions: list[Condition], examples: _Examples) -> Rule | None:
-    """The shortest prefix with the best precision, smoothed so that wider rules win ties."""
+def _prune(conditions: list[Condition], examples: _Examples, precision: float) -> Rule | None:
+    """The best prefix: final conditions go if what they exclude has the precision by itself."""
 
     def worth(rule: Rule) -> float:
         hits, misses = examples.hits_and_misses(rule)
-        return (hits + 1) / (hits + misses + 2)
+        return hits - precision * (hits + misses)
 
     prefixes = (Rule(tuple(conditions[: last + 1])) for last in range(len(conditions)))
     return max(prefixes, key=worth, default=None)

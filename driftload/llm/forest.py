@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import constant, let
+from driftload.functions.columns import constant, let, struct_of
 from driftload.llm.thresholds import cuts_of
 
 _NODES = "array<struct<share double, feature int, threshold double, below int, above int>>"
@@ -39,9 +39,10 @@ class Forest:
         The trees are data that one small expression walks, so their size never meets a limit of
         generated code.
         """
-        nodes = constant([node._asdict() for node in self.nodes], _NODES)
 
-        def total(values: Column) -> Column:
+        def total(given: Column) -> Column:
+            nodes, values = given["nodes"], given["values"]
+
             def descend(node: Column, _: Column) -> Column:
                 is_above = F.get(values, node["feature"]) > node["threshold"]
                 return F.get(nodes, F.when(is_above, node["above"]).otherwise(node["below"]))
@@ -52,7 +53,11 @@ class Forest:
 
             return F.aggregate(constant(self.roots, "array<int>"), F.lit(0.0), add_tree)
 
-        return let(F.array(*(each.cast("double") for each in features)), total) / len(self.roots)
+        given = struct_of(
+            nodes=constant([node._asdict() for node in self.nodes], _NODES),
+            values=F.array(*(each.cast("double") for each in features)),
+        )
+        return let(given, total) / len(self.roots)
 
 
 def grow_forest(

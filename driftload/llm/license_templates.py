@@ -29,6 +29,7 @@ _NAMES = {
 
 # How a one-line notice begins.
 _OPENINGS = (
+    "License:",
     "Licensed under",
     "Released under the",
     "This work is licensed under the",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.frames import compute_once, from_records
-from driftload.functions.columns import let, struct_of
+from driftload.functions.columns import let, replace, struct_of
 from driftload.llm.corpus import document_key, text_of
 from driftload.llm.license_templates import RESERVED, TEMPLATES
 from driftload.operators.skew import lookup
@@ -23,6 +23,7 @@ _CUE = (
     "(?i)(?=[clprw])(licen[cs]|copyright|rights reserved|public domain|creative commons"
     "|permission (is|to|notice)|redistribut|warrant[iy])"
 )
+_OWNERSHIP = r"(?i)^\W*(copyright\W+(c\W+)?[0-9]|all rights reserved)"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?\z"
 
 # Words, and numbers with their dots. A version reads the same with and without a final ".0".
@@ -112,16 +113,22 @@ class _Index:
 
 
 def _notices(text: Column) -> Column:
-    """Each line with a cue, and of each paragraph the lines from the first such to the last."""
+    """Each line with a cue, and each paragraph's lines from its first grant to its last.
+
+    That block also counts with the line after it, into which its last sentence may run on.
+    """
 
     def of_lines(lines: Column) -> Column:
-        def passages(cued: Column) -> Column:
-            first, last = F.array_min(cued), F.array_max(cued)
-            block = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
-            return F.array_append(F.transform(cued, lambda at: F.get(lines, at)), block)
+        def blocks(grants: Column) -> Column:
+            first, last = F.array_min(grants), F.array_max(grants)
+            spans = (F.slice(lines, first + 1, last - first + more) for more in (1, 2))
+            return F.array_compact(F.array(*(F.array_join(span, "\n") for span in spans)))
+
+        def if_granting(line: Column, number: Column) -> Column:
+            return F.when(line.rlike(_CUE) & ~line.rlike(_OWNERSHIP), number)
 
-        numbers = F.transform(lines, lambda line, number: F.when(line.rlike(_CUE), number))
-        return let(F.array_compact(numbers), passages)
+        cued = F.filter(lines, lambda line: line.rlike(_CUE))
+        return F.concat(cued, let(F.transform(lines, if_granting), blocks))
 
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda paragraph: paragraph.rlike(_CUE))
     return F.flatten(F.transform(paragraphs, lambda each: let(F.split(each, "\n"), of_lines)))
@@ -129,7 +136,7 @@ def _notices(text: Column) -> Column:
 
 def _frequencies(passages: DataFrame, owner: str) -> DataFrame:
     """``(owner, term, frequency)`` for words and word pairs, with counts damped by a logarithm."""
-    plain = F.regexp_replace(F.lower("passage"), _POINT_ZERO, "")
+    plain = F.regexp_replace(replace(F.lower("passage"), "licenc", "licens"), _POINT_ZERO, "")
     split = compute_once(passages, "words", F.regexp_extract_all(plain, F.lit(_TERM), 0))
     words = F.col("words")
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))

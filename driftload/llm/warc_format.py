@@ -13,6 +13,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
+_FIELD = re.compile(r"[A-Za-z0-9_.-]+:")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _STEP = 16 << 10
 
@@ -162,10 +163,11 @@ def _parse(source: _File | _Member, offset: int) -> tuple[Record, int]:
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     parts = [line.partition(":") for line in lines]
     fields = {name.lower(): value.strip() for name, _, value in parts}
-    # A header that was cut off runs on into the next one, and so repeats a field.
-    mandatory = sorted(name.lower() for name, _, _ in parts if name.lower() in _MANDATORY_FIELDS)
-    if not all(colon for _, colon, _ in parts) or mandatory != sorted(_MANDATORY_FIELDS):
+    if not all(map(_FIELD.match, lines)) or not _MANDATORY_FIELDS <= fields.keys():
         raise _Damage("malformed header")
+    # A header that was cut off runs on into the next one, whose fields it then repeats.
+    if sum(name.lower() in _MANDATORY_FIELDS for name, _, _ in parts) > len(_MANDATORY_FIELDS):
+        raise _Damage("truncated header")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("wrong content length")
     start, length = offset + len(head) + len(_BLANK_LINE), int(fields["content-length"])
