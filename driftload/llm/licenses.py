@@ -46,7 +46,7 @@ def scan_licenses(
     """
     spark, text = files.sparkSession, text_of()
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.when(is_license_file, F.array_append(_notices(text), text))
+    passages = F.when(is_license_file & text.rlike(_CUE), F.array_append(_notices(text), text))
     with Scratch(spark, "licenses") as scratch:
         listed = files.select(
             document_key("path").alias("key"),
