@@ -1,10 +1,10 @@
 """Byte-level BPE encoding of texts of any length, and decoding.
 
-A text is cut into overlapping chunks, which are pre-tokenised side by side. A chunk may begin in the
-middle of a piece, so its first boundaries are guesses. But the split pattern never looks back: once
-two scans share a boundary they agree from there on. Neighbours are therefore stitched at the first
-boundary that both found in their overlap, and the pieces between two seams are encoded, again side
-by side. A text of one chunk has no seams and is encoded where it lies, without a shuffle.
+A text is cut into overlapping chunks, which are pre-tokenised side by side. A chunk may begin in
+the middle of a piece, so its first boundaries are guesses. But the split pattern never looks back:
+once two scans share a boundary they agree from there on. Neighbours are therefore stitched at the
+first boundary that both found in their overlap, and the pieces between two seams are encoded, again
+side by side. A text of one chunk has no seams and is encoded where it lies, without a shuffle.
 """
 
 import base64
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from driftload.llm.corpus import document_key, join_results, text_of, use_small_batches
 
-# The split pattern of the 50k byte-level vocabularies: contractions, letters, digits, signs, blanks.
+# The split pattern of the 50k byte-level vocabularies: contractions, letters, digits, signs,
+# blanks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Text that follows a chunk can change this many of its last pieces.
@@ -107,7 +108,7 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: the neighbours with the lowest rank, leftmost first, merge until none can.
+    """The ids of one piece. Neighbours merge while they can, lowest rank and leftmost first.
 
     A heap keeps that at n log n, which matters for pieces such as a megabyte of one letter.
     """

@@ -89,7 +89,7 @@ def fetch_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
 
 
 def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``step`` returns, in the columns of ``docs``, none replaced by a result column."""
+    """The rows that ``step`` returns, in the columns of ``docs``, none replaced by a result."""
     hidden = [
         name if name in ("doc_id", "text", "source") else f"carried_{number}"
         for number, name in enumerate(docs.columns)

@@ -5,8 +5,8 @@ gamma and uniform variates behind it depend only on the term and the sample's nu
 documents pick the same with probability sum(min(weights)) / sum(max(weights)), their generalised
 Jaccard similarity (Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching", 2010).
 
-A fingerprint is binary, four bytes per sample. It depends on nothing but its own row, so there is no
-shuffle, and equal texts have equal fingerprints in any table.
+A fingerprint is binary, four bytes per sample. It depends on nothing but its own row, so there is
+no shuffle, and equal texts have equal fingerprints in any table.
 """
 
 from dataclasses import dataclass
@@ -54,7 +54,7 @@ class Sampler:
         return pa.array([signature.tobytes() for signature in signatures], pa.binary())
 
     def _winners(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The samples of the rows that begin at ``starts``. Rows share the draws for equal terms."""
+        """The samples of the rows that begin at ``starts``. Equal terms share their draws."""
         weighted = scrambled(terms) ^ weights.view(np.uint64)
         _, distinct, same_as = np.unique(weighted, return_index=True, return_inverse=True)
         terms, log_weights = terms[distinct], np.log(weights[distinct])

@@ -69,7 +69,8 @@ def grow_forest(
     def grow(rows: np.ndarray, levels: int) -> int:
         place, share = len(nodes), float(positive[rows].mean())
         nodes.append(Node(share, 0, 0.0, place, place))
-        if levels and 0 < share < 1 and (split := _best_split(values[rows], positive[rows], random)):
+        is_open = levels and 0 < share < 1
+        if is_open and (split := _best_split(values[rows], positive[rows], random)):
             feature, threshold = split
             is_above = values[rows, feature] > threshold
             below, above = grow(rows[~is_above], levels - 1), grow(rows[is_above], levels - 1)

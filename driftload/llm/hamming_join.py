@@ -4,11 +4,11 @@ A fingerprint is cut into segments, and the number of set bits in each is one co
 A flipped bit moves the point by one step, so the Manhattan distance of two points never exceeds the
 Hamming distance of their fingerprints, and a range join on the points loses no link.
 
-The range join uses grids. The axes are dealt into ``max_distance + grid_bands`` bands. Points within
-range differ in at most ``max_distance`` bands, so they share a cell in one of the grids that are laid
-over each choice of ``grid_bands`` bands. Within a cell, pairs are screened by Manhattan distance and
-then verified on the fingerprints. A crowded cell is cut into tiles that different tasks search, and
-a task returns only a spanning forest of the links that it finds.
+The range join uses grids. The axes are dealt into ``max_distance + grid_bands`` bands. Points
+within range differ in at most ``max_distance`` bands, so they share a cell in one of the grids that
+are laid over each choice of ``grid_bands`` bands. Within a cell, pairs are screened by Manhattan
+distance and then verified on the fingerprints. A crowded cell is cut into tiles that different
+tasks search, and a task returns only a spanning forest of the links that it finds.
 """
 
 from collections.abc import Iterator
@@ -65,7 +65,7 @@ class HammingJoin:
         shifts, bands = range(0, 64, self.segment_bits), self.max_distance + self.grid_bands
         axes = [(1 << self.segment_bits) - 1 << shift for shift in shifts]
         masks = [sum(axes[band::bands]) for band in range(bands)]
-        grids = np.array([sum(chosen) for chosen in combinations(masks, self.grid_bands)], np.uint64)
+        grids = np.array(list(map(sum, combinations(masks, self.grid_bands))), np.uint64)
         return grids.view(np.int64).tolist()
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id, quality)
-and ``pages.parquet`` (page_id, url, html), and is only read.
+``data_dir`` holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet`` (doc_id,
+quality) and ``pages.parquet`` (page_id, url, html), and is only read.
 """
 
 import hashlib
@@ -20,8 +20,9 @@ from driftload.sources.scratch import new_path
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive every page, each payload once, and report per page what is read back from the files."""
-    files = warc.write_warc(read_table(spark, data_dir, "pages"), out_dir or new_path(spark, "warc"))
+    """Archive every page, each payload once, and report what is read back from the files."""
+    pages = read_table(spark, data_dir, "pages")
+    files = warc.write_warc(pages, out_dir or new_path(spark, "warc"))
     records = warc.resolve_revisits(warc.read_warc(files, contents=False).records)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -35,7 +36,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that came earlier, and which lines those were."""
-    cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_runs(docs)
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines").cast("bigint"))
 
 
@@ -50,7 +52,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiered_mixture(read_table(spark, data_dir, "documents")).usage()
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
     return tokenised(docs, bpe.Vocabulary.load(folder=tokenizer_dir)).drop("token_ids")

@@ -1,8 +1,9 @@
 """Licence scanning: notices are matched to templates, and folders hand their licence down.
 
-Passages that speak of licensing are compared with the templates by the cosine of their TF-IDF vectors
-over words and word pairs. The product is sparse: a term meets only the templates that have it. Equal
-passages are scored once, and texts are never shuffled. Everything is built-in expressions.
+Passages that speak of licensing are compared with the templates by the cosine of their TF-IDF
+vectors over words and word pairs. The product is sparse: a term meets only the templates that have
+it. Equal passages are scored once, and texts are never shuffled. Everything is built-in
+expressions.
 """
 
 import math
@@ -147,7 +148,9 @@ def _frequencies(passages: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _own_matches(listed: DataFrame, index: _Index, min_cosine: float, scratch: Scratch) -> DataFrame:
+def _own_matches(
+    listed: DataFrame, index: _Index, min_cosine: float, scratch: Scratch
+) -> DataFrame:
     """``(key, own)`` for files with a match. Of two matches, the lesser is the better."""
     found = listed.select("key", F.explode("passages").alias("passage"))
     found = found.withColumn("digest", F.unhex(F.md5("passage")))
@@ -173,7 +176,7 @@ def _folder(path: Column) -> Column:
 
 
 def _inherited(matched: DataFrame) -> DataFrame:
-    """``(folder, above)``: the best licence file of the nearest folder, itself included, with any."""
+    """``(folder, above)``: the best licence file in the folder, or else nearest above it."""
     declaration = struct_of(is_unknown=F.isnull("own"), own=F.col("own"), path=F.col("path"))
     declared = (
         matched.where("is_license_file")

@@ -98,9 +98,10 @@ class Mixture:
         return rows.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
 
     def usage(self) -> DataFrame:
-        """One row per input row: its size, its source's size and target, and the words ``taken``."""
+        """Per input row: its size, its source's size and target, and the words ``taken``."""
         row = ["key", "offset", "size"]
-        copies = self._placed.groupBy(*row).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        places = F.sort_array(F.collect_list("shard")).alias("shards")
+        copies = self._placed.groupBy(*row).agg(places)
         shards = F.coalesce("shards", F.array().cast("array<bigint>"))
         return self._tape.join(copies, row, "left").select(
             "key.doc_id",

@@ -1,8 +1,8 @@
-"""Finding and masking personal data: checked patterns, and a learned tagger for what has no pattern.
+"""Finding and masking personal data: checked patterns, and a learned tagger for the rest.
 
 Emails, IP addresses, card numbers and international phone numbers are matched and validated. Names
-and whatever else the training texts mark are added by :mod:`driftload.llm.skip_chain`. Each document
-is one graph within its task, so a corpus is tagged in one scan without a shuffle.
+and whatever else the training texts mark are added by :mod:`driftload.llm.skip_chain`. Each
+document is one graph within its task, so a corpus is tagged in one scan without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,7 +38,7 @@ _CHARS_PER_STEP = 100_000
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``; ``learned`` if the tagger rather than a pattern hit."""
+    """Code points from ``start`` up to ``end``; ``learned`` if the tagger found them."""
 
     kind: str
     start: int
@@ -54,7 +54,7 @@ class Tagger:
     model: SkipChain
 
     def spans(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
-        """Per text, the runs of tokens with one likeliest kind and that mean probability or more."""
+        """Per text, the runs of tokens of one likeliest kind, if that is probable enough."""
         found = [[] for _ in texts]
         tokens = tokenise(texts)
         marginals = self.model.marginals(tokens)

@@ -120,7 +120,8 @@ def train_secret_model(
     rows = findings.select(*aliased(features), "is_secret")
     values, is_secret = training_matrix(rows, list(features), "is_secret", max_examples, seed)
     has_both = 0 < is_secret.sum() < len(is_secret)
-    return SecretModel(grow_forest(values, is_secret, trees, seed=seed) if has_both else None, words)
+    forest = grow_forest(values, is_secret, trees, seed=seed) if has_both else None
+    return SecretModel(forest, words)
 
 
 def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:

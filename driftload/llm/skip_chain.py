@@ -1,8 +1,8 @@
 """A skip-chain conditional random field over the tokens of a text.
 
 Besides the usual edges between neighbours, it has edges between distant tokens that are alike, all
-sharing one table of potentials. A name that is evident in one place thereby carries over to where it
-stands without any hint (Sutton and McCallum, "Collective segmentation and labeling of distant
+sharing one table of potentials. A name that is evident in one place thereby carries over to where
+it stands without any hint (Sutton and McCallum, "Collective segmentation and labeling of distant
 entities in information extraction", 2004). The graph has loops, so marginals come from loopy belief
 propagation, in training as in use.
 """
@@ -142,5 +142,6 @@ def _slots(features: np.ndarray) -> np.ndarray:
 def _common_features(tokens: Tokens) -> np.ndarray:
     features = tokens.features.ravel()
     in_text = (tokens.features + tokens.text_no.astype(np.uint64)).ravel()
-    values, texts = np.unique(features[np.unique(in_text, return_index=True)[1]], return_counts=True)
+    _, once_per_text = np.unique(in_text, return_index=True)
+    values, texts = np.unique(features[once_per_text], return_counts=True)
     return np.concatenate([np.zeros(1, np.uint64), values[texts >= _MIN_TEXTS]])

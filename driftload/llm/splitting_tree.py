@@ -1,13 +1,13 @@
 """Dividing exact block quotas among shards as a full shuffle would, without shuffling any block.
 
-A node of the tree stands for a range of shards and holds a number of blocks of each source. It hands
-its left half exactly as many blocks as those shards have room for, chosen without replacement, so
-the counts per source are multivariate hypergeometric.
+A node of the tree stands for a range of shards and holds a number of blocks of each source. It
+hands its left half exactly as many blocks as those shards have room for, chosen without
+replacement, so the counts per source are multivariate hypergeometric.
 
 The node's blocks are thought of as standing in a row, source after source. How many of the first x
-go left follows from halving that row with one hypergeometric draw per step, each seeded by its place
-in the tree. Every source can therefore work out its own share from its two ends in the row, and the
-shares add up exactly without the sources ever meeting in a task.
+go left follows from halving that row with one hypergeometric draw per step, each seeded by its
+place in the tree. Every source can therefore work out its own share from its two ends in the row,
+and the shares add up exactly without the sources ever meeting in a task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,8 @@ def split_quotas(quotas: DataFrame, blocks: int, shards: int, seed: int) -> Data
     def room_below(shard: Column) -> Column:
         return shard * (blocks // shards) + F.least(shard, F.lit(blocks % shards))
 
-    room = {"room": room_below(high) - room_below(low), "left": room_below(middle) - room_below(low)}
+    cores, passed = quotas.sparkSession.sparkContext.defaultParallelism, room_below(low)
+    room = {"room": room_below(high) - passed, "left": room_below(middle) - passed}
     before, own = F.col("sent")[0], F.col("sent")[1] - F.col("sent")[0]
     first = F.col("first_draw")
     children = F.array(
@@ -50,7 +51,7 @@ def split_quotas(quotas: DataFrame, blocks: int, shards: int, seed: int) -> Data
     )
     for level in range((shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(quotas.sparkSession.sparkContext.defaultParallelism, low, start)
+            nodes = nodes.repartition(cores, low, start)
         split = compute_once(nodes.withColumns(room), "sent", _sent_left(seed))
         nodes = split.select("source", "quota", F.inline(children)).where(draws > 0)
     return nodes.select("source", "quota", low.alias("shard"), "first_draw", "draws")
@@ -59,8 +60,9 @@ def split_quotas(quotas: DataFrame, blocks: int, shards: int, seed: int) -> Data
 def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -> Column:
     """How many ``marked`` items are among ``draws`` taken without replacement from ``total``.
 
-    The outcome whose log-probability plus Gumbel noise is greatest wins. Outcomes beyond Hoeffding's
-    bound for a probability of 10^-17 are not visited, which leaves about 9 sqrt(n) of them.
+    The outcome whose log-probability plus Gumbel noise is greatest wins. Outcomes beyond
+    Hoeffding's bound for a probability of 10^-17 are not visited, which leaves about 9 sqrt(n) of
+    them.
     """
     mean = draws * F.try_divide(marked, total)
     reach = 4.5 * F.sqrt(F.least(marked, draws, total - marked, total - draws))
@@ -95,11 +97,13 @@ def _sent_left(seed: int) -> Column:
                 )
                 return F.when(end < start + half, front).otherwise(back)
 
-            draw = hypergeometric(size, going, half, F.xxhash64(F.lit(seed), "low", "high", start, size))
+            place = F.xxhash64(F.lit(seed), "low", "high", start, size)
+            draw = hypergeometric(size, going, half, place)
             return F.when(start == end, part).otherwise(let(draw, descend))
 
         whole = struct_of(start=zero, size=room, going=F.col("left"), passed=zero)
         steps = F.sequence(F.lit(0), F.length(F.bin(room)))
-        return F.when(end == room, F.col("left")).otherwise(F.aggregate(steps, whole, halve)["passed"])
+        inside = F.aggregate(steps, whole, halve)["passed"]
+        return F.when(end == room, F.col("left")).otherwise(inside)
 
     return F.transform(F.array("start", F.col("start") + F.col("draws")), sent_before)

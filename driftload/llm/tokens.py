@@ -23,9 +23,9 @@ _BASE = 0x9E3779B97F4A7C15
 class Tokens(NamedTuple):
     """Runs of letters and digits, and single signs, of some texts one after the other.
 
-    ``start`` and ``end`` count code points in the token's own text. ``features`` has a row of hashes
-    per kind of feature. Each of ``skips`` pairs up tokens of one text that are alike, no token being
-    twice on the same side.
+    ``start`` and ``end`` count code points in the token's own text. ``features`` has a row of
+    hashes per kind of feature. Each of ``skips`` pairs up tokens of one text that are alike, no
+    token being twice on the same side.
     """
 
     text_no: np.ndarray

@@ -1,7 +1,8 @@
 """Web archives: writing pages with each payload stored once, and reading whatever can be saved.
 
 Every task streams its own files through Arrow's file systems, so a folder may be on a shared disk,
-HDFS or an object store. A file is the unit of reading, which is why archives are kept to about 1 GB.
+HDFS or an object store. A file is the unit of reading, which is why archives are kept to about 1
+GB.
 """
 
 import io
@@ -31,7 +32,9 @@ from driftload.sources.scratch import materialize
 
 # The profile of a revisit whose payload equals that of the record it refers to.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _PAGE_ID_FIELD = "WARC-Page-ID"
 
 _BUFFER_BYTES = 4 << 20
@@ -73,9 +76,10 @@ def write_warc(
 ) -> DataFrame:
     """Write a record for each ``(page_id, url, html)`` row into a new folder; returns its files.
 
-    Of equal payloads with at least ``min_revisit_bytes``, that of the least id is a ``response`` and
-    the others are ``revisit`` records without a body. Null ids come last, and ties go by URL; rows
-    that are equal in all three become equal records. A null html is empty, a null URL about:blank.
+    Of equal payloads with at least ``min_revisit_bytes``, that of the least id is a ``response``
+    and the others are ``revisit`` records without a body. Null ids come last, and ties go by URL;
+    rows that are equal in all three become equal records. A null html is empty, a null URL
+    about:blank.
 
     Files get their names only when a task has finished, so a retried task replaces its own files.
     """
