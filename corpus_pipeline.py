@@ -1,8 +1,9 @@
 """From raw documents to training tokens: filter, remove repeats, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet``
-and ``labels.parquet``. All but the last return exactly the columns that they were given, whatever
-their names. Any column may hold nulls, rows and ids may repeat, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
+``documents.parquet`` and ``labels.parquet``. All but the last return exactly the columns that they
+were given, whatever their names. Any column may hold nulls, rows and ids may repeat, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
