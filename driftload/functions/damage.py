@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions import json_text
+from driftload.functions import json_text, json_tokens
 from driftload.functions.columns import let, replace, struct_of
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -125,4 +125,4 @@ def _starts(text: Column, pattern: str) -> Column:
 
 
 def _unescape(body: Column) -> Column:
-    return F.get(json_text.elements(F.concat(F.lit('["'), body, F.lit('"]'))), 0)
+    return json_tokens.scalar(F.concat(F.lit('"'), body, F.lit('"')))

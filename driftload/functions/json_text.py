@@ -1,6 +1,6 @@
 """Strict, schema-free JSON reading with ``from_json``, so that no row leaves the JVM.
 
-``from_json`` alone falls short in three ways, each answered here:
+``from_json`` alone falls short in four ways, each answered here:
 
 * It ignores whatever follows the first value, and returns what it could read of a broken one. The
   text is therefore parsed between two *seals*, and counts only if both arrive without any error.
@@ -8,6 +8,8 @@
   every quote first. The JSON stays valid, and each string is *tagged* by a leading blank.
 * The maps that it returns may repeat a key, which Spark's other map functions refuse.
   :func:`last_wins` settles that.
+* It has limits on depth and on the length of names, and misreads a few numbers. Such texts are left
+  to :mod:`driftload.functions.json_tokens`.
 
 A function that takes ``text`` gives null unless the text is exactly one JSON object. ``rename``
 turns each member's name into its key, and ``only`` restricts the result to some keys.
@@ -23,18 +25,20 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftload.functions import json_tokens
 from driftload.functions.columns import let, matches, replace
+from driftload.functions.json_tokens import STRICT
 
 Rename = Callable[[Column], Column]
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "maxNumLen": "1000000",
-    "maxStringLen": str(2**31 - 1),
-    "columnNameOfCorruptRecord": "corrupt",
-}
 _MEMBERS = "map<string,string>"
 
+# Shorter texts cannot be nested too deeply for from_json, or have too long a name.
+_SURELY_SHALLOW_BYTES, _LONGEST_NAME = 1_900, 50_000
+
+# What may be an infinity in a spelling that is not allowed, and the same or a negative zero.
+_SIGNED_INFINITY, _MISREAD = "[+-]I", r"[+-](?:I|0[\s,\]}])"
+
 # Drawn at random so that no text can imitate it. It never shows in a result.
 _SEAL = secrets.token_hex(8)
 _SEAL_JSON = f'{{"seal":"{_SEAL}"}}'
@@ -82,22 +86,26 @@ def as_spelled(name: Column) -> Column:
 
 def is_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind; never null."""
-    return _between_seals(text, "string", lambda item: item == _SEAL_JSON).isNotNull()
+    # Only a single value fits both after a name and inside an array.
+    as_member = F.concat(F.lit('{"a":'), text, F.lit("}"))
+    return is_object(as_member) & is_object(F.concat(F.lit('{"a":['), text, F.lit("]}")))
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object; never null. Keeps none of its members."""
-    return _between_seals(text, "struct<seal:string>", _is_seal)[1].isNotNull()
+    is_awkward = (F.octet_length(text) > _LONGEST_NAME) | text.rlike(_SIGNED_INFINITY)
+    checked = F.when(is_awkward, json_tokens.skeleton(text)).otherwise(text)
+    return _between_seals(checked, "struct<seal:string>", _is_seal)[1].isNotNull()
 
 
 def names(text: Column) -> Column:
     """The top-level names as spelled, in source order, repeats included."""
-    return F.map_keys(_members(text))
+    return _entries(text)["key"]
 
 
 def untyped(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
     """A map from key to value, which is null for JSON null and does not show its kind."""
-    return last_wins(_members(text), rename, only)
+    return _as_map(_entries(text), rename, only)
 
 
 def texts(
@@ -120,25 +128,26 @@ def texts(
         return F.when(value.isin("true", "false"), may_be_quoted).otherwise(has_surrogates)
 
     def render(found: Column) -> Column:
-        in_doubt = F.exists(F.map_values(found), is_doubtful)
+        in_doubt = found.isNull() | F.exists(F.map_values(found), is_doubtful)
         if spelling != AS_IN_JSON:
             found = F.transform_values(found, lambda _, value: spelling.of(value, otherwise=value))
         with_tags = tagged(text, rename, only)
         exact = F.transform_values(with_tags, lambda _, value: untag(value, spelling))
         return F.when(in_doubt, exact).otherwise(found)
 
-    return let(untyped(text, rename, only), render)
+    return let(_as_map(_usual_entries(text), rename, only), render)
 
 
 def strings(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
     """A map from key to value if that is a JSON string, else to null."""
 
     def render(found: Column) -> Column:
-        in_doubt = F.exists(F.map_values(found), lambda value: matches(value, _NON_STRING))
+        is_mixed = F.exists(F.map_values(found), lambda value: matches(value, _NON_STRING))
+        in_doubt = found.isNull() | is_mixed
         exact = F.transform_values(tagged(text, rename, only), lambda _, value: string(value))
         return F.when(in_doubt, exact).otherwise(found)
 
-    return let(untyped(text, rename, only), render)
+    return let(_as_map(_usual_entries(text), rename, only), render)
 
 
 def tagged(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()) -> Column:
@@ -150,8 +159,8 @@ def tagged(text: Column, rename: Rename = as_spelled, only: Collection[str] = ()
     # Escaped quotes need their blank too, so all are first given the short spelling.
     respelled = replace(replace(text, r"\\", _LONG_BACKSLASH), _LONG_QUOTE, r"\"")
     text = F.when(text.rlike(re.escape(_LONG_QUOTE)), respelled).otherwise(text)
-    found = _members(replace(text, '"', '" '))
-    return last_wins(found, lambda name: rename(_string_body(name)), only)
+    found = let(replace(text, '"', '" '), _entries)
+    return _as_map(found, lambda name: rename(_string_body(name)), only)
 
 
 def is_container(value: Column) -> Column:
@@ -196,13 +205,14 @@ def quote(text: Column) -> Column:
 
 def elements(array: Column) -> Column:
     """The tagged elements of a tagged array."""
-    return F.from_json(array, "array<string>", _STRICT)
+    return F.coalesce(_unless_refused(array, "array<string>"), json_tokens.parts(array))
 
 
 def members(nested: Column, rename: Rename = as_spelled) -> Column:
     """A map from key to tagged value for a tagged object."""
-    found = F.from_json(nested, _MEMBERS, _STRICT)
-    return last_wins(found, lambda name: rename(_string_body(name)))
+    usual = F.map_entries(_unless_refused(nested, _MEMBERS))
+    found = F.coalesce(usual, json_tokens.entries(nested))
+    return _as_map(found, lambda name: rename(_string_body(name)))
 
 
 def has_repeats(array: Column) -> Column:
@@ -210,9 +220,12 @@ def has_repeats(array: Column) -> Column:
     return F.size(F.array_distinct(array)) != F.size(array)
 
 
-def last_wins(pairs: Column, rename: Rename, only: Collection[str] = ()) -> Column:
+def last_wins(pairs: Column, rename: Rename) -> Column:
     """A map with its keys renamed; of keys that are equal afterwards, the last one stays."""
+    return _as_map(F.map_entries(pairs), rename)
 
+
+def _as_map(entries: Column, rename: Rename, only: Collection[str] = ()) -> Column:
     def rebuild(keys: Column, values: Column) -> Column:
         def is_last(_: Column, index: Column) -> Column:
             return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), F.get(keys, index))
@@ -221,16 +234,30 @@ def last_wins(pairs: Column, rename: Rename, only: Collection[str] = ()) -> Colu
         return F.when(has_repeats(keys), latest).otherwise(F.map_from_arrays(keys, values))
 
     def renamed(found: Column) -> Column:
-        new_keys = F.transform(F.map_keys(found), rename)
-        return let(new_keys, lambda keys: rebuild(keys, F.map_values(found)))
+        return let(F.transform(found["key"], rename), lambda keys: rebuild(keys, found["value"]))
 
     if only:
-        pairs = F.map_filter(pairs, lambda name, _: rename(name).isin(*only))
-    return let(pairs, renamed)
+        entries = F.filter(entries, lambda entry: rename(entry["key"]).isin(*only))
+    return let(entries, renamed)
+
+
+def _entries(text: Column) -> Column:
+    """The ``key`` and ``value`` of every member, or null unless the text is exactly one object."""
+    is_unusual = (F.octet_length(text) > _SURELY_SHALLOW_BYTES) | text.rlike(_MISREAD)
+    by_tokens = let(json_tokens.compact(text), json_tokens.entries)
+    return F.coalesce(_usual_entries(text), F.when(is_unusual & is_object(text), by_tokens))
+
+
+def _usual_entries(text: Column) -> Column:
+    """Like :func:`_entries`, but null too for the objects that from_json would not get right."""
+    return F.when(~text.rlike(_MISREAD), F.map_entries(_between_seals(text, _MEMBERS, _is_seal)[1]))
 
 
-def _members(text: Column) -> Column:
-    return _between_seals(text, _MEMBERS, _is_seal)[1]
+def _unless_refused(valid: Column, data_type: str) -> Column:
+    """Valid JSON as a value of that type, or null if it is beyond the limits of from_json."""
+    wrapped = F.concat(F.lit('{"value":'), valid, F.lit("}"))
+    parsed = F.from_json(wrapped, f"value {data_type}, corrupt string", STRICT)
+    return let(parsed, lambda found: F.when(found["corrupt"].isNull(), found["value"]))
 
 
 def _is_seal(item: Column) -> Column:
@@ -246,7 +273,7 @@ def _between_seals(text: Column, item_type: str, is_seal: Callable[[Column], Col
         return F.when(parsed["corrupt"].isNull() & is_sealed, items)
 
     sealed = F.concat(F.lit(f'{{"items":[{_SEAL_JSON},'), text, F.lit(f",{_SEAL_JSON}]}}"))
-    return let(F.from_json(sealed, f"items array<{item_type}>, corrupt string", _STRICT), if_whole)
+    return let(F.from_json(sealed, f"items array<{item_type}>, corrupt string", STRICT), if_whole)
 
 
 def _string_body(value: Column) -> Column:

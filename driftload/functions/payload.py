@@ -25,10 +25,16 @@ def is_object() -> Column:
     return json_text.is_object(_text())
 
 
+@built_once
+def member_names() -> Column:
+    """The name of each member as it is spelled, in source order, repeats included."""
+    return json_text.names(_text())
+
+
 @built_once
 def member_keys() -> Column:
-    """The key of each member, in source order, repeats included."""
-    return F.transform(json_text.names(_text()), F.lower)
+    """The key of each of the :func:`member_names`."""
+    return F.transform(member_names(), F.lower)
 
 
 def keys() -> Column:

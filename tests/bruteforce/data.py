@@ -23,9 +23,20 @@ SYSTEM = [*LEADING, "sha_key", "sha_key2"]
 MALFORMED = object()
 
 
+class NegativeZero(int):
+    """The one integer that Python would not write as it was sent."""
+
+    def __str__(self):
+        return "-0"
+
+
+def loads(text):
+    return json.loads(text, parse_int=lambda sent: NegativeZero() if sent == "-0" else int(sent))
+
+
 def parse(text):
     try:
-        return json.loads(text)
+        return loads(text)
     except (TypeError, ValueError):
         return MALFORMED
 
@@ -42,7 +53,7 @@ def names_in(text):
 
 def lowered(text):
     """An object's values by key; the last of all spellings wins."""
-    values = json.loads(text)
+    values = loads(text)
     return {name.lower(): values[name] for name in names_in(text)}
 
 
@@ -64,7 +75,7 @@ def column_of(key):
 
 
 def column_texts(text):
-    values = json.loads(text)
+    values = loads(text)
     return {column_of(name.lower()): value_text(values[name]) for name in names_in(text)}
 
 

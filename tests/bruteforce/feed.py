@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from tests.bruteforce.data import (
     MALFORMED,
     SYSTEM,
+    NegativeZero,
     compact,
     grouped,
     names_in,
@@ -245,6 +246,7 @@ def key_collisions(data):
 
 
 KINDS = {
+    NegativeZero: "integer",
     str: "string",
     int: "integer",
     float: "decimal",

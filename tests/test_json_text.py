@@ -87,11 +87,43 @@ def test_tagged_values_turn_back_into_the_same_json(spark, sound):
 
 
 def test_a_long_and_deep_payload_is_read_whole(spark):
-    long, deep = "x" * 2_000_000 + "end", "[" * 200 + "1" + "]" * 200
-    text = f'{{"long":"{long}","deep":{deep}}}'
-    (row,) = evaluate(spark, [text], texts=payload.values(), depths=payload.leaves()["depth"])
-    assert row.texts == {"long": long, "deep": deep}
-    assert row.depths == [1, 201]
+    long, name = "x" * 2_000_000 + "end", "n" * 60_000
+    deep = "[" * 5000 + '{"b":1.5},[]' + "]" * 5000
+    respaced = deep.replace("1.5", " 1.50")
+    text = f'{{"long":"{long}", "deep": {respaced},"{name}":null,"d":1,"D":true}}'
+    columns = {"depths": payload.leaves()["depth"], "is_object": payload.is_object()}
+    whole, cut = evaluate(spark, [text, text[:-1]], texts=payload.values(), **columns)
+    assert whole.texts == {"long": long, "deep": deep, name: "None", "d": "True"}
+    assert whole.is_object and sorted(whole.depths) == [1, 1, 1, 5001, 5002]
+    assert not cut.is_object and cut.texts is None
+
+
+def test_deep_objects_and_long_numbers_are_values(spark):
+    texts = ['{"a":' * 5000 + "1" + "}" * 5000, "[" * 5000 + "]" * 5000, "7" * 1_100_000]
+    is_value = json_text.is_value(F.col("entitydata"))
+    rows = evaluate(spark, texts, is_object=payload.is_object(), is_value=is_value)
+    assert [row[1:] for row in rows] == [(True, True), (False, True), (False, True)]
+
+
+def test_negative_zero_stays_and_only_the_usual_infinities_pass(spark):
+    expected = {
+        '{"a":-0,"b":[ -0 ,-0.0]}': {"a": "-0", "b": "[-0,-0.0]"},
+        '{"c":"-0 ","d":-0.50}': {"c": "-0 ", "d": "-0.5"},
+        '{"a":"+INF","-INF":-Infinity}': {"a": "+INF", "-inf": "-Infinity"},
+        '{"a":+INF}': None,
+        '{"a":[-INF]}': None,
+        '{"a":+Infinity}': None,
+    }
+    rows = evaluate(spark, expected, texts=payload.values(), is_object=payload.is_object())
+    assert {row.entitydata: row.texts for row in rows} == expected
+    assert all(row.is_object == (row.texts is not None) for row in rows)
+
+
+def test_reading_by_tokens_gives_the_same_values(spark, sound):
+    texts = ['{"zero":-0,' + text.lstrip()[1:] for text in sound if plain.names_in(text)]
+    for row in evaluate(spark, texts, texts=payload.values()):
+        values = plain.lowered(row.entitydata)
+        assert row.texts == {key: plain.value_text(value) for key, value in values.items()}
 
 
 def test_the_payload_at_the_end_of_a_hashed_text(spark, sound):
