@@ -90,7 +90,7 @@ def evolve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     old_columns = before.select("table_name", "column_name", F.lit(False).alias("is_new"))
     return (
         Cells(warehouse, lambda schema: schema.columns)
-        .counts(empty_rows=F.col("value") == "")
+        .counts_equal_to(empty_rows="")
         .join(old_columns, ["table_name", "column_name"], "left")
         .fillna(True, "is_new")
         .select("table_name", "column_name", "ordinal", "is_new", "table_rows", "empty_rows")

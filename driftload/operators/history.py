@@ -42,10 +42,14 @@ _LIFE = Timeline(INSTANCE, CHANGE_ORDER)
 def validity_intervals(feed: DataFrame) -> DataFrame:
     """One row per version of an instance, with its payload and the time span in which it held.
 
-    A message that only repeats the one before it starts no version; a delete ends one.
+    A message that only repeats the one before it starts no version; a delete ends one. The windows
+    compare digests, and the payloads are attached last.
     """
-    state, is_version = F.struct("is_delete", "entitydata"), ~F.col("is_delete")
-    messages = _LIFE.scan(only_good(_LIFE.slice(changes(feed))), before=previous(state))
+    digest = message.fingerprint("entitydata").alias("digest")
+    good = only_good(changes(feed))
+    hashed = reusable(good.select(*INSTANCE, *CHANGE_ORDER, "is_delete", digest))
+    state, is_version = F.struct("is_delete", "digest"), ~F.col("is_delete")
+    messages = _LIFE.scan(_LIFE.slice(hashed), before=previous(state))
     linked = _LIFE.scan(
         messages.where(~F.col("before").eqNullSafe(state)),
         versions=sum_before(is_version.cast("int")),
@@ -56,7 +60,8 @@ def validity_intervals(feed: DataFrame) -> DataFrame:
         .when(F.col("after.is_delete"), "delete")
         .otherwise("change")
     )
-    return linked.where(is_version).select(
+    versions = linked.where(is_version).join(feed.select("msg_seq", "entitydata"), "msg_seq")
+    return versions.select(
         "msg_seq",
         "entity",
         "primaryentityid",

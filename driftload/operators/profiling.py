@@ -1,16 +1,18 @@
 """Statistics of the columns of all-string tables.
 
-Tables are turned into one row per cell, so a plan has the same size for 10 columns or 1,000.
+Plain counts are taken column by column. For anything more, tables are turned into one row per cell,
+so that a plan has the same size for 10 columns or 1,000.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.frames import from_records, union_all
+from driftload.frames import from_records, in_parallel, union_all
 from driftload.functions import times
-from driftload.functions.columns import column_array, matches, struct_of
+from driftload.functions.columns import column_array, matches, quoted, struct_of
 from driftload.names import NULL_TEXT, STAMP_COLUMNS
 from driftload.operators.conversion import is_real, to_boolean
 from driftload.sources.table_schema import TableSchema
@@ -20,6 +22,9 @@ _COLUMNS_SCHEMA = "column_no int, table_name string, column_name string, ordinal
 _CELLS_SCHEMA = "column_no int, process__id string, load_date string, value string"
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 
+# More counters than this in one aggregate make its generated code too long for the JVM to compile.
+_COLUMNS_PER_SCAN = 64
+
 # What a value must look like to fit a type, from the most specific type to the least.
 _FITS = {
     "boolean": lambda text: to_boolean(text).isNotNull(),
@@ -33,7 +38,7 @@ _FITS = {
 class Cells:
     """Chosen columns of all entity tables, as they are at this moment.
 
-    ``columns`` describes each under a ``column_no``; ``rows`` adds each stamp and ``value``.
+    ``columns`` describes each under a ``column_no``.
     """
 
     def __init__(
@@ -41,21 +46,40 @@ class Cells:
         tables: Tables,
         choose: Callable[[TableSchema], Sequence[str]] = lambda schema: schema.payload_columns,
     ):
-        described, parts = [], []
+        self._spark, self._parts, described = tables.spark, [], []
         for table, schema in tables.entity_schemas().items():
-            parts.append(_unpivot(tables.read(table), choose(schema), first_no=len(described)))
+            ordinal = {column: place for place, column in enumerate(schema.columns, start=1)}
+            self._parts.append((tables.read(table), choose(schema), len(described)))
             described += [
                 {
                     "column_no": number,
                     "table_name": table,
                     "column_name": column,
-                    "ordinal": schema.columns.index(column) + 1,
+                    "ordinal": ordinal[column],
                     "origin": schema.origin(column),
                 }
                 for number, column in enumerate(choose(schema), start=len(described))
             ]
         self.columns = from_records(tables.spark, described, _COLUMNS_SCHEMA)
-        self.rows = union_all(parts or [from_records(tables.spark, [], _CELLS_SCHEMA)])
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per cell, with its ``column_no``, its row's stamp and its ``value``."""
+        parts = [_unpivot(*part) for part in self._parts]
+        return union_all(parts or [from_records(self._spark, [], _CELLS_SCHEMA)])
+
+    def counts_equal_to(self, **texts: str | None) -> DataFrame:
+        """Like :meth:`counts` for cells that hold a given text or null, column by column."""
+        chunks = [
+            (table, columns[start : start + _COLUMNS_PER_SCAN], first_no + start)
+            for table, columns, first_no in self._parts
+            for start in range(0, len(columns), _COLUMNS_PER_SCAN)
+        ]
+        measures = ["table_rows", *texts]
+        shape = ", ".join(["column_no int", *(f"{name} bigint" for name in measures)])
+        counted = in_parallel(self._spark, lambda chunk: _count_equal(*chunk, texts), chunks)
+        totals = union_all(counted or [from_records(self._spark, [], shape)])
+        return self.per_column(totals, measures)
 
     def counts(self, **conditions: Column) -> DataFrame:
         """Every column with its ``table_rows``, and the number of cells meeting each condition."""
@@ -70,6 +94,22 @@ class Cells:
         return self.columns.join(measures, "column_no", "left").fillna(0, list(zero_if_empty))
 
 
+def _count_equal(
+    table: DataFrame, columns: Sequence[str], first_no: int, texts: Mapping[str, str | None]
+) -> DataFrame:
+    """One aggregate over some columns, whose single row is then turned into a row per column."""
+    # Hundreds of expressions reach Spark much faster as text, in which columns go by their place.
+    cells = [f"c{place}" for place in range(len(columns))]
+    numbered = table.select(*map(quoted, columns), *map(F.lit, texts.values())).toDF(*cells, *texts)
+    per_text = (
+        f"array({', '.join(f'count_if({cell} <=> {name})' for cell in cells)}) AS {name}"
+        for name in texts
+    )
+    totals = numbered.selectExpr("count(*) AS table_rows", *per_text)
+    per_column = totals.select("table_rows", F.posexplode(F.arrays_zip(*texts)))
+    return per_column.select((F.col("pos") + first_no).alias("column_no"), "table_rows", "col.*")
+
+
 def _unpivot(table: DataFrame, columns: Sequence[str], first_no: int) -> DataFrame:
     cells = F.posexplode(column_array(columns)).alias("place", "value")
     column_no = (F.col("place") + first_no).alias("column_no")

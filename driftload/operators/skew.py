@@ -44,16 +44,37 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
     if is_small(rows):
         return rows.join(table, list(keys), how)
+    scattered, repeated = _salted(rows, table, keys, row_id, "_salt")
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salting_both(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join for keys that may be hot on either side.
+
+    Each side's hot keys are scattered, and the other side's rows are repeated to meet them.
+    """
+    if is_small(left) and is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    left, right = _salted(left, right, keys, left_id, "_left_salt")
+    right, left = _salted(right, left, [*keys, "_left_salt"], right_id, "_right_salt")
+    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], row_id: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one salt each, and the ``other`` side once for every salt of its key."""
     hits = F.broadcast(_sample(rows, keys, [row_id]).groupBy("_key").agg(F.count("*").alias("_n")))
     last_salt = F.coalesce("_n", F.lit(0))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_hits = side.join(hits, _hash(keys) == F.col("_key"), "left")
-        return with_hits.withColumn("_salt", salt).drop("_key", "_n")
+        return with_hits.withColumn(name, salt).drop("_key", "_n")
 
     scattered = salted(rows, F.pmod(F.xxhash64(row_id), last_salt + 1))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
-    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return scattered, salted(other, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions import message, payload, times
 from driftload.operators.messages import routed, with_parsed
-from driftload.operators.skew import lookup
+from driftload.operators.skew import join_salting_both
 from driftload.streaming.feed_job import FeedJob
 from driftload.streaming.increments import IncrementTable
 
@@ -75,7 +75,7 @@ class FollowUps(FeedJob):
         )
         wait = F.col("time") - F.col("since")
         return (
-            lookup(firsts, seconds, ["id", "slot"], "first_seq", "inner")
+            join_salting_both(firsts, seconds, ["id", "slot"], "first_seq", "second_seq")
             .where(wait.between(0, self.max_seconds))
             .select("first_seq", "second_seq", "id", wait.cast("bigint").alias("wait_seconds"))
         )
