@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftload import names
 from driftload.functions import json_text
 from driftload.functions.columns import built_once, let, matches
 
@@ -13,9 +14,19 @@ _SEPARATOR_BEFORE_OBJECT = r"\|\|(?=[ \t\r\n]*\{)"
 
 @built_once
 def entity() -> Column:
-    """The lower-cased name if it is fit for a table and a path, else null."""
-    lowered = F.lower("entitylogicalname")
-    return F.when(matches(lowered, "[a-z0-9_]+"), lowered)
+    """The message's entity, or null if it has none."""
+    return entity_named(F.col("entitylogicalname"))
+
+
+def entity_named(name: Column) -> Column:
+    """The lower-cased name if its characters are fit for a table and a path, else null."""
+    return F.when(matches(F.lower(name), "[a-z0-9_]+"), F.lower(name))
+
+
+def entity_folder(name: Column) -> Column:
+    """An entity's :func:`driftload.names.short_name`."""
+    shortened = F.concat(F.left(name, F.lit(names.KEPT_CHARACTERS)), F.lit("_"), digest(name))
+    return F.when(F.length(name) > names.LONGEST_NAME, shortened).otherwise(name)
 
 
 def changed_at() -> Column:

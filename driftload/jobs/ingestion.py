@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload import names
-from driftload.frames import from_records
-from driftload.functions.columns import string_array
+from driftload.frames import collect_metadata, from_records, in_parallel, union_all
+from driftload.functions.columns import column_map, string_array
 from driftload.operators.dedupe import with_content_key
 from driftload.operators.envelopes import intake_of_feed
 from driftload.operators.profiling import Cells
-from driftload.plans.ingest import ingest, work_off_backlog
+from driftload.plans.ingest import ingest, ingest_feed, work_off_backlog
 from driftload.plans.maintenance import row_counts
 from driftload.plans.reconcile import count_outcomes, reconcile, stored_report, written_rows
 from driftload.plans.screening import judge
+from driftload.sources.catalog_warehouse import CatalogWarehouse
 from driftload.sources.landing import Landing
 from driftload.sources.snapshot import Snapshot
 from driftload.sources.tables import Tables
+from driftload.sources.target import LoadTarget
 from driftload.sources.warehouse import Sandbox, Warehouse
 from driftload.stamp import RunStamp
 
@@ -45,8 +47,9 @@ def load_archive(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Everything in one run, as for a new warehouse; how well each resulting column is filled."""
     ingest(landing, warehouse, max_batches=None)
     cells = Cells(warehouse, lambda s: [c for c in s.columns if c not in names.SYSTEM_COLUMNS])
-    return cells.counts(filled_rows=F.col("value") != "").select(
-        "table_name", "column_name", "origin", "table_rows", "filled_rows"
+    filled = F.col("table_rows") - F.col("empty_rows") - F.col("null_rows")
+    return cells.counts_equal_to(empty_rows="", null_rows=None).select(
+        "table_name", "column_name", "origin", "table_rows", filled.alias("filled_rows")
     )
 
 
@@ -54,7 +57,7 @@ def reload_twice(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Two forced loads of all batches: the first fills the gaps, the second shows none is left."""
     passes = [ingest(landing, warehouse, max_batches=None, reload=True) for _ in range(2)]
     run_ids = [result.run_id for result in passes if result]
-    pass_no = F.array_position(string_array(run_ids), F.col("process__id")).cast("int")
+    pass_no = F.array_position(string_array(run_ids), F.col("run_id")).cast("int")
     written = written_rows(warehouse, run_ids).withColumn("pass_no", pass_no)
     return count_outcomes(written, "pass_no")
 
@@ -68,6 +71,63 @@ def resume_load(landing: Landing, warehouse: Warehouse, before: Tables) -> DataF
     return row_counts(before, tables, "rows_before").join(after, "table_name")
 
 
+def load_feed_in_place(feed: DataFrame, warehouse: LoadTarget) -> DataFrame:
+    """Load a feed as one run; every row of every entity table afterwards, as its readers see it."""
+    run_id = ingest_feed(feed, warehouse, "queue feed").run_id
+    run_column = warehouse.stamp_columns[0]
+
+    def rows_of(table: str) -> DataFrame:
+        columns = sorted(warehouse.schema(table).payload_columns)
+        rows = warehouse.read(table, ["sha_key", "message__id", run_column, *columns]).select(
+            "sha_key", "message__id", F.col(run_column).eqNullSafe(run_id), column_map(columns)
+        )
+        filled = F.map_filter("cells", lambda _, value: value != "")
+        return rows.toDF("sha_key", "message__id", "appended", "cells").select(
+            F.lit(table).alias("table_name"),
+            "sha_key",
+            "message__id",
+            "appended",
+            F.map_keys(filled).alias("filled_columns"),
+            F.map_values(filled).alias("filled_values"),
+            F.size(F.map_filter("cells", lambda _, value: value == "")).alias("empty_columns"),
+        )
+
+    return union_all(in_parallel(warehouse.spark, rows_of, warehouse.entity_tables()))
+
+
+def load_catalog_tables(landing: Landing, warehouse: CatalogWarehouse) -> DataFrame:
+    """One scheduled run into a team's own tables; how each has grown, under its own name."""
+    fixed = [names.BAD_RECORDS, names.DUPLICATE_RECORDS, names.LOAD_AUDIT]
+    given = row_counts(warehouse, warehouse.entity_tables() + fixed, "rows")
+    before = dict(collect_metadata(given, "tables"))
+    result = ingest(landing, warehouse)
+    schemas = warehouse.entity_schemas() | {t: s for t in fixed if (s := warehouse.schema(t))}
+    lines = (
+        {
+            "table": table,
+            "area": "audit" if table == names.LOAD_AUDIT else "data",
+            "table_name": warehouse.naming.locate(table)[1],
+            "rows_before": before.get(table, 0),
+            "column_names": sorted(set(schema.columns) - schema.envelope_columns),
+        }
+        for table, schema in schemas.items()
+    )
+    shape = "table string, area string, table_name string, rows_before bigint"
+    described = from_records(warehouse.spark, lines, f"{shape}, column_names array<string>")
+    run_column = warehouse.stamp_columns[0]
+    is_new = F.col(run_column) == (result and result.run_id)
+    counts = (
+        warehouse.stacked({table: table for table in schemas}, "table", [run_column])
+        .groupBy("table")
+        .agg(F.count_if(is_new).alias("run_rows"), F.count("*").alias("rows_after"))
+    )
+    return (
+        described.join(counts, "table", "left")
+        .fillna(0)
+        .select("area", "table_name", "rows_before", "run_rows", "rows_after", "column_names")
+    )
+
+
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the whole feed would do with each message, without changing any table."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,5 +1,7 @@
 """The vocabulary of the warehouse: table names, column names, outcomes and quarantine reasons."""
 
+import hashlib
+
 # Text that opens every message in a raw file.
 RECORD_MARKER = '{"entitydata":'
 
@@ -29,6 +31,12 @@ SYSTEM_COLUMNS = ENVELOPE_COLUMNS + STAMP_COLUMNS + KEY_COLUMNS
 PAYLOAD_PREFIX = "payload_"
 ENVELOPE_PREFIX = "envelope_"
 
+# The column for the values of names that a table has no room for.
+SURPLUS = "surplus"
+
+# Longer names than this may not fit a folder or a catalog. They keep so many of their characters.
+LONGEST_NAME, KEPT_CHARACTERS = 100, 36
+
 # How the all-string tables spell JSON null, true and false.
 NULL_TEXT = "None"
 TRUE_TEXT = "True"
@@ -72,3 +80,18 @@ def entity_table(entity: str) -> str:
 def table_entity(table: str) -> str | None:
     """The entity whose messages a table holds, or None for any other table."""
     return table[len(ENTITY_TABLE_PREFIX) :] if table.startswith(ENTITY_TABLE_PREFIX) else None
+
+
+def short_name(name: str) -> str:
+    """A name that fits a folder: itself, or if it is too long, its start and its SHA-256.
+
+    That is one character more than any name that stays as it is, so the two never clash.
+    """
+    if len(name) <= LONGEST_NAME:
+        return name
+    return f"{name[:KEPT_CHARACTERS]}_{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def is_shortened(stored_name: str) -> bool:
+    """Whether :func:`short_name` gave this in place of a longer name."""
+    return len(stored_name) > LONGEST_NAME

@@ -36,8 +36,9 @@ def pending(batches: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def oldest(batches: DataFrame, limit: int | None) -> DataFrame:
-    """The batches that one run takes, each with the ``date_`` for its audit row."""
-    chosen = batches if limit is None else batches.orderBy(*_QUEUE_ORDER).limit(limit)
+    """The first batches of the queue in order, each with the ``date_`` for its audit row."""
+    queue = batches.orderBy(*_QUEUE_ORDER)
+    chosen = queue if limit is None else queue.limit(limit)
     return chosen.select("batch_path", times.day_text(F.col("modified_at")).alias("date_"))
 
 

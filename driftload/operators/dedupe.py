@@ -86,7 +86,7 @@ def with_outcome(staged: DataFrame, stored: DataFrame, rows: int) -> DataFrame:
         .otherwise(names.LOADED)
     )
     judged = staged.join(first_copies, "row_id", "left").withColumn("outcome", outcome)
-    return judged.drop("row_id", "is_stored")
+    return judged.drop("is_stored")
 
 
 def _may_broadcast(messages: DataFrame, rows: int) -> bool:
@@ -96,9 +96,10 @@ def _may_broadcast(messages: DataFrame, rows: int) -> bool:
 def number_copies(feed: DataFrame) -> DataFrame:
     """Number the copies of each content within its delivery batch, and name the surviving one."""
     copies = Timeline(["content", "batch_id"], ["msg_seq"])
-    contents = copies.slice(routed(feed).withColumn("content", F.unhex(message.content_key())))
+    content = F.unhex(message.content_key()).alias("content")
+    hashed = reusable(only_good(routed(feed)).select("msg_seq", "batch_id", "entity", content))
     numbered = copies.scan(
-        only_good(contents), earlier=rows_before(), first_seq=min_before(F.col("msg_seq"))
+        copies.slice(hashed), earlier=rows_before(), first_seq=min_before(F.col("msg_seq"))
     )
     return numbered.select(
         "msg_seq",

@@ -2,10 +2,11 @@
 
 An intake row has a unique ``position`` in arrival order, its ``batch_path``, the ``record_text``
 (null for queue rows), the five envelope columns, ``entitydata``, a map of ``extras`` with any
-further envelope fields, its ``entity``, and a ``defect`` that is null for a good message.
+further envelope fields, the payload's ``member_names``, its ``entity``, and a ``defect`` that is
+null for a good message.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,41 +92,74 @@ def _with_envelope_columns(feed: DataFrame) -> DataFrame:
 def _judged(rows: DataFrame, is_corrupt: Column) -> DataFrame:
     defect = (
         F.when(is_corrupt, names.ENVELOPE_BAD)
-        .when(F.isnull("entity"), names.UNROUTED)
-        .when(~payload.is_object(), names.PAYLOAD_BAD)
+        .when(message.entity().isNull(), names.UNROUTED)
+        .when(F.isnull("member_names"), names.PAYLOAD_BAD)
     )
-    return compute_once(rows.withColumn("entity", message.entity()), "defect", defect)
+    parsed = compute_once(rows, "member_names", payload.member_names())
+    return parsed.withColumns({"entity": message.entity(), "defect": defect})
+
+
+def without_entities(intake: DataFrame, reserved: Collection[str]) -> DataFrame:
+    """Intake rows in which some entities count as none."""
+    if not reserved:
+        return intake
+    is_reserved = F.col("entity").isin(*reserved)
+    defect = F.when(is_reserved, names.UNROUTED).otherwise(F.col("defect"))
+    return intake.withColumns({"entity": F.when(~is_reserved, F.col("entity")), "defect": defect})
+
+
+def with_payload_once(intake: DataFrame) -> DataFrame:
+    """Where a record begins with its payload, keep only the ``record_rest`` that follows."""
+    record = F.col("record_text")
+
+    def rest_after(opening: Column) -> Column:
+        return F.when(record.startswith(opening), F.substr(record, F.length(opening) + 1))
+
+    rest = F.when(record.isNotNull(), let(_usual_opening(), rest_after))
+    shortened = compute_once(intake, "record_rest", rest)
+    return shortened.withColumn("record_text", F.when(F.isnull("record_rest"), record))
+
+
+def with_whole_record(rows: DataFrame) -> DataFrame:
+    """The reverse of :func:`with_payload_once`."""
+    whole = F.when(F.isnotnull("record_rest"), F.concat(_usual_opening(), "record_rest"))
+    return rows.withColumn("record_text", whole.otherwise(F.col("record_text")))
+
+
+@built_once
+def _usual_opening() -> Column:
+    return F.concat(F.lit(names.RECORD_MARKER), json_text.quote(F.col("entitydata")))
 
 
 @built_once
-def entitystring() -> Column:
+def entitystring(stamp_columns: tuple[str, str] = names.STAMP_COLUMNS) -> Column:
     """The text that quarantine keeps for a stamped intake row: its envelope, or else the record."""
     return (
         F.when(F.col("defect") == names.ENVELOPE_BAD, F.col("record_text"))
-        .when(F.isnull("record_text"), _stamped_columns())
-        .otherwise(_stamped_record())
+        .when(F.isnull("record_text"), _stamped_columns(stamp_columns))
+        .otherwise(_stamped_record(stamp_columns))
     )
 
 
-def _stamped_columns() -> Column:
-    fields = F.struct("entitydata", *names.ENVELOPE_COLUMNS, *names.STAMP_COLUMNS)
+def _stamped_columns(stamp_columns: tuple[str, str] = names.STAMP_COLUMNS) -> Column:
+    fields = F.struct("entitydata", *names.ENVELOPE_COLUMNS, *stamp_columns)
     return F.to_json(fields, {"ignoreNullFields": "true"})
 
 
-def _stamped_record() -> Column:
+def _stamped_record(stamp_columns: tuple[str, str]) -> Column:
     """The record's non-null fields with their JSON types, its id renamed and the stamp added."""
 
     def member(name: Column, tagged_value: Column) -> Column:
         return F.concat(json_text.quote(name), F.lit(":"), json_text.to_json(tagged_value))
 
     def render(fields: Column) -> Column:
-        replaced = ("messageid", "message__id", *names.STAMP_COLUMNS)
+        replaced = ("messageid", "message__id", *stamp_columns)
         kept = F.map_filter(fields, lambda name, _: ~name.isin(*replaced))
         members = F.concat_ws(
             ",",
             F.map_values(F.transform_values(kept, member)),
             member(F.lit("message__id"), F.coalesce(fields["messageid"], fields["message__id"])),
-            F.substr(F.to_json(F.struct(*names.STAMP_COLUMNS)), F.lit(2)),
+            F.substr(F.to_json(F.struct(*stamp_columns)), F.lit(2)),
         )
         return F.concat(F.lit("{"), members)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from driftload import names
 from driftload.frames import compute_once
 from driftload.functions import json_text, payload
-from driftload.functions.columns import built_once, let, string_array, string_map
+from driftload.functions.columns import built_once, let, string_array, string_map, struct_of
 from driftload.operators.messages import routed, with_parsed
 from driftload.sources.table_schema import TableSchema, evolved_entity_schema
 from driftload.stamp import RunStamp
@@ -25,29 +25,34 @@ class EntityLayout:
 
     @classmethod
     def plan(
-        cls, current: TableSchema | None, fields: Iterable[str], keys: Iterable[str]
+        cls,
+        current: TableSchema | None,
+        fields: Iterable[str],
+        keys: Iterable[str],
+        stamp_columns: tuple[str, str] = names.STAMP_COLUMNS,
     ) -> "EntityLayout":
         """Place a run's names in a table, new or not. A column never changes what it holds."""
-        taken = set(current.payload_columns) if current else set()
+        table = current or TableSchema(()).stamped_with(stamp_columns)
+        taken = {*table.system_columns, *table.payload_columns}
         envelope = {field: _free_name(field, taken, names.ENVELOPE_PREFIX) for field in fields}
-        taken = {*names.SYSTEM_COLUMNS, *envelope.values()}
-        taken.update(current.envelope_columns if current else ())
+        taken = {*table.system_columns, *table.envelope_columns, *envelope.values()}
         own = {key: _free_name(key, taken, names.PAYLOAD_PREFIX) for key in keys}
-        return cls(evolved_entity_schema(current, own.values(), envelope.values()), envelope, own)
+        schema = evolved_entity_schema(current, own.values(), envelope.values(), stamp_columns)
+        return cls(schema, envelope, own)
 
     def table_rows(self, loaded: DataFrame, stamp: RunStamp) -> DataFrame:
         """Rows in the table's shape, from keyed intake rows with a map of value ``texts``."""
-        sent = set(self.column_of_field.values())
+        sent, system = set(self.column_of_field.values()), self.schema.system_columns
         of_envelope = [column for column in self.schema.columns if column in sent]
-        others = [c for c in self.schema.columns if c not in sent and c not in names.SYSTEM_COLUMNS]
+        others = [c for c in self.schema.columns if c not in sent and c not in system]
         constants = stamp.columns() | {
             "field_columns": string_array(of_envelope),
             "moved_fields": _moved(self.column_of_field),
             "key_columns": string_array(others),
             "moved_keys": _moved(self.column_of_key),
         }
-        rows = compute_once(loaded.withColumns(constants), "cells", _all_cells())
-        place = {c: i for i, c in enumerate((*names.SYSTEM_COLUMNS, *of_envelope, *others))}
+        rows = compute_once(loaded.withColumns(constants), "cells", _all_cells(system))
+        place = {c: i for i, c in enumerate((*system, *of_envelope, *others))}
         # A table can have hundreds of columns, which reach Spark much faster as text.
         in_order = [f"get(cells, {place[column]})" for column in self.schema.columns]
         return rows.selectExpr(in_order).toDF(*self.schema.columns)
@@ -64,7 +69,7 @@ def _moved(column_of: Mapping[str, str]) -> Column:
 
 
 @built_once
-def _all_cells() -> Column:
+def _all_cells(system_columns: tuple[str, ...]) -> Column:
     """System, envelope and payload cells. Should several keys share a column, the last one wins."""
 
     def by_column(entries: str, moved: str) -> Column:
@@ -72,7 +77,7 @@ def _all_cells() -> Column:
         return F.when(F.size(moved) > 0, renamed).otherwise(F.col(entries))
 
     return F.concat(
-        F.array(*names.SYSTEM_COLUMNS),
+        F.array(*system_columns),
         _cells(by_column("extras", "moved_fields"), F.col("field_columns"), missing=None),
         _cells(by_column("texts", "moved_keys"), F.col("key_columns")),
     )
@@ -84,15 +89,15 @@ def _cells(entries: Column, keys: Column, missing: str | None = "") -> Column:
     One lookup expression per column would make the generated code too long for the JVM to compile.
     """
 
-    def pick(found: Column, padded: Column) -> Column:
+    def pick(sent: Column) -> Column:
         def value_of(key: Column) -> Column:
-            return F.get(padded, F.array_position(F.map_keys(found), key).cast("int"))
+            return F.get(sent["values"], F.array_position(sent["keys"], key).cast("int"))
 
         return F.transform(keys, value_of)
 
     def with_default(found: Column) -> Column:
         padded = F.array_prepend(F.map_values(found), F.lit(missing).cast("string"))
-        return let(padded, lambda values: pick(found, values))
+        return let(struct_of(keys=F.map_keys(found), values=padded), pick)
 
     return let(entries, with_default)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.frames import collect_metadata
+from driftload.functions import message
 from driftload.functions.columns import constant
 from driftload.operators.skew import lookup
 from driftload.sources.folder import Folder, escape_glob
@@ -22,7 +23,7 @@ _BITS_PER_KEY = 5
 _MIN_WORDS = 1024
 _SIZES_FILE = "sizes.json"
 _WORDS_TABLE = "words"
-_WORD = ["word_no", "entity"]
+_WORD = ["word_no", "table"]
 
 
 class KeyFilter:
@@ -41,14 +42,14 @@ class KeyFilter:
             for entity, rows in collect_metadata(stored.groupBy("entity").count(), "tables")
         }
         words = _placed(stored, sizes).groupBy(*_WORD).agg(F.bit_or("key_bits").alias("bits"))
-        words.write.parquet(key_filter.folder.path(_WORDS_TABLE), partitionBy="entity")
+        words.write.parquet(key_filter.folder.path(_WORDS_TABLE), partitionBy="table")
         key_filter.folder.write_text(_SIZES_FILE, json.dumps(sizes))
         return key_filter
 
     def screen(self, keyed: DataFrame, row_id: str) -> DataFrame:
         """Add ``maybe_stored``, which is false only if the entity's table surely lacks the key."""
         sizes = json.loads(self.folder.read_text(_SIZES_FILE))
-        words = self.spark.read.schema("word_no bigint, bits bigint, entity string").parquet(
+        words = self.spark.read.schema("word_no bigint, bits bigint, table string").parquet(
             escape_glob(self.folder.path(_WORDS_TABLE))
         )
         all_set = F.col("bits").bitwiseAND(F.col("key_bits")).eqNullSafe(F.col("key_bits"))
@@ -69,6 +70,7 @@ def _placed(keyed: DataFrame, sizes: dict[str, int]) -> DataFrame:
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), s.cast("int")) for s in shifts)
     return keyed.withColumns(
         {
+            "table": message.entity_folder(F.col("entity")),
             "word_no": F.coalesce(F.pmod(word_hash, words), word_hash),
             "key_bits": reduce(lambda word, bit: word.bitwiseOR(bit), bits),
         }

@@ -80,7 +80,13 @@ def reason() -> Column:
     return string_map(names.REASONS)[F.col("outcome")]
 
 
+def destination() -> Column:
+    """The quarantine table for a row's ``outcome``, or null if the row is loaded."""
+    return string_map(TABLE_OF_OUTCOME)[F.col("outcome")]
+
+
 def table_rows(rows: DataFrame, table: str, stamp: RunStamp) -> DataFrame:
     """Intake rows with an ``outcome`` and ``entitystring``, in the shape of a quarantine table."""
     stamped = rows.withColumns(stamp.columns() | {"reason": reason()})
-    return stamped.select(*COLUMNS_OF_TABLE[table])
+    own_name = dict(zip(names.STAMP_COLUMNS, stamp.column_names))
+    return stamped.select(*(own_name.get(column, column) for column in COLUMNS_OF_TABLE[table]))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.errors import QualityError
 from driftload.functions import message
+from driftload.names import LONGEST_NAME
 from driftload.operators.skew import rows_before, scan_in_order
 from driftload.sources.scratch import write_table
 
@@ -28,10 +29,13 @@ def require_unique(rows: DataFrame, column: str) -> None:
 def fan_out(feed: DataFrame, path: str) -> DataFrame:
     """Write each message unchanged to ``path/entity=<entity>``, in one pass, and read them back.
 
-    Rebalancing splits a dominant entity over many tasks and gathers a rare one into one file.
+    Rebalancing splits a dominant entity over many tasks and gathers a rare one into one file. The
+    folder of an overlong name is shortened, and its rows are read back under the whole name.
     """
-    addressed = feed.withColumn("entity", F.coalesce(message.entity(), F.lit(UNROUTED_FOLDER)))
-    return write_table(addressed.hint("rebalance", "entity"), path, "entity")
+    folder = F.coalesce(message.entity_folder(message.entity()), F.lit(UNROUTED_FOLDER))
+    addressed = feed.withColumn("entity", folder).hint("rebalance", "entity")
+    whole = F.when(F.length("entity") > LONGEST_NAME, message.entity()).otherwise(F.col("entity"))
+    return write_table(addressed, path, "entity").withColumn("entity", whole)
 
 
 def destination_totals(fanned_out: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from driftload import names
 from driftload.frames import collect_metadata
@@ -11,7 +11,7 @@ from driftload.operators.envelopes import intake_of_feed, intake_of_records
 from driftload.plans.journal import Journal
 from driftload.plans.load import DEFAULT_OPTIONS, LoadOptions, RunResult, complete_run
 from driftload.sources.landing import Landing
-from driftload.sources.warehouse import Warehouse
+from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 
 BATCHES_PER_RUN = 3
@@ -21,7 +21,7 @@ _LANDING = "landing"
 
 def ingest(
     landing: Landing,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     *,
     max_batches: int | None = BATCHES_PER_RUN,
     reload: bool = False,
@@ -33,35 +33,34 @@ def ingest(
     If the last run stopped before its audit, that run is finished instead, under its own stamp.
     ``max_batches=None`` takes all that is pending; ``reload`` treats audited batches as pending.
     """
-    journal = Journal(warehouse)
-    run = journal.unfinished(_LANDING)
-    if run is None:
-        waiting = landing.batches()
-        if not reload:
-            waiting = batches.pending(waiting, warehouse.read(names.LOAD_AUDIT, ["id"]))
-        chosen = dict(collect_metadata(batches.oldest(waiting, max_batches), "batches"))
-        if not chosen:
-            return None
-        run = journal.begin(_LANDING, chosen, stamp)
-    intake = intake_of_records(landing.records(list(run.batches)))
-    return complete_run(warehouse, run, intake, options)
+    if stopped := Journal(warehouse).unfinished(_LANDING):
+        return _load(landing, warehouse, stopped.batches, stamp, options)
+    chosen = _queue(landing, warehouse, max_batches, reload)
+    return _load(landing, warehouse, dict(chosen), stamp, options) if chosen else None
 
 
 def work_off_backlog(
     landing: Landing,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     *,
     max_batches: int | None = BATCHES_PER_RUN,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> Iterator[RunResult]:
-    """Run after run until no batch is pending, yielding each result as its run is audited."""
-    while result := ingest(landing, warehouse, max_batches=max_batches, options=options):
-        yield result
+    """Run after run until no batch is pending, yielding each result as its run is audited.
+
+    The landing area is listed once, and again only when that queue has been worked off.
+    """
+    if stopped := Journal(warehouse).unfinished(_LANDING):
+        yield _load(landing, warehouse, stopped.batches, None, options)
+    while queue := _queue(landing, warehouse, None, reload=False):
+        size = max_batches or len(queue)
+        for start in range(0, len(queue), size):
+            yield _load(landing, warehouse, dict(queue[start : start + size]), None, options)
 
 
 def ingest_feed(
     feed: DataFrame,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     name: str,
     *,
     stamp: RunStamp | None = None,
@@ -73,7 +72,7 @@ def ingest_feed(
 
 def ingest_named(
     intake: DataFrame,
-    warehouse: Warehouse,
+    warehouse: LoadTarget,
     name: str,
     *,
     stamp: RunStamp | None = None,
@@ -83,3 +82,22 @@ def ingest_named(
     stamp = stamp or RunStamp()
     run = Journal(warehouse).begin(name, {name: stamp.started.partition(" ")[0]}, stamp)
     return complete_run(warehouse, run, intake, options)
+
+
+def _queue(landing: Landing, warehouse: LoadTarget, limit: int | None, reload: bool) -> list[Row]:
+    waiting = landing.batches()
+    if not reload:
+        waiting = batches.pending(waiting, warehouse.read(names.LOAD_AUDIT, ["id"]))
+    return collect_metadata(batches.oldest(waiting, limit), "batches")
+
+
+def _load(
+    landing: Landing,
+    warehouse: LoadTarget,
+    dates: dict[str, str],
+    stamp: RunStamp | None,
+    options: LoadOptions,
+) -> RunResult:
+    run = Journal(warehouse).begin(_LANDING, dates, stamp)
+    intake = intake_of_records(landing.records(list(run.batches)))
+    return complete_run(warehouse, run, intake, options)

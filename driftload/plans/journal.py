@@ -1,12 +1,12 @@
 """The note by which a restarted job knows which run it was in the middle of."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from driftload.errors import LoadError, UnfinishedRunError
 from driftload.frames import from_records
 from driftload.names import LOAD_AUDIT
-from driftload.sources.warehouse import Warehouse
+from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 
 _FILE = "_open_run.json"
@@ -24,7 +24,7 @@ class Run:
 class Journal:
     """Holds the one run of a warehouse that has begun and not yet finished."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: LoadTarget):
         self._warehouse = warehouse
 
     def unfinished(self, source: str | None = None) -> Run | None:
@@ -32,7 +32,7 @@ class Journal:
         note = json.loads(self._warehouse.folder.read_text(_FILE) or "null")
         if note is None:
             return None
-        run = Run(RunStamp(**note["stamp"]), note["source"], note["batches"])
+        run = Run(self._own(RunStamp(**note["stamp"])), note["source"], note["batches"])
         if run.source != source:
             raise UnfinishedRunError(
                 f"run {run.stamp.run_id} ({run.source}) is unfinished: repeat it or roll it back"
@@ -48,7 +48,7 @@ class Journal:
         resumed = self.unfinished(source)
         if resumed:
             return resumed
-        run = Run(stamp or RunStamp(), source, batches)
+        run = Run(self._own(stamp or RunStamp()), source, batches)
         if self._warehouse.has_part(LOAD_AUDIT, run.stamp.run_id):
             raise LoadError(f"run id {run.stamp.run_id} was used before")
         self._warehouse.folder.write_text(_FILE, json.dumps(asdict(run)))
@@ -64,3 +64,6 @@ class Journal:
     def close(self) -> None:
         """Note that no run is under way."""
         self._warehouse.folder.write_text(_FILE, "null")
+
+    def _own(self, stamp: RunStamp) -> RunStamp:
+        return replace(stamp, column_names=self._warehouse.stamp_columns)

@@ -1,32 +1,37 @@
 """One run: judge messages, write each to its table, reconcile, and only then audit.
 
-The input is read once. Messages are staged twice on shared storage, first with their keys and then
-sorted into one folder per destination, so each table's write reads only its own rows however many
-entities there are. Only counts and column names are collected.
+The input is read once and staged once, with each payload a single time and a folder per entity.
+Outcomes are decided on keys alone, and only the copies, which are few, are joined back. Payloads
+thus pass through no shuffle, or through one if the copies are too many to broadcast. Only counts
+and a bounded number of column names are collected.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload import names
-from driftload.frames import collect_metadata, in_parallel, together
+from driftload import names, settings
+from driftload.frames import collect_metadata, compute_once, in_parallel, together
 from driftload.functions import message, payload
-from driftload.functions.columns import aliased, string_map
-from driftload.operators import dedupe, drift, quarantine
-from driftload.operators.envelopes import entitystring
+from driftload.operators import dedupe, envelopes, quarantine
 from driftload.operators.flatten import EntityLayout
+from driftload.operators.surplus import Admission, commonest_names
 from driftload.plans.journal import Journal, Run
 from driftload.plans.reconcile import reconcile
 from driftload.sources.scratch import Scratch
-from driftload.sources.warehouse import Warehouse
+from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 
-# Owner of the further envelope fields among the names of a run; no table can be called so.
-_ENVELOPE = ""
+# No entity has a hyphen in its name. The staging folder of rejects, and the owner of envelope
+# fields.
+_REJECTS, _ENVELOPE = "set-aside", "the-envelope"
+
+# A table gets no more files from a run than it has rows to fill at this rate.
+_LEAST_ROWS_PER_FILE = 3_000
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,13 @@ class LoadOptions:
     ``key_columns`` are envelope columns, such as eventtype, that also tell contents apart.
     ``batch_wide_keys`` selects the older key over all columns of a run instead.
     ``null_text`` is what a table holds for JSON null; None stores SQL null.
+    ``max_columns`` is how wide a table may grow; values of further names share one column.
     """
 
     key_columns: tuple[str, ...] = ()
     batch_wide_keys: bool = False
     null_text: str | None = names.NULL_TEXT
+    max_columns: int = 5_000
 
     def __post_init__(self) -> None:
         if not set(self.key_columns) <= set(names.ENVELOPE_COLUMNS):
@@ -66,7 +73,7 @@ class RunResult:
 
 
 def complete_run(
-    warehouse: Warehouse, run: Run, intake: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: LoadTarget, run: Run, intake: DataFrame, options: LoadOptions = DEFAULT_OPTIONS
 ) -> RunResult:
     """Take a begun run to its audit. After a failure, call it again with the same run and input.
 
@@ -74,21 +81,27 @@ def complete_run(
     run's own rows when it looks for duplicates, and skips the tables that are done.
     """
     with Scratch(warehouse.spark, "load") as scratch:
-        keyed = scratch.table(dedupe.with_row_id(_with_keys(intake, options, scratch)))
-        read = dict(collect_metadata(keyed.groupBy("entity").count(), "entities"))
-        stored = _keys_of_other_runs(warehouse, filter(None, read), run.stamp)
-        judged = dedupe.with_outcome(keyed, stored, rows=sum(read.values()))
-        staged = scratch.table(_by_destination(judged, run.stamp, options), "destination")
-        records, _ = together(
-            warehouse.spark,
-            lambda: _tally(staged),
-            lambda: _write_tables(warehouse, staged, run.stamp),
-        )
+        routable = envelopes.without_entities(intake, warehouse.reserved_entities())
+        staged = _stage(routable, options, scratch)
+        read = dict(collect_metadata(staged.groupBy("entity").count(), "entities"))
+        routed = {entity: rows for entity, rows in read.items() if entity}
+        keys = staged.where(F.col("shelf") != _REJECTS)
+        stored = warehouse.stored_keys(keys, routed, run.stamp.run_id)
+        judged = _judge(staged, stored, sum(read.values()), scratch)
+        writer = _TableWriter(warehouse, judged, run.stamp, options)
+        records, _ = together(warehouse.spark, lambda: _tally(judged), lambda: writer.write(read))
     reconcile(warehouse, run.stamp, read)
     Journal(warehouse).commit(run)
     return RunResult(run, records)
 
 
+def _stage(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> DataFrame:
+    """The keyed messages, each with a ``row_id``, in the folder that ``shelf`` names."""
+    shelf = F.when(F.isnull("defect"), message.entity_folder(F.col("entity"))).otherwise(_REJECTS)
+    keyed = _with_keys(envelopes.with_payload_once(intake), options, scratch)
+    return scratch.table(dedupe.with_row_id(keyed).withColumn("shelf", shelf), "shelf")
+
+
 def _with_keys(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> DataFrame:
     if not options.batch_wide_keys:
         # The hashed text repeats the payload, so it is put together again when it is needed.
@@ -98,47 +111,81 @@ def _with_keys(intake: DataFrame, options: LoadOptions, scratch: Scratch) -> Dat
     return keyed.drop("key_count").unionByName(staged.where(~is_good), allowMissingColumns=True)
 
 
-def _keys_of_other_runs(warehouse: Warehouse, entities: Iterable[str], own: RunStamp) -> DataFrame:
-    stored = warehouse.entity_rows(["sha_key", "process__id"], entities)
-    return stored.where(~F.col("process__id").eqNullSafe(own.run_id))
-
+def _judge(staged: DataFrame, stored: DataFrame, rows: int, scratch: Scratch) -> DataFrame:
+    """Add the ``outcome`` to so many staged ``rows``."""
+    keys = staged.select("row_id", "shelf", "position", "defect", *dedupe.CONTENT)
+    copies = scratch.table(
+        dedupe.with_outcome(keys, stored, rows)
+        .where(F.col("outcome").isin(names.DUP_BATCH, names.DUP_TABLE))
+        .select("row_id", "shelf", F.col("outcome").alias("copy"))
+    )
+    bound = settings.BROADCAST_KEYS.of(staged.sparkSession)
+    are_few = rows <= bound or copies.count() <= bound
+    joined = staged.join(F.broadcast(copies) if are_few else copies, ["row_id", "shelf"], "left")
+    judged = joined.withColumn("outcome", F.coalesce("defect", "copy", F.lit(names.LOADED)))
+    return judged if are_few else scratch.table(judged, "shelf")
 
-def _by_destination(judged: DataFrame, stamp: RunStamp, options: LoadOptions) -> DataFrame:
-    """Each message with its table, and with either its value texts or its quarantine text."""
-    is_loaded = F.col("outcome") == names.LOADED
-    key_text = message.key_text("entity", "entitydata", *options.key_columns)
-    computed = {
-        "destination": F.coalesce(
-            string_map(quarantine.TABLE_OF_OUTCOME)[F.col("outcome")],
-            F.concat(F.lit(names.ENTITY_TABLE_PREFIX), "entity"),
-        ),
-        "sha_key2": F.col("sha_key2") if options.batch_wide_keys else key_text,
-        "texts": F.when(is_loaded, payload.values(null_text=options.null_text)),
-        "entitystring": F.when(~is_loaded, entitystring()),
-    }
-    kept = ("batch_path", "outcome", *names.ENVELOPE_COLUMNS, "extras", "sha_key")
-    stamped = judged.withColumns(stamp.columns())
-    return stamped.select(*kept, *aliased(computed)).hint("rebalance", "destination")
 
-
-def _tally(staged: DataFrame) -> Counter[tuple[str, str]]:
-    counts = collect_metadata(staged.groupBy("batch_path", "outcome").count(), "batches")
+def _tally(judged: DataFrame) -> Counter[tuple[str, str]]:
+    counts = collect_metadata(judged.groupBy("batch_path", "outcome").count(), "batches")
     return Counter({(batch, outcome): records for batch, outcome, records in counts})
 
 
-def _write_tables(warehouse: Warehouse, staged: DataFrame, stamp: RunStamp) -> None:
-    """Append each destination's rows to its table, starting with the widest."""
-    keys = staged.select("destination", F.explode_outer(F.map_keys("texts")))
-    fields = staged.select(F.lit(_ENVELOPE), F.explode(F.map_keys("extras")))
-    keys_of = drift.collect_names(keys.union(fields).distinct())
-    further_fields = keys_of.pop(_ENVELOPE, ())
-
-    def write(table: str) -> None:
-        rows = staged.where(F.col("destination") == table)
-        if table in quarantine.COLUMNS_OF_TABLE:
-            warehouse.append(table, quarantine.table_rows(rows, table, stamp), stamp.run_id)
-        else:
-            layout = EntityLayout.plan(warehouse.schema(table), further_fields, keys_of[table])
-            warehouse.append(table, layout.table_rows(rows, stamp), stamp.run_id, layout.schema)
-
-    in_parallel(warehouse.spark, write, sorted(keys_of, key=lambda table: -len(keys_of[table])))
+@dataclass(frozen=True)
+class _TableWriter:
+    """Appends judged messages to their tables, all side by side."""
+
+    warehouse: LoadTarget
+    judged: DataFrame
+    stamp: RunStamp
+    options: LoadOptions
+
+    def write(self, read: Mapping[str | None, int]) -> None:
+        """Write every table that gets a row, starting with the widest."""
+        keys_of = commonest_names(self._sent_names(), self.options.max_columns)
+        fields = keys_of.pop(_ENVELOPE, Counter())
+
+        def write_table(table: str) -> None:
+            if entity := names.table_entity(table):
+                self._load(entity, read[entity], fields, keys_of[table])
+            else:
+                self._set_aside(table, sum(read.values()))
+
+        widest_first = sorted(keys_of, key=lambda table: -len(keys_of[table]))
+        in_parallel(self.warehouse.spark, write_table, widest_first)
+
+    def _sent_names(self) -> DataFrame:
+        """``(owner, name)`` for each key that a table is sent, and for each envelope field."""
+        is_loaded = F.col("outcome") == names.LOADED
+        entity_table = F.concat(F.lit(names.ENTITY_TABLE_PREFIX), "entity")
+        table = F.coalesce(quarantine.destination(), entity_table)
+        keys = F.when(is_loaded, F.array_distinct(F.transform("member_names", F.lower)))
+        fields = self.judged.select(F.lit(_ENVELOPE), F.explode(F.map_keys("extras")))
+        return self.judged.select(table, F.explode_outer(keys)).union(fields).toDF("owner", "name")
+
+    def _load(self, entity: str, most_rows: int, fields: Counter[str], keys: Counter[str]) -> None:
+        table = names.entity_table(entity)
+        current = self.warehouse.schema(table)
+        admitted = Admission.decide(current, fields, keys, self.options.max_columns)
+        layout = EntityLayout.plan(current, admitted.fields, admitted.keys, self.stamp.column_names)
+        is_own = (F.col("shelf") == names.short_name(entity)) & (F.col("outcome") == names.LOADED)
+        rows = self._with_key_text(self.judged.where(is_own), most_rows)
+        parsed = compute_once(rows, "texts", payload.values(null_text=self.options.null_text))
+        cells = layout.table_rows(admitted.apply(parsed), self.stamp)
+        self.warehouse.append(table, cells, self.stamp.run_id, layout.schema)
+
+    def _set_aside(self, table: str, most_rows: int) -> None:
+        on_shelf = (F.col("shelf") == _REJECTS) == (table == names.BAD_RECORDS)
+        taken = self.judged.where(on_shelf & (quarantine.destination() == table))
+        rows = envelopes.with_whole_record(self._with_key_text(taken, most_rows))
+        text = envelopes.entitystring(self.stamp.column_names)
+        described = rows.withColumns(self.stamp.columns()).withColumn("entitystring", text)
+        cells = quarantine.table_rows(described, table, self.stamp)
+        self.warehouse.append(table, cells, self.stamp.run_id)
+
+    def _with_key_text(self, rows: DataFrame, most_rows: int) -> DataFrame:
+        rows = rows.coalesce(math.ceil(most_rows / _LEAST_ROWS_PER_FILE))
+        if self.options.batch_wide_keys:
+            return rows
+        text = message.key_text("entity", "entitydata", *self.options.key_columns)
+        return rows.withColumn("sha_key2", text)

@@ -8,7 +8,7 @@ from driftload import names
 from driftload.errors import QualityError
 from driftload.frames import in_parallel
 from driftload.functions.columns import quoted
-from driftload.sources.warehouse import Warehouse
+from driftload.sources.target import LoadTarget
 
 _PART = "imported"
 _FIXED_COLUMNS = {
@@ -35,7 +35,7 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 
 def move_in(
-    tables: Mapping[str, DataFrame], warehouse: Warehouse, renames: Mapping[str, str] | None = None
+    tables: Mapping[str, DataFrame], warehouse: LoadTarget, renames: Mapping[str, str] | None = None
 ) -> None:
     """Copy tables with their columns in order, lower-cased and then renamed. Safe to repeat.
 

@@ -3,15 +3,15 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload import names
 from driftload.errors import ReconciliationError
 from driftload.frames import collect_metadata, from_records
-from driftload.functions import json_text, message
-from driftload.functions.columns import string_map
-from driftload.sources.warehouse import Warehouse
+from driftload.functions import json_text
+from driftload.functions.columns import built_once, string_map
+from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 
 _REPORT_TYPES = {
@@ -23,7 +23,7 @@ _REPORT_TYPES = {
 }
 
 
-def reconcile(warehouse: Warehouse, stamp: RunStamp, read: Mapping[str | None, int]) -> None:
+def reconcile(warehouse: LoadTarget, stamp: RunStamp, read: Mapping[str | None, int]) -> None:
     """Store the run's report, and raise :class:`ReconciliationError` unless it balances.
 
     ``read`` counts the messages per entity, None for those without one. An entity's table falls
@@ -32,9 +32,10 @@ def reconcile(warehouse: Warehouse, stamp: RunStamp, read: Mapping[str | None, i
     expected = Counter({names.BAD_RECORDS: 0, names.DUPLICATE_RECORDS: 0})
     for entity, messages in read.items():
         expected[names.entity_table(entity) if entity else names.BAD_RECORDS] += messages
+    run_column = stamp.column_names[0]
     written = (
-        warehouse.read_parts(expected, [stamp.run_id], ["process__id"])
-        .where(F.col("process__id") == stamp.run_id)
+        warehouse.read_parts(expected, [stamp.run_id], [run_column])
+        .where(F.col(run_column) == stamp.run_id)
         .groupBy("table_name")
         .count()
     )
@@ -55,37 +56,45 @@ def reconcile(warehouse: Warehouse, stamp: RunStamp, read: Mapping[str | None, i
         )
 
 
-def stored_report(warehouse: Warehouse, run_id: str) -> DataFrame:
+def stored_report(warehouse: LoadTarget, run_id: str) -> DataFrame:
     """A run's report, as stored."""
+    run_column = warehouse.stamp_columns[0]
     return (
-        warehouse.read(names.LOAD_REPORT, [*_REPORT_TYPES, "process__id"])
-        .where(F.col("process__id") == run_id)
+        warehouse.read(names.LOAD_REPORT, [*_REPORT_TYPES, run_column])
+        .where(F.col(run_column) == run_id)
         .select(*(F.col(column).cast(kind) for column, kind in _REPORT_TYPES.items()))
     )
 
 
-def written_rows(warehouse: Warehouse, run_ids: Sequence[str]) -> DataFrame:
-    """``process__id``, ``entity`` and ``outcome`` of every row that some runs appended.
+def written_rows(warehouse: LoadTarget, run_ids: Sequence[str] | None = None) -> DataFrame:
+    """``run_id``, ``entity`` and ``outcome`` of every row that some runs appended, or that any did.
 
-    Only those runs' files are read. The entity is '' for messages that have none.
+    Only the files of the named runs are read. The entity is '' for messages that have none.
     """
+
+    def read(tables: list[str], *columns: str) -> DataFrame:
+        wanted = [warehouse.stamp_columns[0], "reason", *columns]
+        if run_ids is None:
+            rows = warehouse.stacked({table: table for table in tables}, "table_name", wanted)
+        else:
+            rows = warehouse.read_parts(tables, run_ids, wanted)
+        return rows.toDF("table_name", "run_id", "reason", *columns)
+
     outcome = string_map({text: name for name, text in names.REASONS.items()})[F.col("reason")]
     is_duplicate = F.col("table_name") == names.DUPLICATE_RECORDS
-    routed = warehouse.read_parts(
-        [*warehouse.entity_tables(), names.DUPLICATE_RECORDS],
-        run_ids,
-        ["process__id", "entitylogicalname", "reason"],
-    ).select(
-        "process__id",
+    of_good_messages = [*warehouse.entity_tables(), names.DUPLICATE_RECORDS]
+    routed = read(of_good_messages, "entitylogicalname").select(
+        "run_id",
         F.lower("entitylogicalname").alias("entity"),
         F.when(is_duplicate, outcome).otherwise(names.LOADED).alias("outcome"),
     )
-    rejects = warehouse.read_parts([names.BAD_RECORDS], run_ids, names.BAD_RECORD_COLUMNS)
-    named = rejects.withColumn(
-        "entitylogicalname", json_text.untyped(F.col("entitystring"))["entitylogicalname"]
-    )
-    entity = F.coalesce(message.entity(), F.lit(""))
-    return routed.union(named.select("process__id", entity, outcome))
+    entity = F.when(outcome == names.PAYLOAD_BAD, _quarantined_entity()).otherwise("")
+    return routed.union(read([names.BAD_RECORDS], "entitystring").select("run_id", entity, outcome))
+
+
+@built_once
+def _quarantined_entity() -> Column:
+    return F.lower(json_text.untyped(F.col("entitystring"))["entitylogicalname"])
 
 
 def count_outcomes(written: DataFrame, *by: str) -> DataFrame:

@@ -18,7 +18,8 @@ from driftload.stamp import RunStamp
 def judge(keyed: DataFrame, tables: Tables) -> DataFrame:
     """Keyed intake rows with the ``outcome`` that a run would give them. No table is changed."""
     staged = materialize(dedupe.with_row_id(keyed), "screened")
-    return dedupe.with_outcome(staged, tables.entity_rows(["sha_key"]), staged.count())
+    judged = dedupe.with_outcome(staged, tables.entity_rows(["sha_key"]), staged.count())
+    return judged.drop("row_id")
 
 
 def set_aside_rejects(intake: DataFrame, warehouse: Warehouse, stamp: RunStamp) -> Split:

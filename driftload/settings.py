@@ -30,7 +30,13 @@ SAMPLE_STRIDE = Setting("spark.driftload.sampleStride", 2_000)
 # Up to this many counted messages, a number per message is broadcast instead of shuffling rows.
 BROADCAST_KEYS = Setting("spark.driftload.broadcastKeys", 2_000_000)
 
-# A job stops if it would have to list more tables, columns, batches or runs than this.
+# Stored keys are indexed once the files that no index covers exceed this size.
+UNINDEXED_BYTES = Setting("spark.driftload.unindexedBytes", 256 << 20)
+
+# An index has a bucket for about this many keys, and a check reads only the buckets that it needs.
+KEYS_PER_BUCKET = Setting("spark.driftload.keysPerBucket", 250_000)
+
+# A job stops if it would have to list more tables, batches or runs than this.
 METADATA_ROWS = Setting("spark.driftload.metadataRows", 500_000)
 
 # Spark jobs that one step submits at a time, such as the writes to different tables.

@@ -1,34 +1,57 @@
-"""Keeps external tables in Spark's catalog in step with a warehouse, for SQL readers."""
+"""Creating, widening and describing all-string tables in Spark's catalog."""
 
 from pyspark.sql import SparkSession
 
 from driftload.functions.columns import quoted
-from driftload.sources.table_schema import TableSchema
+from driftload.sources.table_schema import ENVELOPE_DOC, TableSchema
 
 
 def register_table(
     spark: SparkSession, database: str, table: str, schema: TableSchema, location: str
 ) -> None:
     """Create or widen ``database.table`` and point it at ``location``. Safe to repeat."""
-    name = f"{quoted(database)}.{quoted(table)}"
+    name, place = f"{quoted(database)}.{quoted(table)}", f"LOCATION {_literal(location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    if not spark.catalog.tableExists(name):
-        spark.sql(
-            f"CREATE TABLE {name} ({_definitions(schema.columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)}"
-        )
-        return
-    known = set(spark.table(name).columns)
-    added = tuple(column for column in schema.columns if column not in known)
-    if added:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_definitions(added)})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+    create_or_widen(spark, name, schema, f"OPTIONS (recursiveFileLookup true) {place}")
+    spark.sql(f"ALTER TABLE {name} SET {place}")
     spark.catalog.refreshTable(name)
 
 
-def _definitions(columns: tuple[str, ...]) -> str:
+def create_or_widen(spark: SparkSession, name: str, schema: TableSchema, storage: str = "") -> None:
+    """Give the table of that quoted name the columns it lacks, which read '' in its old rows."""
+    current = table_schema(spark, name)
+    added = [column for column in schema.columns if not current or column not in current.columns]
     # Names come from payloads, so they travel as string literals rather than as SQL text.
-    return ", ".join(f"IDENTIFIER({_literal(quoted(c))}) STRING DEFAULT ''" for c in columns)
+    definitions = ", ".join(
+        f"IDENTIFIER({_literal(quoted(column))}) STRING DEFAULT ''"
+        + (f" COMMENT {_literal(ENVELOPE_DOC)}" if column in schema.envelope_columns else "")
+        for column in added
+    )
+    if current is None:
+        spark.sql(f"CREATE TABLE {name} ({definitions}) USING parquet {storage}")
+    elif added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({definitions})")
+
+
+def table_schema(spark: SparkSession, name: str) -> TableSchema | None:
+    """The lower-cased columns of the table of that quoted name, or None if there is none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    fields = spark.table(name).schema
+    comments = {field.name.lower(): field.metadata.get("comment") for field in fields}
+    envelope = (column for column, comment in comments.items() if comment == ENVELOPE_DOC)
+    return TableSchema(tuple(comments), frozenset(envelope))
+
+
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """The tables of a database."""
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+    return [table.tableName for table in listed if not table.isTemporary]
+
+
+def database_location(spark: SparkSession, database: str) -> str:
+    """The folder of a database."""
+    return spark.catalog.getDatabase(quoted(database)).locationUri
 
 
 def _literal(text: str) -> str:

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ from pyspark.sql import SparkSession
 SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file or folder because of how its name begins."""
+    name = path.rpartition("/")[2]
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally, whatever characters it holds."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -40,18 +47,63 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._file_system.exists(self._hadoop_path(relative))
 
+    def relative(self, path: str) -> str:
+        """An entry's path below this folder, from its full path."""
+        return re.sub(SCHEME_AND_HOST, "", path)[len(self.plain_root) + 1 :]
+
+    def is_folder(self, relative: str) -> bool:
+        """Whether an entry is a folder rather than a file."""
+        return self._status(relative).isDirectory()
+
+    def modified(self, relative: str) -> int:
+        """An entry's modification time in epoch milliseconds."""
+        return self._status(relative).getModificationTime()
+
     def names(self, relative: str = "") -> list[str]:
         """Sorted names of the entries that Spark does not treat as hidden."""
-        return sorted(self._visible(relative))
+        path = self._hadoop_path(relative)
+        if not self._file_system.exists(path):
+            return []
+        entries = self._paths(self._file_system.listStatus(path))
+        listed = (entry.rpartition("/")[2] for entry in entries)
+        return sorted(name for name in listed if not is_hidden(name))
+
+    def walk(self, relative: str) -> Iterator[str]:
+        """The entries at any depth below a folder, hidden or not, level by level."""
+        pattern = escape_glob(self.path(relative))
+        while found := self._file_system.globStatus(self._path_class(pattern := f"{pattern}/*")):
+            yield from self._paths(found)
 
     def subfolder_times(self) -> dict[str, int]:
-        """Each subfolder's name with its modification time in epoch milliseconds."""
+        """Each subfolder, hidden or not, with its modification time in epoch milliseconds."""
+        listed = self._file_system.listStatus(self._hadoop_path(""))
         return {
             name: status.getModificationTime()
-            for name, status in self._visible("").items()
+            for name, status in zip(self._paths(listed), listed)
             if status.isDirectory()
         }
 
+    def make(self, relative: str = "") -> None:
+        """Create a folder, unless it exists."""
+        self._file_system.mkdirs(self._hadoop_path(relative))
+
+    def copy(self, relative: str, target: "Folder", name: str) -> None:
+        """Copy a file with its modification time to an unused name in another folder."""
+        source, copy = self._hadoop_path(relative), target._hadoop_path(name)
+        self._file_util.copy(
+            self._file_system, source, target._file_system, copy, False, False, self._conf
+        )
+        target._file_system.setTimes(copy, self.modified(relative), -1)
+
+    def read_bytes(self, relative: str, start: int, size: int) -> bytes:
+        """Up to ``size`` bytes of a file."""
+        stream = self._file_system.open(self._hadoop_path(relative))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self, relative: str) -> str | None:
         """The content of a small file, or None if there is none."""
         path = self._hadoop_path(relative)
@@ -92,12 +144,21 @@ class Folder:
     def _hadoop_path(self, relative: str):
         return self._path_class(self.path(relative))
 
-    def _visible(self, relative: str) -> dict:
-        path = self._hadoop_path(relative)
-        if not self._file_system.exists(path):
-            return {}
-        named = ((entry.getPath().getName(), entry) for entry in self._file_system.listStatus(path))
-        return {name: entry for name, entry in named if not name.startswith(("_", "."))}
+    def _status(self, relative: str):
+        return self._file_system.getFileStatus(self._hadoop_path(relative))
+
+    @cached_property
+    def _file_util(self):
+        return getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+
+    @cached_property
+    def _array_text(self):
+        return getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+
+    def _paths(self, statuses) -> list[str]:
+        """The relative paths of listed entries, fetched as one ``{a,b}`` rather than one by one."""
+        joined = self._array_text(self._file_util.stat2Paths(statuses))
+        return f",{joined[1:-1]}".split(f",{self.root}/")[1:]
 
     def _rename_over(self, source, target) -> None:
         """Replace a file on systems such as HDFS, whose plain rename refuses to."""

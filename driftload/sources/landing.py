@@ -1,6 +1,8 @@
 """Landing areas: batch folders of raw text files, as a folder tree or packed into tables."""
 
+import re
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +10,24 @@ from pyspark.sql import functions as F
 
 from driftload.frames import from_records, spread
 from driftload.functions import records, times
-from driftload.functions.columns import replace, struct_of
+from driftload.functions.columns import string_array
 from driftload.names import RECORD_MARKER
-from driftload.sources.folder import SCHEME_AND_HOST, Folder, escape_glob
+from driftload.sources.folder import SCHEME_AND_HOST, Folder, escape_glob, is_hidden
+from driftload.sources.raw_text import read_lines
+from driftload.sources.scratch import new_path
 
 # By default a stream skips files that are a week older than its newest, as moved-in files can be.
 ANY_AGE = "36500d"
 
+# The columns of Spark's listing of files.
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Markers, checksums and working folders of Hadoop, Spark and file managers, which hold no messages.
+_LEFT_BY_TOOLS = re.compile(
+    r"(^|/)(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_[0-9]+|\.[^/]*\.crc"
+    r"|\.(spark|hive)-staging[^/]*|\.snapshot|\.Trash|\.DS_Store)(/|$)"
+)
+
 
 class Landing(Protocol):
     """What a load needs from a landing area."""
@@ -23,7 +36,7 @@ class Landing(Protocol):
         """One row per batch folder: ``batch_path`` and ``modified_at``."""
 
     def records(self, batch_paths: Sequence[str]) -> DataFrame:
-        """The records of some batches: ``position``, ``batch_path`` and ``record_text``.
+        """``position``, ``batch_path`` and ``record_text`` for some batches, given oldest first.
 
         Positions are unique and sort by file, then by place in the file.
         """
@@ -44,28 +57,17 @@ def archived_records(files: DataFrame, marker: str = RECORD_MARKER) -> DataFrame
     )
 
 
-def line_records(lines: DataFrame, marker: str = RECORD_MARKER) -> DataFrame:
-    """The records in the lines of landing files, with files in the order of their names.
-
-    A task reads a block of a file from start to end, so a running id orders the lines of a block
-    the same way on every attempt, and no shuffle is needed to number them.
-    """
-    pieces = F.posexplode(records.pieces(F.col("line"), marker)).alias("place", "record_text")
-    position = F.struct("block", "line_id", "place").alias("position")
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .select("*", pieces)
-        .select(position, "batch_path", "record_text")
-    )
-
-
 class FolderLanding:
     """A folder with one subfolder of text files per batch. Long files are read in parallel.
 
     A batch goes by its folder's path without scheme and host, so the audit survives a change of
-    the file system's address. A file's name is its path below that folder.
+    the file system's address. Files count in the order of their modification times, then of their
+    batches, then of their names. All are read but the markers and checksums that tools leave.
     """
 
+    # What decides which of two files came first.
+    file_order = ("arrived", "batch_no", "name")
+
     def __init__(self, spark: SparkSession, root: str, marker: str = RECORD_MARKER):
         self.spark = spark
         self.folder = Folder(spark, root)
@@ -77,35 +79,62 @@ class FolderLanding:
         listing = [
             {"batch_path": f"{self.folder.plain_root}/{name}", "millis": millis}
             for name, millis in self.folder.subfolder_times().items()
+            if not _LEFT_BY_TOOLS.search(name)
         ]
         return from_records(self.spark, listing, "batch_path string, millis bigint").select(
             "batch_path", times.from_epoch_millis(F.col("millis")).alias("modified_at")
         )
 
     def records(self, batch_paths: Sequence[str]) -> DataFrame:
-        folders = [escape_glob(self.folder.path(path.rpartition("/")[2])) for path in batch_paths]
-        text = self.spark.read.text(folders, recursiveFileLookup=True)
-        return line_records(self._located(text), self.marker)
+        batches = [path.rpartition("/")[2] for path in batch_paths]
+        entries = (entry for batch in batches for entry in self.folder.walk(batch))
+        hidden = [entry for entry in filter(is_hidden, entries) if not _LEFT_BY_TOOLS.search(entry)]
+        folders = list(filter(self.folder.is_folder, hidden))
+        lines = read_lines(self.spark, self.folder, batches + folders, self.marker)
+        if files := sorted(set(hidden).difference(folders)):
+            lines = lines.unionByName(self._lines_of_copies(files))
+        return self._records_in(lines, batches)
 
     def watch(self, max_files: int) -> DataFrame:
-        """A stream of the lines of arriving files, for :func:`line_records`."""
-        reader = self.spark.readStream.options(
+        """A stream of the ``path`` and ``batch_path`` of arriving files, none of which it opens.
+
+        As always with Spark's streams, a file with a hidden name has not arrived until it is
+        renamed.
+        """
+        reader = self.spark.readStream.schema(_LISTING).options(
             maxFilesPerTrigger=max_files, recursiveFileLookup=True, maxFileAge=ANY_AGE
         )
-        return self._located(reader.text(escape_glob(self.folder.root)))
-
-    def _located(self, text: DataFrame) -> DataFrame:
-        # Spark reports a URI, in which a plus sign stands for itself.
-        encoded = F.regexp_replace("_metadata.file_path", SCHEME_AND_HOST, "")
-        path = F.url_decode(replace(encoded, "+", "%2B"))
-        batch_path = F.substring_index("path", "/", self.folder.plain_root.count("/") + 2)
-        block = struct_of(
-            file_name=F.substr("path", F.length(batch_path) + 2),
-            batch_path=batch_path,
-            start=F.col("file_block_start"),
-        )
-        return text.select("value", path.alias("path"), "_metadata.file_block_start").select(
-            F.col("value").alias("line"), batch_path.alias("batch_path"), block.alias("block")
+        plain = F.regexp_replace("path", SCHEME_AND_HOST, "")
+        batch_path = F.substring_index(plain, "/", self.folder.plain_root.count("/") + 2)
+        listed = reader.load(escape_glob(self.folder.root), "binaryFile")
+        return listed.select("path", batch_path.alias("batch_path"))
+
+    def records_of_files(self, paths: Sequence[str]) -> DataFrame:
+        """Like :meth:`records`, for files that :meth:`watch` has reported."""
+        files = sorted(map(self.folder.relative, paths))
+        batches = sorted({file.partition("/")[0] for file in files})
+        return self._records_in(read_lines(self.spark, self.folder, files, self.marker), batches)
+
+    def _lines_of_copies(self, files: list[str]) -> DataFrame:
+        """No reader of Spark opens a file with a hidden name, so it reads a copy in a subfolder."""
+        copies = Folder(self.spark, new_path(self.spark, "hidden-files"))
+        visible = [f"{file}/copy{PurePosixPath(file).suffix}" for file in files]
+        for file, name in zip(files, visible):
+            self.folder.copy(file, copies, name)
+        return read_lines(self.spark, copies, visible, self.marker)
+
+    def _records_in(self, lines: DataFrame, batches: list[str]) -> DataFrame:
+        batch = F.substring_index("file", "/", 1)
+        pieces = F.posexplode(records.pieces(F.col("line"), self.marker))
+        return (
+            lines.withColumn("batch_no", F.array_position(string_array(batches), batch))
+            .withColumn("name", F.substr("file", F.length(batch) + 2))
+            .select("*", pieces.alias("place", "record_text"))
+            .select(
+                F.struct(*self.file_order, "start", "line_id", "place").alias("position"),
+                F.concat(F.lit(f"{self.folder.plain_root}/"), batch).alias("batch_path"),
+                "record_text",
+            )
         )
 
 

@@ -6,7 +6,7 @@ from driftload.frames import spread
 from driftload.sources.folder import Folder, escape_glob
 from driftload.sources.landing import ArchiveLanding
 from driftload.sources.table_schema import TableSchema
-from driftload.sources.tables import Tables
+from driftload.sources.tables import ParquetTables
 
 # One row per delivery of the queue feed. msg_seq is unique and rises with arrival.
 FEED_SCHEMA = (
@@ -19,7 +19,7 @@ _FILES_SCHEMA = "file_id bigint, batch_path string, modified_at timestamp_ntz, c
 _SUFFIX = ".parquet"
 
 
-class Snapshot(Tables):
+class Snapshot(ParquetTables):
     """Exported warehouse tables, with the queue feed and the landing archive beside them."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -2,45 +2,53 @@
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from driftload.names import ENVELOPE_COLUMNS, KEY_COLUMNS, STAMP_COLUMNS, SYSTEM_COLUMNS
+from driftload.names import ENVELOPE_COLUMNS, KEY_COLUMNS, STAMP_COLUMNS
 
 # The Avro record name, field type and default that outside readers bind to.
 _RECORD_NAME = "topLevelRecord"
 _FIELD_TYPE = ["string", "null"]
 _FIELD_DEFAULT = ""
 
-_ENVELOPE_DOC = "envelope field"
+# Marks the columns that hold envelope fields, in schema files and in catalogs.
+ENVELOPE_DOC = "envelope field"
+
+# The property of an Avro field that holds its column's name, if Avro forbids that.
+COLUMN_PROPERTY = "column"
 
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column names in table order, and which of them hold passed-through envelope fields."""
+    """Column names in table order, and which of them hold envelope fields and a run's stamp."""
 
     columns: tuple[str, ...]
     envelope_columns: frozenset[str] = frozenset()
-
-    @classmethod
-    def for_entity(cls, payload: Iterable[str], envelope: Iterable[str] = ()) -> "TableSchema":
-        """The schema of an entity table on first sight of its entity."""
-        envelope = frozenset(envelope)
-        own = (*sorted(envelope), *sorted(set(payload)))
-        return cls((*ENVELOPE_COLUMNS, *STAMP_COLUMNS, *own, *KEY_COLUMNS), envelope)
+    stamp_columns: tuple[str, str] = STAMP_COLUMNS
 
     def widened(self, columns: Iterable[str], envelope: Iterable[str] = ()) -> "TableSchema":
         """This schema, followed by the given columns that it lacks, sorted by name."""
-        envelope = frozenset(envelope)
+        envelope = self.envelope_columns.union(envelope)
         added = sorted(envelope.union(columns).difference(self.columns))
-        return TableSchema((*self.columns, *added), self.envelope_columns | envelope)
+        return TableSchema((*self.columns, *added), envelope, self.stamp_columns)
 
-    def extends(self, earlier: "TableSchema") -> bool:
-        """Whether every earlier column is still in its place."""
-        return self.columns[: len(earlier.columns)] == earlier.columns
+    def stamped_with(self, stamp_columns: tuple[str, str]) -> "TableSchema":
+        """This schema, for a table that has these names for a run's id and start time."""
+        return replace(self, stamp_columns=stamp_columns)
+
+    def require_extends(self, earlier: "TableSchema | None", table: str) -> None:
+        """Raise ``ValueError`` unless every earlier column is still in its place."""
+        if earlier and self.columns[: len(earlier.columns)] != earlier.columns:
+            raise ValueError(f"columns of {table} can be added, but not dropped or moved")
+
+    @property
+    def system_columns(self) -> tuple[str, ...]:
+        """The columns that every entity table has."""
+        return (*ENVELOPE_COLUMNS, *self.stamp_columns, *KEY_COLUMNS)
 
     def origin(self, column: str) -> str:
         """Where a column's values come from: system, envelope or payload."""
-        if column in SYSTEM_COLUMNS:
+        if column in self.system_columns:
             return "system"
         return "envelope" if column in self.envelope_columns else "payload"
 
@@ -60,7 +68,7 @@ class TableSchema:
         """The text of the Avro record schema."""
         fields = [
             {"name": column, "type": _FIELD_TYPE, "default": _FIELD_DEFAULT}
-            | ({"doc": _ENVELOPE_DOC} if column in self.envelope_columns else {})
+            | ({"doc": ENVELOPE_DOC} if column in self.envelope_columns else {})
             for column in self.columns
         ]
         record = {"type": "record", "name": _RECORD_NAME, "fields": fields}
@@ -70,14 +78,21 @@ class TableSchema:
     def from_avro(cls, text: str) -> "TableSchema":
         """The schema that :meth:`to_avro` wrote."""
         fields = json.loads(text)["fields"]
-        envelope = (field["name"] for field in fields if field.get("doc") == _ENVELOPE_DOC)
-        return cls(tuple(field["name"] for field in fields), frozenset(envelope))
+        named = {field.get(COLUMN_PROPERTY, field["name"]): field for field in fields}
+        envelope = (column for column, field in named.items() if field.get("doc") == ENVELOPE_DOC)
+        return cls(tuple(named), frozenset(envelope))
 
 
 def evolved_entity_schema(
-    current: TableSchema | None, payload: Iterable[str], envelope: Iterable[str] = ()
+    current: TableSchema | None,
+    payload: Iterable[str],
+    envelope: Iterable[str] = (),
+    stamp_columns: tuple[str, str] = STAMP_COLUMNS,
 ) -> TableSchema:
     """The schema that an entity table needs for these columns, whether or not it exists yet."""
-    if current is None:
-        return TableSchema.for_entity(payload, envelope)
-    return current.widened([*SYSTEM_COLUMNS, *payload], envelope)
+    if current is not None:
+        return current.widened([*current.system_columns, *payload], envelope)
+    envelope = frozenset(envelope)
+    own = (*sorted(envelope), *sorted(set(payload)))
+    columns = (*ENVELOPE_COLUMNS, *stamp_columns, *own, *KEY_COLUMNS)
+    return TableSchema(columns, envelope, stamp_columns)

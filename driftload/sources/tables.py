@@ -46,18 +46,15 @@ class Tables(ABC):
         """A table's current schema, or None if there is no such table."""
 
     @abstractmethod
-    def data_paths(self, table: str) -> list[str]:
-        """The files or folders that hold a table's current rows."""
-
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A whole table, or some columns of it. Named columns of a missing table have no rows."""
-        if columns is not None:
-            return read_strings(self.spark, self.data_paths(table), columns, late=columns)
+
+    def existing_schema(self, table: str) -> TableSchema:
+        """A table's current schema. Raises ``LookupError`` if there is no such table."""
         schema = self.schema(table)
         if schema is None:
             raise LookupError(f"there is no table {table}")
-        late = set(schema.late_columns)
-        return read_strings(self.spark, self.data_paths(table), schema.columns, late)
+        return schema
 
     def entity_tables(self) -> list[str]:
         """The tables that hold loaded messages."""
@@ -90,3 +87,22 @@ class Tables(ABC):
             return self.read(table, columns).select(F.lit(labels[table]).alias(name), "*")
 
         return union_all(in_parallel(self.spark, labelled, labels))
+
+
+class ParquetTables(Tables):
+    """Tables that are Parquet files."""
+
+    @abstractmethod
+    def data_paths(self, table: str) -> list[str]:
+        """The files or folders that hold a table's current rows."""
+
+    def parts(self, table: str) -> list[str]:
+        """The same rows, as files or folders whose content never changes."""
+        return self.data_paths(table)
+
+    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        if columns is not None:
+            return read_strings(self.spark, self.data_paths(table), columns, late=columns)
+        schema = self.existing_schema(table)
+        late = set(schema.late_columns)
+        return read_strings(self.spark, self.data_paths(table), schema.columns, late)

@@ -4,27 +4,33 @@ A warehouse is a folder::
 
     schema/<table>/<table>.avsc    the table's columns, for this library and outside readers
     <table>/v<n>/<part>/           Parquet files, one part per run that appended
+    _keys/<table>/                 an index of a large entity table's keys, which can be rebuilt
 
 Everything is written under a hidden name and renamed when complete, so a stopped job leaves no
 half-written part in sight. The highest ``v<n>`` is current; nothing is ever deleted.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.functions.columns import quoted
+from driftload.errors import ReconciliationError
+from driftload.frames import in_parallel, union_all
+from driftload.names import entity_table, short_name
 from driftload.sources.catalog import register_table
 from driftload.sources.folder import Folder
+from driftload.sources.key_index import KeyIndex
+from driftload.sources.schema_files import SchemaFiles
 from driftload.sources.scratch import new_path
 from driftload.sources.table_schema import TableSchema
-from driftload.sources.tables import Tables, read_strings
+from driftload.sources.tables import ParquetTables, read_strings
+from driftload.sources.target import LoadTarget, conformed
 
 _REWRITTEN_PART = "rewritten"
 
 
-class Warehouse(Tables):
+class Warehouse(ParquetTables, LoadTarget):
     """The tables under ``root``. With a ``database``, each is also a table of Spark's catalog.
 
     Any number of jobs may read a warehouse, but only one may write to it at a time.
@@ -34,101 +40,118 @@ class Warehouse(Tables):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database
+        self._schemas = SchemaFiles(self.folder)
 
     def names(self) -> list[str]:
-        listed = self.folder.names("schema")
-        return [table for table in listed if self.folder.exists(self._schema_file(table))]
+        return self._schemas.tables()
 
     def schema(self, table: str) -> TableSchema | None:
-        text = self.published_schema(table)
-        return None if text is None else TableSchema.from_avro(text)
+        return self._schemas.schema(table)
 
     def data_paths(self, table: str) -> list[str]:
         current = self._current(table)
         return [self.folder.path(current)] if self.folder.exists(current) else []
 
+    def parts(self, table: str) -> list[str]:
+        current = self._current(table)
+        return [self.folder.path(f"{current}/{part}") for part in self.folder.names(current)]
+
     def published_schema(self, table: str) -> str | None:
         """The text of the schema file that outside readers bind to."""
-        return self.folder.read_text(self._schema_file(table))
+        return self._schemas.text(table)
 
     def publish(self, table: str, schema: TableSchema) -> None:
-        """Create a table or add columns to it. Its old rows read '' in the new columns."""
-        current = self.schema(table)
-        if current is not None and not schema.extends(current):
-            raise ValueError(f"columns of {table} can be added, but not dropped or moved")
-        if schema != current or not self.folder.exists(self._schema_file(table)):
-            self.folder.write_text(self._schema_file(table), schema.to_avro())
-
-    def append(
-        self, table: str, rows: DataFrame, part: str, schema: TableSchema | None = None
-    ) -> None:
-        """Append rows by column name, creating or widening the table as they require.
-
-        Columns that the rows lack are filled with ''. A ``part`` that the table already has is not
-        written again, which makes it safe to repeat a run. ``schema`` overrides where new columns
-        go, which is otherwise at the end.
-        """
-        if schema is None:
-            current = self.schema(table)
-            schema = current.widened(rows.columns) if current else TableSchema(tuple(rows.columns))
-        self.publish(table, schema)
-        target = f"{self._current(table)}/{part}"
-        if not self.folder.exists(target):
-            with self.folder.drafting(target) as draft:
-                _conformed(rows, schema).write.parquet(draft)
-        self._register(table, schema)
+        schema.require_extends(self.schema(table), table)
+        if schema != self._schemas.schema(table):
+            self._schemas.write(table, schema.to_avro())
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows``, which may be read from the table itself, the table's whole content.
 
-        Readers switch over only when the new version is complete, and the old one stays in place.
+        Readers switch over only when the new version is complete and its files hold the
+        ``expected_rows``. The old version stays in place.
         """
         schema = self.schema(table) or TableSchema(tuple(rows.columns))
-        with self.folder.drafting(f"{table}/v{self._version(table) + 1}") as draft:
-            _conformed(rows, schema).write.parquet(f"{draft}/{_REWRITTEN_PART}")
+        with self.folder.drafting(f"{short_name(table)}/v{self._version(table) + 1}") as draft:
+            part = f"{draft}/{_REWRITTEN_PART}"
+            conformed(rows, schema).write.parquet(part)
+            if expected_rows is not None:
+                written = read_strings(self.spark, [part], schema.columns[:1]).count()
+                if written != expected_rows:
+                    raise ReconciliationError(
+                        f"{table} stays as it was: rewritten, it has {written} rows "
+                        f"instead of {expected_rows}"
+                    )
         self.publish(table, schema)
-        self._register(table, schema)
+        self._register(table)
 
     def has_part(self, table: str, part: str) -> bool:
-        """Whether that part was appended, be it before or after the last rewrite."""
-        return any(self.folder.exists(f"{table}/{v}/{part}") for v in self.folder.names(table))
+        home = short_name(table)
+        return any(self.folder.exists(f"{home}/{v}/{part}") for v in self.folder.names(home))
 
     def read_parts(
         self, tables: Iterable[str], parts: Sequence[str], columns: Sequence[str]
     ) -> DataFrame:
-        """What was appended to some tables as ``parts``, with ``table_name``, in a single scan."""
+        """A single scan of only those parts. A rewrite of a table dissolves its earlier parts."""
+        tables = list(tables)
         candidates = [f"{v}/{part}" for v in map(self._current, tables) for part in parts]
         paths = [self.folder.path(part) for part in candidates if self.folder.exists(part)]
         if not paths:
             return read_strings(self.spark, [], ["table_name", *columns])
         table_name = F.element_at(F.split("_metadata.file_path", "/"), -4).alias("table_name")
-        return read_strings(self.spark, paths, columns).select(table_name, "*")
+        rows = read_strings(self.spark, paths, columns).select(table_name, "*")
+        long_names = {short_name(table): table for table in tables if short_name(table) != table}
+        return rows.replace(long_names, subset="table_name") if long_names else rows
+
+    def stored_keys(self, wanted: DataFrame, rows: Mapping[str, int], run_id: str) -> DataFrame:
+        def keys_of(entity: str) -> DataFrame | None:
+            table = entity_table(entity)
+            parts = [part for part in self.parts(table) if not part.endswith(f"/{run_id}")]
+            if not parts:
+                return None
+            index = self._key_index(table, parts)
+            # An index pays off from the second run on, and a trial load has only one.
+            if len(parts) > 1:
+                index.catch_up()
+            keys = index.candidates(wanted.where(F.col("entity") == entity), rows[entity])
+            return keys.select(F.lit(entity).alias("entity"), "sha_key")
+
+        found = [keys for keys in in_parallel(self.spark, keys_of, rows) if keys is not None]
+        return union_all(found or [read_strings(self.spark, [], ["entity", "sha_key"])])
 
     def superseded(self) -> list[str]:
-        """Folders of replaced table versions, which may be archived once no reader needs them."""
-        return [
-            self.folder.path(f"{table}/v{version}")
+        """Replaced table versions and index segments, to be archived once no reader needs them."""
+        versions = [
+            self.folder.path(f"{short_name(table)}/v{version}")
             for table in self.names()
             for version in self._versions(table)[:-1]
         ]
+        indexes = (self._key_index(table, self.parts(table)) for table in self.entity_tables())
+        return versions + [segment for index in indexes for segment in index.superseded()]
 
-    def _register(self, table: str, schema: TableSchema) -> None:
+    def _write_part(self, table: str, rows: DataFrame, part: str) -> None:
+        target = f"{self._current(table)}/{part}"
+        if not self.folder.exists(target):
+            with self.folder.drafting(target) as draft:
+                rows.write.parquet(draft)
+        self._register(table)
+
+    def _key_index(self, table: str, parts: Sequence[str]) -> KeyIndex:
+        return KeyIndex(self.spark, self.folder.path(f"_keys/{short_name(table)}"), parts)
+
+    def _register(self, table: str) -> None:
         if self.database:
-            location = self.folder.path(self._current(table))
-            register_table(self.spark, self.database, table, schema, location)
+            location, schema = self.folder.path(self._current(table)), self.schema(table)
+            register_table(self.spark, self.database, short_name(table), schema, location)
 
     def _versions(self, table: str) -> list[int]:
-        return sorted(int(name.removeprefix("v")) for name in self.folder.names(table))
+        return sorted(int(name.removeprefix("v")) for name in self.folder.names(short_name(table)))
 
     def _version(self, table: str) -> int:
         return max(self._versions(table), default=0)
 
     def _current(self, table: str) -> str:
-        return f"{table}/v{self._version(table)}"
-
-    @staticmethod
-    def _schema_file(table: str) -> str:
-        return f"schema/{table}/{table}.avsc"
+        return f"{short_name(table)}/v{self._version(table)}"
 
 
 class Sandbox(Warehouse):
@@ -138,7 +161,7 @@ class Sandbox(Warehouse):
     how a load or a repair is tried out on production tables.
     """
 
-    def __init__(self, base: Tables, root: str | None = None):
+    def __init__(self, base: ParquetTables, root: str | None = None):
         super().__init__(base.spark, root or new_path(base.spark, "sandbox"))
         self.base = base
 
@@ -152,14 +175,6 @@ class Sandbox(Warehouse):
         inherited = self.base.data_paths(table) if self._version(table) == 0 else []
         return inherited + super().data_paths(table)
 
-
-def _conformed(rows: DataFrame, schema: TableSchema) -> DataFrame:
-    """The rows with exactly the schema's columns, as strings, matched by name."""
-    types = dict(rows.dtypes)
-    if list(types.items()) == [(column, "string") for column in schema.columns]:
-        return rows
-    unknown = types.keys() - set(schema.columns)
-    if unknown:
-        raise ValueError(f"the table has no column for {sorted(unknown)}")
-    cells = (F.col(quoted(c)).cast("string") if c in types else F.lit("") for c in schema.columns)
-    return rows.select(*cells).toDF(*schema.columns)
+    def parts(self, table: str) -> list[str]:
+        inherited = self.base.parts(table) if self._version(table) == 0 else []
+        return inherited + super().parts(table)

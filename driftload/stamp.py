@@ -8,6 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftload.names import STAMP_COLUMNS
+
 
 def _now() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
@@ -19,6 +21,7 @@ class RunStamp:
 
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started: str = field(default_factory=_now)
+    column_names: tuple[str, str] = STAMP_COLUMNS
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", self.run_id):
@@ -26,4 +29,4 @@ class RunStamp:
 
     def columns(self) -> dict[str, Column]:
         """The stamp as constant columns."""
-        return {"process__id": F.lit(self.run_id), "load_date": F.lit(self.started)}
+        return dict(zip(self.column_names, map(F.lit, (self.run_id, self.started))))

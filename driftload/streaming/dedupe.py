@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.frames import collect_metadata, in_parallel, union_all
 from driftload.functions import message
+from driftload.names import entity_table, short_name
 from driftload.operators.dedupe import CONTENT, narrow_stored_keys
 from driftload.operators.messages import only_good, routed
+from driftload.sources.key_index import KeyIndex
 from driftload.sources.snapshot import FEED_SCHEMA
-from driftload.sources.tables import Tables
+from driftload.sources.tables import ParquetTables
 from driftload.streaming.feed_job import FeedJob
 from driftload.streaming.increments import IncrementTable
 
@@ -16,10 +19,10 @@ class NewContents(FeedJob):
     """Appends the good messages whose content is neither stored nor passed on before.
 
     The output table is its own memory of the keys passed on, so a repeat is dropped however late
-    it comes.
+    it comes. Large tables are looked up through an index, which the job keeps beside its output.
     """
 
-    def __init__(self, stored: Tables, path: str):
+    def __init__(self, stored: ParquetTables, path: str):
         super().__init__(stored.spark, path)
         self.stored = stored
         schema = f"{FEED_SCHEMA}, entity string, sha_key string"
@@ -32,9 +35,26 @@ class NewContents(FeedJob):
             .groupBy(*CONTENT)
             .agg(F.min_by(F.struct(*rows.columns), "msg_seq").alias("first"))
         )
-        seen = self.stored.entity_rows(["sha_key"]).unionByName(self.passed.read().select(*CONTENT))
-        unseen = first_copies.join(narrow_stored_keys(seen, keyed).distinct(), CONTENT, "left_anti")
+        sent = dict(collect_metadata(keyed.groupBy("entity").count(), "entities"))
+
+        def stored_keys(entity: str) -> DataFrame:
+            table, own = entity_table(entity), keyed.where(F.col("entity") == entity)
+            keys = self._known(table, self.stored.parts(table), own, sent[entity])
+            return keys.withColumn("entity", F.lit(entity))
+
+        stored = in_parallel(self.spark, stored_keys, sent)
+        total = sum(sent.values())
+        passed = self._known("passed", self.passed.parts(), keyed, total)
+        unseen = first_copies.join(narrow_stored_keys(passed, keyed, total), "sha_key", "left_anti")
+        if stored:
+            known = narrow_stored_keys(union_all(stored), keyed, total).distinct()
+            unseen = unseen.join(known, CONTENT, "left_anti")
         self.passed.append(unseen.select("first.*", "entity", "sha_key"), increment)
 
     def read(self) -> DataFrame:
         return self.passed.read()
+
+    def _known(self, table: str, parts: list[str], wanted: DataFrame, rows: int) -> DataFrame:
+        index = KeyIndex(self.spark, f"{self.path}/keys/{short_name(table)}", parts)
+        index.catch_up()
+        return index.candidates(wanted, rows)

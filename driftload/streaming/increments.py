@@ -62,6 +62,10 @@ class IncrementTable:
             with self.folder.drafting(increment) as draft:
                 rows.write.parquet(draft)
 
+    def parts(self) -> list[str]:
+        """The folders of all increments so far."""
+        return [self.folder.path(increment) for increment in self.folder.names()]
+
     def read(self, increment: str = "") -> DataFrame:
         """All rows so far, or those of one increment."""
         if not self.folder.exists(increment):

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from driftload import names
-from driftload.frames import collect_metadata
-from driftload.operators.batches import audited_paths
+from driftload.operators.batches import pending
 from driftload.operators.envelopes import intake_of_records
-from driftload.operators.skew import lookup
 from driftload.plans.ingest import ingest_named
 from driftload.plans.journal import Journal
 from driftload.plans.load import DEFAULT_OPTIONS, LoadOptions
 from driftload.plans.reconcile import count_outcomes, written_rows
-from driftload.sources.landing import FolderLanding, line_records
-from driftload.sources.warehouse import Warehouse
+from driftload.sources.landing import FolderLanding
+from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 from driftload.streaming.increments import for_each_increment
 
@@ -26,11 +24,11 @@ _AUDIT_PREFIX = "stream increment "
 class StreamingLoad:
     """Loads files as they arrive. Each increment is a run, reconciled and audited like any other.
 
-    Files in batch folders that a scheduled load has audited are left out.
+    Files in batch folders that a scheduled load has audited are left out without being opened.
     """
 
     def __init__(
-        self, landing: FolderLanding, warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS
+        self, landing: FolderLanding, warehouse: LoadTarget, options: LoadOptions = DEFAULT_OPTIONS
     ):
         self.landing = landing
         self.warehouse = warehouse
@@ -41,28 +39,30 @@ class StreamingLoad:
         checkpoint = self.warehouse.folder.path("_stream_progress")
         return for_each_increment(self.landing.watch(max_files), self.load, checkpoint, interval)
 
-    def load(self, lines: DataFrame, increment: str) -> None:
+    def load(self, files: DataFrame, increment: str) -> None:
         """Load one increment. Its run id follows from its name, so a replay finds its own rows."""
         name = _AUDIT_PREFIX + increment
         stamp = RunStamp(str(uuid.uuid5(uuid.NAMESPACE_OID, increment)))
         resumed = Journal(self.warehouse).unfinished(name)
         if not resumed and self.warehouse.has_part(names.LOAD_AUDIT, stamp.run_id):
             return
-        audited = audited_paths(self.warehouse.read(names.LOAD_AUDIT, ["id"]))
-        # Records get their positions first, while the lines are still in file order.
-        records = line_records(lines, self.landing.marker)
-        fresh = lookup(records, audited, ["batch_path"], "position", "left_anti")
-        intake = intake_of_records(fresh)
-        ingest_named(intake, self.warehouse, name, stamp=stamp, options=self.options)
+        # An increment lists no more than max_files.
+        fresh = pending(files, self.warehouse.read(names.LOAD_AUDIT, ["id"])).collect()
+        if fresh:
+            intake = intake_of_records(self.landing.records_of_files([file.path for file in fresh]))
+            ingest_named(intake, self.warehouse, name, stamp=stamp, options=self.options)
 
     def outcomes(self) -> DataFrame:
         """The rows that the stream has written, per entity and outcome, counted in the tables.
 
         Whether a copy came in the same increment or a later one is chance, so both are 'duplicate'.
         """
-        audit = self.warehouse.read(names.LOAD_AUDIT, names.AUDIT_COLUMNS)
-        runs = audit.where(F.col("id").startswith(_AUDIT_PREFIX)).select("process__id")
-        run_ids = [run_id for (run_id,) in collect_metadata(runs, "increments")]
-        written = written_rows(self.warehouse, run_ids)
-        duplicates = [names.DUP_BATCH, names.DUP_TABLE]
-        return count_outcomes(written.replace(duplicates, "duplicate", "outcome"))
+        audit = self.warehouse.read(names.LOAD_AUDIT, ["id", self.warehouse.stamp_columns[0]])
+        runs = audit.where(F.col("id").startswith(_AUDIT_PREFIX)).toDF("id", "run_id")
+        return (
+            count_outcomes(written_rows(self.warehouse), "run_id")
+            .join(runs, "run_id", "left_semi")
+            .replace([names.DUP_BATCH, names.DUP_TABLE], "duplicate", "outcome")
+            .groupBy("entity", "outcome")
+            .agg(F.sum("records").alias("records"))
+        )

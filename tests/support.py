@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.debug.maxToStringFields", "200")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -43,6 +45,8 @@ def treating_all_as_large(spark: SparkSession) -> SparkSession:
     large.conf.set(settings.SMALL_INPUT_BYTES.key, "-1")
     large.conf.set(settings.SAMPLE_STRIDE.key, "3")
     large.conf.set(settings.BROADCAST_KEYS.key, "100")
+    large.conf.set(settings.UNINDEXED_BYTES.key, "0")
+    large.conf.set(settings.KEYS_PER_BUCKET.key, "100")
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return large
 
@@ -53,6 +57,31 @@ def run_together(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
         return {name: pool.submit(task) for name, task in tasks.items()}
 
 
+class Work(NamedTuple):
+    """The physical plans that a session ran, and the bytes that their tasks read from files."""
+
+    plans: list[str]
+    bytes_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What an action makes Spark do, from Spark's own records. Nothing else may run meanwhile."""
+    context, queries = spark._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def progress() -> tuple[int, int]:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        read = context.statusStore().executorSummary("driver").totalInputBytes()
+        return queries.executionsList().last().executionId(), read
+
+    first, read_before = progress()
+    action()
+    last, read_after = progress()
+    ran = (queries.execution(number) for number in range(first + 1, last))
+    plans = [each.get().physicalPlanDescription() for each in ran if each.isDefined()]
+    return Work(plans, read_after - read_before)
+
+
 def envelope(entity: str | None, payload: dict | str | None, **fields) -> str:
     """A raw record as a sender writes it. A dict becomes the payload's JSON text."""
     entitydata = json.dumps(payload) if isinstance(payload, dict) else payload

@@ -9,7 +9,7 @@ import json
 import pytest
 
 from driftload import names, settings
-from driftload.errors import LoadError, QualityError, ReconciliationError, UnfinishedRunError
+from driftload.errors import LoadError, ReconciliationError, UnfinishedRunError
 from driftload.functions.columns import quoted
 from driftload.plans import maintenance
 from driftload.plans.ingest import ingest, work_off_backlog
@@ -169,14 +169,24 @@ def test_the_first_copy_wins_across_blocks_and_compressed_files(spark, landing_d
     assert_same_rows(warehouse.read("stored_a", ["message__id"]), [("0",), ("150",), ("300",)])
 
 
-def test_keys_that_hold_data_stop_the_run_before_it_writes(spark, landing_dir, tmp_path):
-    session = spark.newSession()
+def test_a_flood_of_names_under_a_long_entity_loses_no_value(spark, landing_dir, tmp_path):
+    session, entity = spark.newSession(), "x" * 300
     session.conf.set(settings.METADATA_ROWS.key, "20")
-    land(landing_dir, "first", "".join(envelope("a", {f"id-{n}": 1}) for n in range(30)))
-    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
-    with pytest.raises(QualityError, match="more than 20 columns"):
-        ingest(FolderLanding(session, str(landing_dir)), warehouse)
-    assert warehouse.names() == []
+    flood = (envelope(entity, {"name": "Ada", f"id-{n}": n}, **{f"f{n}": 1}) for n in range(60))
+    land(landing_dir, "first", "".join(flood))
+    again = envelope(entity, {"name": "Ada", "id-7": 7})
+    land(landing_dir, "second", again + envelope(entity, {"city": "Pav", "surplus": "own"}))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), database="flooded")
+    landing, options = FolderLanding(session, str(landing_dir)), LoadOptions(max_columns=20)
+    runs = list(work_off_backlog(landing, warehouse, max_batches=1, options=options))
+
+    assert [run.records.total() for run in runs] == [60, 2]
+    assert sizes(warehouse) == {f"stored_{entity}": 61, "duplicate_records": 1, "load_audit": 2}
+    table = warehouse.read(f"stored_{entity}").drop(*names.SYSTEM_COLUMNS)
+    assert table.columns == ["surplus", "name", "city", "payload_surplus"]
+    surplus = '{"payload":{"id-%d":"%d"},"envelope":{"f%d":"1"}}'
+    expected = [(surplus % (n, n, n), "Ada", "", "") for n in range(60)]
+    assert_same_rows(table, [*expected, ("", "", "Pav", "own")])
 
 
 def test_options_and_stamps_are_checked():

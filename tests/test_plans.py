@@ -5,9 +5,11 @@ from itertools import pairwise
 
 import pytest
 
+from driftload import settings
 from driftload.jobs import all_jobs
 from driftload.operators import dedupe
 from driftload.operators.skew import SLICE
+from tests.support import treating_all_as_large, work_of
 
 # Jobs that are one lazy plan, and how often that may scan payloads when keys are hot.
 PAYLOAD_SCANS = {
@@ -67,3 +69,21 @@ def test_keys_are_broadcast_only_up_to_the_bound(large, plan_of):
     stored = large.range(5).selectExpr("string(id) AS sha_key", "'a' AS entity")
     assert "BroadcastExchange" in plan_of(dedupe.with_outcome(staged, stored, rows=100))
     assert "BroadcastExchange" not in plan_of(dedupe.with_outcome(staged, stored, rows=101))
+
+
+@pytest.mark.parametrize(("job", "scans"), [("dedupe_in_batch", 1), ("instance_history", 2)])
+def test_windows_see_digests_and_payloads_are_scanned_rarely(large, odd_dir, job, scans):
+    plans = "".join(work_of(large, lambda: all_jobs()[job](large, str(odd_dir)).collect()).plans)
+    assert len(re.findall("ReadSchema: .*entitydata", plans)) == scans
+    assert not re.search(r"\) Window\nInput .*entitydata", plans)
+
+
+@pytest.mark.parametrize(("bound", "exchanges"), [(0, 1), (2_000, 0)])
+def test_a_load_shuffles_payloads_once_at_most(spark, odd_dir, bound, exchanges):
+    session = treating_all_as_large(spark)
+    session.conf.set(settings.BROADCAST_KEYS.key, bound)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    load = all_jobs()["load_report"]
+    plans = "".join(work_of(session, lambda: load(session, str(odd_dir))).plans)
+    wide = r"\) Exchange\nInput .*(?:entitydata|record_text|texts|sha_key2|entitystring)"
+    assert len(re.findall(wide, plans)) == exchanges

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from driftload import names
+from driftload.plans import maintenance
 from driftload.plans.ingest import ingest
 from driftload.sources.snapshot import Snapshot
 from driftload.streaming.dedupe import NewContents
@@ -96,6 +97,7 @@ def test_continuous_load_survives_a_failure_and_a_replay(landing, landing_dir, w
     old, new, other = (envelope(entity, {"n": n}) for n, entity in enumerate("aab"))
     land(landing_dir, "scheduled", old)
     ingest(landing, warehouse)
+    (landing_dir / "scheduled/never-opened.gz").write_text("made up to fail whoever unpacks it")
     # The record that is cut short is made up for the test.
     land(landing_dir, "live", old + new + other, new[:20])
     with pytest.raises(StreamingQueryException):
@@ -109,4 +111,6 @@ def test_continuous_load_survives_a_failure_and_a_replay(landing, landing_dir, w
 
     expected = [("a", "loaded", 1), ("a", "duplicate", 2), ("b", "loaded", 2)]
     assert_same_rows(load.outcomes(), [*expected, ("", names.ENVELOPE_BAD, 1)])
+    maintenance.compact(warehouse)
+    assert_same_rows(load.outcomes(), [*expected, ("", names.ENVELOPE_BAD, 1)])
     assert_same_rows(warehouse.read("stored_b", ["n", "wider"]), [("2", ""), ("", "1")])
