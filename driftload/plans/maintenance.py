@@ -4,6 +4,7 @@ A DataFrame read before a table is replaced goes on reading the old version, whi
 reports compare before and after.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -56,7 +57,8 @@ def rekey(warehouse: Warehouse) -> DataFrame:
             .withField("sha_key", F.coalesce(new_key, "row.sha_key"))
             .withField("sha_key2", F.coalesce("text", "row.sha_key2"))
         )
-        warehouse.replace(table, rows.select(rekeyed.alias("row")).select("row.*"))
+        rewritten = rows.select(rekeyed.alias("row")).select("row.*")
+        warehouse.replace(table, rewritten, expected_rows=warehouse.read(table).count())
         return rows.select("row.sha_key", F.coalesce(new_key, F.lit(""))).toDF("old_key", "new_key")
 
     # Rows without a payload are kept apart by their old keys, so they form no large group.
@@ -78,12 +80,12 @@ def clear_null_texts(warehouse: Warehouse) -> DataFrame:
 
     def clear_table(table: str) -> None:
         columns = [quoted(column) for column in warehouse.schema(table).payload_columns]
-        warehouse.replace(table, warehouse.read(table).replace(names.NULL_TEXT, "", columns))
+        rows = warehouse.read(table)
+        warehouse.replace(table, rows.replace(names.NULL_TEXT, "", columns), rows.count())
 
-    value = F.col("value")
-    before = Cells(warehouse).counts(replaced=value == names.NULL_TEXT)
+    before = Cells(warehouse).counts_equal_to(replaced=names.NULL_TEXT)
     in_parallel(warehouse.spark, clear_table, warehouse.entity_tables())
-    after = Cells(warehouse).counts(empty_after=value == "", null_after=value.isNull())
+    after = Cells(warehouse).counts_equal_to(empty_after="", null_after=None)
     return before.join(after, ["table_name", "column_name"]).select(
         "table_name", "column_name", "replaced", "empty_after", "null_after"
     )
@@ -92,31 +94,34 @@ def clear_null_texts(warehouse: Warehouse) -> DataFrame:
 def roll_back_unaudited(warehouse: Warehouse) -> DataFrame:
     """Remove the rows of every run that has no audit row, so that its batches load cleanly again.
 
-    Tables without such rows are left as they are. No load may be running meanwhile.
+    Rows without a run id belong to no stopped run and stay. A table is replaced only if it loses
+    rows, and only if those and the rewritten ones add up. No load may be running meanwhile.
     """
     quarantines = {names.BAD_RECORDS, names.DUPLICATE_RECORDS}.intersection(warehouse.names())
     tables = [*warehouse.entity_tables(), *sorted(quarantines)]
     audited = warehouse.read(names.LOAD_AUDIT, ["process__id"])
-    per_run = _stamps(warehouse, tables).groupBy("process__id", "table_name").count()
-    removed = {table: {} for table in tables}
+    per_run = _stamps(warehouse, tables).dropna().groupBy("process__id", "table_name").count()
+    removed = {table: Counter() for table in tables}
     unaudited = per_run.join(audited, "process__id", "left_anti")
     for run_id, table, rows in collect_metadata(unaudited, "unaudited runs"):
         removed[table][run_id] = rows
+    before = dict(collect_metadata(row_counts(warehouse, tables, "rows"), "tables"))
 
     def roll_back(table: str) -> None:
-        is_kept = ~F.col("process__id").isin(*removed[table])
-        warehouse.replace(table, warehouse.read(table).where(is_kept))
+        is_kept = F.isnull("process__id") | ~F.col("process__id").isin(*removed[table])
+        kept = warehouse.read(table).where(is_kept)
+        warehouse.replace(table, kept, expected_rows=before[table] - removed[table].total())
 
-    before = row_counts(warehouse, tables, "rows_before")
     in_parallel(warehouse.spark, roll_back, [table for table in tables if removed[table]])
     Journal(warehouse).close()
+    columns = ("table_name", "rows_before", "rows_removed", "runs_removed")
     lines = (
-        {"table_name": table, "rows_removed": sum(runs.values()), "runs_removed": sorted(runs)}
+        dict(zip(columns, (table, before[table], runs.total(), sorted(runs))))
         for table, runs in removed.items()
     )
-    schema = "table_name string, rows_removed bigint, runs_removed array<string>"
+    schema = "{} string, {} bigint, {} bigint, {} array<string>".format(*columns)
     return (
-        before.join(from_records(warehouse.spark, lines, schema), "table_name")
+        from_records(warehouse.spark, lines, schema)
         .join(row_counts(warehouse, tables, "rows_after"), "table_name")
         .select("table_name", "rows_before", "rows_removed", "rows_after", "runs_removed")
     )
