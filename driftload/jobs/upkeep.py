@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.operators import integrity, profiling
-from driftload.plans import maintenance
+from driftload.plans import erasure, maintenance
 from driftload.sources.snapshot import Snapshot
 from driftload.sources.warehouse import Sandbox
 
@@ -73,3 +73,13 @@ def compact_stored_tables(
 def clear_null_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the text 'None' into '' in all payload columns; the changes per column."""
     return maintenance.clear_null_texts(Sandbox(Snapshot(spark, data_dir), out_dir))
+
+
+def erase_deleted_contacts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Erase the contacts that the CRM deleted, quarantined copies too; a receipt for each."""
+    snapshot = Snapshot(spark, data_dir)
+    deleted = erasure.deleted_instances(snapshot.feed(), "contact")
+    receipts = erasure.erase(Sandbox(snapshot, out_dir), "contact", deleted)
+    return receipts.withColumnRenamed("erased_id", "contact_id")

@@ -261,3 +261,50 @@ def unstamped(text):
     if fields is None:
         return text
     return json.dumps(fields | {"process__id": "", "load_date": ""}, sort_keys=True)
+
+
+def append_avro_tables(data):
+    appended = grouped(loaded(data.good, data.by_key), lambda m: m.entity)
+    for entity in {*data.entities, *appended}:
+        columns = sorted(set(evolved_columns(data, entity, appended[entity])) - set(SYSTEM))
+        rows = [(row["sha_key"], row["message__id"], False, row) for row in data.stored(entity)]
+        rows += [(m.key, m.messageid, True, m.columns) for m in appended[entity]]
+        for *start, cells in rows:
+            filled = [column for column in columns if cells.get(column)]
+            empty = sum(cells.get(column, "") == "" for column in columns)
+            yield f"stored_{entity}", *start, filled, [cells[column] for column in filled], empty
+
+
+def adopt_catalog_warehouse(data):
+    def own_names(columns):
+        return {{"process__id": "run_id", "load_date": "loaded_at"}.get(c, c) for c in columns}
+
+    records = data.records_of(data.pending[:3])
+    seen = {name.lower() for found in records for name in found.envelope}
+    taken = own_names(SYSTEM) | seen - {*SYSTEM, *MAIN_FIELDS}
+    appended = grouped(loaded(records, data.by_key), lambda m: f"stored_{m.entity}")
+    for table, before, after in ingest_restart(data):
+        is_given = (data.folder / f"{table}.parquet").exists()
+        columns = own_names(data.names(table) if is_given else SYSTEM)
+        columns |= {f"payload_{k}" if k in taken else k for m in appended[table] for k in m.values}
+        is_audit = table == "load_audit"
+        place = ("audit", "batch_audit") if is_audit else ("data", table.removeprefix("stored_"))
+        yield *place, before, after - before, after, sorted(columns)
+
+
+def erased_rows(data):
+    """Per deleted contact: its last message, and its rows in the contact and quarantine tables."""
+
+    def copies(table, contact):
+        rows = (row for row in data.rows(table) if contact in row["entitystring"])
+        return [row for row in rows if record(row["entitystring"]).entity in (None, "contact")]
+
+    for (entity, contact), (*_, last) in data.instances.items():
+        if entity == "contact" and contact and last.is_event("delete"):
+            rows = data.stored(entity)
+            stored = [row for row in rows if contact in (row["primaryentityid"], row.get("id"))]
+            yield last, stored, copies("bad_records", contact), copies("duplicate_records", contact)
+
+
+def erase_deleted_contacts(data):
+    return [(m.primaryentityid, m.msg_seq, *map(len, rows)) for m, *rows in erased_rows(data)]

@@ -3,15 +3,18 @@
 import pytest
 
 from driftload import names
+from driftload.errors import ReconciliationError
+from driftload.frames import from_records
 from driftload.operators.messages import in_arrival_order
-from driftload.plans import maintenance
+from driftload.plans import erasure, maintenance
 from driftload.plans.current_state import CurrentState
 from driftload.sources.snapshot import Snapshot
-from driftload.sources.warehouse import Sandbox
+from driftload.sources.warehouse import Sandbox, Warehouse
 from tests.bruteforce.data import SYSTEM, Data, record, sha
 from tests.bruteforce.instances import upsert_current_state
+from tests.bruteforce.loads import erased_rows
 from tests.bruteforce.stored import hashed_payload
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, envelope
 
 TABLE = "stored_account"
 
@@ -68,6 +71,50 @@ def test_rollback_keeps_exactly_the_audited_rows(sandbox, data):
     assert maintenance.roll_back_unaudited(sandbox).where("rows_removed > 0").isEmpty()
 
 
+def test_rollback_keeps_rows_without_a_run_id(spark, warehouse):
+    rows = spark.sql("VALUES 'done', 'done', NULL, 'stopped' AS rows(process__id)")
+    warehouse.append(TABLE, rows, "given")
+    warehouse.append(names.LOAD_AUDIT, rows.where("process__id = 'done'"), "given")
+    assert_same_rows(maintenance.roll_back_unaudited(warehouse), [(TABLE, 4, 1, 3, ["stopped"])])
+    assert_same_rows(warehouse.read(TABLE), [("done",), ("done",), (None,)])
+
+
+def test_a_rewrite_that_does_not_add_up_is_never_published(sandbox, data):
+    given = data.rows(TABLE)
+    with pytest.raises(ReconciliationError, match="has 3 rows"):
+        sandbox.replace(TABLE, sandbox.read(TABLE).limit(3), expected_rows=len(given))
+    assert_same_rows(sandbox.read(TABLE), as_tuples(given))
+
+
+def test_erasure_removes_exactly_the_rows_on_its_receipts(sandbox, data):
+    deleted = erasure.deleted_instances(sandbox.base.feed(), "contact")
+    erasure.erase(sandbox, "contact", deleted)
+    _, *erased = zip(*erased_rows(data))
+    for table, rows in zip(("stored_contact", names.BAD_RECORDS, names.DUPLICATE_RECORDS), erased):
+        kept = [row for row in data.rows(table) if not any(row in own for own in rows)]
+        assert_same_rows(sandbox.read(table), as_tuples(kept))
+    assert sandbox.superseded() == []
+    assert {row[2:] for row in erasure.erase(sandbox, "contact", deleted).collect()} == {(0, 0, 0)}
+
+
+def test_erasure_finds_any_id_anywhere_in_broken_text(large, tmp_path):
+    # The cut-off texts are made up for the test.
+    gone = ['{"cut":"xxé]^ 1y', "ab", "aab é]^ 1ab", envelope("Contact", {"masterid": "ab"})]
+    kept = ["a b é]^ ", "AB", envelope("account", {"owner": "ab"})]
+    warehouse = Warehouse(large, str(tmp_path))
+    texts = ({"entitystring": text, "process__id": "run"} for text in gone + gone[:1] + kept)
+    rows = from_records(large, texts, "entitystring string, process__id string")
+    warehouse.append(names.BAD_RECORDS, rows, "given")
+    contacts = "VALUES ('ab', 'ab', ''), (NULL, 'ab', ''), ('abc', NULL, '')"
+    stored = large.sql(contacts).toDF("primaryentityid", "id", "process__id")
+    warehouse.append("stored_contact", stored, "given")
+    deleted = large.sql("VALUES ('ab', 1), ('é]^ 1', 2), ('none', 3) AS ids(erased_id, delete_seq)")
+    receipts = erasure.erase(warehouse, "contact", deleted)
+    assert_same_rows(receipts, [("ab", 1, 2, 3, 0), ("é]^ 1", 2, 0, 3, 0), ("none", 3, 0, 0, 0)])
+    assert_same_rows(warehouse.read(names.BAD_RECORDS, ["entitystring"]), zip(kept))
+    assert_same_rows(warehouse.read("stored_contact"), [("abc", None, "")])
+
+
 def test_replay_leaves_only_unsound_rows_and_loads_nothing_twice(sandbox, data):
     maintenance.replay_quarantine(sandbox)
     unsound = (row for row in data.rows(names.BAD_RECORDS) if record(row["entitystring"]).defect)
