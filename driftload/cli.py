@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload import names
 from driftload.errors import LoadError
 from driftload.jobs import all_jobs
-from driftload.plans import maintenance, migration
+from driftload.plans import erasure, maintenance, migration
 from driftload.plans.ingest import BATCHES_PER_RUN, ingest, work_off_backlog
 from driftload.plans.load import LoadOptions
 from driftload.plans.reconcile import stored_report
+from driftload.sources.avro_warehouse import AvroWarehouse
+from driftload.sources.catalog_warehouse import CatalogNames, CatalogWarehouse
 from driftload.sources.landing import FolderLanding
-from driftload.sources.snapshot import Snapshot
+from driftload.sources.snapshot import FEED_SCHEMA, Snapshot
+from driftload.sources.target import LoadTarget
 from driftload.sources.warehouse import Sandbox, Warehouse
 from driftload.streaming.ingest import StreamingLoad
 
-_SHOWN_ROWS = 200
+_PREVIEW_ROWS = 200
 
 _REPAIRS = {
     "clear-nulls": maintenance.clear_null_texts,
@@ -51,7 +54,7 @@ def _session() -> SparkSession:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, warehouse = FolderLanding(spark, args.landing, args.marker), _warehouse(spark, args)
+    landing, warehouse = FolderLanding(spark, args.landing, args.marker), _target(spark, args)
     how = {"max_batches": args.max_batches or None, "options": _options(args)}
     if args.backlog:
         results = work_off_backlog(landing, warehouse, **how)
@@ -60,7 +63,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     result = None
     for result in results:
         print(f"Run {result.run_id} loaded {', '.join(sorted(result.run.batches))}")
-        stored_report(warehouse, result.run_id).show(_SHOWN_ROWS, truncate=False)
+        report = stored_report(warehouse, result.run_id)
+        report.show(report.count(), truncate=False)
     if result is None:
         print("No batch is pending.")
 
@@ -68,7 +72,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     landing = FolderLanding(spark, args.landing, args.marker)
-    load = StreamingLoad(landing, _warehouse(spark, args), _options(args))
+    load = StreamingLoad(landing, _target(spark, args), _options(args))
     load.start(interval=args.interval).awaitTermination()
 
 
@@ -76,6 +80,14 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_REPAIRS[args.repair](_warehouse(spark, args)), args.output)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, feed = _warehouse(spark, args), spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    deleted = erasure.deleted_instances(feed, args.entity)
+    _deliver(erasure.erase(warehouse, args.entity, deleted), args.output)
+    for folder in warehouse.superseded():
+        print(f"Delete to finish the erasure: {folder}")
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.data_dir:
         snapshot = Snapshot(spark, args.data_dir)
@@ -97,15 +109,40 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Sandbox(warehouse) if args.dry_run else warehouse
 
 
+def _target(spark: SparkSession, args: argparse.Namespace) -> LoadTarget:
+    """The tables that a load writes to."""
+    stamp_columns = tuple(args.stamp_columns)
+    if args.warehouse:
+        if stamp_columns != names.STAMP_COLUMNS or args.audit_table or args.table_prefix:
+            raise LoadError("a warehouse has fixed names; use --avro-tables or --catalog-tables")
+        return _warehouse(spark, args)
+    if args.dry_run or args.database:
+        raise LoadError("--dry-run and --database need --warehouse")
+    if args.avro_tables:
+        if args.audit_table or args.table_prefix:
+            raise LoadError("--audit-table and --table-prefix need --catalog-tables")
+        return AvroWarehouse(spark, args.avro_tables, stamp_columns)
+    audit_database, _, audit_table = (args.audit_table or names.LOAD_AUDIT).rpartition(".")
+    naming = CatalogNames(
+        args.catalog_tables,
+        audit_database or args.catalog_tables,
+        audit_table,
+        entity_prefix=args.table_prefix,
+        stamp_columns=stamp_columns,
+    )
+    return CatalogWarehouse(spark, naming)
+
+
 def _options(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(tuple(args.key_column), args.batch_wide_keys, args.null_text)
+    keys = tuple(args.key_column)
+    return LoadOptions(keys, args.batch_wide_keys, args.null_text, args.max_columns)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(_SHOWN_ROWS, truncate=80)
+        result.show(_PREVIEW_ROWS, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,6 +167,12 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("repair", choices=_REPAIRS)
     _add_warehouse_arguments(repair)
 
+    erase = commands.add_parser("erase", help="erase the instances that a feed has deleted")
+    erase.set_defaults(command=_erase)
+    erase.add_argument("entity")
+    erase.add_argument("--feed", required=True, help="Parquet file or folder of queue messages")
+    _add_warehouse_arguments(erase)
+
     move_in = commands.add_parser("import", help="start a warehouse from existing tables")
     move_in.set_defaults(command=_import)
     _add_warehouse_arguments(move_in)
@@ -144,20 +187,30 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=sorted(all_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("--data-dir", required=True, help="folder of <table>.parquet files")
 
-    for reporter in (repair, job):
-        reporter.add_argument("--output", help="new folder for the result, instead of showing it")
+    for reporter in (repair, erase, job):
+        reporter.add_argument("--output", help="new folder for the whole result, not a preview")
     return parser
 
 
-def _add_warehouse_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, help="folder of the tables")
+def _add_warehouse_arguments(parser: argparse.ArgumentParser, in_place: bool = False) -> None:
+    tables = parser.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--warehouse", help="folder of the tables")
+    if in_place:
+        tables.add_argument("--avro-tables", help="folder of Avro tables to load in place")
+        tables.add_argument("--catalog-tables", help="catalog database to load in place")
+        parser.add_argument("--audit-table", help="with --catalog-tables: [database.]table")
+        parser.add_argument("--table-prefix", default="", help="with --catalog-tables")
+        parser.add_argument(
+            "--stamp-columns", nargs=2, default=names.STAMP_COLUMNS, metavar=("RUN", "TIME")
+        )
     parser.add_argument("--database", help="also keep the tables in this catalog database")
     parser.add_argument("--dry-run", action="store_true", help="write to a sandbox instead")
 
 
 def _add_load_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder with one subfolder per batch")
-    _add_warehouse_arguments(parser)
+    _add_warehouse_arguments(parser, in_place=True)
+    parser.add_argument("--max-columns", type=int, default=LoadOptions.max_columns)
     parser.add_argument("--marker", default=names.RECORD_MARKER, help="text that opens a message")
     parser.add_argument("--null-text", default=names.NULL_TEXT, help="stored for JSON null")
     keys = parser.add_mutually_exclusive_group()
