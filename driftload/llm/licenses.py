@@ -21,8 +21,9 @@ from driftload.sources.scratch import Scratch, materialize
 
 # A line with one of these may belong to a notice.
 _CUE = (
-    "(?i)(?=[clprw])(licen[cs]|copyright|rights reserved|public domain|creative commons"
-    "|permission (is|to|notice)|redistribut|warrant[iy])"
+    "(?i)(?=[cdflprw])(licen[cs]|copyright|rights reserved|public domain|creative commons"
+    "|permission (is|to|notice)|free (software|and unenc)|distribut(e|ions?)\\b|commercial"
+    "|warrant[iy])"
 )
 _OWNERSHIP = r"(?i)^\W*(copyright\W+(c\W+)?[0-9]|all rights reserved)"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?\z"

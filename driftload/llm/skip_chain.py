@@ -14,7 +14,8 @@ import numpy as np
 
 from driftload.llm.tokens import Tokens
 
-_ROUNDS = 6
+# How often messages pass along every edge. A fixed number keeps texts independent of each other.
+_SWEEPS = 6
 
 # Features are looked up by this many leading bits of their hash, and then compared in full.
 _SLOT_BITS = 20
@@ -82,7 +83,7 @@ class SkipChain:
             _Edges(slice(0, -1), slice(1, None), self.chain, beliefs, between_texts),
             *(_Edges(earlier, later, self.skip, beliefs, []) for earlier, later in tokens.skips),
         ]
-        for _ in range(_ROUNDS):
+        for _ in range(_SWEEPS):
             for edges in families:
                 edges.pass_messages(beliefs)
         return beliefs, families

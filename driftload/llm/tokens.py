@@ -12,7 +12,7 @@ _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 # Tokens are alike if they agree in so many first letters, ignoring case and a final s.
 _STEM_CHARS = 6
 
-# A token is linked to the next like it and to the third next, so evidence travels in few rounds
+# A token is linked to the next like it and to the third next, so evidence travels in few sweeps
 # while the number of links stays proportional to the number of tokens.
 _SKIP_STRIDES = (1, 3)
 
