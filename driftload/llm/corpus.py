@@ -98,5 +98,14 @@ def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their values and so the same on every run."""
+    """At most ``limit`` rows, chosen by a hash of their values and so the same on every run.
+
+    Every partition proposes that many, so a table of corpus size should be :func:`thinned` first.
+    """
     return rows.orderBy(F.xxhash64(F.lit(seed), *map(quoted, rows.columns))).limit(limit)
+
+
+def thinned(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """The rows of ids chosen by hash: amply enough for a sample of ``limit``, or else all."""
+    share = (2 * limit + 100) / max(1, rows.count())
+    return rows.where(F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5 <= share)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftload.frames import compute_once
 from driftload.functions.columns import aliased, let, struct_of
-from driftload.llm.corpus import WORD, bounded_sample, spare_name, text_of, words_of
+from driftload.llm.corpus import WORD, bounded_sample, spare_name, text_of, thinned, words_of
 from driftload.llm.decision_list import DecisionList, learn_decision_list
 from driftload.llm.thresholds import training_matrix
 
@@ -33,7 +33,7 @@ def learn_quality_rules(
     labels without a document and documents that fail the fixed rules are not used. An id with
     contradicting labels counts as good. Without examples of both kinds the list is empty.
     """
-    known = labels.select("doc_id", "quality").dropna()
+    known = thinned(labels.select("doc_id", "quality").dropna(), max_examples, seed)
     verdicts = known.groupBy("doc_id").agg((F.max("quality").cast("int") == 0).alias("is_bad"))
     chosen = F.broadcast(bounded_sample(verdicts, max_examples, seed))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")

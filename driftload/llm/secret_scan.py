@@ -36,7 +36,7 @@ _PATH_HINTS = {
 _WORD_HINTS = {
     "secret": "secret|token|passw(or)?d|pwd|pass|key|apikey|auth|authorization|bearer|credentials?",
     "identifier": "id|uuid|guid|hash|sha|md|digest|checksum|commit|revision|etag|integrity|trace",
-    "placeholder": "example|sample|dummy|fake|placeholder|test|todo|replace",
+    "placeholder": "example(?![.][a-z])|sample|dummy|fake|placeholder|test|todo|replace",
 }
 
 # Everyday words of prose, code and placeholders. A fuller list can be passed to training.
