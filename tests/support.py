@@ -2,9 +2,12 @@
 
 import json
 import os
+import tempfile
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
+from operator import getitem
 from pathlib import Path
 from typing import NamedTuple
 
@@ -58,28 +61,48 @@ def run_together(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
 
 
 class Work(NamedTuple):
-    """The physical plans that a session ran, and the bytes that their tasks read from files."""
+    """The events that Spark logged."""
 
-    plans: list[str]
-    bytes_read: int
+    events: list[dict]
+
+    @property
+    def plans(self) -> list[str]:
+        """The physical plan with which each query started."""
+        return [event["physicalPlanDescription"] for event in self.named("SQLExecutionStart")]
+
+    @property
+    def bytes_read(self) -> int:
+        """What all tasks read from files."""
+        return self.task_total("Input Metrics", "Bytes Read")
+
+    def named(self, kind: str) -> list[dict]:
+        """The events of one kind."""
+        return [event for event in self.events if event["Event"].endswith(kind)]
+
+    def task_total(self, *path: str) -> int:
+        """One metric, summed over all tasks."""
+        tasks = (task for task in self.named("TaskEnd") if "Task Metrics" in task)
+        return sum(reduce(getitem, path, task["Task Metrics"]) for task in tasks)
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
-    """What an action makes Spark do, from Spark's own records. Nothing else may run meanwhile."""
-    context, queries = spark._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
-
-    def progress() -> tuple[int, int]:
-        spark.range(1).collect()
-        context.listenerBus().waitUntilEmpty()
-        read = context.statusStore().executorSummary("driver").totalInputBytes()
-        return queries.executionsList().last().executionId(), read
-
-    first, read_before = progress()
-    action()
-    last, read_after = progress()
-    ran = (queries.execution(number) for number in range(first + 1, last))
-    plans = [each.get().physicalPlanDescription() for each in ran if each.isDefined()]
-    return Work(plans, read_after - read_before)
+    """What an action makes Spark do, from an event log that is kept only while it runs."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return Work(list(map(json.loads, (folder / "log").read_text().split("\n")[:-1])))
 
 
 def envelope(entity: str | None, payload: dict | str | None, **fields) -> str:
