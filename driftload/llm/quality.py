@@ -78,7 +78,8 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` are the code points in words, ``n_symbols`` those among ``#*$%&|<>``.
     ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a window of
-    eight words that the text has twice or more, its first occurrence included.
+    eight words that the text has twice or more, its first occurrence included. ``n_echoes`` equal
+    the word before them.
     """
 
     def count(text: Column, words: Column, lines: Column) -> Column:
@@ -89,7 +90,7 @@ def text_counts(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(F.transform(words, _hash))),
+            "n_echoes": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
             "n_exclamations": F.regexp_count(text, F.lit("[!?]")),
@@ -106,7 +107,11 @@ def text_counts(text: Column) -> Column:
 
 
 def _statistics(counts: Column) -> dict[str, Column]:
-    """What the learned rules may test."""
+    """What the learned rules may test.
+
+    No share may drift with a text's length, as that of distinct words does: a threshold learned on
+    articles would then reject books.
+    """
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -119,7 +124,7 @@ def _statistics(counts: Column) -> dict[str, Column]:
         "stops_per_word": ratio("n_stops", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "echoed_word_share": ratio("n_echoes", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
         "words": counts["n_words"],
@@ -180,7 +185,3 @@ def _words_under(starts: Column) -> Column:
         return struct_of(start=start, words=seen["words"] + fresh)
 
     return F.aggregate(starts, struct_of(start=-WINDOW_WORDS, words=0), add)["words"]
-
-
-def _hash(word: Column) -> Column:
-    return F.xxhash64(word)

@@ -17,8 +17,8 @@ LABELS = "doc_id bigint, quality int"
 def junk(rng):
     """Made-up bad text of a kind that the fixed rules let through."""
     found = prose(rng, rng.randint(40, 200)).split()
-    spoil = rng.choice([lambda w: w + "###", lambda w: w.upper() + "!!", lambda w: f"{w}1234"])
-    return " ".join(map(spoil, found))
+    spoilt = rng.choice(["{0}###", "{1}!!", "{0}1234", "{0} {0} {0}"])
+    return " ".join(spoilt.format(word, word.upper()) for word in found)
 
 
 def test_counts_equal_brute_force_on_repetitive_and_odd_rows(spark):
@@ -35,6 +35,7 @@ def test_counts_equal_brute_force_on_repetitive_and_odd_rows(spark):
 def test_rules_learned_from_noisy_labels_hold_on_unlabelled_documents(spark):
     rng = random.Random(2)
     rows = [(n, prose(rng, rng.randint(30, 300)) if n % 4 else junk(rng)) for n in range(900)]
+    rows.append((901, prose(rng, 60_000)))
     labels = [(n, int((n % 4 > 0) != (n % 50 == 1))) for n in range(600)]
     labels += [(3, 0), (None, 0), (700, None), (10**6, 0)]
     docs = table(spark, rows)
@@ -43,6 +44,7 @@ def test_rules_learned_from_noisy_labels_hold_on_unlabelled_documents(spark):
 
     judged = judge_quality(docs.where("doc_id >= 600"), rules).collect()
     assert sum(row.kept == (row.doc_id % 4 > 0) for row in judged) >= 0.98 * len(judged)
+    assert max(judged, key=lambda row: row.n_words).kept
     assert {row.rejected_by for row in judged} <= {None, *map(str, rules.rules)}
     kept = keep_quality(docs.where("doc_id >= 600"), rules)
     assert_same_rows(kept, [(row.doc_id, row.text) for row in judged if row.kept])
