@@ -72,7 +72,7 @@ def entries(compact_object: Column) -> Column:
     """The ``key`` and ``value`` of each member of a compact object that has any."""
 
     def paired(found: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(found) - 2, F.lit(2))
+        places = F.sequence(F.lit(0), F.array_size(found) - 2, F.lit(2))
         return F.transform(places, lambda at: struct_of(key=found[at], value=found[at + 1]))
 
     return let(parts(compact_object), paired)

@@ -43,6 +43,13 @@ def test_imported_tables_can_be_repaired(spark, odd_dir, warehouse, tmp_path):
     assert spark.read.parquet(report).count() == warehouse.entity_rows(["sha_key"]).count()
 
 
+def test_erase_names_the_folders_that_still_hold_erased_rows(odd_dir, warehouse, capsys):
+    root, feed = ["--warehouse", warehouse.folder.root], str(odd_dir / "crm_messages.parquet")
+    assert main(["import", "--data-dir", str(odd_dir), *root]) == 0
+    assert main(["erase", "contact", "--feed", feed, *root]) == 0
+    assert f"erasure: {warehouse.folder.path('stored_contact/v0')}" in capsys.readouterr().out
+
+
 def test_loads_carry_on_from_imported_catalog_tables(spark, paths, landing_dir, warehouse, capsys):
     text = 'account||{"name": "Ada"}'
     stamp = "'old-run' AS Process__id, '2025-01-01 00:00:00' AS loaded_on"
