@@ -113,6 +113,16 @@ STORED = {
 }
 RUNS = [(f"run-{number}", f"2025-03-0{1 + number // 2} 02:00:00") for number in range(6)]
 
+# The contact with the most rows is deleted in the end.
+_LAST_DELETE = {
+    "msg_seq": 5_000,
+    "entitylogicalname": "contact",
+    "eventtype": "Delete",
+    "primaryentityid": "c0",
+    "operationcreatedon": START + timedelta(days=5),
+    "entitydata": "{}",
+}
+
 _TIME = pa.timestamp("us")
 FEED_TYPES = {
     "msg_seq": pa.int64(),
@@ -143,6 +153,7 @@ def build(folder: Path, seed: int = 7) -> Path:
     landed = [maker.message(number) for number in range(160)] + feed[:20]
     tables = {"crm_messages": feed} | maker.landing(landed)
     tables |= maker.warehouse(feed[::5] + landed[::4])
+    feed.append(feed[-1] | _LAST_DELETE)
     for name, rows in tables.items():
         maker.random.shuffle(rows)
         write_table(folder / f"{name}.parquet", rows)

@@ -92,6 +92,7 @@ def test_erasure_removes_exactly_the_rows_on_its_receipts(sandbox, data):
     _, *erased = zip(*erased_rows(data))
     for table, rows in zip(("stored_contact", names.BAD_RECORDS, names.DUPLICATE_RECORDS), erased):
         kept = [row for row in data.rows(table) if not any(row in own for own in rows)]
+        assert len(kept) < len(data.rows(table))
         assert_same_rows(sandbox.read(table), as_tuples(kept))
     assert sandbox.superseded() == []
     assert {row[2:] for row in erasure.erase(sandbox, "contact", deleted).collect()} == {(0, 0, 0)}

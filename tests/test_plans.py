@@ -54,7 +54,9 @@ def test_row_by_row_jobs_do_not_shuffle(large, odd_dir, plan_of, job):
 
 
 def test_a_filter_does_not_parse_the_payload_again(large, odd_dir, plan_of):
-    assert plan_of(all_jobs()["discover_keys"](large, str(odd_dir))).count("from_json") == 1
+    plan = plan_of(all_jobs()["discover_keys"](large, str(odd_dir)))
+    (parsing_step,) = [step for step in plan.split("\n\n") if "from_json" in step]
+    assert parsing_step.count("from_json(StructField(items,ArrayType(MapType") == 1
 
 
 def test_the_key_check_reads_only_keys_from_the_tables(large, odd_dir, plan_of):
