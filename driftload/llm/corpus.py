@@ -67,11 +67,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def join_results(
     docs: DataFrame, key: Column, results: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """Add the columns of ``results`` to the documents whose ``key`` equals its column ``key``."""
+    """Add the columns of ``results`` to the documents whose ``key`` equals its column ``key``.
+
+    Results grow with the corpus, and their files are many times smaller than their rows in memory,
+    so Spark is not left to broadcast them.
+    """
     added = [name for name in results.columns if name != "key"]
     matched, packed = spare_name(docs, "result_key"), spare_name(docs, "result")
     results = results.select(F.col("key").alias(matched), F.struct("key", *added).alias(packed))
-    joined = docs.join(results, key == F.col(matched), how)
+    joined = docs.join(results.hint("merge"), key == F.col(matched), how)
     return joined.withColumns({name: F.col(packed)[name] for name in added}).drop(matched, packed)
 
 
