@@ -142,12 +142,17 @@ class _TableWriter:
 
     def write(self, read: Mapping[str | None, int]) -> None:
         """Write every table that gets a row, starting with the widest."""
-        keys_of = commonest_names(self._sent_names(), self.options.max_columns)
+        keys_of, loaded = together(
+            self.warehouse.spark,
+            lambda: commonest_names(self._sent_names(), self.options.max_columns),
+            self._loaded,
+        )
         fields = keys_of.pop(_ENVELOPE, Counter())
 
         def write_table(table: str) -> None:
             if entity := names.table_entity(table):
-                self._load(entity, read[entity], fields, keys_of[table])
+                own = loaded.where(F.col("shelf") == names.short_name(entity))
+                self._load(table, _in_few_files(own, read[entity]), fields, keys_of[table])
             else:
                 self._set_aside(table, sum(read.values()))
 
@@ -163,29 +168,33 @@ class _TableWriter:
         fields = self.judged.select(F.lit(_ENVELOPE), F.explode(F.map_keys("extras")))
         return self.judged.select(table, F.explode_outer(keys)).union(fields).toDF("owner", "name")
 
-    def _load(self, entity: str, most_rows: int, fields: Counter[str], keys: Counter[str]) -> None:
-        table = names.entity_table(entity)
+    def _loaded(self) -> DataFrame:
+        """The new messages with their value ``texts``, in one plan that all tables share."""
+        rows = self._with_key_text(self.judged.where(F.col("outcome") == names.LOADED))
+        return compute_once(rows, "texts", payload.values(null_text=self.options.null_text))
+
+    def _load(self, table: str, rows: DataFrame, fields: Counter[str], keys: Counter[str]) -> None:
         current = self.warehouse.schema(table)
         admitted = Admission.decide(current, fields, keys, self.options.max_columns)
         layout = EntityLayout.plan(current, admitted.fields, admitted.keys, self.stamp.column_names)
-        is_own = (F.col("shelf") == names.short_name(entity)) & (F.col("outcome") == names.LOADED)
-        rows = self._with_key_text(self.judged.where(is_own), most_rows)
-        parsed = compute_once(rows, "texts", payload.values(null_text=self.options.null_text))
-        cells = layout.table_rows(admitted.apply(parsed), self.stamp)
+        cells = layout.table_rows(admitted.apply(rows), self.stamp)
         self.warehouse.append(table, cells, self.stamp.run_id, layout.schema)
 
     def _set_aside(self, table: str, most_rows: int) -> None:
         on_shelf = (F.col("shelf") == _REJECTS) == (table == names.BAD_RECORDS)
         taken = self.judged.where(on_shelf & (quarantine.destination() == table))
-        rows = envelopes.with_whole_record(self._with_key_text(taken, most_rows))
+        rows = envelopes.with_whole_record(self._with_key_text(_in_few_files(taken, most_rows)))
         text = envelopes.entitystring(self.stamp.column_names)
         described = rows.withColumns(self.stamp.columns()).withColumn("entitystring", text)
         cells = quarantine.table_rows(described, table, self.stamp)
         self.warehouse.append(table, cells, self.stamp.run_id)
 
-    def _with_key_text(self, rows: DataFrame, most_rows: int) -> DataFrame:
-        rows = rows.coalesce(math.ceil(most_rows / _LEAST_ROWS_PER_FILE))
+    def _with_key_text(self, rows: DataFrame) -> DataFrame:
         if self.options.batch_wide_keys:
             return rows
         text = message.key_text("entity", "entitydata", *self.options.key_columns)
         return rows.withColumn("sha_key2", text)
+
+
+def _in_few_files(rows: DataFrame, most_rows: int) -> DataFrame:
+    return rows.coalesce(math.ceil(most_rows / _LEAST_ROWS_PER_FILE))
