@@ -97,9 +97,13 @@ class _Index:
         )
 
     def cosines(self, passages: DataFrame) -> DataFrame:
-        """``(digest, template, cosine)`` for the pairs that have a term in common."""
+        """``(digest, template, cosine)`` for the pairs that have a term in common.
+
+        Every sum is within one passage. Once passages are dealt out, their terms need no shuffle.
+        """
+        counted = _frequencies(passages.repartition("digest"), "digest")
         weight = F.col("frequency") * F.coalesce("rarity", F.lit(self._unseen))
-        terms = lookup(_frequencies(passages, "digest"), self._terms, ["term"], "digest")
+        terms = lookup(counted, self._terms, ["term"], "digest")
         # The passage's own squared length is summed along, as a product with no template.
         itself = struct_of(template=None, unit=weight)
         postings = F.concat(F.coalesce("postings", F.array()), F.array(itself))
