@@ -22,6 +22,9 @@ UNKNOWN_BYTES = 2**63 - 1
 _SPREAD_FROM_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
+# What a row takes in a hash table beyond its values: so much per field, and so much for itself.
+_FIELD_BYTES, _ENTRY_BYTES = 16, 48
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add or replace a costly column, so that it is evaluated once per row.
@@ -72,6 +75,19 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are few and narrow enough to be sent to every executor.
+
+    Small files do not prove that, since compression can hide a thousandfold and literals have no
+    files at all. They only make it cheap to measure the rows themselves.
+    """
+    if not is_small(rows):
+        return False
+    overhead = _ENTRY_BYTES + _FIELD_BYTES * len(rows.columns)
+    (size,) = rows.select(F.sum(F.octet_length(F.struct("*").cast("string")) + overhead)).first()
+    return (size or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def spread(scanned: DataFrame, *row_id: str) -> DataFrame:
     """Hand rows to all cores before parsing, if their files have too few row groups to do so.
 

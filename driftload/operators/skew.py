@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftload import settings
-from driftload.frames import UNKNOWN_BYTES, compute_once, input_bytes, is_small
+from driftload.frames import UNKNOWN_BYTES, compute_once, input_bytes, is_small, may_broadcast
 from driftload.functions.columns import sort_hash
 from driftload.sources.scratch import materialize
 
@@ -38,12 +38,13 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key, salting the hot keys of ``rows``.
 
     The column ``row_id`` tells the rows of one key apart. ``how`` is a left or inner kind of join.
-    A table whose input files are small is broadcast instead, which needs no salt.
+    No salt is needed if ``rows`` are few, or if the table is broadcast. Unless the whole join is
+    small, that is done only once the table's rows are measured.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
     if is_small(rows):
-        return rows.join(table, list(keys), how)
+        return rows.join(F.broadcast(table) if is_small(table) else table, list(keys), how)
+    if may_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     scattered, repeated = _salted(rows, table, keys, row_id, "_salt")
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

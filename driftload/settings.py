@@ -24,6 +24,9 @@ class Setting:
 # Input files up to this size cannot hold a group too large for a task, so hot keys stay whole.
 SMALL_INPUT_BYTES = Setting("spark.driftload.smallInputBytes", 8 << 20)
 
+# A lookup table is broadcast only if its rows, measured uncompressed, take at most this much.
+BROADCAST_BYTES = Setting("spark.driftload.broadcastBytes", 64 << 20)
+
 # At most one row in this many is sampled to find hot keys.
 SAMPLE_STRIDE = Setting("spark.driftload.sampleStride", 2_000)
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from driftload.frames import from_records
+from driftload import settings
+from driftload.frames import from_records, input_bytes
 from driftload.operators import graph, skew
+from driftload.sources.scratch import materialize
 from tests.bruteforce.instances import components, walk_up
 from tests.support import assert_same_rows, treating_all_as_large
 
@@ -82,6 +84,19 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     assert max(count for _, count in per_task.collect()) < ROWS / 5
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_broadcast_goes_by_the_rows_and_not_by_their_files(spark, capsys, width, is_broadcast):
+    session, bound = spark.newSession(), 1 << 20
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(settings.BROADCAST_BYTES.key, bound)
+    wide = session.range(1000).selectExpr("id AS key", f"repeat('x', {width}) AS found")
+    table = materialize(wide, "test")
+    assert input_bytes(table) < bound
+    rows = session.range(10**9).selectExpr("id", "id % 1000 AS key")
+    skew.lookup(rows, table, ["key"], "id").explain()
+    assert ("found#" in capsys.readouterr().out.partition("SortMergeJoin")[2]) != is_broadcast
+
+
 def pairs(session, found, names):
     schema = ", ".join(f"{name} string" for name in names)
     return from_records(session, (dict(zip(names, pair)) for pair in found), schema)
