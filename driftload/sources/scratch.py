@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,23 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once and cut their lineage, in a table that outlives any executor."""
-    path = new_path(rows.sparkSession, purpose)
-    rows.write.options(**_INTERMEDIATE).parquet(path)
-    return _read_back(rows.sparkSession, rows, path)
+    """Compute rows once and cut their lineage, in a table that outlives any executor.
+
+    The table is removed when the application exits, since no DataFrame can refer to it then.
+    """
+    scratch = Scratch(rows.sparkSession, purpose)
+    scratch.remove_on_exit()
+    return scratch.table(rows)
+
+
+def resumable_table(
+    spark: SparkSession, folder: Folder, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """A lasting table in ``folder``, which is computed only if no earlier attempt completed it."""
+    if not folder.exists(name):
+        with folder.drafting(name) as draft:
+            compute().write.options(**_INTERMEDIATE).parquet(draft)
+    return spark.read.parquet(escape_glob(folder.path(name)))
 
 
 class Scratch(Folder):
@@ -57,6 +71,11 @@ class Scratch(Folder):
         # Not through the rows' own session: that of a stream has adaptive execution turned off.
         return _read_back(self._spark, rows, path)
 
+    def remove_on_exit(self) -> None:
+        """Instead of a ``with`` block: keep the folder for as long as the application runs."""
+        self.make()
+        self._file_system.deleteOnExit(self._hadoop_path(""))
+
     def __enter__(self) -> "Scratch":
         return self
 
