@@ -6,6 +6,8 @@ were given, whatever their names. Any column may hold nulls, rows and ids may re
 table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from driftload.llm.jobs import tiered_mixture, tokenised
 from driftload.llm.line_dedup import remove_repeated_runs
 from driftload.llm.quality import keep_quality, learn_quality_rules
 from driftload.llm.simhash import drop_near_duplicates
-from driftload.sources.scratch import materialize
+from driftload.sources.folder import Folder
+from driftload.sources.scratch import new_path, resumable_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each reads what the one before wrote as Parquet."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each reads what the one before wrote as Parquet.
+
+    Each stage's table stays under its name in ``out_dir``, by default a new shared folder. Given
+    the folder of a run that stopped, this carries on after the last stage that it completed.
+    """
+    folder = Folder(spark, out_dir or new_path(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = resumable_table(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs

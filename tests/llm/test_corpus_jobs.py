@@ -110,6 +110,14 @@ def test_the_pipeline_encodes_a_mix_of_what_each_stage_kept(results, given):
     assert sum(map(size.get, copies.elements())) == pytest.approx(sum(size.values()), rel=0.1)
 
 
+def test_a_stopped_pipeline_carries_on_after_its_last_complete_stage(spark, folder, tmp_path):
+    mixed = table(spark, [(7, "kept by the earlier stages", "en", "a", 26)], DOCUMENTS)
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        mixed.write.parquet(str(tmp_path / name))
+    (row,) = corpus_pipeline.run(spark, str(folder), str(tmp_path)).collect()
+    assert row[:4] == (7, *token_digests("kept by the earlier stages"))
+
+
 @pytest.fixture(scope="module")
 def stages_on_odd_rows(spark, folder):
     text = prose(random.Random(1), 90)
