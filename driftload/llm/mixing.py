@@ -2,7 +2,8 @@
 
 1. Each source gets a target in words, by weight and up to a number of passes over it.
 2. Its documents are laid end to end in a pseudo-random order, pass after pass, up to the target.
-   That tape is cut into blocks, and their number is the source's quota.
+   One that would overshoot it gives way to shorter ones. That tape is cut into blocks, and their
+   number is the source's quota.
 3. :mod:`driftload.llm.splitting_tree` divides the quotas among the shards.
 4. Each shard draws its own stretch of a permutation of every source's blocks, so no block is drawn
    twice or left out, and is shuffled within itself.
@@ -13,7 +14,7 @@ All of it is built-in expressions on one narrow row per document. Texts move onl
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload import settings
@@ -26,6 +27,9 @@ from driftload.sources.scratch import materialize
 # A prime above any quota, so that multiplying by it permutes the block numbers.
 _PRIME = 2**61 - 1
 
+# Beyond this rank, Spark would send all rows of a source to one task to find its first ones.
+_MAX_LOOKAHEAD = 1000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -33,6 +37,7 @@ class Recipe:
 
     The mix has ``share`` times the words of the corpus, and no document more than ``max_passes``
     times. It has at least ``min_shards`` shards, and more if they would exceed ``shard_words``.
+    The next ``lookahead`` documents of a source are tried for the last words before its target.
     """
 
     share: float = 1.0
@@ -40,12 +45,15 @@ class Recipe:
     block_words: int = 2048
     shard_words: int = 1 << 22
     min_shards: int = 64
+    lookahead: int = 256
     seed: int = 0
 
     def __post_init__(self):
-        sizes = self.max_passes, self.block_words, self.shard_words, self.min_shards
+        sizes = self.max_passes, self.block_words, self.shard_words, self.min_shards, self.lookahead
         if self.share < 0 or min(sizes) < 1:
             raise ValueError("share must not be negative, and passes and sizes must be positive")
+        if self.lookahead > _MAX_LOOKAHEAD:
+            raise ValueError(f"lookahead must be at most {_MAX_LOOKAHEAD}")
 
 
 class Mixer:
@@ -75,7 +83,8 @@ class Mixer:
         """Plan the mix for ``(source, weight)`` rows. The same input always gives the same mix.
 
         Weights of one source add up, and a source without a positive weight gets nothing. Documents
-        are taken whole, so a source misses its target by at most half of its longest document.
+        are taken whole: a source misses its target, rounded to words, by at most half of the
+        shortest document that was tried and did not fit.
         """
         targets = materialize(_targets(self._sources, weights, recipe), "source-targets")
         tape = materialize(_lay_out(self._sizes, targets, recipe), "source-tapes")
@@ -179,11 +188,54 @@ def _draw_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
 def _place(tape: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per copy. A copy belongs to the block that holds its middle."""
     passes = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_passes - 1)))
-    middle = F.col("pass_no") * F.col("source_size") + F.col("offset") + F.col("size") / 2
-    copies = (
+    pass_start, goal = F.col("pass_no") * F.col("source_size"), F.round("target").cast("bigint")
+    laid = (
         tape.withColumn("pass_no", passes)
-        .where((F.col("size") > 0) & (middle < F.col("target")))
-        .withColumn("block", F.floor(middle / recipe.block_words))
+        .where((F.col("size") > 0) & (pass_start < goal))
+        .select(
+            "source",
+            goal.alias("goal"),
+            (pass_start + F.col("offset")).alias("start"),
+            F.struct("size", "offset", "pass_no", "key").alias("copy"),
+        )
+    )
+    fits = F.col("start") + F.col("copy.size") <= F.col("goal")
+    taken = laid.where(fits).drop("goal").unionByName(_fill_up(laid.where(~fits), recipe.lookahead))
+    block = F.floor((F.col("start") + F.col("copy.size") / 2) / recipe.block_words)
+    return (
+        taken.select("source", "copy.*", block.alias("block"))
         .withColumn("shuffle_key", F.xxhash64(F.lit(recipe.seed), "key", "offset", "pass_no"))
+        .join(blocks, ["source", "block"])
+    )
+
+
+def _fill_up(beyond: DataFrame, lookahead: int) -> DataFrame:
+    """``(source, start, copy)`` for the copies that move up to close the gap before the ``goal``.
+
+    Each one in turn is taken if it still fits. The shortest of the others follows if the tape then
+    ends nearer to the goal.
+    """
+    waiting, goal = F.col("waiting"), F.col("goal")
+
+    def extended(tape: Column, copy: Column, condition: Column) -> Column:
+        moved = F.array_append(tape["moved"], struct_of(start=tape["end"], copy=copy))
+        longer = struct_of(end=tape["end"] + copy["size"], moved=moved)
+        return F.when(condition, longer).otherwise(tape)
+
+    def try_next(tape: Column, copy: Column) -> Column:
+        return extended(tape, copy, tape["end"] + copy["size"] <= goal)
+
+    def round_off(tape: Column) -> Column:
+        shortest = F.array_min(F.array_except(waiting["copy"], tape["moved"]["copy"]))
+        return extended(tape, shortest, tape["end"] + shortest["size"] / 2 < goal)["moved"]
+
+    so_far = struct_of(end=waiting[0]["start"], moved=F.slice(waiting, 1, 0))
+    # Spark applies a limit on the rank within each partition, before the rows of a source meet.
+    rank = F.row_number().over(Window.partitionBy("source").orderBy("start"))
+    return (
+        beyond.withColumn("rank", rank)
+        .where(F.col("rank") <= lookahead)
+        .groupBy("source", "goal")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "copy"))).alias("waiting"))
+        .select("source", F.inline(F.aggregate(waiting["copy"], so_far, try_next, round_off)))
     )
-    return copies.join(blocks, ["source", "block"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -48,6 +49,22 @@ def test_every_source_comes_within_half_a_document_of_its_target(mixture, rows):
         assert passes <= {0, 1, 2, 3} and max(passes) - min(passes) <= 1
 
 
+def test_short_documents_take_the_place_of_a_book_that_would_overshoot(spark):
+    sizes = [5_000] + [1 + n % 30 for n in range(120)]
+    sources = "abcdef"
+    rows = [(n, "word " * size, source) for source in sources for n, size in enumerate(sizes)]
+    weights = table(spark, [(source, 1.0) for source in sources], WEIGHTS)
+    recipe = Recipe(share=1.2, block_words=200, min_shards=2)
+    usage = Mixer(table(spark, rows, DOCS)).mix(weights, recipe).usage()
+    taken = dict(usage.groupBy("source").sum("taken").collect())
+    assert taken == pytest.approx(dict.fromkeys(sources, 1.2 * sum(sizes)), abs=3)
+
+
+def test_only_the_first_documents_beyond_a_target_are_shuffled_by_source(mixture, capsys):
+    mixture.usage().explain()
+    assert re.search(r"WindowGroupLimit .*Partial", capsys.readouterr().out)
+
+
 def test_the_documents_are_those_counted_in_shuffled_shards(mixture):
     mixed = mixture.documents().collect()
     usage = mixture.usage().collect()
