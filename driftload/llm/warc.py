@@ -1,8 +1,7 @@
 """Web archives: writing pages with each payload stored once, and reading whatever can be saved.
 
 Every task streams its own files through Arrow's file systems, so a folder may be on a shared disk,
-HDFS or an object store. A file is the unit of reading, which is why archives are kept to about 1
-GB.
+HDFS or an object store. A file is the unit of reading, so archives are kept to about 1 GB.
 """
 
 import io

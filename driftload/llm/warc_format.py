@@ -1,6 +1,7 @@
 """The bytes of a WARC file: writing one record, and finding all sound records in a damaged file."""
 
 import base64
+import copy
 import hashlib
 import re
 import zlib
@@ -15,7 +16,10 @@ _ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/1.1\r\n")
 _FIELD = re.compile(r"[A-Za-z0-9_.-]+:")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_STEP = 16 << 10
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0e-\x1f]")
+
+# Bytes are read and searched in steps of the first size, and inflated in strides of the second.
+_STEP, _STRIDE = 16 << 10, 1 << 20
 
 
 class Record(NamedTuple):
@@ -81,6 +85,8 @@ class _File:
         self._file.seek(min(offset, self._size))
         return self._file.read(size)
 
+    peek = read
+
     def forget(self, offset: int) -> None:
         """Nothing before ``offset`` will be read again."""
 
@@ -101,10 +107,22 @@ class _Member:
             compressed = self._file.read(self.end, _STEP)
             if not compressed:
                 raise zlib.error("the file ends inside a member")
-            self._held += self._inflater.decompress(compressed)
-            self.end += len(compressed) - len(self._inflater.unused_data)
+            self._held += self._inflater.decompress(compressed, _STRIDE)
+            left_over = self._inflater.unused_data or self._inflater.unconsumed_tail
+            self.end += len(compressed) - len(left_over)
         return bytes(self._held[offset : offset + size])
 
+    def peek(self, offset: int, size: int) -> bytes:
+        """Like :meth:`read`, but a far offset is reached without holding the bytes before it."""
+        reached = self._held_from + len(self._held)
+        if offset <= reached + _STRIDE:
+            return self.read(offset, size)
+        scout = copy.copy(self)
+        scout._inflater, scout._held, scout._held_from = self._inflater.copy(), bytearray(), reached
+        while (reached := reached + _STRIDE) < offset and scout.read(reached, 1):
+            scout.forget(reached)
+        return scout.read(offset, size)
+
     def forget(self, offset: int) -> None:
         """Nothing before ``offset`` will be read again."""
         del self._held[: offset - self._held_from]
@@ -158,6 +176,8 @@ def _parse(source: _File | _Member, offset: int) -> tuple[Record, int]:
     if not _VERSION_LINE.match(head := source.read(offset, size)):
         raise _Damage("no version line")
     while _BLANK_LINE not in head and len(head) == size:
+        if _CONTROL_BYTE.search(head):
+            raise _Damage("truncated header")
         head = source.read(offset, size := 8 * size)
     head = head.partition(_BLANK_LINE)[0]
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
@@ -171,7 +191,7 @@ def _parse(source: _File | _Member, offset: int) -> tuple[Record, int]:
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("wrong content length")
     start, length = offset + len(head) + len(_BLANK_LINE), int(fields["content-length"])
-    if source.read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+    if source.peek(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damage("wrong content length")
     record = Record(offset, fields, source.read(start, length))
     if "warc-block-digest" in fields:

@@ -6,6 +6,8 @@ All pages and all damage here are made up for the tests.
 import gzip
 import io
 import random
+import tracemalloc
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -113,6 +115,36 @@ def test_a_wrong_length_swallows_nothing(length):
     assert gaps == [Gap(0, len(wrong), "wrong content length")]
 
 
+def test_records_of_megabytes_come_back_whole_however_well_they_compress():
+    blocks = [bytes(5 << 20), random.Random(3).randbytes(3 << 20), b"ab" * (1 << 19), b"last"]
+    by_record = b"".join(record(n, block, True) for n, block in enumerate(blocks))
+    for data in (by_record, gzip.compress(gzip.decompress(by_record), 1)):
+        records, gaps = read(data)
+        assert [each.block for each in records] == blocks and gaps == []
+
+
+def overlong_in_one_member():
+    wrong = record(0, b"first", False).replace(b"Length: 5", b"Length: " + b"9" * 12)
+    return gzip.compress(wrong + record(1, b"x" * 200_000, False) * 200, 1)
+
+
+def header_cut_by_a_hole():
+    return record(0, b"first", False)[:40] + bytes(40 << 20) + record(1, b"x", False) * 200
+
+
+@pytest.mark.parametrize("damaged", [overlong_in_one_member, header_cut_by_a_hole])
+def test_damage_does_not_pull_the_rest_of_a_file_into_memory(damaged):
+    file = io.BytesIO(damaged())
+    tracemalloc.start()
+    try:
+        kinds = Counter(map(type, salvage(file)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == {Gap: 1, Record: 200}
+    assert peak < 8 << 20
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert pages_in(warc.write_warc(table(spark, [], PAGES), str(tmp_path))) == ([], [])
     assert read(b"") == ([], [])
