@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from driftload.llm.corpus import document_key, join_results, text_of, use_small_batches
 
-# The split pattern of the 50k byte-level vocabularies: contractions, letters, digits, signs,
-# blanks.
+# How the 50k byte-level vocabularies split text: contractions, letters, digits, signs, blanks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Text that follows a chunk can change this many of its last pieces.
@@ -41,7 +40,8 @@ _REMEMBERED_PIECES, _REMEMBERED_CHARS = 400_000, 40
 class Vocabulary:
     """The rank of each token's bytes, which is also its id, and the pattern that cuts pieces.
 
-    The pattern must match every character, have no groups and not look behind.
+    The pattern must match every character, have no groups and not look behind. What counts as a
+    letter or digit follows the Unicode version of the ``regex`` package.
     """
 
     ranks: dict[bytes, int] = field(repr=False)
