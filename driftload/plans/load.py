@@ -26,8 +26,7 @@ from driftload.sources.scratch import Scratch
 from driftload.sources.target import LoadTarget
 from driftload.stamp import RunStamp
 
-# No entity has a hyphen in its name. The staging folder of rejects, and the owner of envelope
-# fields.
+# The staging folder of rejects, and the owner of envelope fields. No entity's name has a hyphen.
 _REJECTS, _ENVELOPE = "set-aside", "the-envelope"
 
 # A table gets no more files from a run than it has rows to fill at this rate.
