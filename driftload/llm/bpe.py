@@ -10,11 +10,12 @@ side by side. A text of one chunk has no seams and is encoded where it lies, wit
 import base64
 import heapq
 import os
+import re
 import struct
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,16 @@ from driftload.llm.corpus import document_key, join_results, text_of, use_small_
 # How the 50k byte-level vocabularies split text: contractions, letters, digits, signs, blanks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and digits that Unicode assigned after version 16.0, as hexadecimal code points.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # Text that follows a chunk can change this many of its last pieces.
 _UNSETTLED_PIECES = 2
 
@@ -40,8 +51,8 @@ _REMEMBERED_PIECES, _REMEMBERED_CHARS = 400_000, 40
 class Vocabulary:
     """The rank of each token's bytes, which is also its id, and the pattern that cuts pieces.
 
-    The pattern must match every character, have no groups and not look behind. What counts as a
-    letter or digit follows the Unicode version of the ``regex`` package.
+    The pattern must match every character, have no groups and not look behind. It is applied by
+    :func:`splitter`.
     """
 
     ranks: dict[bytes, int] = field(repr=False)
@@ -107,6 +118,26 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return joined(token_ids)
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that cuts a text into the matches of ``pattern``, by the classes of Unicode 16.0.
+
+    Those are the classes of the tiktoken library. The ``regex`` package knows more letters and
+    digits, so it is shown a sign in their place.
+    """
+    matches = regex.compile(pattern).findall
+    ranges = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+    # The one wide range in front lets the search hurry over Latin, Greek and Cyrillic text.
+    newer = re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not newer.search(text):
+            return matches(text)
+        lengths = map(len, matches(newer.sub("\N{REPLACEMENT CHARACTER}", text)))
+        return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+
+    return split
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece. Neighbours merge while they can, lowest rank and leftmost first.
 
@@ -157,7 +188,7 @@ def _token_ids(vocabulary: Vocabulary, text: Column, length: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split, packed = regex.compile(vocabulary.pattern).findall, _PackedIds(vocabulary.ranks)
+        split, packed = splitter(vocabulary.pattern), _PackedIds(vocabulary.ranks)
 
         def ids_of(text: str, length: int | None) -> np.ndarray:
             pieces = split(text)
@@ -189,11 +220,11 @@ def _chunks(docs: DataFrame, size: int, overlap: int) -> DataFrame:
 
 def _pretokenised(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``boundaries``: where pieces start in the chunk, whatever text follows it."""
-    pattern = vocabulary.pattern
+    split = splitter(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def boundaries(texts: pa.Array) -> pa.Array:
-        settled = (regex.findall(pattern, text)[:-_UNSETTLED_PIECES] for text in texts.to_pylist())
+        settled = (split(text)[:-_UNSETTLED_PIECES] for text in texts.to_pylist())
         starts = [list(accumulate(map(len, pieces), initial=0)) for pieces in settled]
         return pa.array(starts, pa.list_(pa.int32()))
 
