@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from driftload.llm import bpe
@@ -50,6 +51,22 @@ def test_a_pattern_whose_scans_stay_out_of_step(spark, vocabulary):
     assert round_trip(spark, rows, in_threes, 20, 14) == round_trip(spark, rows, in_threes)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    members = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    in_class = bytes(members.encode_ordinary(everything)).decode()
+    pieces = bpe.splitter(rf"{kind}!|[\s\S]")("!".join(everything))
+    assert {piece[0] for piece in pieces if len(piece) == 2} ^ set(in_class) == set()
+
+
+def test_letters_and_digits_that_unicode_added_lately(spark, vocabulary):
+    text = "a\u088f's \U000323b0'll 1\U00011de0't and \ua7ce"
+    rows = [(1, text), (2, text * 9)]
+    assert_same_rows(round_trip(spark, rows, vocabulary, 24, 12), expected(rows))
+
+
 def test_another_vocabulary(spark):
     name, rows = "byte_bpe_multi_50k.tiktoken", [(1, "Grüße aus 東京, ¿qué tal? " * 20)]
     assert round_trip(spark, rows, bpe.Vocabulary.load(name), 64, 32) == expected(rows, name)
