@@ -1,7 +1,8 @@
 """Web archives: writing pages with each payload stored once, and reading whatever can be saved.
 
 Every task streams its own files through Arrow's file systems, so a folder may be on a shared disk,
-HDFS or an object store. A file is the unit of reading, so archives are kept to about 1 GB.
+HDFS or an object store. The search that recovers from damage also finds the first record in any
+range of bytes, so many tasks share a large file without needing an index.
 """
 
 import io
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftload.functions.columns import struct_of
 from driftload.llm.corpus import text_of, use_small_batches
-from driftload.llm.warc_format import Gap, Record, salvage, serialise, sha1_base32
+from driftload.llm.warc_format import Gap, Record, Stretch, salvage_range, serialise, sha1_base32
 from driftload.operators.skew import lookup
 from driftload.sources.folder import SCHEME_AND_HOST, Folder, escape_glob
 from driftload.sources.scratch import materialize
@@ -112,7 +113,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", F.col("length").alias("bytes"))
 
 
-def read_warc(files: DataFrame, contents: bool = True) -> Salvaged:
+def read_warc(files: DataFrame, contents: bool = True, range_bytes: int = 128 << 20) -> Salvaged:
     """Read the archives in the column ``path`` once, however damaged they are.
 
     Files may be plain, gzipped by record or gzipped whole. A record must have a version line, the
@@ -122,16 +123,28 @@ def read_warc(files: DataFrame, contents: bool = True) -> Salvaged:
 
     ``payload_bytes`` and ``payload_digest`` describe the bytes that were read, and are null for a
     revisit. Without ``contents``, ``payload`` and the map of all header ``fields`` are left out.
+
+    Where the column ``bytes`` gives a file's size, each task reads about ``range_bytes`` of it. The
+    result never depends on that: a file is read again in one piece if a range began inside a record
+    whose payload is itself an archive. A gzip member cannot be divided.
     """
-    paths = files.select("path").dropna().distinct()
-    dealt = paths.repartition(max(1, paths.count()))
-    found = dealt.mapInArrow(partial(_read, contents=contents), from_arrow_schema(_FOUND))
-    found = materialize(found if contents else found.drop("payload", "fields"), "warc-records")
-    is_gap = F.isnotnull("reason")
-    records = found.where(~is_gap).drop("end", "reason")
+    if range_bytes < 1:
+        raise ValueError("range_bytes must be positive")
+    found = _read_ranges(_ranges(files, range_bytes), contents)
+    offset, end, is_gap = F.col("offset"), F.col("end"), F.isnotnull("reason")
+    misread = (
+        found.where(end.isNotNull() & ~is_gap)
+        .groupBy("path")
+        .agg((F.sum(end - offset) > F.max(end)).alias("stretches_overlap"))
+        .where("stretches_overlap")
+    )
+    if not misread.isEmpty():
+        others = lookup(found, misread, ["path"], "offset", "left_anti")
+        found = others.unionByName(_read_ranges(_ranges(misread, range_bytes), contents))
+    records = found.where(end.isNull()).drop("end", "reason")
     return Salvaged(
         records.withColumn("page_id", F.col("page_id").try_cast("bigint")),
-        found.where(is_gap).select("path", F.col("offset").alias("start"), "end", "reason"),
+        found.where(is_gap).select("path", offset.alias("start"), end, "reason"),
     )
 
 
@@ -221,12 +234,29 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address) + quote(plain))
 
 
+def _ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """``(path, start, stop)``. A file's last range has no stop, so a wrong size loses nothing."""
+    stated = F.col("bytes").try_cast("bigint") if "bytes" in files.columns else F.lit(0)
+    last = F.greatest(F.max(stated) - 1, F.lit(0)).cast("bigint").alias("last")
+    starts = F.explode(F.sequence(F.lit(0), "last", F.lit(range_bytes)))
+    stop = F.col("start") + range_bytes
+    ranges = files.dropna(subset="path").groupBy("path").agg(last).withColumn("start", starts)
+    return ranges.select("path", "start", F.when(stop <= F.col("last"), stop).alias("stop"))
+
+
+def _read_ranges(ranges: DataFrame, contents: bool) -> DataFrame:
+    """Records, which have no ``end``; gaps, which have a ``reason``; and each range's stretch."""
+    dealt = ranges.repartition(max(1, ranges.count()))
+    found = dealt.mapInArrow(partial(_read, contents=contents), from_arrow_schema(_FOUND))
+    return materialize(found if contents else found.drop("payload", "fields"), "warc-records")
+
+
 def _read(batches: Iterator[pa.RecordBatch], contents: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+    for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
         file_system, location = _locate(path)
         with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as file:
-            for item in salvage(file):
+            for item in salvage_range(file, start, stop):
                 rows.append({"path": path} | _columns(item, contents))
                 size += 1024 + len(getattr(item, "block", b""))
                 if size >= _BUFFER_BYTES:
@@ -235,7 +265,9 @@ def _read(batches: Iterator[pa.RecordBatch], contents: bool) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_pylist(rows, _FOUND)
 
 
-def _columns(item: Record | Gap, contents: bool) -> dict:
+def _columns(item: Record | Gap | Stretch, contents: bool) -> dict:
+    if isinstance(item, Stretch):
+        return {"offset": item.start, "end": item.end}
     if isinstance(item, Gap):
         return {"offset": item.start, "end": item.end, "reason": item.reason}
     row = {

@@ -3,6 +3,7 @@
 import base64
 import copy
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -44,6 +45,13 @@ class Gap(NamedTuple):
     reason: str
 
 
+class Stretch(NamedTuple):
+    """The bytes of a file that the records and gaps of one range account for."""
+
+    start: int
+    end: int
+
+
 class _Damage(Exception):
     """A failed check."""
 
@@ -73,16 +81,38 @@ def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
     return _salvage(_File(file))
 
 
+def salvage_range(
+    file: BinaryIO, start: int, stop: int | None
+) -> Iterator[Record | Gap | Stretch]:
+    """The records that start in a range of bytes, the gaps after them, and last their stretch.
+
+    The first record is searched for as after damage, so it may be one that only lies in the payload
+    of another. Two stretches of the file then overlap. If none do, the ranges together give exactly
+    what :func:`salvage` gives. A ``stop`` of None is the end of the file.
+    """
+    source = _File(file)
+    stop = source.size if stop is None else min(stop, source.size)
+    first, end = _first_sound(source, start, stop) if start else 0, source.size
+    if first is None:
+        return
+    for item in _salvage(source, first):
+        if isinstance(item, Record) and item.offset >= stop:
+            end = item.offset
+            break
+        yield item
+    yield Stretch(first, end)
+
+
 class _File:
     """Bytes by offset."""
 
     starts, failures = _ANY_START, (_Damage, zlib.error)
 
     def __init__(self, file: BinaryIO):
-        self._file, self._size = file, file.seek(0, 2)
+        self._file, self.size = file, file.seek(0, 2)
 
     def read(self, offset: int, size: int) -> bytes:
-        self._file.seek(min(offset, self._size))
+        self._file.seek(min(offset, self.size))
         return self._file.read(size)
 
     peek = read
@@ -129,8 +159,18 @@ class _Member:
         self._held_from = offset
 
 
-def _salvage(source: _File | _Member) -> Iterator[Record | Gap]:
-    offset, gap = 0, None
+def _first_sound(source: _File, offset: int, stop: int) -> int | None:
+    while (offset := _next_start(source, offset, stop)) < stop:
+        try:
+            next(_unit(source, offset))
+            return offset
+        except source.failures:
+            offset += 1
+    return None
+
+
+def _salvage(source: _File | _Member, offset: int = 0) -> Iterator[Record | Gap]:
+    gap = None
     while source.read(offset, 1):
         try:
             for item, end in _unit(source, offset):
@@ -210,9 +250,9 @@ def _verify(declared: str, data: bytes) -> None:
             raise _Damage("digest mismatch")
 
 
-def _next_start(source: _File | _Member, offset: int) -> int:
-    """Where the next member or record may start, or else the end of the bytes."""
-    while True:
+def _next_start(source: _File | _Member, offset: int, stop: float = math.inf) -> int:
+    """Where the next member or record may start, or else where the bytes or the search end."""
+    while offset < stop:
         ahead = source.read(offset, _STEP + _LONGEST_START)
         if found := source.starts.search(ahead):
             return offset + found.start()
@@ -220,3 +260,4 @@ def _next_start(source: _File | _Member, offset: int) -> int:
             return offset + len(ahead)
         offset += _STEP
         source.forget(offset)
+    return offset

@@ -14,7 +14,7 @@ from pathlib import Path
 import pytest
 
 from driftload.llm import warc
-from driftload.llm.warc_format import Gap, Record, salvage, serialise
+from driftload.llm.warc_format import Gap, Record, Stretch, salvage, salvage_range, serialise
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes
 from tests.support import assert_same_rows
 
@@ -31,6 +31,12 @@ def read(data):
     return [i for i in items if isinstance(i, Record)], [i for i in items if isinstance(i, Gap)]
 
 
+def read_in_ranges(data, size):
+    starts = range(0, len(data), size)
+    items = [item for at in starts for item in salvage_range(io.BytesIO(data), at, at + size)]
+    return [[item for item in items if isinstance(item, kind)] for kind in (Record, Gap, Stretch)]
+
+
 def pages_in(files):
     found = warc.read_warc(files)
     columns = "page_id", "payload", "record_type", "refers_to"
@@ -96,6 +102,38 @@ def test_every_byte_is_in_a_sound_record_or_in_a_gap(compress):
         first_spoilt = [number for number in sorted(spoilt) if number - 1 not in spoilt]
         assert [gap.start for gap in gaps] == [starts[number] for number in first_spoilt]
         assert sum(gap.end - gap.start for gap in gaps) == sum(len(parts[n]) for n in spoilt)
+        for size in (starts[1], 997):
+            *found, stretches = read_in_ranges(b"".join(parts), size)
+            assert found == [records, gaps]
+            assert sum(end - start for start, end in stretches) == starts[-1]
+
+
+def test_tasks_that_share_a_file_find_what_one_task_finds(large, tmp_path):
+    rng = random.Random(4)
+    blocks = [prose(rng, 90).encode() for _ in range(6)]
+    plain, zipped = ([record(*each, packed) for each in enumerate(blocks)] for packed in (0, 1))
+    archives = {
+        "damaged.warc.gz": b"".join([*zipped[:2], bytes(3000), zipped[2][:-30], *zipped[3:]]),
+        "whole.warc.gz": gzip.compress(b"".join(plain)),
+        "nested.warc": plain[0] + record(9, b"".join(plain[1:5]), False) + plain[5],
+    }
+    for name, data in archives.items():
+        (tmp_path / name).write_bytes(data)
+    assert len(read_in_ranges(archives["nested.warc"], 1200)[0]) > 3
+    found = warc.read_warc(warc.list_archives(large, str(tmp_path)), range_bytes=1200)
+    alone = [(f"file:{tmp_path / name}", *read(data)) for name, data in archives.items()]
+    expected = [(path, each.offset, each.block) for path, records, _ in alone for each in records]
+    assert_same_rows(found.records.select("path", "offset", "payload"), expected)
+    assert_same_rows(found.gaps, [(path, *gap) for path, _, gaps in alone for gap in gaps])
+
+
+@pytest.mark.parametrize("stated", [None, 300, 2000])
+def test_a_missing_or_wrong_file_size_loses_nothing(spark, tmp_path, stated):
+    path = tmp_path / "a.warc"
+    path.write_bytes(b"".join(record(n, b"%d" % n, False) for n in range(5)))
+    files = table(spark, [(str(path), stated)] * 2 + [(None, 9)], "path string, bytes bigint")
+    found = warc.read_warc(files, range_bytes=250).records
+    assert_same_rows(found.select("payload"), [(b"%d" % n,) for n in range(5)])
 
 
 def test_a_file_that_is_gzipped_whole():
