@@ -7,13 +7,18 @@ Hamming distance of their fingerprints, and a range join on the points loses no
 The range join uses grids. The axes are dealt into ``max_distance + grid_bands`` bands. Points
 within range differ in at most ``max_distance`` bands, so they share a cell in one of the grids that
 are laid over each choice of ``grid_bands`` bands. Within a cell, pairs are screened by Manhattan
-distance and then verified on the fingerprints. A crowded cell is cut into tiles that different
-tasks search, and a task returns only a spanning forest of the links that it finds.
+distance and then verified on the fingerprints, and a task returns only a spanning forest of the
+links that it finds.
+
+A crowded cell is searched in two rounds. The first cuts it into disjoint tiles, which is enough to
+connect most of a large family of near copies. In the second, only what lies outside the cell's
+largest component meets the rest, so that family is never compared with itself in full.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.columns import constant
+from driftload.operators.graph import connected_components
 from driftload.operators.skew import lookup
 from driftload.sources.scratch import Scratch
 
+# Sending a point to its cell is taken to cost as much as meeting so many others there.
+_SHUFFLE_COST = 100
+
 
 @dataclass(frozen=True)
 class HammingJoin:
@@ -31,8 +40,8 @@ class HammingJoin:
 
     The other fields change the cost and never the result. Narrow segments spread the points best:
     of all pairs of random fingerprints, 4 in 10^3 are within distance 4 with ``segment_bits`` 8,
-    and 3 in 10^9 with 2. More ``grid_bands`` give emptier cells but more grids; 4 pays from about a
-    billion fingerprints on. A task searches about ``tile_size`` fingerprints at a time at most.
+    and 3 in 10^9 with 2. More ``grid_bands`` give emptier cells but more grids, and a large corpus
+    gets more than are named here. A task searches about ``tile_size`` fingerprints at a time.
     """
 
     max_distance: int = 4
@@ -48,6 +57,19 @@ class HammingJoin:
         if self.max_distance + self.grid_bands > 64 // self.segment_bits:
             raise ValueError("max_distance + grid_bands exceeds the number of segments")
 
+    def sized_for(self, fingerprints: int) -> "HammingJoin":
+        """This join with as many further ``grid_bands`` as pay for so many fingerprints."""
+        axes = 64 // self.segment_bits
+        equal_by_chance = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+
+        def cost(grid_bands: int) -> float:
+            bands = self.max_distance + grid_bands
+            cell_mates = fingerprints * equal_by_chance ** (axes * grid_bands / bands)
+            return comb(bands, grid_bands) * (_SHUFFLE_COST + cell_mates)
+
+        choices = range(self.grid_bands, axes - self.max_distance + 1)
+        return replace(self, grid_bands=min(choices, key=cost))
+
     def points(self, fingerprints: np.ndarray) -> np.ndarray:
         """Each segment's bit count, written in unary in the segment's own bits.
 
@@ -92,6 +114,58 @@ class HammingJoin:
 
 def find_links(fingerprints: DataFrame, join: HammingJoin, scratch: Scratch) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct values of ``fingerprint`` as all links do."""
+    join = join.sized_for(fingerprints.count())
+    cells = _cells(fingerprints, join)
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / join.tile_size).alias("tiles"))
+    crowded = scratch.table(sizes.where("tiles > 1"))
+    placed = lookup(cells, crowded, ["cell"], "fingerprint")
+    part = F.pmod(F.xxhash64("cell", "fingerprint"), F.coalesce("tiles", F.lit(1)))
+    links = scratch.table(_searched(placed.withColumn("tile", F.xxhash64("cell", part)), join))
+    if crowded.isEmpty():
+        return links
+    components = connected_components(links).toDF("fingerprint", "component")
+    members = (
+        placed.where("tiles > 1")
+        .join(components.hint("merge"), "fingerprint", "left")
+        .select("cell", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    )
+    tiles = remaining_tiles(scratch.table(members), join.tile_size, scratch)
+    return links.union(scratch.table(_searched(tiles, join)))
+
+
+def remaining_tiles(members: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
+    """``(tile, fingerprint)`` from ``(cell, fingerprint, component)`` rows.
+
+    Any two members of a cell meet in a tile, unless both are in its *core*, the largest component.
+    Core and rest are hashed into blocks, and a tile is a block of the rest with any other block.
+    """
+    size, rest_blocks, core_blocks = map(F.col, ("count", "rest_blocks", "core_blocks"))
+    layouts = (
+        members.groupBy("cell", "component")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct(size, "component"))["component"].alias("core"),
+            F.ceil(2 * F.max(size) / tile_size).alias("core_blocks"),
+            F.ceil(2 * (F.sum(size) - F.max(size)) / tile_size).alias("rest_blocks"),
+        )
+        .where(rest_blocks > 0)
+    )
+    in_core, hashed = F.col("component") == F.col("core"), F.xxhash64("fingerprint")
+    core_block, partner = rest_blocks + F.pmod(hashed, core_blocks), F.col("partner")
+    own = F.when(in_core, core_block).otherwise(F.pmod(hashed, rest_blocks))
+    partners = F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks)
+    tile = F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner))
+    return (
+        lookup(members, scratch.table(layouts), ["cell"], "fingerprint", "inner")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where(partner != own)
+        .select(tile.alias("tile"), "fingerprint")
+    )
+
+
+def _cells(fingerprints: DataFrame, join: HammingJoin) -> DataFrame:
+    """``(fingerprint, cell)`` for every grid."""
 
     @F.arrow_udf("bigint")
     def embed(values: pa.Array) -> pa.Array:
@@ -100,28 +174,13 @@ def find_links(fingerprints: DataFrame, join: HammingJoin, scratch: Scratch) ->
     grids = F.explode(constant(join.grid_masks(), "array<bigint>")).alias("grid")
     cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid"))).alias("cell")
     points = fingerprints.select("fingerprint", embed("fingerprint").alias("point"))
-    cells = points.select("*", grids).select("fingerprint", cell)
-    tiles = _tiles(cells, join.tile_size, scratch).repartition("tile")
-    ordered = tiles.sortWithinPartitions("tile", "fingerprint")
-    return scratch.table(ordered.mapInArrow(join.search, "a bigint, b bigint").distinct())
-
-
-def _tiles(cells: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
-    """A cell is one tile, or if crowded, is hashed into blocks of which any two form a tile."""
-    crowded = (
-        cells.groupBy("cell")
-        .agg(F.ceil(2 * F.count("*") / tile_size).alias("blocks"))
-        .where("blocks > 2")
-    )
-    blocks, partner = F.coalesce("blocks", F.lit(1)), F.col("partner")
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tile = F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner))
-    return (
-        lookup(cells, scratch.table(crowded), ["cell"], "fingerprint")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where((partner != own) | (blocks == 1))
-        .select(tile.alias("tile"), "fingerprint")
-    )
+    return points.select("*", grids).select("fingerprint", cell)
+
+
+def _searched(tiles: DataFrame, join: HammingJoin) -> DataFrame:
+    dealt = tiles.select("tile", "fingerprint").repartition("tile")
+    ordered = dealt.sortWithinPartitions("tile", "fingerprint")
+    return ordered.mapInArrow(join.search, "a bigint, b bigint").distinct()
 
 
 def _xor(values: np.ndarray, rows: np.ndarray, gap: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from driftload.llm.hamming_join import HammingJoin, find_links
+from driftload.llm.hamming_join import HammingJoin, find_links, remaining_tiles
 from driftload.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from driftload.sources.scratch import Scratch
 from tests.llm import plain
@@ -43,7 +43,13 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
 
 @pytest.mark.parametrize(
     "join",
-    [HammingJoin(), HammingJoin(4, 8, 1, tile_size=40), HammingJoin(6, 4, 2, 100), HammingJoin(0)],
+    [
+        HammingJoin(),
+        HammingJoin(4, 8, 1, tile_size=40),
+        HammingJoin(4, 2, 1, tile_size=4),
+        HammingJoin(6, 4, 2, 100),
+        HammingJoin(0),
+    ],
 )
 def test_no_link_is_lost_in_any_grid_or_crowded_cell(large, join):
     rng, values = random.Random(2), [0, 2**64 - 1, 2**63]
@@ -60,6 +66,24 @@ def test_no_link_is_lost_in_any_grid_or_crowded_cell(large, join):
     assert groups == plain.components(values, join.max_distance)
 
 
+def test_a_connected_family_meets_only_the_others_of_its_cell(spark):
+    family, others = range(2000), (-1, -2, -3)
+    rows = [(cell, value, 0) for cell in (1, 2) for value in family] + [(1, n, n) for n in others]
+    members = table(spark, rows, "cell bigint, fingerprint bigint, component bigint")
+    with Scratch(spark, "test") as scratch:
+        placed = remaining_tiles(members, 20, scratch).collect()
+    assert len(placed) < 2 * len(family)
+    for other in others:
+        tiles = {tile for tile, value in placed if value == other}
+        assert {value for tile, value in placed if tile in tiles} == {*family, *others}
+
+
+def test_grids_get_finer_as_the_corpus_grows():
+    bands = [HammingJoin().sized_for(10**power).grid_bands for power in (0, 7, 9, 11)]
+    assert 3 == bands[0] == bands[1] < bands[2] < bands[3]
+    assert HammingJoin(4, 8).sized_for(10**15).grid_bands == 4
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_points_are_as_far_apart_as_their_segment_counts(bits):
     values = np.random.default_rng(3).integers(-(2**63), 2**63, 400)
