@@ -2,8 +2,8 @@
 
 Candidates are long runs of token characters, and values that are assigned to something. The forest
 looks at their length, how often the class of character changes, how much of them is dictionary
-words, the file's path and the neighbouring words. Everything is built-in expressions; only the
-candidates, not the texts, are shuffled.
+words, the file's path and the neighbouring words. Everything is built-in expressions. A report
+shuffles only the candidates, and redacting shuffles nothing.
 """
 
 from collections.abc import Collection
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.frames import compute_once
-from driftload.functions.columns import aliased
+from driftload.functions.columns import aliased, let, struct_of
 from driftload.llm.corpus import document_key, text_of
 from driftload.llm.forest import Forest, grow_forest
 from driftload.llm.thresholds import training_matrix
@@ -27,6 +27,9 @@ _CANDIDATE = (
 # How many characters of its line on either side count as a candidate's neighbourhood.
 _NEIGHBOURHOOD = 48
 
+# What the forest is told about a candidate.
+_DESCRIPTION = ("path", "value", "before", "after")
+
 # Words of a path or a neighbourhood that hint at what a value is.
 _PATH_HINTS = {
     "in_tests": "tests?|specs?|fixtures?|mocks?|examples?|samples?|docs|readme",
@@ -64,11 +67,11 @@ class SecretModel:
     forest: Forest | None
     dictionary: tuple[str, ...]
 
-    def probability(self) -> Column:
-        """How likely a row of :func:`find_candidates` is a real secret."""
+    def probability(self, candidate: Column) -> Column:
+        """How likely a struct of ``path``, ``value``, ``before`` and ``after`` is a real secret."""
         if self.forest is None:
             return F.lit(1.0)
-        return self.forest.probability(list(_features(self.dictionary).values()))
+        return self.forest.probability(list(_features(candidate, self.dictionary).values()))
 
 
 def find_candidates(files: DataFrame) -> DataFrame:
@@ -85,17 +88,9 @@ def find_candidates(files: DataFrame) -> DataFrame:
     pieces = cut.select("key", "path", F.posexplode(F.arrays_zip("gap", "match", onward)))
 
     gap, match = F.col("col.gap"), F.col("col.match")
-    lead = F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
-    before = F.right(F.concat(gap, lead), F.lit(_NEIGHBOURHOOD))
-    after = F.left("col.next_gap", F.lit(_NEIGHBOURHOOD))
+    candidate = _candidate(gap, match, F.col("col.next_gap"))
     narrow = pieces.where(match.isNotNull()).select(
-        "key",
-        "pos",
-        "path",
-        (F.length(gap) + F.length(match)).alias("advance"),
-        F.substr(match, F.length(lead) + 1).alias("value"),
-        F.substring_index(before, "\n", -1).alias("before"),
-        F.substring_index(after, "\n", 1).alias("after"),
+        "key", "pos", (F.length(gap) + F.length(match)).alias("advance"), *aliased(candidate)
     )
     end = F.sum("advance").over(Window.partitionBy("key").orderBy("pos"))
     start = (F.col("end") - F.length("value")).alias("start")
@@ -116,7 +111,7 @@ def train_secret_model(
     and false findings there is nothing to tell apart, and the model reports every candidate.
     """
     words = tuple(sorted({word.lower() for word in dictionary}))
-    features = _features(words)
+    features = _features(F.struct(*_DESCRIPTION), words)
     rows = findings.select(*aliased(features), "is_secret")
     values, is_secret = training_matrix(rows, list(features), "is_secret", max_examples, seed)
     has_both = 0 < is_secret.sum() < len(is_secret)
@@ -130,7 +125,8 @@ def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -
     ``preview`` shows three characters, so that the report does not spread what it found. Candidates
     and odd rows are as for :func:`find_candidates`; a null path gives no hints.
     """
-    scored = compute_once(find_candidates(files), "probability", model.probability())
+    probability = model.probability(F.struct(*_DESCRIPTION))
+    scored = compute_once(find_candidates(files), "probability", probability)
     return scored.select(
         "doc_id",
         "path",
@@ -142,8 +138,46 @@ def scan_secrets(files: DataFrame, model: SecretModel, threshold: float = 0.5) -
     )
 
 
-def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
-    value, before = text_of("value"), text_of("before")
+def redact_secrets(
+    files: DataFrame, model: SecretModel, threshold: float = 0.5, mask: str = "[secret]"
+) -> DataFrame:
+    """Put ``mask`` in ``text`` wherever :func:`scan_secrets` reports a secret.
+
+    Each row is rewritten on its own, so all stay, repeated ones too. A null text stays null.
+    """
+
+    def rebuilt(found: Column) -> Column:
+        def up_to_the_next(match: Column, number: Column) -> Column:
+            gap, next_gap = F.get(found["gaps"], number), F.get(found["gaps"], number + 1)
+            probability = let(struct_of(**_candidate(gap, match, next_gap)), model.probability)
+            hidden = F.when(probability >= threshold, F.concat(_lead(match), F.lit(mask)))
+            return F.concat(hidden.otherwise(match), next_gap)
+
+        return F.concat_ws("", found["gaps"][0], F.transform(found["matches"], up_to_the_next))
+
+    text, pattern = text_of(), F.lit(_CANDIDATE)
+    found = struct_of(gaps=F.split(text, pattern), matches=F.regexp_extract_all(text, pattern, 0))
+    redacted = F.when(text.rlike(_CANDIDATE), let(found, rebuilt))
+    return files.withColumn("text", redacted.otherwise(F.col("text")))
+
+
+def _lead(match: Column) -> Column:
+    return F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
+
+
+def _candidate(gap: Column, match: Column, next_gap: Column) -> dict[str, Column]:
+    """The description of a match, from it and the unmatched text on either side."""
+    before = F.right(F.concat(gap, _lead(match)), F.lit(_NEIGHBOURHOOD))
+    return {
+        "path": F.col("path"),
+        "value": F.substr(match, F.length(_lead(match)) + 1),
+        "before": F.substring_index(before, "\n", -1),
+        "after": F.substring_index(F.left(next_gap, F.lit(_NEIGHBOURHOOD)), "\n", 1),
+    }
+
+
+def _features(candidate: Column, dictionary: tuple[str, ...]) -> dict[str, Column]:
+    path, value, before, after = (F.coalesce(candidate[name], F.lit("")) for name in _DESCRIPTION)
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str) -> Column:
@@ -155,7 +189,7 @@ def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
 
     parts = F.regexp_extract_all(value, F.lit("[A-Z]?[a-z]+|[A-Z]+(?![a-z])"), 0)
     in_dictionary = F.filter(parts, lambda part: F.lower(part).isin(*dictionary))
-    line = F.concat_ws(" ", before, "after")
+    line = F.concat_ws(" ", before, after)
     return {
         "length": length,
         "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
@@ -166,7 +200,7 @@ def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
         "vowels": share("[AEIOUaeiou]"),
         "dictionary_coverage": F.length(F.concat_ws("", in_dictionary)) / length,
         "is_assigned": before.rlike(rf"{_ASSIGNMENT}\z"),
-        **{name: mentions(text_of("path"), words) for name, words in _PATH_HINTS.items()},
+        **{name: mentions(path, words) for name, words in _PATH_HINTS.items()},
         **{f"follows_{name}": mentions(before, words, True) for name, words in _WORD_HINTS.items()},
         **{f"near_{name}": mentions(line, words) for name, words in _WORD_HINTS.items()},
     }

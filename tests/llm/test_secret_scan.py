@@ -14,10 +14,11 @@ from driftload.llm.forest import grow_forest
 from driftload.llm.secret_scan import (
     COMMON_WORDS,
     find_candidates,
+    redact_secrets,
     scan_secrets,
     train_secret_model,
 )
-from tests.llm.corpora import odd_rows, prose, table, with_clashes
+from tests.llm.corpora import has_its_clashes, odd_rows, prose, table, with_clashes
 from tests.support import assert_same_rows
 
 FILES = "doc_id bigint, path string, text string"
@@ -68,6 +69,24 @@ def test_candidates_are_located_in_odd_rows(large, model):
     assert all(len(row.preview) == 6 and 0 <= row.probability <= 1 for row in scanned)
 
 
+def test_exactly_the_reported_secrets_are_redacted(spark, model):
+    rows = list(map(made_up_file, range(2000, 2040)))
+    rows.append((1, None, "Zx9" * 8 + " 🙂 ".join(text for *_, text in rows) + " key=aB3dE5gH7j"))
+    rows += [rows[0], *((doc_id, "a", text) for doc_id, text in odd_rows())]
+    files = with_clashes(table(spark, rows, FILES), "value", "before")
+    secrets = scan_secrets(files, model).where("is_secret").orderBy(F.desc("start")).collect()
+
+    def redacted(doc_id, text):
+        for secret in (each for each in secrets if each.doc_id == doc_id):
+            text = f"{text[: secret.start]}[secret]{text[secret.end :]}"
+        return doc_id, text
+
+    found = redact_secrets(files, model).collect()
+    expected = [redacted(doc_id, text) for doc_id, _, text in rows]
+    assert_same_rows([(row.doc_id, row.text) for row in found], expected)
+    assert 35 < len(secrets) < 60 and all(map(has_its_clashes, found))
+
+
 def test_the_expression_walks_the_trees_as_they_were_grown(spark):
     values = np.random.default_rng(1).random((900, 2))
     inside = (values[:, 0] > 0.5) != (values[:, 1] > 0.3)
@@ -90,3 +109,4 @@ def test_without_labels_everything_is_reported_and_no_files_give_nothing(spark):
     untrained = train_secret_model(find_candidates(nothing).withColumn("is_secret", F.lit(True)))
     assert scan_secrets(table(spark, [made_up_file(7)], FILES), untrained).first().is_secret
     assert scan_secrets(nothing, untrained).isEmpty()
+    assert redact_secrets(nothing, untrained).isEmpty()
