@@ -7,6 +7,7 @@ document is one graph within its task, so a corpus is tagged in one scan without
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +55,10 @@ class Tagger:
     model: SkipChain
 
     def spans(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
-        """Per text, the runs of tokens of one likeliest kind, if that is probable enough."""
+        """Per text, the runs of tokens of one likeliest kind, if that is probable enough.
+
+        Runs of one kind that have a like token stand together: it is enough if one is that sure.
+        """
         found = [[] for _ in texts]
         tokens = tokenise(texts)
         marginals = self.model.marginals(tokens)
@@ -63,11 +67,20 @@ class Tagger:
             return found
         kind, text_no = marginals[1:, marked].argmax(axis=0), tokens.text_no[marked]
         breaks = (np.diff(marked) > 1) | (np.diff(kind) != 0) | (np.diff(text_no) != 0)
-        for run in np.split(np.arange(len(marked)), np.flatnonzero(breaks) + 1):
-            label, places = kind[run[0]], marked[run]
-            if marginals[label + 1, places].mean() >= min_confidence:
+        runs = [
+            (kind[run[0]], marked[run])
+            for run in np.split(np.arange(len(marked)), np.flatnonzero(breaks) + 1)
+        ]
+        is_marked = marginals[0, tokens.name_like] < 0.5
+        group = dict(zip(tokens.name_like[is_marked], tokens.group[is_marked]))
+        names = [{(label, group[at]) for at in places if at in group} for label, places in runs]
+        sure = [marginals[label + 1, places].mean() >= min_confidence for label, places in runs]
+        sure_names = set().union(*compress(names, sure))
+        for (label, places), own_names, is_sure in zip(runs, names, sure):
+            if is_sure or own_names & sure_names:
                 start, end = int(tokens.start[places[0]]), int(tokens.end[places[-1]])
-                found[text_no[run[0]]].append(Span(self.kinds[label], start, end, learned=True))
+                span = Span(self.kinds[label], start, end, learned=True)
+                found[tokens.text_no[places[0]]].append(span)
         return found
 
 

@@ -5,6 +5,10 @@ sharing one table of potentials. A name that is evident in one place thereby car
 it stands without any hint (Sutton and McCallum, "Collective segmentation and labeling of distant
 entities in information extraction", 2004). The graph has loops, so marginals come from loopy belief
 propagation, in training as in use.
+
+Like tokens are all linked to the most evident among them, their *hub*, so its evidence reaches each
+in one step. The hub hears the geometric mean of their messages rather than the product: repeats of
+a word are not independent witnesses, and enough bare ones would outvote any introduction.
 """
 
 from dataclasses import dataclass
@@ -14,8 +18,11 @@ import numpy as np
 
 from driftload.llm.tokens import Tokens
 
-# How often messages pass along every edge. A fixed number keeps texts independent of each other.
-_SWEEPS = 6
+# A message has settled when a sweep changes it by less than this share.
+_TOLERANCE = 1e-5
+
+# After so many sweeps, messages move by ever smaller steps, so that swinging ones come to rest too.
+_UNDAMPED_SWEEPS = 30
 
 # Features are looked up by this many leading bits of their hash, and then compared in full.
 _SLOT_BITS = 20
@@ -78,15 +85,16 @@ class SkipChain:
     def _propagate(self, tokens: Tokens, rows: np.ndarray) -> tuple[np.ndarray, list["_Edges"]]:
         scores = np.ascontiguousarray(sum(self.weights.take(kind, axis=0) for kind in rows).T)
         beliefs = np.exp(np.maximum(scores - scores.max(axis=0), _SCORE_FLOOR))
-        between_texts = np.flatnonzero(np.diff(tokens.text_no))
-        families = [
-            _Edges(slice(0, -1), slice(1, None), self.chain, beliefs, between_texts),
-            *(_Edges(earlier, later, self.skip, beliefs, []) for earlier, later in tokens.skips),
+        followed = np.flatnonzero(np.diff(tokens.text_no) == 0)
+        chain = _Edges(followed, followed + 1, self.chain)
+        _settle([chain], beliefs, np.arange(len(tokens.text_no)))
+        hubs, others, shares = _spokes(tokens, beliefs)
+        skips = [
+            _Edges(hubs[side], others[side], table, shares[side])
+            for side, table in ((hubs < others, self.skip), (hubs > others, self.skip.T))
         ]
-        for _ in range(_SWEEPS):
-            for edges in families:
-                edges.pass_messages(beliefs)
-        return beliefs, families
+        _settle([*skips, chain], beliefs, hubs)
+        return beliefs, [chain, *skips]
 
     def _slopes(self, tokens: Tokens, rows: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
         """Observed minus expected counts, for the features and for both tables of potentials."""
@@ -102,34 +110,81 @@ class SkipChain:
 class _Edges:
     """Edges with one table of potentials, and the messages that last went along them.
 
-    The edges numbered in ``absent`` carry no information.
+    With ``shares``, each message back to a tail counts only to that power.
     """
 
-    def __init__(self, tails, heads, log_potentials: np.ndarray, beliefs: np.ndarray, absent):
-        self._tails, self._heads, self._absent = tails, heads, absent
+    def __init__(self, tails, heads, log_potentials: np.ndarray, shares: np.ndarray | None = None):
+        self._tails, self._heads, self._shares = tails, heads, shares
         self._potentials = np.exp(log_potentials)
-        self._onward, self._back = np.ones_like(beliefs[:, tails]), np.ones_like(beliefs[:, heads])
-
-    def pass_messages(self, beliefs: np.ndarray) -> None:
-        """Replace the messages in both directions, and their part in the beliefs."""
-        at_tail, at_head = self._without_own_messages(beliefs)
-        onward = _normalised(self._potentials.T @ at_tail)
-        back = _normalised(self._potentials @ at_head)
-        onward[:, self._absent] = back[:, self._absent] = 1
-        beliefs[:, self._heads] *= onward / self._onward
-        beliefs[:, self._tails] *= back / self._back
-        self._onward, self._back = onward, back
+        self._onward, self._back = np.ones((2, len(log_potentials), len(tails)), np.float32)
+
+    def pass_messages(self, beliefs: np.ndarray, stirred: np.ndarray, step: float) -> np.ndarray:
+        """Renew the messages to and from stirred tokens. Returns the tokens that heard news."""
+        edges = np.flatnonzero(stirred.take(self._tails) | stirred.take(self._heads))
+        tails, heads = self._tails.take(edges), self._heads.take(edges)
+        at_tail, at_head = self._without_own_messages(beliefs, edges)
+        onward = _move(self._onward, edges, self._potentials.T @ at_tail, step)
+        back = _move(self._back, edges, self._potentials @ at_head, step)
+        _multiply(beliefs, heads, onward)
+        _multiply(beliefs, tails, self._as_heard(back, edges))
+        return np.concatenate([heads[_is_news(onward)], tails[_is_news(back)]])
 
     def slope(self, beliefs: np.ndarray, truth: np.ndarray) -> np.ndarray:
         """Observed minus expected counts of each pair of labels."""
-        at_tail, at_head = map(_normalised, self._without_own_messages(beliefs))
+        edges = np.arange(len(self._tails))
+        at_tail, at_head = map(_normalised, self._without_own_messages(beliefs, edges))
         at_tail /= (at_tail * (self._potentials @ at_head)).sum(axis=0)
-        observed = truth[:, self._tails].copy()
-        observed[:, self._absent] = at_tail[:, self._absent] = 0
-        return observed @ truth[:, self._heads].T - self._potentials * (at_tail @ at_head.T)
+        observed = truth[:, self._tails] @ truth[:, self._heads].T
+        return observed - self._potentials * (at_tail @ at_head.T)
+
+    def _as_heard(self, back: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        return back if self._shares is None else back ** self._shares.take(edges)
+
+    def _without_own_messages(
+        self, beliefs: np.ndarray, edges: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        at_tail, at_head = (beliefs.take(end.take(edges), 1) for end in (self._tails, self._heads))
+        back, onward = self._back.take(edges, 1), self._onward.take(edges, 1)
+        return at_tail / self._as_heard(back, edges), at_head / onward
+
+
+def _spokes(tokens: Tokens, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each skip edge its hub, its other token, and its share among the edges of that hub."""
+    background = _normalised(beliefs[:, tokens.name_like])[0]
+    order = np.lexsort((background, tokens.group))
+    members = tokens.name_like[order]
+    _, firsts, sizes = np.unique(tokens.group[order], return_index=True, return_counts=True)
+    spokes = np.repeat(sizes - 1, sizes - 1).astype(np.float32)
+    return np.repeat(members[firsts], sizes - 1), np.delete(members, firsts), 1 / spokes
+
+
+def _settle(families: list[_Edges], beliefs: np.ndarray, with_news: np.ndarray) -> None:
+    """Sweep until no token has news. No edge joins two texts, so each settles on its own."""
+    sweeps = 0
+    while len(with_news):
+        sweeps += 1
+        step = min(1.0, _UNDAMPED_SWEEPS / sweeps)
+        stirred = np.zeros(beliefs.shape[1], bool)
+        stirred[with_news] = True
+        heard = [edges.pass_messages(beliefs, stirred, step) for edges in families]
+        with_news = np.concatenate(heard)
+
+
+def _move(messages: np.ndarray, edges: np.ndarray, target: np.ndarray, step: float) -> np.ndarray:
+    """Take some messages a step towards their target. Returns the factors that they changed by."""
+    factors = (_normalised(target) / messages.take(edges, 1)) ** step
+    _multiply(messages, edges, factors)
+    return factors
+
+
+def _multiply(values: np.ndarray, columns: np.ndarray, factors: np.ndarray) -> None:
+    # The types of an unpickled model's arrays are copies, which would make ``at`` far slower.
+    for row, of_row in zip(values.view(values.dtype.type), factors.view(factors.dtype.type)):
+        np.multiply.at(row, columns, of_row)
+
 
-    def _without_own_messages(self, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return beliefs[:, self._tails] / self._back, beliefs[:, self._heads] / self._onward
+def _is_news(factors: np.ndarray) -> np.ndarray:
+    return np.abs(factors - 1).max(axis=0) > _TOLERANCE
 
 
 def _normalised(values: np.ndarray) -> np.ndarray:

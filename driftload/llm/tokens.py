@@ -12,10 +12,6 @@ _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 # Tokens are alike if they agree in so many first letters, ignoring case and a final s.
 _STEM_CHARS = 6
 
-# A token is linked to the next like it and to the third next, so evidence travels in few sweeps
-# while the number of links stays proportional to the number of tokens.
-_SKIP_STRIDES = (1, 3)
-
 # An odd number, whose powers modulo 2^64 weigh the characters of a token.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -24,15 +20,16 @@ class Tokens(NamedTuple):
     """Runs of letters and digits, and single signs, of some texts one after the other.
 
     ``start`` and ``end`` count code points in the token's own text. ``features`` has a row of
-    hashes per kind of feature. Each of ``skips`` pairs up tokens of one text that are alike, no
-    token being twice on the same side.
+    hashes per kind of feature. ``name_like`` numbers the tokens that could be names, and ``group``
+    has a value for each of them, which is equal for those of one text that are alike.
     """
 
     text_no: np.ndarray
     start: np.ndarray
     end: np.ndarray
     features: np.ndarray
-    skips: list[tuple[np.ndarray, np.ndarray]]
+    name_like: np.ndarray
+    group: np.ndarray
 
 
 def tokenise(texts: Sequence[str]) -> Tokens:
@@ -55,13 +52,14 @@ def tokenise(texts: Sequence[str]) -> Tokens:
     size = np.where(first == _DIGIT, np.minimum(length, 6), length > 2)
     shape = np.where(first == _SIGN, word, (size * 64 + first * 8 + last).astype(np.uint64))
     spacing = (kinds[start - 1] == _SPACE).astype(np.uint64) + (characters[start - 1] == ord("\n"))
-    is_name_like = (first == _UPPER) & (length > 2)
+    name_like = np.flatnonzero((first == _UPPER) & (length > 2))
     return Tokens(
         text_no,
         start - origins[text_no],
         end - origins[text_no],
         _features(text_no, word, shape, spacing),
-        _skips(np.flatnonzero(is_name_like), scrambled(stem) + text_no.astype(np.uint64)),
+        name_like,
+        scrambled(stem[name_like]) + text_no[name_like].astype(np.uint64),
     )
 
 
@@ -111,9 +109,3 @@ def _features(
         joint(around, near(shape, -2), near(shape, 2)),
     )
     return np.array([scrambled(values, number) for number, values in enumerate(kinds)])
-
-
-def _skips(linked: np.ndarray, group: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    ordered = linked[np.argsort(group[linked], kind="stable")]
-    pairs = ((ordered[:-stride], ordered[stride:]) for stride in _SKIP_STRIDES)
-    return [(a[alike], b[alike]) for a, b in pairs for alike in [group[a] == group[b]]]

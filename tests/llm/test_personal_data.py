@@ -59,6 +59,28 @@ def test_evidence_reaches_similar_tokens_but_not_other_texts(tagger):
     assert len(with_title) >= 2 and tagger.spans([bare], 0.5) == [without]
 
 
+@pytest.mark.parametrize("introduced_at", [0, 250, 500])
+def test_one_introduction_reaches_hundreds_of_bare_mentions(tagger, introduced_at):
+    rng = random.Random(3)
+    parts = ["Zumelia", "Kobadel"] * 500
+    parts.insert(2 * introduced_at, "Dr Zumelia")
+    text = "".join(
+        f"{prose(rng, 9)} {prose(rng, 3)[:-1]} {part} {prose(rng, 2).lower()} " for part in parts
+    )
+    found, unintroduced = tagger.spans([text, text.replace("Dr Zumelia", "near Zumelia")], 0.85)
+    assert [text[span.start : span.end] for span in found] == ["Zumelia"] * 501
+    assert unintroduced == [] and tagger.spans([text], 0.85) == [found]
+
+
+def test_messages_pass_until_they_settle_however_long_the_way():
+    tokens = tokenise(["first" + " next" * 80, "next next"])
+    known = np.array([0, tokens.features[0, 0]], np.uint64)
+    weights, chain = np.array([[0, 0], [0, 5]], "f"), np.array([[3, -3], [-3, 3]], "f")
+    found = SkipChain(known, weights, chain, np.zeros_like(chain)).marginals(tokens)[1]
+    exact = (1 + np.tanh(2.5) * np.tanh(3) ** np.arange(81)) / 2
+    assert found == pytest.approx([*exact, 0.5, 0.5], abs=1e-3)
+
+
 def test_marginals_are_exact_on_a_chain_and_close_on_a_loop():
     draw = np.random.default_rng(1)
     for text, tolerance in (("one two three four five", 1e-4), ("Ann two three four Ann", 0.03)):
