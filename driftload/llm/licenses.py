@@ -1,36 +1,34 @@
 """Licence scanning: notices are matched to templates, and folders hand their licence down.
 
-Passages that speak of licensing are compared with the templates by the cosine of their TF-IDF
-vectors over words and word pairs. The product is sparse: a term meets only the templates that have
-it. Equal passages are scored once, and texts are never shuffled. Everything is built-in
-expressions.
+Passages are compared with the templates by the cosine of their TF-IDF vectors over words and word
+pairs. The product is sparse: a term meets only the templates that have it. An upper bound on the
+cosine, taken from the templates' own terms, keeps passages that cannot match out of the shuffle.
+Equal passages are scored once. Everything is built-in expressions.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.frames import compute_once, from_records
-from driftload.functions.columns import let, replace, struct_of
+from driftload.functions.columns import constant, let, replace, struct_of
 from driftload.llm.corpus import document_key, text_of
 from driftload.llm.license_templates import RESERVED, TEMPLATES
 from driftload.operators.skew import lookup
 from driftload.sources.scratch import Scratch, materialize
 
-# A line with one of these may belong to a notice.
-_CUE = (
-    "(?i)(?=[cdflprw])(licen[cs]|copyright|rights reserved|public domain|creative commons"
-    "|permission (is|to|notice)|free (software|and unenc)|distribut(e|ions?)\\b|commercial"
-    "|warrant[iy])"
-)
+# Such a line often stands next to a notice without being part of it.
 _OWNERSHIP = r"(?i)^\W*(copyright\W+(c\W+)?[0-9]|all rights reserved)"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?\z"
 
 # Words, and numbers with their dots. A version reads the same with and without a final ".0".
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
-_POINT_ZERO = r"(?<=[0-9])\.0(?![0-9])"
+_POINT_ZERO = r"\.0(?<=[0-9]\.0)(?![0-9])"
+
+# More than a cosine can gain by being rounded.
+_ROUNDING = 1e-6
 
 
 def scan_licenses(
@@ -43,22 +41,27 @@ def scan_licenses(
     one, its licence is inherited from the nearest folder above it that has a licence file, which
     ``license_path`` names. An unrecognised licence file hands down null rather than being skipped.
 
+    What is matched are lines, paragraphs, runs of lines in the templates' wording, and the whole
+    text of a licence file.
+
     Ties go to the first licence and path by name. A null or empty text has no licence of its own,
     and a file with a null path neither inherits nor hands down.
     """
     spark, text = files.sparkSession, text_of()
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.when(is_license_file & text.rlike(_CUE), F.array_append(_notices(text), text))
     with Scratch(spark, "licenses") as scratch:
+        index = _Index(spark, templates, scratch)
+        notices = index.with_vocabulary(lambda vocabulary: _notices(text, vocabulary, min_cosine))
+        whole = F.array_compact(F.array(F.when(is_license_file, text)))
         listed = files.select(
             document_key("path").alias("key"),
             "path",
             _folder(F.col("path")).alias("folder"),
             is_license_file.alias("is_license_file"),
-            F.array_distinct(passages.otherwise(_notices(text))).alias("passages"),
+            F.array_distinct(F.concat(notices, whole)).alias("passages"),
         )
         listed = scratch.table(listed)
-        own = _own_matches(listed, _Index(spark, templates, scratch), min_cosine, scratch)
+        own = _own_matches(listed, index, min_cosine, scratch)
         matched = scratch.table(lookup(listed.drop("passages"), own, ["key"], "path"))
         resolved = lookup(matched, scratch.table(_inherited(matched)), ["folder"], "key")
         has_own = F.isnotnull("own") | F.col("is_license_file")
@@ -95,6 +98,18 @@ class _Index:
             .groupBy("term", "rarity")
             .agg(F.collect_list(F.struct("template", "unit")).alias("postings"))
         )
+        # The most that a term adds to a product with a template. Spark searches a map from its
+        # start, so the terms are dealt by hash over as many small maps.
+        gain = F.col("rarity") * F.array_max("postings.unit")
+        vocabulary = self._terms.select(F.hash("term"), "term", gain).collect()
+        buckets = [{} for _ in range(len(vocabulary) + 1)]
+        for code, term, most in vocabulary:
+            buckets[code % len(buckets)][term] = most
+        self._gains = constant(buckets, "array<map<string,double>>")
+
+    def with_vocabulary(self, body: Callable[["_Vocabulary"], Column]) -> Column:
+        """``body(vocabulary)``. Where Spark folds no constants, a row parses it only once."""
+        return let(self._gains, lambda gains: body(_Vocabulary(gains, self._unseen)))
 
     def cosines(self, passages: DataFrame) -> DataFrame:
         """``(digest, template, cosine)`` for the pairs that have a term in common.
@@ -118,36 +133,134 @@ class _Index:
         return products.withColumn("cosine", F.round(cosine, 9)).where(F.isnotnull("template"))
 
 
-def _notices(text: Column) -> Column:
-    """Each line with a cue, and each paragraph's lines from its first grant to its last.
+class _Vocabulary:
+    """The templates' terms within an expression, to bound a passage's cosines without a join."""
+
+    def __init__(self, gains: Column, unseen: float):
+        self._gains, self._unseen = gains, unseen
+
+    def sorted_out(self, words: Column) -> Column:
+        """The ``known`` words in their places, null for each other, and those ``unknown`` ones."""
+        known = F.transform(words, lambda word: F.when(self._knows(word), word))
+        return let(known, lambda each: struct_of(known=each, unknown=F.array_except(words, each)))
+
+    def overlap(self, known: Column, unknown: Column) -> Column:
+        """How many distinct terms are ``known`` and at least ``unknown``; a cosine's ``ceiling``.
+
+        The ceiling gives each known term its greatest weight in any template, and damps their mean
+        count rather than each count, which gives no less. For the length it takes every term once,
+        the known ones with the least rarity possible. Without a known term it is null.
+        """
+
+        def pair(word: Column, at: Column) -> Column:
+            return F.when(word.isNotNull(), F.concat(word, F.lit(" "), F.get(known, at + 1)))
+
+        def gain(terms: Column) -> Column:
+            return F.aggregate(terms, F.lit(0.0), lambda total, term: total + self._gain(term))
+
+        def summed(terms: Column) -> Column:
+            def with_distinct(once: Column) -> Column:
+                # Each unknown word begins an unknown pair, unless it is the last word.
+                others = F.greatest(2 * F.size(unknown) - 1, F.lit(0))
+                return struct_of(n=F.size(once), others=others, once=gain(once), all=gain(terms))
+
+            return let(F.array_distinct(terms), with_distinct)
+
+        def bounded(sums: Column) -> Column:
+            product = sums["once"] * (1 + F.ln(F.try_divide(sums["all"], sums["once"])))
+            length = F.sqrt(sums["n"] + sums["others"] * self._unseen**2)
+            ceiling = F.try_divide(product, length)
+            return struct_of(known=sums["n"], unknown=sums["others"], ceiling=ceiling)
+
+        terms = F.array_compact(F.concat(known, F.transform(known, pair)))
+        return let(let(F.filter(terms, self._knows), summed), bounded)
+
+    def _knows(self, term: Column) -> Column:
+        return F.isnotnull(self._gain(term))
+
+    def _gain(self, term: Column) -> Column:
+        bucket = F.get(self._gains, F.pmod(F.hash(term), F.size(self._gains)))
+        return F.try_element_at(bucket, term)
+
+
+def _notices(text: Column, vocabulary: _Vocabulary, min_cosine: float) -> Column:
+    """All lines, paragraphs and blocks of a text but those that cannot reach ``min_cosine``."""
 
-    That block also counts with the line after it, into which its last sentence may run on.
+    def may_match(overlap: Column) -> Column:
+        return overlap["ceiling"] >= min_cosine - _ROUNDING
+
+    def described(line: Column) -> Column:
+        def with_words(words: Column) -> Column:
+            known, unknown = words["known"], words["unknown"]
+            terms = vocabulary.overlap(known, unknown)
+            return struct_of(text=line, known=known, unknown=unknown, terms=terms)
+
+        return let(let(_words(line), vocabulary.sorted_out), with_words)
+
+    def worded_lines(paragraph: Column) -> Column:
+        lines = F.transform(F.split(paragraph, "\n"), described)
+        return F.filter(lines, lambda line: F.size(line["known"]) > 0)
+
+    def may_match_together(lines: Column) -> Column:
+        unknown = F.array_distinct(F.flatten(lines["unknown"]))
+        overlap = let(F.flatten(lines["known"]), lambda known: vocabulary.overlap(known, unknown))
+        return (F.size(lines) > 1) & may_match(overlap)
+
+    def among(paragraphs: Column) -> Column:
+        lines = F.flatten(paragraphs)
+        blocks = F.flatten(F.transform(F.array_append(paragraphs, lines), _blocks))
+        longer = F.filter(F.concat(paragraphs, blocks), may_match_together)
+        return F.concat(
+            F.filter(lines, lambda line: may_match(line["terms"]))["text"],
+            F.transform(longer, lambda each: F.array_join(each["text"], "\n")),
+        )
+
+    return let(F.transform(F.split(text, r"\n[ \t\r]*\n"), worded_lines), among)
+
+
+def _blocks(lines: Column) -> Column:
+    """Each run of lines whose terms are at least half known, and all from the first to the last.
+
+    A block also counts with the lines next to it, in which its sentences may begin or end.
     """
 
-    def of_lines(lines: Column) -> Column:
-        def blocks(grants: Column) -> Column:
-            first, last = F.array_min(grants), F.array_max(grants)
-            spans = (F.slice(lines, first + 1, last - first + more) for more in (1, 2))
-            return F.array_compact(F.array(*(F.array_join(span, "\n") for span in spans)))
+    def is_granting(line: Column) -> Column:
+        is_known = line["terms"]["known"] >= line["terms"]["unknown"]
+        return is_known & ~line["text"].rlike(_OWNERSHIP)
+
+    def runs(grants: Column) -> Column:
+        def without_neighbour(side: int) -> Column:
+            return F.array_except(grants, F.transform(grants, lambda number: number - side))
+
+        firsts = F.array_append(without_neighbour(-1), F.array_min(grants))
+        lasts = F.array_append(without_neighbour(1), F.array_max(grants))
+        found = F.zip_with(firsts, lasts, lambda first, last: struct_of(first=first, last=last))
+        return F.filter(found, lambda run: F.isnotnull(run["first"]))
+
+    def widened(run: Column) -> Column:
+        starts = run["first"], F.greatest(run["first"] - 1, F.lit(1))
+        ends = run["last"] + 1, run["last"] + 2
+        return F.array(*(F.slice(lines, start, end - start) for start in starts for end in ends))
 
-        def if_granting(line: Column, number: Column) -> Column:
-            return F.when(line.rlike(_CUE) & ~line.rlike(_OWNERSHIP), number)
+    numbers = F.transform(lines, lambda line, at: F.when(is_granting(line), at + 1))
+    return F.flatten(F.transform(let(F.array_compact(numbers), runs), widened))
 
-        cued = F.filter(lines, lambda line: line.rlike(_CUE))
-        return F.concat(cued, let(F.transform(lines, if_granting), blocks))
 
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda paragraph: paragraph.rlike(_CUE))
-    return F.flatten(F.transform(paragraphs, lambda each: let(F.split(each, "\n"), of_lines)))
+def _words(passage: Column) -> Column:
+    plain = F.regexp_replace(replace(F.lower(passage), "licenc", "licens"), _POINT_ZERO, "")
+    return F.regexp_extract_all(plain, F.lit(_TERM), 0)
+
+
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
 
 
 def _frequencies(passages: DataFrame, owner: str) -> DataFrame:
     """``(owner, term, frequency)`` for words and word pairs, with counts damped by a logarithm."""
-    plain = F.regexp_replace(replace(F.lower("passage"), "licenc", "licens"), _POINT_ZERO, "")
-    split = compute_once(passages, "words", F.regexp_extract_all(plain, F.lit(_TERM), 0))
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    split = compute_once(passages, "words", _words(F.col("passage")))
     return (
-        split.select(owner, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
+        split.select(owner, F.explode(_with_pairs(F.col("words"))).alias("term"))
         .groupBy(owner, "term")
         .agg((1 + F.ln(F.count("*"))).alias("frequency"))
     )

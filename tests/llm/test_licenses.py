@@ -86,5 +86,43 @@ def test_the_best_cosine_equals_that_of_dense_vectors(spark):
         assert (row.license, row.cosine) == (best, pytest.approx(cosine))
 
 
+def test_every_template_is_recognised_as_itself(spark):
+    forms = {"{}/LICENSE": "{}", "{}.py": "import os\n{}\nimport sys"}
+    rows = [
+        (number, path.format(number), form.format(text))
+        for number, (_, text) in enumerate(TEMPLATES)
+        for path, form in forms.items()
+    ]
+    found = scan_licenses(table(spark, rows, FILES)).select("path", "license", "cosine")
+    assert_same_rows(found, [(path, TEMPLATES[number][0], 1.0) for number, path, _ in rows])
+
+
+def test_templates_in_another_language_are_found_and_handed_down(spark):
+    # This licence is made up for the test.
+    terms = "Jeder darf dieses Werk nutzen und weitergeben,\n\nsofern er den Urheber dabei nennt."
+    filler = prose(random.Random(3), 200)
+    wrapped = "\n\n".join(textwrap.fill(part, 12) for part in terms.split("\n\n"))
+    amid_prose = f"{filler}\n{wrapped}\n{filler}"
+    rows = [(1, "r/LICENSE", terms), (2, "r/a", filler), (3, "b", amid_prose)]
+    found = scan_licenses(table(spark, rows, FILES), [("Frei", terms)], min_cosine=1)
+    expected = [(1, "Frei", "license_file"), (2, "Frei", "inherited"), (3, "Frei", "header")]
+    assert_same_rows(found.select("doc_id", "license", "origin"), expected)
+
+
+def test_no_line_that_reaches_the_least_cosine_is_left_out(spark):
+    rng = random.Random(4)
+    lines = ["Text is available under CC BY-SA 4.0"]
+    for _, text in TEMPLATES * 3:
+        kept = [word for word in text.split() * rng.randint(1, 3) if rng.random() < 0.8]
+        lines.append(" ".join(kept + prose(rng, rng.randint(1, 12)).split()))
+    files = table(spark, [(number, "f", line) for number, line in enumerate(lines)], FILES)
+    # Renamed, because a reservation of rights yields to any other match, however weak.
+    templates = [(name.lower(), text) for name, text in TEMPLATES]
+    expected = scan_licenses(files, templates, min_cosine=0).where("cosine >= 0.5").collect()
+    assert_same_rows(scan_licenses(files, templates).where("license is not null"), expected)
+    assert 100 < len(expected) < len(lines) - 50
+    assert (0, "cc-by-sa-4.0") in [(row.doc_id, row.license) for row in expected]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
