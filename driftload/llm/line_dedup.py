@@ -40,7 +40,10 @@ _RUNS = pa.list_(pa.struct({"run": pa.binary(), "first": pa.int32(), "last": pa.
 
 @dataclass(frozen=True)
 class Winnowing:
-    """A run may be removed if it has ``min_lines`` lines that are not blank, or ``min_words``."""
+    """A run may be removed if it has ``min_lines`` lines that are not blank, or ``min_words``.
+
+    A text with less than that may be removed as a whole, where it repeats another whole text.
+    """
 
     min_lines: int = 3
     min_words: int = 50
@@ -74,10 +77,14 @@ class Winnowing:
         ]
 
     def _windows(self, words: list[int]) -> set[range]:
-        """The shortest long enough run that starts at each line, and that ends at each."""
+        """The shortest long enough run that starts at each line, and that ends at each.
+
+        A text too short for any is a window of its own.
+        """
         end = len(words)
         backward = (range(end - run.stop, end - run.start) for run in self._onward(words[::-1]))
-        return {*self._onward(words), *backward}
+        windows = {*self._onward(words), *backward}
+        return {range(end)} if words and not windows else windows
 
     def _onward(self, words: list[int]) -> Iterator[range]:
         for start in range(len(words)):
@@ -95,6 +102,7 @@ def remove_repeated_runs(docs: DataFrame, winnowing: Winnowing = Winnowing()) ->
     Places are ordered by ``doc_id``, then by line, so repeats within a document go too and the
     first occurrence of any line stays. Lines are compared without the white space around them.
     Blank lines are skipped when comparing, and go with a removed line that precedes them.
+    A text too short for such a run is emptied if an earlier text has just the same lines.
     ``removed_lines`` lists the removed line numbers, counted from 0.
 
     Every row is returned, if need be with an empty text; a null text stays null. Rows with equal id

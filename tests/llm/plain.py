@@ -42,12 +42,17 @@ def weighted_jaccard(one: Counter, other: Counter) -> float:
 
 
 def without_repeated_runs(rows, min_lines=3, min_words=50, longest=40):
-    """Each text without any long enough run, of up to ``longest`` lines, that started earlier."""
-    seen, cleaned = set(), {}
+    """Each text without any long enough run, of up to ``longest`` lines, that started earlier.
+
+    A text that repeats a whole earlier one goes however short it is.
+    """
+    seen, seen_whole, cleaned = set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if words(line)] + [len(lines)]
-        removed = set()
+        whole = tuple(lines[number].strip(_BLANKS) for number in filled[:-1])
+        removed = set(range(filled[0], len(lines)) if whole in seen_whole else ())
+        seen_whole.add(whole)
         for start in range(len(filled) - 1):
             run, size = (), 0
             for end in range(start, min(start + longest, len(filled) - 1)):

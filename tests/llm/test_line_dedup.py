@@ -45,6 +45,13 @@ def test_of_many_copies_only_the_first_keeps_its_text(large):
     assert len(found) == 3000
 
 
+def test_short_texts_go_only_where_they_repeat_a_whole_text(spark):
+    kept = [(1, "Home\nAbout\nShop"), (2, "Home\nAbout"), (3, "Home"), (4, "About\nHome")]
+    copies = [(5, "Home\nAbout"), (6, " Home\n\nAbout"), (7, "Home")]
+    expected = [(*row, []) for row in kept] + [(5, "", [0, 1]), (6, "", [0, 1, 2]), (7, "", [0])]
+    assert_same_rows(cleaned(spark, kept + copies), expected)
+
+
 def test_only_window_minima_become_fingerprints():
     lines = Winnowing(9, 1000).describe(prose(random.Random(4), 5000, 5).encode())
     assert 0.15 < len(lines["selected"]) / len(lines["hashes"]) < 0.25
