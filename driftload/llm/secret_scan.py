@@ -6,7 +6,7 @@ words, the file's path and the neighbouring words. Everything is built-in expres
 shuffles only the candidates, and redacting shuffles nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,14 +19,18 @@ from driftload.llm.forest import Forest, grow_forest
 from driftload.llm.thresholds import training_matrix
 
 _ASSIGNMENT = r"""[=:][ \t]*+["']?"""
-_CANDIDATE = (
-    r"""[=:][ \t]*+(?:["'][^\s"']{8,}+|(?!//)[\w+/.~!#$%^*-]{8,}+={0,2})"""
-    r"|(?<![\w+/-])[\w+/-]{20,}+={0,2}"
-)
+_QUOTED, _BARE = r"""["'][^\s"']{8,}+""", r"(?!//)[\w+/.~!#$%^*-]{8,}+"
+
+# An equals sign that a value follows assigns it, and pads nothing. Two before a blank always pad.
+_PADDING = rf"(?:==(?=[ \t])|(?:=(?![ \t]*+(?:{_QUOTED}|{_BARE}))){{0,2}})"
+_CANDIDATE = rf"[=:][ \t]*+(?:{_QUOTED}|{_BARE}{_PADDING})|(?<![\w+/-])[\w+/-]{{20,}}+{_PADDING}"
 
 # How many characters of its line on either side count as a candidate's neighbourhood.
 _NEIGHBOURHOOD = 48
 
+# So many gaps and matches in turn span a neighbourhood, as a match has over eight characters.
+_NEAR_PIECES = 2 * (_NEIGHBOURHOOD // 8)
+
 # What the forest is told about a candidate.
 _DESCRIPTION = ("path", "value", "before", "after")
 
@@ -80,18 +84,14 @@ def find_candidates(files: DataFrame) -> DataFrame:
     ``files`` has ``doc_id``, ``path`` and ``text``. Offsets count code points, the end excluded.
     Null and empty texts have no candidates. Rows that are equal in all three are scanned as one.
     """
-    text, pattern = F.col("text"), F.lit(_CANDIDATE)
+
+    def described(pieces: Column, at: Column) -> Column:
+        advance = F.length(F.get(pieces, at - 1)) + F.length(F.get(pieces, at))
+        return struct_of(advance=advance, **_candidate(pieces, at))
+
     texts = files.select(document_key("path"), "path", text_of()).toDF("key", "path", "text")
-    matched = compute_once(texts, "match", F.regexp_extract_all(text, pattern, 0))
-    cut = compute_once(matched.where(F.size("match") > 0), "gap", F.split(text, pattern))
-    onward = F.slice("gap", 2, F.size("gap")).alias("next_gap")
-    pieces = cut.select("key", "path", F.posexplode(F.arrays_zip("gap", "match", onward)))
-
-    gap, match = F.col("col.gap"), F.col("col.match")
-    candidate = _candidate(gap, match, F.col("col.next_gap"))
-    narrow = pieces.where(match.isNotNull()).select(
-        "key", "pos", (F.length(gap) + F.length(match)).alias("advance"), *aliased(candidate)
-    )
+    candidates = let(_pieces(F.col("text")), lambda pieces: _per_match(pieces, described))
+    narrow = texts.select("key", F.posexplode(candidates)).select("key", "pos", "col.*")
     end = F.sum("advance").over(Window.partitionBy("key").orderBy("pos"))
     start = (F.col("end") - F.length("value")).alias("start")
     located = narrow.distinct().withColumn("end", end)
@@ -146,33 +146,52 @@ def redact_secrets(
     Each row is rewritten on its own, so all stay, repeated ones too. A null text stays null.
     """
 
-    def rebuilt(found: Column) -> Column:
-        def up_to_the_next(match: Column, number: Column) -> Column:
-            gap, next_gap = F.get(found["gaps"], number), F.get(found["gaps"], number + 1)
-            probability = let(struct_of(**_candidate(gap, match, next_gap)), model.probability)
-            hidden = F.when(probability >= threshold, F.concat(_lead(match), F.lit(mask)))
-            return F.concat(hidden.otherwise(match), next_gap)
+    def up_to_the_next(pieces: Column, at: Column) -> Column:
+        match = F.get(pieces, at)
+        probability = let(struct_of(**_candidate(pieces, at)), model.probability)
+        hidden = F.when(probability >= threshold, F.concat(_lead(match), F.lit(mask)))
+        return F.concat(hidden.otherwise(match), F.get(pieces, at + 1))
 
-        return F.concat_ws("", found["gaps"][0], F.transform(found["matches"], up_to_the_next))
+    def rebuilt(pieces: Column) -> Column:
+        whole = F.concat_ws("", pieces[0], _per_match(pieces, up_to_the_next))
+        return F.when(F.size(pieces) > 1, whole)
 
-    text, pattern = text_of(), F.lit(_CANDIDATE)
-    found = struct_of(gaps=F.split(text, pattern), matches=F.regexp_extract_all(text, pattern, 0))
-    redacted = F.when(text.rlike(_CANDIDATE), let(found, rebuilt))
-    return files.withColumn("text", redacted.otherwise(F.col("text")))
+    redacted = let(_pieces(text_of()), rebuilt)
+    return files.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def _lead(match: Column) -> Column:
     return F.regexp_extract(match, f"^{_ASSIGNMENT}", 0)
 
 
-def _candidate(gap: Column, match: Column, next_gap: Column) -> dict[str, Column]:
-    """The description of a match, from it and the unmatched text on either side."""
-    before = F.right(F.concat(gap, _lead(match)), F.lit(_NEIGHBOURHOOD))
+def _pieces(text: Column) -> Column:
+    """A text cut into unmatched gaps and matches in turn, beginning and ending with a gap."""
+
+    def with_gaps(matches: Column) -> Column:
+        pairs = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.array(gap, match))
+        in_turn = F.array_compact(F.flatten(pairs))
+        return F.when(F.size(matches) > 0, in_turn).otherwise(F.array(text))
+
+    pattern = F.lit(_CANDIDATE)
+    return let(F.regexp_extract_all(text, pattern, 0), with_gaps)
+
+
+def _per_match(pieces: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``result(pieces, at)`` for the place of each match among the pieces."""
+    places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: at % 2 == 1)
+    return F.transform(places, lambda at: result(pieces, at))
+
+
+def _candidate(pieces: Column, at: Column) -> dict[str, Column]:
+    """The description of a match, from it and its line on either side, other matches included."""
+    match, first = F.get(pieces, at), F.greatest(at - _NEAR_PIECES, F.lit(0))
+    earlier = F.concat_ws("", F.slice(pieces, first + 1, at - first), _lead(match))
+    later = F.concat_ws("", F.slice(pieces, at + 2, _NEAR_PIECES))
     return {
         "path": F.col("path"),
         "value": F.substr(match, F.length(_lead(match)) + 1),
-        "before": F.substring_index(before, "\n", -1),
-        "after": F.substring_index(F.left(next_gap, F.lit(_NEIGHBOURHOOD)), "\n", 1),
+        "before": F.substring_index(F.right(earlier, F.lit(_NEIGHBOURHOOD)), "\n", -1),
+        "after": F.substring_index(F.left(later, F.lit(_NEIGHBOURHOOD)), "\n", 1),
     }
 
 

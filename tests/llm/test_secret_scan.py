@@ -69,6 +69,26 @@ def test_candidates_are_located_in_odd_rows(large, model):
     assert all(len(row.preview) == 6 and 0 <= row.probability <= 1 for row in scanned)
 
 
+def test_a_long_key_name_does_not_hide_its_value(spark, model):
+    # The password and the encoded token are made up for the test.
+    name, value, padded = "DATABASE_ADMIN_PASSWORD", "q7Xv2LmP9sTz", "QUJD" * 6 + "QUI="
+    forms = ["{}={}", '{}="{}"', "{}= {}", "{}=={}", "env: {}={}"]
+    texts = [form.format(name, value) for form in forms] + [f"{padded} or {padded}= otherwise"]
+    files = table(spark, [(n, "src/settings.py", text) for n, text in enumerate(texts)], FILES)
+    found = find_candidates(files).where(~F.col("value").startswith(name))
+    expected = [(n, value) for n in range(5)] + [(5, padded), (5, f"{padded}=")]
+    assert_same_rows(found.select("doc_id", "value"), expected)
+    assert not any(value in row.text for row in redact_secrets(files, model).collect())
+
+
+def test_the_neighbourhood_reaches_across_other_candidates(spark):
+    line = "🙂" + "".join(f"=value{number:03}" for number in range(30))
+    found = find_candidates(table(spark, [(1, "a", f"x\n{line}\ny")], FILES)).collect()
+    assert len(found) == 30
+    for row in found:
+        assert (row.before, row.after) == (line[: row.start - 2][-48:], line[row.end - 2 :][:48])
+
+
 def test_exactly_the_reported_secrets_are_redacted(spark, model):
     rows = list(map(made_up_file, range(2000, 2040)))
     rows.append((1, None, "Zx9" * 8 + " 🙂 ".join(text for *_, text in rows) + " key=aB3dE5gH7j"))
